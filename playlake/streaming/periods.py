@@ -1,0 +1,39 @@
+"""The stretches of time that a micro-batch touches, so that only those are read back."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playlake.functions.clock import DAY_MS
+from playlake.functions.columns import any_of, floor_div
+
+_MAX_PERIODS = 100
+_LONG_MAX = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Periods:
+    """Ranges of epoch milliseconds, both ends included."""
+
+    ranges: list[tuple[int, int]]
+
+    @classmethod
+    def around(cls, rows: DataFrame, start: str, end: str, margin_ms: int = 0) -> "Periods":
+        """Ranges that cover all rows with a margin.
+
+        There is about one per year, so that a single reset clock does not stretch the range over
+        the whole history.
+        """
+        year = F.least(F.greatest(floor_div(start, 365 * DAY_MS), F.lit(1)), F.lit(_MAX_PERIODS))
+        found = rows.groupBy(year).agg(F.min(start), F.max(end)).collect()
+        return cls(
+            [
+                (max(low - margin_ms, -_LONG_MAX - 1), min(high + margin_ms, _LONG_MAX))
+                for _, low, high in found
+            ]
+        )
+
+    def overlap(self, start: str, end: str) -> Column:
+        """True for spans that touch a range. Parquet statistics can skip files by this filter."""
+        return any_of((F.col(end) >= low) & (F.col(start) <= high) for low, high in self.ranges)
