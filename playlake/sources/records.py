@@ -62,3 +62,9 @@ def read_logs(
     fields = {name: kind for name, kind in LOG_FIELDS.items() if name.lower() in columns}
     lines = delivery.read(*(patterns or [NESTED_LOG_PATTERN]))
     return parse_records(lines.where(~is_blank("text")), fields)
+
+
+def stream_logs(delivery: Delivery, pattern: str = NESTED_LOG_PATTERN) -> DataFrame:
+    """A stream of typed events from arriving log files. Broken lines are no events."""
+    records = parse_records(delivery.stream(pattern), LOG_FIELDS)
+    return records.where(~F.col("malformed")).select(*LOG_COLUMNS)
