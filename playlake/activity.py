@@ -26,8 +26,11 @@ def plays_of(events: DataFrame, *required: str) -> DataFrame:
 
 
 def hour_block() -> Column:
-    """The hour of `ts`: the blocks into which a busy account's history is cut."""
-    return floor_div("ts", HOUR_MS)
+    """The hour of `ts`: the blocks into which a busy account's history is cut.
+
+    It is declared never null, or a join on it would add a filter that stops shuffles being reused.
+    """
+    return F.coalesce(floor_div("ts", HOUR_MS), F.lit(0))
 
 
 def started_seconds() -> Column:

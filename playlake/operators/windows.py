@@ -85,7 +85,8 @@ def split_window(
     row per block of it.
     """
     in_block = [*keys, "_block"]
-    blocks = rows.withColumn("_block", block)
+    # One shuffle serves the block summaries, the join and the windows within the blocks.
+    blocks = rows.withColumn("_block", block).repartition(*in_block)
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     carries = (
         blocks.groupBy(*in_block)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playlake.activity import plays_of, started_seconds
 from playlake.functions.clock import month_text, utc_day, utc_hour, whole_second
 from playlake.functions.columns import most_frequent
+from playlake.operators.cube import distinct_cube
 from playlake.operators.stack import union_all
 from playlake.storage.table import ParquetTable
 
@@ -30,22 +31,15 @@ def weekly_rhythm(events: DataFrame) -> DataFrame:
 def audience_cube(events: DataFrame) -> DataFrame:
     """Exact plays, titles and listeners for every subset of month, level, gender and platform.
 
-    `rolled_up` has a bit for each dimension left out: 8, 4, 2 and 1 in that order. Titles and
-    listeners are each made distinct per finest cell before the cube multiplies rows by 16.
+    `rolled_up` has a bit for each dimension left out: 8, 4, 2 and 1 in that order.
     """
     dimensions = ("month", "level", "gender", "platform")
     platform = F.nullif(F.regexp_extract("useragent", r"\A[^(]*\(([A-Za-z]+)", 1), F.lit(""))
     plays = plays_of(events).withColumns({"month": month_text("ts"), "platform": platform})
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-
-    listeners = plays.groupBy(*dimensions, "user_id").count().cube(*dimensions)
-    titles = plays.select(*dimensions, "song").distinct().cube(*dimensions)
-    halves = [
-        listeners.agg(
-            rolled_up, F.sum("count").alias("n_plays"), F.count_distinct("user_id").alias("n_users")
-        ),
-        titles.agg(rolled_up, F.count_distinct("song").alias("n_titles")),
-    ]
+    halves = (
+        distinct_cube(plays, dimensions, item).toDF("rolled_up", *dimensions, "n_plays", name)
+        for item, name in (("song", "n_titles"), ("user_id", "n_users"))
+    )
     cells = union_all(halves).groupBy("rolled_up", *dimensions)
     return cells.agg(*(F.max(name).alias(name) for name in ("n_plays", "n_titles", "n_users")))
 
