@@ -12,7 +12,7 @@ from playlake.activity import plays_of
 from playlake.plans.dimensions import artist_rows, date_rows, distinct_records, song_rows, user_rows
 from playlake.plans.facts import songplay_rows
 from playlake.plans.lake import Lake
-from playlake.session import shuffle_width
+from playlake.session import run_together, shuffle_width
 from playlake.sources.delivery import Delivery
 from playlake.sources.records import read_logs, read_songs
 from playlake.sources.schemas import NESTED_LOG_PATTERN, SONG_PATTERN
@@ -72,19 +72,27 @@ class StarBuild:
         log_pattern: str = NESTED_LOG_PATTERN,
     ) -> None:
         """Build from raw JSON. Songs come first, as the fact table reads the stored songs_dim."""
-        self.song_stage(read_songs(songs, song_pattern))
-        self.log_stage(read_logs(logs, log_pattern, columns=STAR_LOG_COLUMNS))
+        if self._songs_are_due():
+            self.song_stage(read_songs(songs, song_pattern))
+        if self._logs_are_due():
+            self.log_stage(read_logs(logs, log_pattern, columns=STAR_LOG_COLUMNS))
 
     def from_archive(self, records: DataFrame, events: DataFrame) -> None:
         """Build from typed, columnar song records and log events."""
-        self.song_stage(records)
-        self.log_stage(events, read_once=False)
+        if self._songs_are_due():
+            self.song_stage(records)
+        if self._logs_are_due():
+            self.log_stage(events, read_once=False)
 
     def song_stage(self, records: DataFrame) -> None:
         """Write songs_dim and artists_dim, reading the many song files only once."""
+        lake = self.lake
         with cached(distinct_records(records)) as unique:
-            self._write(self.lake.songs_dim, lambda: spread_over_folders(song_rows(unique)))
-            self._write(self.lake.artists_dim, lambda: artist_rows(unique).hint("rebalance"))
+            run_together(
+                lake.spark,
+                self._step(lake.songs_dim, lambda: spread_over_folders(song_rows(unique))),
+                self._step(lake.artists_dim, lambda: artist_rows(unique).hint("rebalance")),
+            )
 
     def log_stage(self, events: DataFrame, read_once: bool = True) -> None:
         """Write users_dim, date_dim and songplays.
@@ -93,19 +101,29 @@ class StarBuild:
         first put in a columnar work table, so that JSON is parsed a single time.
         """
         lake = self.lake
-        if not any(map(self._is_due, [lake.users_dim, lake.date_dim, lake.songplays])):
-            return
         narrow = plays_of(events).select("user_id", *_PLAY_COLUMNS)
         with staged(narrow, "plays") if read_once else nullcontext(narrow) as plays:
-            self._write(lake.users_dim, lambda: user_rows(plays))
-            self._write(lake.date_dim, lambda: date_rows(plays))
-            self._write(lake.songplays, lambda: songplay_rows(plays, lake.songs_dim.read()))
-
-    def _is_due(self, table: ParquetTable) -> bool:
-        return table.name in self.tables and not table.folder.has(self._stamp)
-
-    def _write(self, table: ParquetTable, rows: Callable[[], DataFrame]) -> None:
-        if self._is_due(table):
-            logger.info("build %s: writing %s", self.build_id, table.path)
-            table.replace(rows())
-            table.folder.mark(self._stamp)
+            run_together(
+                lake.spark,
+                self._step(lake.users_dim, lambda: user_rows(plays)),
+                self._step(lake.date_dim, lambda: date_rows(plays)),
+                self._step(lake.songplays, lambda: songplay_rows(plays, lake.songs_dim.read())),
+            )
+
+    def _songs_are_due(self) -> bool:
+        return self._is_due(self.lake.songs_dim, self.lake.artists_dim)
+
+    def _logs_are_due(self) -> bool:
+        return self._is_due(self.lake.users_dim, self.lake.date_dim, self.lake.songplays)
+
+    def _is_due(self, *tables: ParquetTable) -> bool:
+        return any(t.name in self.tables and not t.folder.has(self._stamp) for t in tables)
+
+    def _step(self, table: ParquetTable, rows: Callable[[], DataFrame]) -> Callable[[], None]:
+        def write_if_due() -> None:
+            if self._is_due(table):
+                logger.info("build %s: writing %s", self.build_id, table.path)
+                table.replace(rows())
+                table.folder.mark(self._stamp)
+
+        return write_if_due

@@ -66,16 +66,24 @@ def number_rows(rows: DataFrame, keys: KeySpace, write_no: int) -> DataFrame:
     return keys.assign(by_month, "songplay_id", write_no)
 
 
-def weighted_songplays(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per play and matching song; `copies` is its number of `songplays` rows."""
-    crowded = plays_per_second(plays).where(F.col("n_plays") > 1)
-    rows = lookup(match_titles(plays, songs), crowded, ["second"], "left")
-    return with_start_time(rows).withColumn("copies", F.coalesce("n_plays", F.lit(1)))
-
-
 def songplay_rows(plays: DataFrame, songs: DataFrame, write_no: int = 0) -> DataFrame:
     """The rows of `songplays`. `plays` must hold every play of the seconds it touches."""
-    return expand_copies(weighted_songplays(plays, songs), write_no)
+    return expand_copies(with_start_time(_matches_with_copies(plays, songs)), write_no)
+
+
+def weighted_play_rows(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """`songplays` with each play's repeats folded into one row and counted in `copies`.
+
+    Summing `copies` gives every count that `songplays` does, from a table that grows in step with
+    the plays instead of with their square.
+    """
+    return number_rows(_matches_with_copies(plays, songs), BATCH_KEYS, write_no=0)
+
+
+def _matches_with_copies(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    crowded = plays_per_second(plays).where(F.col("n_plays") > 1)
+    rows = lookup(match_titles(plays, songs), crowded, ["second"], "left")
+    return rows.withColumn("copies", F.coalesce("n_plays", F.lit(1)))
 
 
 def single_play_rows(plays: DataFrame, records: DataFrame) -> DataFrame:

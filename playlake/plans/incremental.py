@@ -18,6 +18,9 @@ from playlake.operators.stack import union_all
 from playlake.plans.dimensions import date_rows, user_rows
 from playlake.plans.facts import expand_copies, match_titles, plays_per_second, with_start_time
 from playlake.plans.lake import Lake
+from playlake.session import run_together
+from playlake.storage.folder import Folder
+from playlake.storage.table import plain_name
 from playlake.storage.workspace import staged
 
 
@@ -26,10 +29,10 @@ class UnfinishedLoadError(RuntimeError):
 
 
 def require_finished_loads(lake: Lake, apart_from: str | None = None) -> None:
-    """A load reaches songplays first and users_dim last."""
-    for batch in lake.songplays.begun_loads():
-        if batch != apart_from and not lake.users_dim.has_load(batch):
-            raise UnfinishedLoadError(f"load the batch {batch} again first")
+    started, finished = _batch_markers(lake)
+    unfinished = set(started.names()) - {*finished.names(), apart_from}
+    if unfinished:
+        raise UnfinishedLoadError(f"load the batch {min(unfinished)} again first")
 
 
 def load_batch(lake: Lake, batch: str, events: DataFrame, songs: DataFrame) -> None:
@@ -38,15 +41,23 @@ def load_batch(lake: Lake, batch: str, events: DataFrame, songs: DataFrame) -> N
     `batch` names the delivery. Loading it again finishes a stopped load and otherwise changes
     nothing. Old plays keep the songs they were matched to when they were loaded.
     """
-    require_finished_loads(lake, apart_from=batch)
-    if lake.users_dim.has_load(batch):
+    require_finished_loads(lake, apart_from=plain_name(batch))
+    started, finished = _batch_markers(lake)
+    if finished.has(batch):
         return
+    started.mark(batch)
     plays = plays_of(events)
-    with staged(_crowds(lake, plays), "seconds") as crowds:
-        rows = union_all([_rows_of_new_plays(plays, songs, crowds), _more_of_old_rows(lake, crowds)])
-        lake.songplays.append_once(expand_copies(rows, lake.next_write_no()), batch)
-    lake.date_dim.append_once(date_rows(plays), batch)
-    lake.users_dim.append_once(user_rows(plays).subtract(lake.users_dim.read_or_empty()), batch)
+    new_users = user_rows(plays).subtract(lake.users_dim.read_or_empty())
+    # The new rows depend on the stored ones, so none is published until all are written.
+    run_together(
+        lake.spark,
+        lambda: _prepare_songplays(lake, batch, plays, songs),
+        lambda: lake.date_dim.prepare_load(date_rows(plays), batch),
+        lambda: lake.users_dim.prepare_load(new_users, batch),
+    )
+    for table in (lake.users_dim, lake.date_dim, lake.songplays):
+        table.publish_load(batch)
+    finished.mark(batch)
 
 
 def monthly_batches(events: DataFrame, since: date) -> Iterator[tuple[str, DataFrame]]:
@@ -60,6 +71,17 @@ def monthly_batches(events: DataFrame, since: date) -> Iterator[tuple[str, DataF
         yield f"{first_day:%Y-%m}", later.where(in_month)
 
 
+def _batch_markers(lake: Lake) -> tuple[Folder, Folder]:
+    """The batches started and finished. They lie inside songplays, so a rebuild forgets them."""
+    return lake.songplays.folder.child("_started"), lake.songplays.folder.child("_finished")
+
+
+def _prepare_songplays(lake: Lake, batch: str, plays: DataFrame, songs: DataFrame) -> None:
+    with staged(_crowds(lake, plays), "seconds") as crowds:
+        parts = [_rows_of_new_plays(plays, songs, crowds), _more_of_old_rows(lake, crowds)]
+        lake.songplays.prepare_load(expand_copies(union_all(parts), lake.next_write_no()), batch)
+
+
 def _crowds(lake: Lake, plays: DataFrame) -> DataFrame:
     """The batch's seconds that end up with several plays: `n_new` of them new, `n_old` stored."""
     new = with_start_time(plays_per_second(plays)).withColumnRenamed("n_plays", "n_new")

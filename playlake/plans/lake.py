@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.stack import stack
+from playlake.sources.schemas import ACCOUNTS_DDL
 from playlake.storage.keyed import KeyedTable
 from playlake.storage.table import ParquetTable
 from playlake.storage.workspace import new_work_path
@@ -20,7 +21,7 @@ SONGPLAYS_DDL = (
     "songplay_id bigint, start_time string, user_id int, level string, song_id string, "
     "artist_id string, session_id bigint, location string, user_agent string, year int, month int"
 )
-ACCOUNTS_DDL = "user_id bigint, first_name string, last_name string, gender string, level string"
+WEIGHTED_PLAYS_DDL = f"{SONGPLAYS_DDL}, copies bigint"
 CATALOG_DDL = "song_id string, title string, artist_id string, year bigint, duration double"
 LEVEL_HISTORY_DDL = "user_id int, version int, level string, valid_from bigint, valid_to bigint"
 
@@ -41,6 +42,7 @@ class Lake:
         self.songs_by_year = self._table("songs_by_year", SONGS_DDL, "year")
         self.agreed_artists = self._table("agreed_artists", f"{ARTISTS_DDL}, n_songs bigint")
         self.single_plays = self._table("single_plays", SONGPLAYS_DDL, *BY_MONTH)
+        self.weighted_plays = self._table("weighted_plays", WEIGHTED_PLAYS_DDL, *BY_MONTH)
         self.level_history = self._table("level_history", LEVEL_HISTORY_DDL)
         self.accounts = KeyedTable(spark, self.path("accounts"), ACCOUNTS_DDL, ["user_id"])
         self.catalog = KeyedTable(spark, self.path("catalog"), CATALOG_DDL, ["song_id"])
@@ -59,9 +61,9 @@ class Lake:
         return posixpath.join(self.root, name)
 
     def row_counts(self) -> DataFrame:
-        """`table_name` and `n_rows` of each stored table of the star."""
+        """`table_name` and the stored `n_rows` of each table of the star."""
         count = F.count("*").alias("n_rows")
-        return stack("table_name", {table.name: table.read().agg(count) for table in self.star})
+        return stack("table_name", {t.name: t.read_or_empty().agg(count) for t in self.star})
 
     def next_write_no(self) -> int:
         """Reserve a range of `songplay_id` for a partial write. A full build has range 0."""

@@ -12,28 +12,33 @@ from playlake.plans.build import STAR_LOG_COLUMNS, StarBuild
 from playlake.plans.compaction import compact_songs
 from playlake.plans.dimensions import agreed_artists, song_rows
 from playlake.plans.erasure import closed_accounts, erase_users
-from playlake.plans.facts import single_play_rows, songplay_rows
+from playlake.plans.facts import single_play_rows, songplay_rows, weighted_play_rows
 from playlake.plans.history import write_level_history
 from playlake.plans.incremental import load_batch, monthly_batches
 from playlake.plans.lake import BY_MONTH, Lake
 from playlake.plans.upserts import latest_song_versions, latest_user_states, merge
+from playlake.session import run_together
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs, read_songs
 from playlake.sources.schemas import FLAT_LOG_PATTERN, NESTED_LOG_PATTERN, SONG_COLUMNS
 
 
 def lake_from_archive(inputs: Inputs, *tables: str) -> Lake:
-    """A fresh lake with the named tables of the star, built from the archive."""
+    """A fresh lake with the star built from the archive: all of it, or the tables named."""
     lake = Lake.in_work_folder(inputs.spark)
-    StarBuild(lake, tables=tables).from_archive(inputs.song_records(), inputs.log_events())
+    StarBuild(lake, tables=tables or None).from_archive(inputs.song_records(), inputs.log_events())
     return lake
 
 
 def lake_with_songplays(inputs: Inputs, *dimensions: str) -> Lake:
-    """Like `lake_from_archive`, plus songplays, for jobs that have no use for songs_dim."""
-    lake = lake_from_archive(inputs, *dimensions)
-    plays, songs = plays_of(inputs.log_events()), song_rows(inputs.song_records())
-    lake.songplays.replace(songplay_rows(plays, songs))
+    """A fresh lake with songplays and the dimensions named, sparing the folders of songs_dim."""
+    lake = Lake.in_work_folder(inputs.spark)
+    records, events = inputs.song_records(), inputs.log_events()
+    run_together(
+        inputs.spark,
+        lambda: StarBuild(lake, tables=dimensions).from_archive(records, events),
+        lambda: lake.songplays.replace(songplay_rows(plays_of(events), song_rows(records))),
+    )
     return lake
 
 
@@ -155,6 +160,15 @@ def songplays_one_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def songplays_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table in compact form: a row per play and song, standing for `copies`."""
+    inputs = Inputs(spark, data_dir)
+    plays, songs = plays_of(inputs.log_events()), song_rows(inputs.song_records())
+    table = Lake.in_work_folder(spark).weighted_plays
+    table.replace(weighted_play_rows(plays, songs))
+    return table.read()
+
+
 def artists_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artists table that is safe to join: one agreed row per artist id."""
     table = Lake.in_work_folder(spark).agreed_artists

@@ -1,7 +1,9 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and how jobs keep its cluster busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these, so the jobs also run in a session made elsewhere.
@@ -31,3 +33,14 @@ def shuffle_width(spark: SparkSession) -> int:
     """How many tasks it takes to fill the cluster or a shuffle, whichever is more."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent writes side by side, so that no cores idle while one plans or commits.
+
+    Every step has ended by the time this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for outcome in outcomes:
+        outcome.result()

@@ -74,10 +74,13 @@ class PackedDelivery:
     text_column: str
 
     def read(self, *patterns: str) -> DataFrame:
-        return self._lines(self.spark.read.parquet(self.location), *patterns)
+        lines = self._lines(self.spark.read.parquet(self.location), *patterns)
+        # JSON packs so tightly that a bundle too small to split is still much text to parse.
+        cores = self.spark.sparkContext.defaultParallelism
+        return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
     def read_all(self, dataset_folder: str) -> DataFrame:
-        return self._lines(self.spark.read.parquet(self.location))
+        return self.read()
 
     def stream(self, pattern: str) -> DataFrame:
         return self._lines(arriving_parquet(self.spark, self.location), pattern)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources.arrivals import arriving_parquet
 from playlake.sources.delivery import PackedDelivery
+from playlake.sources.schemas import ACCOUNTS_DDL, ARCHIVED_LOG_DDL, SONG_DDL
 
 
 @dataclass(frozen=True)
@@ -17,16 +18,16 @@ class Inputs:
     data_dir: str
 
     def song_records(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("song_records"))
+        return self._read("song_records", SONG_DDL)
 
     def log_events(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("log_events"))
+        return self._read("log_events", ARCHIVED_LOG_DDL)
 
     def log_event_stream(self) -> DataFrame:
         return arriving_parquet(self.spark, self._path("log_events"))
 
     def warehouse_users(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("warehouse_users"))
+        return self._read("warehouse_users", ACCOUNTS_DDL)
 
     def song_delivery(self) -> PackedDelivery:
         return PackedDelivery(self.spark, self._path("song_files"), "body")
@@ -34,5 +35,8 @@ class Inputs:
     def log_delivery(self) -> PackedDelivery:
         return PackedDelivery(self.spark, self._path("log_lines"), "line")
 
+    def _read(self, table: str, ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(self._path(table))
+
     def _path(self, table: str) -> str:
         return posixpath.join(self.data_dir, f"{table}.parquet")

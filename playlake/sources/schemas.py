@@ -1,4 +1,4 @@
-"""The fields of the two raw datasets and the folder patterns their files follow."""
+"""The columns of the inputs, and the folder patterns that the raw files follow."""
 
 SONG_PATTERN = "song_data/*/*/*/*.json"
 NESTED_LOG_PATTERN = "log_data/*/*/*.json"
@@ -41,3 +41,9 @@ LOG_FIELDS = {
 
 SONG_COLUMNS = tuple(SONG_FIELDS)
 LOG_COLUMNS = tuple(name.lower() for name in LOG_FIELDS)
+
+SONG_DDL = ", ".join(f"{name} {kind}" for name, kind in SONG_FIELDS.items())
+LOG_DDL = ", ".join(f"{name.lower()} {kind}" for name, kind in LOG_FIELDS.items())
+# The archive adds to each event the day of the file that delivered it.
+ARCHIVED_LOG_DDL = f"log_date date, {LOG_DDL}"
+ACCOUNTS_DDL = "user_id bigint, first_name string, last_name string, gender string, level string"

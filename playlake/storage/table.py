@@ -17,8 +17,7 @@ Partition = Sequence[int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOADS = "_loads"
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+_PREPARED = "_PREPARED"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -101,25 +100,23 @@ class ParquetTable:
                 nothing.write.mode("overwrite").parquet(folder.path)
 
     def append_once(self, rows: DataFrame, load: str) -> None:
-        """Append `rows` under the name `load`; repeating the call never appends them twice.
-
-        The rows are first written to a hidden folder and then moved into place. After a crash,
-        a half-written load is written anew and a half-moved one is moved to the end.
-        """
-        staging = self.folder.child(f"{_LOADS}/{plain_name(load)}")
-        if not staging.has(_STAGED):
-            self._writer(rows, "static").parquet(staging.path)
-            staging.mark(_STAGED)
-        staging.move_data_into(self.folder)
-        staging.mark(_PUBLISHED)
-
-    def begun_loads(self) -> list[str]:
-        """The loads that have reached the point from which their rows become visible."""
-        loads = self.folder.child(_LOADS)
-        return [load for load in loads.names() if loads.has(f"{load}/{_STAGED}")]
-
-    def has_load(self, load: str) -> bool:
-        return self.folder.has(f"{_LOADS}/{plain_name(load)}/{_PUBLISHED}")
+        """Append `rows` under the name `load`; repeating the call never appends them twice."""
+        self.prepare_load(rows, load)
+        self.publish_load(load)
+
+    def prepare_load(self, rows: DataFrame, load: str) -> None:
+        """Write `rows` to a folder that readers ignore, unless an earlier call got to the end."""
+        hidden = self._load_folder(load)
+        if not hidden.has(_PREPARED):
+            self._writer(rows, "static").parquet(hidden.path)
+            hidden.mark(_PREPARED)
+
+    def publish_load(self, load: str) -> None:
+        """Move the files of a prepared load into the table; after a crash, those still left."""
+        self._load_folder(load).move_data_into(self.folder)
+
+    def _load_folder(self, load: str) -> Folder:
+        return self.folder.child(f"{_LOADS}/{plain_name(load)}")
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.select(*typed_columns(self.schema)).write.partitionBy(*self.partition_by)

@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 A written table cuts the lineage, outlives lost executors and tells the planner its true size.
+Each run keeps its tables in a new subfolder, and removes nothing outside it.
 """
 
 import posixpath
@@ -15,6 +16,8 @@ from playlake.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_THIS_RUN = f"playlake-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. A single-machine session may leave it unset."""
@@ -28,39 +31,40 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_work_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+class _WorkFolder(Folder):
+    """This run's subfolder or, given a label, a new folder inside it."""
 
+    def __init__(self, spark: SparkSession, label: str | None = None) -> None:
+        inside = [f"{label}-{uuid.uuid4().hex}"] if label else []
+        super().__init__(spark, posixpath.join(shared_folder(spark), _THIS_RUN, *inside))
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def remove(self) -> None:
+        self._fs.delete(self._handle, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once. The table stays, because lazy results go on reading it."""
-    return _write_and_read(rows, new_work_path(rows.sparkSession, label))
+def new_work_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return _WorkFolder(spark, label).path
 
 
-class _Scratch(Folder):
-    """A new folder of this run's own: the only kind that the library ever removes."""
+def drop_work_tables(spark: SparkSession) -> None:
+    """Remove all work tables of this run. Results that still read them become unusable."""
+    _WorkFolder(spark).remove()
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
-        super().__init__(spark, new_work_path(spark, label))
 
-    def remove(self) -> None:
-        self._fs.delete(self._handle, True)
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once. Lazy results go on reading the table until `drop_work_tables`."""
+    return _write_and_read(rows, new_work_path(rows.sparkSession, label))
 
 
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Compute `rows` once for the length of a `with` block."""
-    scratch = _Scratch(rows.sparkSession, label)
+    folder = _WorkFolder(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, scratch.path)
+        yield _write_and_read(rows, folder.path)
     finally:
-        scratch.remove()
+        folder.remove()
 
 
 @contextmanager
@@ -70,3 +74,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,7 +13,7 @@ from playlake.plans.facts import match_titles, number_rows
 from playlake.plans.lake import BY_MONTH, SONGPLAYS_DDL
 from playlake.quality.quarantine import SortedLines, apply_rules
 from playlake.sources.records import parse_records
-from playlake.sources.schemas import LOG_COLUMNS, LOG_FIELDS
+from playlake.sources.schemas import LOG_COLUMNS, LOG_DDL, LOG_FIELDS
 from playlake.storage.table import ParquetTable
 from playlake.streaming.job import StreamJob
 from playlake.streaming.periods import Periods
@@ -25,11 +25,11 @@ class LogIngest(StreamJob):
     Both are partitions of one file sink, whose log commits them together and exactly once.
     """
 
+    DDL = f"path string, {LOG_DDL}, text string, reason string, verdict string, year int, month int"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        typed = ", ".join(f"{name.lower()} {kind}" for name, kind in LOG_FIELDS.items())
-        ddl = f"path string, {typed}, text string, reason string, verdict string, year int, month int"
-        self.table = ParquetTable(spark, self.path("lines"), ddl, ("verdict", *BY_MONTH))
+        self.table = ParquetTable(spark, self.path("lines"), self.DDL, ("verdict", *BY_MONTH))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         records = parse_records(stream.where(~is_blank("text")), LOG_FIELDS)
