@@ -13,19 +13,23 @@ from playlake.plans.compaction import compact_songs
 from playlake.plans.erasure import closed_accounts, erase_users
 from playlake.plans.incremental import load_batch
 from playlake.plans.lake import Lake
+from playlake.plans.upserts import latest_song_versions, latest_user_states, merge
+from playlake.quality.integrity import check_star
 from playlake.quality.quarantine import quarantine_logs, quarantine_songs
 from playlake.registry import named_queries
 from playlake.session import get_session
 from playlake.sources.delivery import Delivery, FolderDelivery
 from playlake.sources.inputs import Inputs
-from playlake.sources.records import read_logs, stream_logs
+from playlake.sources.records import read_logs, read_songs, stream_logs
 from playlake.sources.schemas import NESTED_LOG_PATTERN, SONG_PATTERN
-from playlake.storage.workspace import staged
+from playlake.storage.workspace import drop_work_tables, materialize, shared_folder, staged
 from playlake.streaming.aggregates import CurrentUsers, HourlyPlays, TrendingTitles
 from playlake.streaming.conversions import AdvertConversions
 from playlake.streaming.ingest import LiveSongplays, LogIngest, UniqueEvents
 from playlake.streaming.spells import ListeningSpells
 
+logger = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 STREAM_JOBS = {
@@ -45,7 +49,8 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the five tables of the star from raw song and log JSON."""
     lake = Lake(spark, args.lake)
     songs, logs = _song_delivery(spark, args), _log_delivery(spark, args)
-    StarBuild(lake, args.build_id).from_deliveries(songs, logs, args.song_pattern, args.log_pattern)
+    star = StarBuild(lake, args.build_id, args.only)
+    star.from_deliveries(songs, logs, args.song_pattern, args.log_pattern)
     _show(lake.row_counts())
 
 
@@ -68,6 +73,24 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(erase_users(Lake(spark, args.lake), closed_accounts(_log_events(spark, args))))
 
 
+def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery into `catalog`, with a row per song, and `accounts`, with one per user."""
+    lake = Lake(spark, args.lake)
+    songs = latest_song_versions(read_songs(_song_delivery(spark, args), args.song_pattern))
+    users = latest_user_states(_log_events(spark, args))
+    merged = {"catalog": merge(lake.catalog, songs), "accounts": merge(lake.accounts, users)}
+    changes = stack("table_name", merged).groupBy("table_name", "change").count()
+    _show(changes.orderBy("table_name", "change"))
+
+
+def check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the keys and references of the stored star, and fail if any is broken."""
+    report = materialize(check_star(Lake(spark, args.lake)), "integrity")
+    _show(report)
+    if not report.where("n_violations > 0").isEmpty():
+        raise SystemExit(f"the star in {args.lake} breaks its rules")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy songs_dim into songs_by_year, which has a few large files per year."""
     _show(compact_songs(Lake(spark, args.lake)).orderBy("year"))
@@ -85,11 +108,10 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over arriving log files, from where it last stopped."""
     lake, kind = Lake(spark, args.lake), STREAM_JOBS[args.job]
-    root = lake.path(args.job)
-    job = LiveSongplays(spark, root, lake.songs_by_year) if kind is LiveSongplays else kind(spark, root)
-    logs = _log_delivery(spark, args)
-    source = logs.stream(args.log_pattern) if kind is LogIngest else stream_logs(logs, args.log_pattern)
-    job.start(source, args.every).awaitTermination()
+    logs, pattern = _log_delivery(spark, args), args.log_pattern
+    source = logs.stream(pattern) if kind is LogIngest else stream_logs(logs, pattern)
+    tables = [lake.songs_by_year] if kind is LiveSongplays else []
+    kind(spark, lake.path(args.job), *tables).start(source, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +159,8 @@ def make_parser() -> argparse.ArgumentParser:
     )
     logs = argparse.ArgumentParser(add_help=False, parents=[raw, lake])
     logs.add_argument("--log-pattern", default=NESTED_LOG_PATTERN, help="default: %(default)s")
+    songs = argparse.ArgumentParser(add_help=False)
+    songs.add_argument("--song-pattern", default=SONG_PATTERN, help="default: %(default)s")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         about = command.__doc__
@@ -144,23 +168,25 @@ def make_parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    sub = add(build, logs)
-    sub.add_argument("--song-pattern", default=SONG_PATTERN, help="default: %(default)s")
+    sub = add(build, logs, songs)
     sub.add_argument("--build-id", help="give a stopped build's id again to restart it")
+    sub.add_argument("--only", nargs="+", metavar="TABLE", help="write just these tables")
     sub = add(load, logs)
     sub.add_argument("--batch", required=True, help="a name for the batch; it is loaded only once")
     sub = add(backfill, logs)
     sub.add_argument("--month", required=True, type=_month, help="such as 2020-11")
     add(erase, logs)
+    add(upsert, logs, songs)
+    add(check, lake)
     add(compact, lake)
     add(validate, raw, lake)
     sub = add(stream, logs)
     sub.add_argument("job", choices=STREAM_JOBS)
-    sub.add_argument("--every", help="keep running, such as '5 minutes'; default: stop when caught up")
+    sub.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     sub = add(query)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     sub.add_argument("--data", required=True, help="folder of the input tables")
-    sub.add_argument("--output", help="new folder for the result as Parquet; default: print its head")
+    sub.add_argument("--output", help="new folder for the result; without it, print the first rows")
     return parser
 
 
@@ -172,4 +198,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playlake").setLevel(logging.INFO)
-    args.command(get_session(f"playlake {args.command.__name__}"), args)
+    spark = get_session(f"playlake {args.command.__name__}")
+    logger.info("work tables go below %s", shared_folder(spark))
+    args.command(spark, args)
+    drop_work_tables(spark)

@@ -1,6 +1,6 @@
 """Audits of the star: why its counts are what they are, and how far its keys can be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playlake.activity import plays_of
@@ -17,10 +17,8 @@ def reconcile_facts(events: DataFrame, records: DataFrame) -> DataFrame:
     A play is lost if no song has its title, and multiplied by the songs that share the title
     and by the plays that share its second.
     """
-    plays = plays_of(events).select("song", whole_second("ts").alias("second"))
     titles = song_versions(records).groupBy(F.col("title").alias("song")).count()
-    matched = salted_lookup(plays, titles, ["song"], hot_keys(plays, ["song"]), "left")
-    seconds = matched.groupBy("second").agg(
+    seconds = _plays_by_second(events, titles).agg(
         F.count("*").alias("n_plays"),
         F.count_if(F.isnull("count")).alias("n_unmatched"),
         F.count_if(F.col("count") > 1).alias("n_ambiguous"),
@@ -39,6 +37,39 @@ def reconcile_facts(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def gains_from_new_songs(events: DataFrame, records: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The months that a backfill would change once the `delivered` songs join the catalog.
+
+    `n_plays` would gain `n_fact_rows` rows; `n_recovered` of those plays have none so far.
+    """
+    sides = {"old": song_versions(records), "new": song_versions(delivered)}
+    versions = stack("side", sides).groupBy(*sides["old"].columns)
+    titles = (
+        versions.agg(F.bool_and(F.col("side") == "new").alias("is_new"))
+        .groupBy(F.col("title").alias("song"))
+        .agg(F.count_if("is_new").alias("n_added"), F.bool_and("is_new").alias("was_unknown"))
+        .where(F.col("n_added") > 0)
+    )
+    seconds = _plays_by_second(events, titles).agg(
+        F.count("n_added").alias("n_plays"),
+        F.count_if("was_unknown").alias("n_recovered"),
+        (F.sum("n_added") * F.count("*")).alias("n_fact_rows"),
+    )
+    return (
+        seconds.where(F.isnotnull("second") & (F.col("n_plays") > 0))
+        .withColumns(year_and_month("second"))
+        .groupBy("year", "month")
+        .agg(*(F.sum(name).alias(name) for name in ("n_plays", "n_recovered", "n_fact_rows")))
+    )
+
+
+def _plays_by_second(events: DataFrame, titles: DataFrame) -> GroupedData:
+    """All plays, grouped by `second`, each with the row that `titles` may have for its `song`."""
+    plays = plays_of(events).select("song", whole_second("ts").alias("second"))
+    matched = salted_lookup(plays, titles, ["song"], hot_keys(plays, ["song"]), "left")
+    return matched.groupBy("second")
+
+
 def audit_key(rows: DataFrame, key: str) -> DataFrame:
     """One row of counts: rows, null keys, keys, keys that repeat, and those whose rows differ."""
     variants = rows.groupBy(*rows.columns).count()

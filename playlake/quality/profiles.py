@@ -1,9 +1,9 @@
-"""Profiles of the raw log: its columns, its deliveries and its heaviest titles."""
+"""Profiles of the raw log: its columns, its deliveries, its gaps and its heaviest titles."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.activity import plays_of
+from playlake.activity import SESSION, plays_of, with_user_id
 from playlake.functions.clock import utc_day
 from playlake.functions.columns import total
 from playlake.operators.stack import union_all
@@ -52,6 +52,27 @@ def delivery_report(events: DataFrame) -> DataFrame:
     return report.withColumn("n_resent", F.col("n_rows") - F.col("n_new"))
 
 
+def lost_events(events: DataFrame) -> DataFrame:
+    """Per day on which sessions start, the events that the app numbered but the log lacks.
+
+    The app numbers a session's events from 0, so a gap below the highest number is a loss. An
+    event whose user, session or number is unreadable counts as lost; a lost tail cannot be seen.
+    """
+    numbered = with_user_id(events, *SESSION).where(F.col("iteminsession") >= 0)
+    n_received = F.count_distinct("iteminsession")
+    sessions = numbered.groupBy(*SESSION).agg(
+        utc_day(F.min("ts")).alias("day"),
+        n_received.alias("n_received"),
+        (F.max("iteminsession") - n_received + 1).alias("n_lost"),
+    )
+    return sessions.groupBy("day").agg(
+        F.count("*").alias("n_sessions"),
+        F.count_if(F.col("n_lost") > 0).alias("n_incomplete"),
+        F.sum("n_received").alias("n_received"),
+        F.try_sum("n_lost").alias("n_lost"),
+    )
+
+
 def heavy_titles(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The titles that have at least one in `one_in` of all plays.
 

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.quality.audits import audit_dimension_keys, reconcile_facts
-from playlake.quality.profiles import delivery_report, heavy_titles, profile_columns
+from playlake.plans.queries import lake_from_archive
+from playlake.quality.audits import audit_dimension_keys, gains_from_new_songs, reconcile_facts
+from playlake.quality.integrity import check_star
+from playlake.quality.profiles import delivery_report, heavy_titles, lost_events, profile_columns
 from playlake.quality.quarantine import quarantine_logs, quarantine_songs
 from playlake.quality.titles import missing_titles, propose_titles
 from playlake.sources.inputs import Inputs
+from playlake.sources.records import read_songs
 from playlake.storage.workspace import new_work_path
 
 
@@ -28,6 +31,18 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_facts(inputs.log_events(), inputs.song_records())
 
 
+def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose facts the delivered songs would add to, and by how much."""
+    inputs = Inputs(spark, data_dir)
+    delivered = read_songs(inputs.song_delivery())
+    return gains_from_new_songs(inputs.log_events(), inputs.song_records(), delivered)
+
+
+def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, then count its fact rows with a repeated key or a dangling reference."""
+    return check_star(lake_from_archive(Inputs(spark, data_dir)))
+
+
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each dimension's key is from unique."""
     inputs = Inputs(spark, data_dir)
@@ -44,6 +59,11 @@ def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_report(Inputs(spark, data_dir).log_events())
 
 
+def log_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that never reached the log, found from gaps in each session's numbering."""
+    return lost_events(Inputs(spark, data_dir).log_events())
+
+
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles with at least a thousandth of all plays, which skew the match with the catalog."""
     return heavy_titles(Inputs(spark, data_dir).log_events())
