@@ -28,7 +28,8 @@ def erase_users(lake: Lake, users: DataFrame) -> DataFrame:
     reports = {}
     with staged(users.select("user_id").distinct(), "erased-users") as erased:
         for table in (lake.users_dim, lake.songplays):
-            n_before = F.lit(_erase_from(table, erased)).cast("bigint")
+            n_before = F.lit(table.read().count()).cast("bigint")
+            _erase_from(table, erased)
             reports[table.name] = table.read().agg(
                 n_before.alias("n_before"),
                 (n_before - F.count("*")).alias("n_deleted"),
@@ -37,21 +38,21 @@ def erase_users(lake: Lake, users: DataFrame) -> DataFrame:
     return stack("table_name", reports)
 
 
-def _erase_from(table: ParquetTable, erased: DataFrame) -> int:
-    """Rewrite the affected part of `table`, and return how many rows the table had."""
-    per_user = table.read().groupBy(*table.partition_by, "user_id").count()
-    partitions = (
-        lookup(per_user, erased.withColumn("hit", F.lit(True)), ["user_id"], "left")
-        .groupBy(*table.partition_by)
-        .agg(F.sum("count").alias("n_rows"), F.bool_or("hit").alias("hit"))
-        .collect()
-    )
-    affected = [[row[name] for name in table.partition_by] for row in partitions if row.hit]
-    if affected and table.partition_by:
-        kept = lookup(table.read_partitions(affected), erased, ["user_id"], "left_anti")
-        table.replace_partitions(kept.hint("rebalance", *table.partition_by), affected)
-    elif affected:
-        # An overwrite clears the table first. The copy outlives a failure after that point.
-        kept = lookup(table.read(), erased, ["user_id"], "left_anti")
-        table.replace(materialize(kept, f"{table.name}-kept"))
-    return sum(row.n_rows or 0 for row in partitions)
+def _erase_from(table: ParquetTable, erased: DataFrame) -> None:
+    """Rewrite the part of `table` that holds erased users.
+
+    Those who still have rows are as a rule few. Spark then broadcasts them, going by the size of
+    their work table, and the rewrite shuffles nothing.
+    """
+    owners = table.read().select(*table.partition_by, "user_id").distinct()
+    with staged(lookup(owners, erased, ["user_id"], "left_semi"), "still-stored") as found:
+        affected = table.partitions_of(found)
+        if not affected:
+            return
+        stored = table.read_partitions(affected) if table.partition_by else table.read()
+        kept = lookup(stored, found.select("user_id"), ["user_id"], "left_anti")
+        if table.partition_by:
+            table.replace_partitions(kept, affected)
+        else:
+            # An overwrite clears the table first. The copy outlives a failure after that point.
+            table.replace(materialize(kept, f"{table.name}-kept"))

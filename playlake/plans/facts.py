@@ -47,11 +47,17 @@ def plays_per_second(plays: DataFrame) -> DataFrame:
     return seconds.groupBy("second").agg(F.count("*").alias("n_plays"))
 
 
-def match_titles(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per timed play and song of exactly its title; the artist plays no part."""
+def match_titles(plays: DataFrame, songs: DataFrame, crowds: DataFrame | None = None) -> DataFrame:
+    """One row per timed play and song of exactly its title; the artist plays no part.
+
+    `crowds` gives the `copies` of each `second` that has more than one play. It is joined first,
+    before songs that share a title multiply the rows.
+    """
     plays = plays.where(present("song", "ts"))
-    titles = songs.select(F.col("title").alias("song"), "song_id", "artist_id")
     facts = _play_facts(plays, "song").where(present("second"))
+    if crowds is not None:
+        facts = lookup(facts, crowds, ["second"], "left").fillna({"copies": 1})
+    titles = songs.select(F.col("title").alias("song"), "song_id", "artist_id")
     return salted_lookup(facts, titles, ["song"], hot_keys(plays, ["song"])).drop("song")
 
 
@@ -81,9 +87,8 @@ def weighted_play_rows(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _matches_with_copies(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    crowded = plays_per_second(plays).where(F.col("n_plays") > 1)
-    rows = lookup(match_titles(plays, songs), crowded, ["second"], "left")
-    return rows.withColumn("copies", F.coalesce("n_plays", F.lit(1)))
+    crowds = plays_per_second(plays).where(F.col("n_plays") > 1)
+    return match_titles(plays, songs, crowds.withColumnRenamed("n_plays", "copies"))
 
 
 def single_play_rows(plays: DataFrame, records: DataFrame) -> DataFrame:

@@ -93,8 +93,7 @@ def _crowds(lake: Lake, plays: DataFrame) -> DataFrame:
 
 def _rows_of_new_plays(plays: DataFrame, songs: DataFrame, crowds: DataFrame) -> DataFrame:
     totals = crowds.select("second", (F.col("n_new") + F.col("n_old")).alias("copies"))
-    rows = lookup(match_titles(plays, songs), totals, ["second"], "left")
-    return with_start_time(rows).fillna({"copies": 1})
+    return with_start_time(match_titles(plays, songs, totals))
 
 
 def _more_of_old_rows(lake: Lake, crowds: DataFrame) -> DataFrame:

@@ -42,24 +42,36 @@ def lake_with_songplays(inputs: Inputs, *dimensions: str) -> Lake:
     return lake
 
 
+def _lake_with_song_table(inputs: Inputs, table: str) -> Lake:
+    lake = Lake.in_work_folder(inputs.spark)
+    StarBuild(lake, tables=[table]).song_stage(inputs.song_records())
+    return lake
+
+
+def _lake_with_log_table(inputs: Inputs, table: str) -> Lake:
+    lake = Lake.in_work_folder(inputs.spark)
+    StarBuild(lake, tables=[table]).log_stage(inputs.log_events(), read_once=False)
+    return lake
+
+
 def songs_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs dimension, stored by year and artist and read back from those folders."""
-    return lake_from_archive(Inputs(spark, data_dir), "songs_dim").songs_dim.read()
+    return _lake_with_song_table(Inputs(spark, data_dir), "songs_dim").songs_dim.read()
 
 
 def artists_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artists dimension: a row per distinct song record."""
-    return lake_from_archive(Inputs(spark, data_dir), "artists_dim").artists_dim.read()
+    return _lake_with_song_table(Inputs(spark, data_dir), "artists_dim").artists_dim.read()
 
 
 def users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users dimension: a row per id, name, gender and level seen in a play."""
-    return lake_from_archive(Inputs(spark, data_dir), "users_dim").users_dim.read()
+    return _lake_with_log_table(Inputs(spark, data_dir), "users_dim").users_dim.read()
 
 
 def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored time dimension: each play's start in calendar units."""
-    return lake_from_archive(Inputs(spark, data_dir), "date_dim").date_dim.read()
+    return _lake_with_log_table(Inputs(spark, data_dir), "date_dim").date_dim.read()
 
 
 def songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +89,7 @@ def song_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log stage: users_dim, date_dim and songplays from the delivered logs; gives songplays."""
     inputs = Inputs(spark, data_dir)
-    lake = lake_from_archive(inputs, "songs_dim")
+    lake = _lake_with_song_table(inputs, "songs_dim")
     StarBuild(lake).log_stage(read_logs(inputs.log_delivery(), columns=STAR_LOG_COLUMNS))
     return lake.songplays.read()
 
@@ -201,7 +213,7 @@ def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_dim_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the songs dimension, and report rows and files per year."""
-    return compact_songs(lake_from_archive(Inputs(spark, data_dir), "songs_dim"))
+    return compact_songs(_lake_with_song_table(Inputs(spark, data_dir), "songs_dim"))
 
 
 def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,13 @@ def sql_definition(query: Query) -> str:
 
     Columns with no fixed value, such as surrogate keys, are left out.
     """
+    return with_shared_terms(_sql_file(query).read_text("utf-8"))
+
+
+def with_shared_terms(sql: str) -> str:
+    """Complete SQL that speaks of `plays`, `songplays` and the other terms the definitions use."""
     terms = (resources.files("playlake.sources") / "sql" / "shared_terms.sql").read_text("utf-8")
-    return f"{terms}\nSELECT * FROM (\n{_sql_file(query).read_text('utf-8')})"
+    return f"{terms}\nSELECT * FROM (\n{sql})"
 
 
 def _sql_file(query: Query) -> Traversable:

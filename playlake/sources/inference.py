@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.text import is_blank
-from playlake.sources.records import with_object
+from playlake.sources.records import with_record
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -32,7 +32,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Every record is read, with no schema. Integers widen to double; any other mix, and a field
     that is always null, is text. Broken records show up as the field `_corrupt_record`.
     """
-    records = with_object(lines.where(~is_blank("text")), "record", "map<string, variant>")
+    records = with_record(lines.where(~is_blank("text")))
     values = records.select(F.col("record").isNull().alias("broken"), F.explode_outer("record"))
     seen = (
         values.select(

@@ -16,19 +16,28 @@ from playlake.sources.schemas import (
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_FIELD = "_end_of_text"
 
 
-def with_object(lines: DataFrame, name: str, object_type: str) -> DataFrame:
-    """Add `text` parsed as `object_type`; null unless the text is one whole JSON object.
+def with_record(lines: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+    """Add `record`, which is null unless `text` is one whole JSON object.
 
-    `from_json` ignores what follows the first object and makes `{}` look like a broken line. As
-    the first item of a two-item array, a text parses only if it is exactly one value. The result
-    passes through a generator so that filters on it cannot make Spark parse a line twice.
+    It is a struct of the typed `fields` or, without any, a map of all fields as variants.
+
+    `from_json` ignores what follows the first object and makes `{}` look like a broken line. So
+    the text is parsed as the first item of an array whose second item must be an end marker. The
+    result passes through a generator so that filters on it cannot make Spark parse a line twice.
     """
-    framed = F.concat(F.lit("["), "text", F.lit(",{}]"))
-    items = F.from_json(framed, f"array<{object_type}>", _STRICT_JSON)
-    return lines.withColumn(name, F.explode(F.array(items))).withColumn(
-        name, F.when(F.array_size(name) == 2, F.get(name, 0))
+    if fields:
+        members = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
+        record_type = f"struct<{members}, {_END_FIELD}: boolean>"
+    else:
+        record_type = "map<string, variant>"
+    framed = F.concat(F.lit("["), "text", F.lit(f',{{"{_END_FIELD}":true}}]'))
+    items = F.from_json(framed, f"array<{record_type}>", _STRICT_JSON)
+    is_whole = F.get("record", 1)[_END_FIELD].isNotNull()
+    return lines.withColumn("record", F.explode(F.array(items))).withColumn(
+        "record", F.when(is_whole, F.get("record", 0))
     )
 
 
@@ -37,9 +46,8 @@ def parse_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
     A field that is missing or holds the wrong kind of value is null and leaves the others intact.
     """
-    members = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
     record = F.col("record")
-    return with_object(lines, "record", f"struct<{members}>").select(
+    return with_record(lines, fields).select(
         *lines.columns,
         record.isNull().alias("malformed"),
         *(record[name].alias(name.lower()) for name in fields),

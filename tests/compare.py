@@ -7,7 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from playlake.registry import Query, sql_definition
+from playlake.plans.lake import Lake
+from playlake.registry import Query, sql_definition, with_shared_terms
 
 INPUT_TABLES = ("song_records", "log_events", "song_files", "log_lines", "warehouse_users")
 
@@ -22,6 +23,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_terms(sql)).fetchall()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list[str]:
         exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -61,3 +67,10 @@ def assert_unique_keys(facts: DataFrame) -> None:
     keys = [row.songplay_id for row in facts.select("songplay_id").collect()]
     assert None not in keys
     assert len(set(keys)) == len(keys)
+
+
+def assert_same_star(actual: Lake, expected: Lake) -> None:
+    """Both lakes store the same five tables, apart from the values of the unique keys."""
+    for ours, theirs in zip(actual.star, expected.star):
+        assert_rows(ours.read().drop("songplay_id"), theirs.read().drop("songplay_id").collect())
+    assert_unique_keys(actual.songplays.read())
