@@ -48,7 +48,8 @@ def learn_scenes(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
     many listeners say more than one devoted fan.
     """
     weight = F.ceil(F.log2(F.count("*") + 1)).alias("weight")
-    return bipartite_communities(plays.groupBy("user_id", "artist").agg(weight), "user_id", "artist")
+    ties = plays.groupBy("user_id", "artist").agg(weight)
+    return bipartite_communities(ties, "user_id", "artist")
 
 
 def scenes(events: DataFrame) -> DataFrame:

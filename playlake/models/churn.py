@@ -11,7 +11,16 @@ from playlake.activity import ACCOUNT_CLOSED_PAGE, PLAY_PAGE, with_user_id
 from playlake.functions.clock import DAY_MS, midnight_ms
 from playlake.storage.workspace import materialize
 
-SIGNAL_PAGES = ("Like", "Dislike", "AddToPlaylist", "Advert", "Error", "Help", "Downgrade", "Cancel")
+SIGNAL_PAGES = (
+    "Like",
+    "Dislike",
+    "AddToPlaylist",
+    "Advert",
+    "Error",
+    "Help",
+    "Downgrade",
+    "Cancel",
+)
 # Rates are taken as if each user had this many more events, so that a short history says little.
 PRIOR_EVENTS = 50
 HELD_OUT_ONE_IN = 4

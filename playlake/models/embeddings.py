@@ -29,12 +29,12 @@ def embed_titles(events: DataFrame, dimensions: int = 32, steps: int = 4) -> Dat
     titles = materialize(sides.groupBy("song").agg(total("count").alias("n_contexts")), "titles")
     links = materialize(_links(sides, titles), "links")
 
-    axes = range(dimensions)
-    vectors = titles.select("song", F.array(*(F.hash("song", F.lit(i)) / 2**31 for i in axes)))
+    at_random = F.array(*(F.hash("song", F.lit(axis)) / 2**31 for axis in range(dimensions)))
+    vectors = titles.select("song", at_random.alias("vector"))
+    pull = F.array(*(F.sum(F.col("vector")[axis] * F.col("weight")) for axis in range(dimensions)))
     for _ in range(steps):
-        pulled = lookup(links, vectors.toDF("context", "vector"), ["context"]).groupBy("song")
-        sums = pulled.agg(*(F.sum(F.col("vector")[i] * F.col("weight")).alias(f"x{i}") for i in axes))
-        vectors = _unit_vectors(sums.select("song", F.array(*sums.columns[1:]).alias("vector")))
+        contexts = lookup(links, vectors.withColumnRenamed("song", "context"), ["context"])
+        vectors = _unit_vectors(contexts.groupBy("song").agg(pull.alias("vector")))
     embedding = F.col("vector").cast("array<float>").alias("embedding")
     return vectors.join(titles, "song").select("song", "n_contexts", embedding)
 
@@ -46,8 +46,8 @@ def _links(sides: DataFrame, titles: DataFrame) -> DataFrame:
     context.
     """
     n_sides = titles.agg(F.sum("n_contexts")).scalar()
-    pairs = sides.where(F.isnotnull("count")).groupBy("song", "context").agg(F.sum("count").alias("n"))
-    pairs = lookup(pairs, titles, ["song"])
+    neighbours = sides.where(F.isnotnull("count")).groupBy("song", "context")
+    pairs = lookup(neighbours.agg(F.sum("count").alias("n")), titles, ["song"])
     pairs = lookup(pairs, titles.toDF("context", "n_of_context"), ["context"])
     information = F.log(F.col("n") / F.col("n_contexts") * n_sides / F.col("n_of_context"))
     links = pairs.select("song", "context", (F.col("n") * information).alias("weight"))

@@ -30,7 +30,8 @@ def forecast_plays(events: DataFrame, first_day: date, n_days: int = 28) -> Data
 
     days = F.explode(F.sequence(F.lit(first_day), F.date_sub(F.lit(end), 1)))
     expected = history.groupBy("location").agg(volume).withColumn("day", days)
-    return expected.join(daily.where(F.col("day") >= first_day), ["location", "day"], "left").select(
+    observed = daily.where(F.col("day") >= first_day)
+    return expected.join(observed, ["location", "day"], "left").select(
         "location",
         "day",
         F.coalesce("actual", F.lit(0)).alias("actual"),

@@ -38,10 +38,11 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     from_scene = _top_of_chart(listeners, titles, "community")
     fillers = _top_of_chart(listeners.where(F.col("depth") > F.col("n_titles")), overall)
     offers = from_scene.unionByName(fillers.withColumn("n_listeners", F.lit(0)))
+    score = F.col("n_listeners") / F.col("n_members")
     new = (
         lookup(offers, heard, ["user_id", "song"], "left_anti")
         .groupBy("user_id", "song")
-        .agg(F.max(F.col("n_listeners") / F.col("n_members")).alias("score"), F.min("rank").alias("rank"))
+        .agg(F.max(score).alias("score"), F.min("rank").alias("rank"))
     )
     best = top_k(new, ["user_id"], [F.desc("score"), "rank", "song"], k)
     return best.select("user_id", "place", "song", "score")

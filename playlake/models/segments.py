@@ -17,7 +17,7 @@ DAY_PARTS = ("night", "morning", "afternoon", "evening")
 def day_part_shares(events: DataFrame) -> DataFrame:
     """The share of each user's plays that falls in each part of the day."""
     part = floor_div(F.pmod("ts", F.lit(DAY_MS)), DAY_MS // len(DAY_PARTS))
-    shares = ((F.count_if(part == i) / F.count("*")).alias(name) for i, name in enumerate(DAY_PARTS))
+    shares = (F.avg((part == i).cast("int")).alias(name) for i, name in enumerate(DAY_PARTS))
     return plays_of(events, "user_id", "ts").groupBy("user_id").agg(*shares)
 
 

@@ -49,7 +49,7 @@ class Itemsets:
         coded = items.where(self._is_frequent).withColumn("code", F.monotonically_increasing_id())
         self._items = materialize(coded, "items")
         enumerated = lookup(members.where(F.isnull("bit")), self._items, ["value"])
-        self._members = enumerated.select(*group, F.coalesce("tiles", F.lit(1)).alias("tiles"), "code")
+        self._members = enumerated.select(*group, "tiles", "code").fillna({"tiles": 1})
 
     def pairs(self) -> DataFrame:
         return self._frequent(self._pair_occurrences(), "a", "b")
@@ -103,5 +103,6 @@ def _pair_up(members: DataFrame, group: Sequence[str], low: str, high: str) -> D
         tile_pairs.withColumn("this", F.explode("these"))
         .withColumn("that", F.explode("those"))
         .where((F.col("apart") > 0) | (F.col("this") < F.col("that")))
-        .select(*group, "tiles", F.least("this", "that").alias(low), F.greatest("this", "that").alias(high))
+        .withColumns({low: F.least("this", "that"), high: F.greatest("this", "that")})
+        .select(*group, "tiles", low, high)
     )

@@ -32,7 +32,7 @@ def lookup(
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     for key in keys:
         if row_types[key] != table_types[key]:
-            raise TypeError(f"{key} is {row_types[key]} on one side, {table_types[key]} on the other")
+            raise TypeError(f"cannot join {key} as {row_types[key]} to {table_types[key]}")
     twins = {key: f"_table_{key}" for key in keys}
     equal = [
         F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)
@@ -63,8 +63,10 @@ def salted_lookup(
     named.
     """
     width = shuffle_width(rows.sparkSession)
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), width).otherwise(1)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     # The task number separates rows that are copies of each other.
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(width))
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
+    scattered = rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
+    replicated = table.withColumn("_salt", F.explode(all_salts))
     return lookup(scattered, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")

@@ -44,7 +44,8 @@ def nearest_neighbours(points: DataFrame, k: int, radius_m: int) -> DataFrame:
         F.floor(distance + 0.5).alias("distance_m"),
     )
     by_distance = ["distance_m", "neighbour_id"]
-    closest = top_k(candidates.where(F.col("distance_m") <= radius_m), _POSITION, by_distance, k + 1)
+    in_range = candidates.where(F.col("distance_m") <= radius_m)
+    closest = top_k(in_range, _POSITION, by_distance, k + 1)
     pairs = lookup(points, closest.drop("place"), _POSITION).where("id != neighbour_id")
     return top_k(pairs, ["id"], by_distance, k).select("id", "place", *reversed(by_distance))
 
@@ -60,7 +61,7 @@ def _cubes_to_search(gridded: DataFrame, wanted: int, widest: float) -> DataFram
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    extents = (F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _AXES)
+    extents = (F.expr(f"greatest({axis} - low_{axis}, high_{axis} - {axis})") for axis in _AXES)
     to_far_corner = F.sqrt(sum(extent * extent for extent in extents))
     positions = gridded.where(F.col("place") == 1)
     reach = F.col("reach")
@@ -71,6 +72,6 @@ def _cubes_to_search(gridded: DataFrame, wanted: int, widest: float) -> DataFram
         .withColumn("level", F.floor(F.log2(widest / reach)).cast("int"))
     )
     for axis in _AXES:
-        span = F.sequence(_cube_at(F.col(axis) - reach, widest), _cube_at(F.col(axis) + reach, widest))
-        searches = searches.withColumn(f"cube_{axis}", F.explode(span))
+        first, last = _cube_at(F.col(axis) - reach, widest), _cube_at(F.col(axis) + reach, widest)
+        searches = searches.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
     return searches.select(*_POSITION, *_CUBE)

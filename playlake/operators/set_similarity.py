@@ -36,8 +36,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     # Shared items up to the last early match are counted already; look up the ones after it.
     pair = ["small_owner", "large_owner"]
-    rest = lookup(candidates, small.drop("small_size"), ["small_owner"]).where("small_rank > last_match")
-    late = lookup(rest.select(*pair, "item"), large, ["large_owner", "item"], "left_semi")
+    small_items = lookup(candidates, small.drop("small_size"), ["small_owner"])
+    unchecked = small_items.where(F.col("small_rank") > F.col("last_match")).select(*pair, "item")
+    late = lookup(unchecked, large, ["large_owner", "item"], "left_semi")
     counted = candidates.join(late.groupBy(*pair).count(), pair, "left")
 
     shared = F.col("n_early") + F.coalesce("count", F.lit(0))
@@ -58,7 +59,8 @@ def _at_least(share: Fraction, whole: Column) -> Column:
 def _ranked_by_rarity(members: DataFrame, min_size: int) -> DataFrame:
     """`owner`, `item`, the set's `size`, and the item's `rank` in it, from 0 for the rarest."""
     members = members.select("owner", "item").distinct()
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    sizes = sizes.where(F.col("size") >= min_size)
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     described = lookup(lookup(members, frequencies, ["item"]), sizes, ["owner"])
     ranked = rank_all(described, ["owner"], F.col("frequency"), "item", F.col("size") > BLOCK_SIZE)

@@ -22,6 +22,7 @@ def backfill_month(lake: Lake, year: int, month: int, events: DataFrame, songs:
     end = midnight_ms(date(year + month // 12, month % 12 + 1, 1))
     # The plain range reaches the file scan. The exact one matters before 1970, where cutting
     # toward zero moves a play forward in time.
-    in_month = F.col("ts").between(start - SECOND_MS, end) & whole_second("ts").between(start, end - 1)
-    rows = songplay_rows(plays_of(events).where(in_month), songs, lake.next_write_no())
+    nearby = plays_of(events).where(F.col("ts").between(start - SECOND_MS, end))
+    in_month = nearby.where(whole_second("ts").between(start, end - 1))
+    rows = songplay_rows(in_month, songs, lake.next_write_no())
     lake.songplays.replace_partitions(rows, [(year, month)])

@@ -127,9 +127,10 @@ def _closest_songs(requests: DataFrame, records: DataFrame) -> DataFrame:
         longer=Following(version),
     ).where(F.isnull("identity"))
     any_version = versions.groupBy(*_RECORDING).agg(F.min("identity").alias("fallback"))
-    chosen = F.coalesce(_nearest(["shorter", "longer"]), "fallback")
-    return lookup(neighbours, any_version, _RECORDING).select(
-        *requests.columns, chosen["song_id"].alias("song_id"), chosen["artist_id"].alias("artist_id")
+    return (
+        lookup(neighbours, any_version, _RECORDING)
+        .withColumn("chosen", F.coalesce(_nearest(["shorter", "longer"]), "fallback"))
+        .select(*requests.columns, "chosen.song_id", "chosen.artist_id")
     )
 
 

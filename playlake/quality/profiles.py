@@ -13,7 +13,8 @@ from playlake.sources.schemas import LOG_COLUMNS
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Missing values, exact cardinality and skew of every column, in one pass over the rows."""
     as_text = rows.select(*(_comparable_text(name, kind).alias(name) for name, kind in rows.dtypes))
-    counts = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    cells = as_text.unpivot([], None, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     every_column = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(rows.columns)).alias("column_name")
     )

@@ -48,7 +48,8 @@ def long_tail(events: DataFrame, records: DataFrame) -> DataFrame:
     )
     percentile = F.col("percentile")
     touched = F.sequence(_percentile_of(F.col("start")), _percentile_of(F.col("end") - 1))
-    inside = F.least("end", _first_rank(percentile + 1)) - F.greatest("start", _first_rank(percentile))
+    first, beyond = _first_rank(percentile), _first_rank(percentile + 1)
+    inside = F.least("end", beyond) - F.greatest("start", first)
     percentiles = (
         spans.withColumn("percentile", F.explode(touched))
         .where(inside > 0)

@@ -78,7 +78,8 @@ class TrendingTitles(StreamJob):
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         with cached(self._chart(changed)) as challengers:
-            holders = self.table.read(before=batch_id).join(challengers, "window_start", "left_semi")
+            charts = self.table.read(before=batch_id)
+            holders = charts.join(challengers, "window_start", "left_semi")
             contest = challengers.unionByName(holders).groupBy("window_start", "song")
             self.table.upsert(self._chart(contest.agg(F.max("n_plays").alias("n_plays"))), batch_id)
 

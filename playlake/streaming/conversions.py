@@ -70,5 +70,5 @@ def _conversions(adverts: DataFrame, upgrades: DataFrame) -> DataFrame:
     hour = floor_div("upgrade_ts", CREDIT_MS)
     offers = upgrades.withColumn("hour", F.explode(F.array(hour - 1, hour)))
     shown = adverts.withColumn("hour", floor_div("advert_ts", CREDIT_MS))
-    delay = F.col("upgrade_ts") - F.col("advert_ts")
-    return lookup(shown, offers, ["user_id", "hour"]).where(delay.between(0, CREDIT_MS)).drop("hour")
+    in_time = (F.col("upgrade_ts") - F.col("advert_ts")).between(0, CREDIT_MS)
+    return lookup(shown, offers, ["user_id", "hour"]).where(in_time).drop("hour")

@@ -48,11 +48,10 @@ class ListeningSpells(StreamJob):
 
 def _fragments(plays: DataFrame) -> DataFrame:
     """A row per user and half hour, within which no spell can end: at most 48 a day for anyone."""
-    return (
-        plays.groupBy("user_id", floor_div("ts", QUIET_MS).alias("slot"))
-        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_plays"))
-        .drop("slot")
-    )
+    slots = plays.groupBy("user_id", floor_div("ts", QUIET_MS).alias("slot"))
+    return slots.agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_plays")
+    ).drop("slot")
 
 
 def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -61,7 +60,8 @@ def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("start_ts", "is_new")
     heard_until = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.try_subtract("start_ts", heard_until) > QUIET_MS, F.lit(True))
-    numbered = pieces.withColumn("opens", opens).withColumn("spell", F.count_if("opens").over(in_order))
+    spell_no = F.count_if("opens").over(in_order)
+    numbered = pieces.withColumn("opens", opens).withColumn("spell", spell_no)
 
     spell = Window.partitionBy("user_id", "spell")
     merged = numbered.withColumns(
@@ -72,4 +72,5 @@ def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
             "n_plays": F.sum("n_plays").over(spell),
         }
     )
-    return merged.where(F.col("changed") & (F.col("opens") | F.col("absorbed") & F.isnull("is_new")))
+    to_delete = F.col("absorbed") & F.isnull("is_new")
+    return merged.where(F.col("changed") & (F.col("opens") | to_delete))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from playlake.sources.schemas import LOG_FIELDS, SONG_FIELDS
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "double": "float64", "date": "date32"}
 _NAMES = ("first_name", "last_name", "gender", "level")
 _TABLES = {
     "song_records": SONG_FIELDS,
@@ -39,7 +39,8 @@ def event(**fields: object) -> dict:
     """A log event: by default a play of the default song."""
     usual = {"page": "NextSong", "song": "Hello", "artist": "The Band", "length": 200.0}
     user = {"userid": "1", "sessionid": 1, "level": "free", "firstname": "Kim", "location": "Here"}
-    return {"log_date": date(2020, 11, 12), "ts": ms("2020-11-12 02:36:57"), **usual, **user, **fields}
+    time = {"log_date": date(2020, 11, 12), "ts": ms("2020-11-12 02:36:57")}
+    return {**time, **usual, **user, **fields}
 
 
 def log_line(fields: Mapping[str, object]) -> str:
@@ -48,8 +49,8 @@ def log_line(fields: Mapping[str, object]) -> str:
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    schema = pa.schema((column.lower(), _ARROW_TYPES[kind]) for column, kind in _TABLES[name].items())
-    return pa.Table.from_pylist(list(rows), schema)
+    types = {column.lower(): _ARROW_TYPES[kind] for column, kind in _TABLES[name].items()}
+    return pa.Table.from_pylist(list(rows), pa.schema(types))
 
 
 def songs_frame(spark: SparkSession, *rows: Mapping) -> DataFrame:
@@ -86,11 +87,12 @@ TITLES += ['Say "it"\t', "long " * 80, *(f"Track {n}" for n in range(24))]
 ARTISTS = ["", "The Band", "the  band ", "Écho", "écho", "Solo"]
 ARTIST_IDS = ["", "007", "7", "a/b=c", "a%41", " ", *(f"A{n}" for n in range(9))]
 USER_IDS = ["1", " 1 ", "001", "+2", "2", "-3", "4", "5", "8", "", "x", "4.0", "2147483648"]
-PAGES = ["Like", "Dislike", "Advert", "Upgrade", "ConfirmUpgrade", "Home", "", "nextsong", "NextSong "]
+PAGES = ["Like", "Dislike", "Advert", "Upgrade", "ConfirmUpgrade", "Home"]
+PAGES += ["", "nextsong", "NextSong "]
 # Just before 1970, an ISO week that belongs to another year, a daylight-saving gap, month ends.
 MOMENTS = ["1970-01-01", "2019-12-30", "2020-03-08 02:30", "2020-10-01", "2020-11-01", "2020-12-01"]
-OFFSETS = [0, 1, 500, 1500, 29_999, 30_000, 30 * MINUTE_MS, 30 * MINUTE_MS + 1, HOUR_MS, HOUR_MS + 1]
-OFFSETS += [DAY_MS, 2 * DAY_MS, 6 * DAY_MS, 7 * DAY_MS]
+OFFSETS = [0, 1, 500, 1500, 29_999, 30_000, 30 * MINUTE_MS, 30 * MINUTE_MS + 1]
+OFFSETS += [HOUR_MS, HOUR_MS + 1, DAY_MS, 2 * DAY_MS, 6 * DAY_MS, 7 * DAY_MS]
 BROKEN_TEXTS = ["", " \t", "not json", '{"song_id": "cut', "[1]", '[{"page": "NextSong"}]', "null"]
 BROKEN_TEXTS += ['{"page": "Home"} and more', "{}{}", "{'page': 'Home'}", "{}"]
 
@@ -146,7 +148,8 @@ def awkward_events(rng: random.Random, count: int) -> list[dict]:
             row["location"] = f"Town {row['sessionid'] // 2}"
         row = _with_gaps(rng, row)
         for _ in range(rng.choice([1, 1, 1, 2, 3])):
-            rows.append({**row, "log_date": date(2020, rng.choice([3, 10, 11]), rng.choice([1, 30]))})
+            delivered = date(2020, rng.choice([3, 10, 11]), rng.choice([1, 30]))
+            rows.append({**row, "log_date": delivered})
     return rows
 
 
@@ -155,7 +158,8 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     odd_songs = [{"duration": "200"}, {"artist_latitude": "north"}, {"year": "?"}, {"tags": [1]}]
     bodies = [json.dumps(row | rng.choice(odd_songs + [{}] * 9)) for row in awkward_songs(rng, 50)]
-    song_paths = ["song_data/A/B/C/{}.json"] * 12 + ["song_data/A/B/{}.json", "song_data/A/B/C/{}.JSON"]
+    song_paths = ["song_data/A/B/C/{}.json"] * 12
+    song_paths += ["song_data/A/B/{}.json", "song_data/A/B/C/{}.JSON"]
 
     odd_events = [{"ts": "1600000000000"}, {"ts": 1.5}, {"userid": 2}, {"length": 7}]
     lines = [log_line(row | rng.choice(odd_events + [{}] * 9)) for row in awkward_events(rng, 300)]

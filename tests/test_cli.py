@@ -12,9 +12,10 @@ from tests.datasets import event, log_line, ms, song, write_files
 
 @pytest.fixture
 def raw(tmp_path):
+    november = [event(), event(song="New", userid="2")]
     files = {
         "song_data/A/B/C/one.json": json.dumps(song()),
-        "log_data/2020/11/a.json": f"{log_line(event())}\n{log_line(event(song='New', userid='2'))}",
+        "log_data/2020/11/a.json": "\n".join(map(log_line, november)),
         "log_data/flat.json": log_line(event(ts=ms("2021-01-01"))),
     }
     write_files(tmp_path / "raw", files)

@@ -127,7 +127,8 @@ def test_a_backfill_that_finds_no_match_empties_the_month(spark, star):
 def test_erasure_leaves_no_trace_in_any_file_and_keeps_the_other_rows(spark, star, original):
     report = erase(star, " 2", "", "77")
     assert_rows(report, [("users_dim", 3, 1, 2), ("songplays", 28, 10, 18)])
-    for table, before in [(star.users_dim, original.users_dim), (star.songplays, original.songplays)]:
+    for name in ("users_dim", "songplays"):
+        table, before = getattr(star, name), getattr(original, name)
         assert_rows(table.read(), before.read().where("user_id != 2").collect())
         every_file = spark.read.parquet(*(f"{table.path}/{n}" for n in data_files(table.path)))
         assert every_file.where("user_id = 2").isEmpty()
@@ -152,8 +153,8 @@ def test_loads_go_on_after_an_erasure_and_do_not_bring_the_user_back(star):
 def test_the_integrity_check_finds_each_kind_of_damage(star, original):
     star.users_dim.replace(original.users_dim.read().where("user_id != 3"))
     star.artists_dim.replace(original.artists_dim.read().where("artist_id = 'A1'"))
-    misfiled = original.songplays.read().where("month = 11 AND artist_id = 'A1'")
-    star.songplays.append_once(misfiled.withColumns({"month": F.lit(1), "song_id": F.lit("?")}), "x")
+    fact = original.songplays.read().where("month = 11 AND artist_id = 'A1'")
+    star.songplays.append_once(fact.withColumns({"month": F.lit(1), "song_id": F.lit("?")}), "bad")
     expected = {"unique_key": 1, "known_song": 1, "known_time": 1, "known_user": 2}
     assert violations(star) == {**expected, "known_artist": 14}
 

@@ -41,7 +41,10 @@ def three_tastes(spark):
 
 
 def titles_by_user(data_dir, condition):
-    sql = f"SELECT user_id, list(song) FROM user_plays WHERE song NOT NULL AND {condition} GROUP BY 1"
+    sql = f"""
+        SELECT user_id, list(song) FROM user_plays
+        WHERE song IS NOT NULL AND {condition} GROUP BY user_id
+    """
     return defaultdict(set, {user: set(titles) for user, titles in sql_rows(data_dir, sql)})
 
 
@@ -83,7 +86,8 @@ def test_recommendations_beat_the_overall_chart_on_later_plays(spark, sample):
 
 def test_held_out_leavers_get_the_higher_risk(spark, sample):
     users = queries.churn_prediction(spark, sample).where("held_out").toPandas()
-    gaps = np.subtract.outer(users.risk[users.cancelled].values, users.risk[~users.cancelled].values)
+    leavers, stayers = users.risk[users.cancelled], users.risk[~users.cancelled]
+    gaps = np.subtract.outer(leavers.values, stayers.values)
     assert min(gaps.shape) >= 30
     assert (np.sign(gaps).mean() + 1) / 2 >= 0.62
 
@@ -96,7 +100,8 @@ def test_churn_scores_the_accounts_that_were_open_at_the_cutoff(spark, awkward_d
         FROM (SELECT *, moment < '2020-06-01' AS early FROM activity)
         WHERE user_id IS NOT NULL AND ts IS NOT NULL
         GROUP BY user_id
-        HAVING bool_or(early AND page = 'NextSong') AND NOT bool_or(early AND page = 'ConfirmCancel')
+        HAVING bool_or(early AND page = 'NextSong')
+            AND NOT bool_or(early AND page = 'ConfirmCancel')
         """,
     )
     scored = queries.churn_prediction(spark, awkward_data)
@@ -155,7 +160,7 @@ def test_forecast_beats_repeating_the_last_week(spark, sample):
 
 def test_forecast_continues_a_weekly_pattern_and_ignores_what_follows(spark):
     monday, week = ms("2020-11-02"), [1, 1, 1, 1, 2, 6, 4]
-    history = [event(ts=monday + day * DAY_MS) for day in range(-28, 0) for _ in range(week[day % 7])]
+    history = [event(ts=monday + n * DAY_MS) for n in range(-28, 0) for _ in range(week[n % 7])]
     odd = [event(ts=None), event(ts=-1), event(ts=monday - 1, location=None)]
     later = [event(ts=monday)] * 50 + [event(ts=monday, location="New")]
     rows = forecast_plays(events_frame(spark, *history, *odd, *later), date(2020, 11, 2), n_days=7)
@@ -187,7 +192,7 @@ def test_embeddings_foresee_which_titles_will_follow_each_other(spark, sample):
     """
     pairs = [pair for pair in sql_rows(sample, first_heard_later) if vectors.keys() >= set(pair)]
     strangers = random.Random(0).sample([b for _, b in pairs], len(pairs))
-    wins = [vectors[a] @ vectors[b] > vectors[a] @ vectors[c] for (a, b), c in zip(pairs, strangers)]
+    wins = [vectors[a] @ (vectors[b] - vectors[c]) > 0 for (a, b), c in zip(pairs, strangers)]
     assert np.mean(wins) > 0.6
 
 
@@ -203,4 +208,5 @@ def test_every_artist_is_in_one_scene_named_after_a_member(spark, awkward_data):
     assert_rows([(row.artist,) for row in members], sql_rows(awkward_data, played))
     sizes = Counter(row.community for row in members)
     assert sizes.keys() == {row.artist for row in members if row.artist == row.community}
-    assert all(row.community_size == sizes[row.community] and 0 < row.loyalty <= 1 for row in members)
+    assert all(row.community_size == sizes[row.community] for row in members)
+    assert all(0 < row.loyalty <= 1 for row in members)

@@ -96,8 +96,9 @@ def test_keys_of_different_writes_never_meet(spark):
 def test_a_write_that_outgrows_its_keys_fails(spark):
     with pytest.raises(OverflowError):
         BATCH_KEYS.assign(spark.range(1), "key", 8192)
+    four_per_task = KeySpace(task_bits=4, row_bits=2)
     with pytest.raises(Exception, match="unique key values"):
-        KeySpace(task_bits=4, row_bits=2).assign(spark.range(5, numPartitions=1), "key", 0).collect()
+        four_per_task.assign(spark.range(5, numPartitions=1), "key", 0).collect()
 
 
 def test_distinct_cube_equals_sparks_cube(spark, rng):

@@ -71,8 +71,8 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
         '{"TS": 5, "userid": "7"}': (False, None, None),
         "{}": (False, None, None),
     }
-    broken = ['{"ts": 5, "userId": "7', '{"ts": 5} more', '{"ts": 5},{}', '[{"ts": 5}]', "5", "null"]
-    expected |= dict.fromkeys([*broken, '{"ts": 5},{}] more'], (True, None, None))
+    broken = ['{"ts": 5, "userId": "7', '{"ts": 5} more', '{"ts": 5},{}', '{"ts": 5},{}] more']
+    expected |= dict.fromkeys([*broken, '[{"ts": 5}]', "5", "null"], (True, None, None))
     records = parse_records(lines_frame(spark, expected), {"ts": "bigint", "userId": "string"})
     assert {text: tuple(rest) for text, *rest in records.collect()} == expected
 

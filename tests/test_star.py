@@ -48,7 +48,8 @@ EVENTS = [
 def star(spark, tmp_path_factory):
     bodies = [*map(json.dumps, SONGS), "not json", "not json", '{"song_id": "cut', ""]
     files = {f"song_data/A/B/C/{number}.json": body for number, body in enumerate(bodies)}
-    files["log_data/2020/11/events.json"] = "\n".join([*map(log_line, EVENTS), '{"page": "NextSong"'])
+    lines = [*map(log_line, EVENTS), '{"page": "NextSong"']
+    files["log_data/2020/11/events.json"] = "\n".join(lines)
     raw = FolderDelivery(spark, write_files(tmp_path_factory.mktemp("raw"), files))
     lake = Lake(spark, str(tmp_path_factory.mktemp("star")))
     StarBuild(lake).from_deliveries(raw, raw)
