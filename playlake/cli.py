@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.operators.stack import stack
+from playlake.plans.archive import archive_batch
 from playlake.plans.backfill import backfill_month
 from playlake.plans.build import STAR_LOG_COLUMNS, StarBuild
 from playlake.plans.compaction import compact_songs
@@ -84,8 +85,15 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(changes.orderBy("table_name", "change"))
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery to the typed archive that the named queries read."""
+    records = read_songs(_song_delivery(spark, args), args.song_pattern)
+    events = read_logs(_log_delivery(spark, args), args.log_pattern)
+    archive_batch(Inputs(spark, args.data), args.batch, records, events)
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check the keys and references of the stored star, and fail if any is broken."""
+    """Check that every stored fact has a key of its own and a row in each dimension."""
     report = materialize(check_star(Lake(spark, args.lake)), "integrity")
     _show(report)
     if not report.where("n_violations > 0").isEmpty():
@@ -145,56 +153,57 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _month(text: str) -> datetime:
+    return datetime.strptime(text, "%Y-%m")
+
+
+_ARGUMENTS = {
+    "--input": {"required": True, "help": "folder with song_data/ and log_data/"},
+    "--packed": {
+        "action": "store_true",
+        "help": "the input folder holds song_files.parquet and log_lines.parquet instead",
+    },
+    "--song-pattern": {"default": SONG_PATTERN, "help": "default: %(default)s"},
+    "--log-pattern": {"default": NESTED_LOG_PATTERN, "help": "default: %(default)s"},
+    "--lake": {"required": True, "help": "folder of the lake's tables"},
+    "--data": {"required": True, "help": "folder of the archive and the other input tables"},
+    "--build-id": {"help": "give a stopped build's id again to restart it"},
+    "--only": {"nargs": "+", "metavar": "TABLE", "help": "write just these tables"},
+    "--batch": {"required": True, "help": "a name for the batch; it is added only once"},
+    "--month": {"required": True, "type": _month, "help": "such as 2020-11"},
+    "job": {"choices": STREAM_JOBS},
+    "--every": {"help": "such as '5 minutes'; without it, stop when caught up"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
+    "--output": {"help": "new folder for the result; without it, print the first rows"},
+}
+_LOGS = ("--input", "--packed", "--log-pattern")
+_COMMANDS: dict[Command, Sequence[str]] = {
+    build: (*_LOGS, "--song-pattern", "--lake", "--build-id", "--only"),
+    load: (*_LOGS, "--lake", "--batch"),
+    backfill: (*_LOGS, "--lake", "--month"),
+    erase: (*_LOGS, "--lake"),
+    upsert: (*_LOGS, "--song-pattern", "--lake"),
+    archive: (*_LOGS, "--song-pattern", "--data", "--batch"),
+    check: ("--lake",),
+    compact: ("--lake",),
+    validate: ("--input", "--packed", "--lake"),
+    stream: ("job", *_LOGS, "--lake", "--every"),
+    query: ("name", "--data", "--output"),
+}
+
+
 def make_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playlake", description="A music-streaming data lake.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", required=True, help="folder of the lake's tables")
-    raw = argparse.ArgumentParser(add_help=False)
-    raw.add_argument("--input", required=True, help="folder with song_data/ and log_data/")
-    raw.add_argument(
-        "--packed",
-        action="store_true",
-        help="the input folder holds song_files.parquet and log_lines.parquet instead",
-    )
-    logs = argparse.ArgumentParser(add_help=False, parents=[raw, lake])
-    logs.add_argument("--log-pattern", default=NESTED_LOG_PATTERN, help="default: %(default)s")
-    songs = argparse.ArgumentParser(add_help=False)
-    songs.add_argument("--song-pattern", default=SONG_PATTERN, help="default: %(default)s")
-
-    def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command, arguments in _COMMANDS.items():
         about = command.__doc__
-        sub = commands.add_parser(command.__name__, parents=parents, help=about, description=about)
-        sub.set_defaults(command=command)
-        return sub
-
-    sub = add(build, logs, songs)
-    sub.add_argument("--build-id", help="give a stopped build's id again to restart it")
-    sub.add_argument("--only", nargs="+", metavar="TABLE", help="write just these tables")
-    sub = add(load, logs)
-    sub.add_argument("--batch", required=True, help="a name for the batch; it is loaded only once")
-    sub = add(backfill, logs)
-    sub.add_argument("--month", required=True, type=_month, help="such as 2020-11")
-    add(erase, logs)
-    add(upsert, logs, songs)
-    add(check, lake)
-    add(compact, lake)
-    add(validate, raw, lake)
-    sub = add(stream, logs)
-    sub.add_argument("job", choices=STREAM_JOBS)
-    sub.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    sub = add(query)
-    sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    sub.add_argument("--data", required=True, help="folder of the input tables")
-    sub.add_argument("--output", help="new folder for the result; without it, print the first rows")
+        subparser = subparsers.add_parser(command.__name__, help=about, description=about)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
-def _month(text: str) -> datetime:
-    return datetime.strptime(text, "%Y-%m")
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -35,6 +35,11 @@ def whole_second(ms: ColumnOrName) -> Column:
     return _on_calendar(ms) - as_column(ms) % SECOND_MS
 
 
+def slot_start(ms: ColumnOrName, slot_ms: int, slots_back: int = 0) -> Column:
+    """Round down to a multiple of `slot_ms`, and go back a number of whole slots."""
+    return F.try_multiply(floor_div(ms, slot_ms) - slots_back, F.lit(slot_ms))
+
+
 def utc_day(ms: ColumnOrName) -> Column:
     return F.date_from_unix_date(floor_div(_on_calendar(ms), DAY_MS).cast("int"))
 

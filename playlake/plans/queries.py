@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.activity import plays_of
 from playlake.operators.stack import stack
+from playlake.plans.archive import archive_batch
 from playlake.plans.backfill import backfill_month
 from playlake.plans.build import STAR_LOG_COLUMNS, StarBuild
 from playlake.plans.compaction import compact_songs
@@ -21,6 +22,7 @@ from playlake.session import run_together
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs, read_songs
 from playlake.sources.schemas import FLAT_LOG_PATTERN, NESTED_LOG_PATTERN, SONG_COLUMNS
+from playlake.storage.workspace import new_work_path
 
 
 def lake_from_archive(inputs: Inputs, *tables: str) -> Lake:
@@ -42,6 +44,10 @@ def lake_with_songplays(inputs: Inputs, *dimensions: str) -> Lake:
     return lake
 
 
+def _lake_at(spark: SparkSession, output_dir: str | None) -> Lake:
+    return Lake(spark, output_dir) if output_dir else Lake.in_work_folder(spark)
+
+
 def _lake_with_song_table(inputs: Inputs, table: str) -> Lake:
     lake = Lake.in_work_folder(inputs.spark)
     StarBuild(lake, tables=[table]).song_stage(inputs.song_records())
@@ -79,17 +85,17 @@ def songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_from_archive(Inputs(spark, data_dir), "songs_dim", "songplays").songplays.read()
 
 
-def song_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The song stage: songs_dim and artists_dim from the delivered song files, stacked."""
-    lake = Lake.in_work_folder(spark)
+    lake = _lake_at(spark, output_dir)
     StarBuild(lake).song_stage(read_songs(Inputs(spark, data_dir).song_delivery()))
     return stack("table_name", {t.name: t.read() for t in (lake.songs_dim, lake.artists_dim)})
 
 
-def log_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The log stage: users_dim, date_dim and songplays from the delivered logs; gives songplays."""
-    inputs = Inputs(spark, data_dir)
-    lake = _lake_with_song_table(inputs, "songs_dim")
+    inputs, lake = Inputs(spark, data_dir), _lake_at(spark, output_dir)
+    StarBuild(lake, tables=["songs_dim"]).song_stage(inputs.song_records())
     StarBuild(lake).log_stage(read_logs(inputs.log_delivery(), columns=STAR_LOG_COLUMNS))
     return lake.songplays.read()
 
@@ -101,8 +107,7 @@ def star_schema_job(
     log_pattern: str = NESTED_LOG_PATTERN,
 ) -> DataFrame:
     """Build all five tables from the delivered JSON, and count their stored rows."""
-    inputs = Inputs(spark, data_dir)
-    lake = Lake(spark, output_dir) if output_dir else Lake.in_work_folder(spark)
+    inputs, lake = Inputs(spark, data_dir), _lake_at(spark, output_dir)
     songs, logs = inputs.song_delivery(), inputs.log_delivery()
     StarBuild(lake).from_deliveries(songs, logs, log_pattern=log_pattern)
     return lake.row_counts()
@@ -221,3 +226,13 @@ def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lake = lake_with_songplays(inputs, "users_dim")
     return erase_users(lake, closed_accounts(inputs.log_events()))
+
+
+def archive_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered JSON to a new typed archive, and count its rows by day of delivery."""
+    inputs, archive = Inputs(spark, data_dir), Inputs(spark, new_work_path(spark, "archive"))
+    events = read_logs(inputs.log_delivery(), NESTED_LOG_PATTERN, FLAT_LOG_PATTERN)
+    archive_batch(archive, "delivery", read_songs(inputs.song_delivery()), events)
+    stored = {"song_records": archive.song_records(), "log_events": archive.log_events()}
+    per_day = stack("table_name", stored).groupBy("table_name", "log_date")
+    return per_day.agg(F.count("*").alias("n_rows"))

@@ -22,8 +22,8 @@ def check_star(lake: Lake) -> DataFrame:
         "known_user": lake.users_dim.read().select("user_id", "level"),
         "known_time": lake.date_dim.read().select("start_time", *BY_MONTH),
     }
-    references = {rule: _check_reference(facts, known) for rule, known in dimensions.items()}
-    return stack("rule", {"unique_key": _check_key(facts), **references})
+    joins = {rule: _check_join(facts, known) for rule, known in dimensions.items()}
+    return stack("rule", {"unique_key": _check_key(facts), **joins})
 
 
 def _check_key(facts: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _check_key(facts: DataFrame) -> DataFrame:
     return facts.agg(F.count("*").alias("n_rows"), surplus.alias("n_violations"))
 
 
-def _check_reference(facts: DataFrame, known: DataFrame) -> DataFrame:
+def _check_join(facts: DataFrame, known: DataFrame) -> DataFrame:
     """Grouping both sides together matches nulls, and sums a hot key up before the shuffle."""
     used = facts.select(*known.columns, F.lit(True).alias("is_fact"))
     values = union_all([used, known]).groupBy(*known.columns)

@@ -39,7 +39,7 @@ def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, then count its fact rows with a repeated key or a dangling reference."""
+    """Build the star, then count its fact rows that repeat a key or miss a dimension."""
     return check_star(lake_from_archive(Inputs(spark, data_dir)))
 
 

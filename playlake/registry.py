@@ -1,9 +1,8 @@
-"""The named queries, and the SQL that defines what most of them return."""
+"""The named queries, and the SQL that defines what they return."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
-from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,24 +24,15 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def has_sql_definition(query: Query) -> bool:
-    return _sql_file(query).is_file()
-
-
 def sql_definition(query: Query) -> str:
     """The query's result in plain DuckDB SQL over the input tables, with no regard for scale.
 
-    Columns with no fixed value, such as surrogate keys, are left out.
+    Columns with no fixed value, such as surrogate keys, estimates and scores, are left out.
     """
-    return with_shared_terms(_sql_file(query).read_text("utf-8"))
-
-
-def with_shared_terms(sql: str) -> str:
-    """Complete SQL that speaks of `plays`, `songplays` and the other terms the definitions use."""
-    terms = (resources.files("playlake.sources") / "sql" / "shared_terms.sql").read_text("utf-8")
-    return f"{terms}\nSELECT * FROM (\n{sql})"
+    terms = _read_sql("playlake.sources", "shared_terms")
+    own = _read_sql(query.__module__.rpartition(".")[0], query.__name__)
+    return f"{terms}\nSELECT * FROM (\n{own})"
 
 
-def _sql_file(query: Query) -> Traversable:
-    package = query.__module__.rpartition(".")[0]
-    return resources.files(package) / "sql" / f"{query.__name__}.sql"
+def _read_sql(package: str, name: str) -> str:
+    return (resources.files(package) / "sql" / f"{name}.sql").read_text("utf-8")

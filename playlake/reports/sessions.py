@@ -42,7 +42,7 @@ def session_length_quantiles(events: DataFrame) -> DataFrame:
     sessions = (
         plays_of(events, *SESSION, "ts")
         .groupBy(*SESSION)
-        .agg(F.min("ts").alias("start"), (F.max("ts") - F.min("ts")).alias("span"))
+        .agg(F.min("ts").alias("start"), F.try_subtract(F.max("ts"), F.min("ts")).alias("span"))
     )
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("span", [p / 100 for p in percents], QUANTILE_ACCURACY)

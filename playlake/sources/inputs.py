@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.sources.arrivals import arriving_parquet
 from playlake.sources.delivery import PackedDelivery
 from playlake.sources.schemas import ACCOUNTS_DDL, ARCHIVED_LOG_DDL, SONG_DDL
+from playlake.storage.table import ParquetTable
 
 
 @dataclass(frozen=True)
@@ -17,17 +18,25 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    @property
+    def song_table(self) -> ParquetTable:
+        return ParquetTable(self.spark, self._path("song_records"), SONG_DDL)
+
+    @property
+    def log_table(self) -> ParquetTable:
+        return ParquetTable(self.spark, self._path("log_events"), ARCHIVED_LOG_DDL)
+
     def song_records(self) -> DataFrame:
-        return self._read("song_records", SONG_DDL)
+        return self.song_table.read()
 
     def log_events(self) -> DataFrame:
-        return self._read("log_events", ARCHIVED_LOG_DDL)
+        return self.log_table.read()
 
     def log_event_stream(self) -> DataFrame:
-        return arriving_parquet(self.spark, self._path("log_events"))
+        return arriving_parquet(self.spark, self.log_table.path)
 
     def warehouse_users(self) -> DataFrame:
-        return self._read("warehouse_users", ACCOUNTS_DDL)
+        return ParquetTable(self.spark, self._path("warehouse_users"), ACCOUNTS_DDL).read()
 
     def song_delivery(self) -> PackedDelivery:
         return PackedDelivery(self.spark, self._path("song_files"), "body")
@@ -35,8 +44,5 @@ class Inputs:
     def log_delivery(self) -> PackedDelivery:
         return PackedDelivery(self.spark, self._path("log_lines"), "line")
 
-    def _read(self, table: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(self._path(table))
-
     def _path(self, table: str) -> str:
         return posixpath.join(self.data_dir, f"{table}.parquet")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.activity import plays_of, started_seconds
-from playlake.functions.clock import HOUR_MS
-from playlake.functions.columns import floor_div
+from playlake.functions.clock import HOUR_MS, slot_start
+from playlake.functions.columns import present
 from playlake.operators.ranking import top_k
 from playlake.plans.lake import USERS_DDL
 from playlake.plans.upserts import latest_user_states
@@ -28,7 +28,7 @@ class HourlyPlays(StreamJob):
         self.table = KeyedTable(spark, self.path("totals"), ddl, ["window_start", "level"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hour = (floor_div("ts", HOUR_MS) * HOUR_MS).alias("window_start")
+        hour = slot_start("ts", HOUR_MS).alias("window_start")
         hours = plays_of(stream, "ts").groupBy(hour, "level")
         totals = hours.agg(F.count("*").alias("n_plays"), started_seconds().alias("seconds"))
         return totals.writeStream.outputMode("update").foreachBatch(self.table.upsert)
@@ -70,10 +70,14 @@ class TrendingTitles(StreamJob):
         self.table = KeyedTable(spark, self.path("chart"), ddl, ["window_start", "place"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        slide = floor_div("ts", self.SLIDE_MS)
-        starts = F.array(*((slide - i) * self.SLIDE_MS for i in range(self.SLIDES_PER_WINDOW)))
-        plays = plays_of(stream, "ts", "song").withColumn("window_start", F.explode(starts))
-        counts = plays.groupBy("window_start", "song").agg(F.count("*").alias("n_plays"))
+        starts = [slot_start("ts", self.SLIDE_MS, back) for back in range(self.SLIDES_PER_WINDOW)]
+        counts = (
+            plays_of(stream, "ts", "song")
+            .withColumn("window_start", F.explode(F.array(*starts)))
+            .where(present("window_start"))
+            .groupBy("window_start", "song")
+            .agg(F.count("*").alias("n_plays"))
+        )
         return counts.writeStream.outputMode("update").foreachBatch(self.store)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:

@@ -5,10 +5,13 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 
+from playlake.activity import plays_of
 from playlake.plans.lake import Lake
-from playlake.registry import Query, sql_definition, with_shared_terms
+from playlake.registry import Query, sql_definition
+from playlake.sources.inputs import Inputs
 
 INPUT_TABLES = ("song_records", "log_events", "song_files", "log_lines", "warehouse_users")
 
@@ -23,9 +26,10 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
-    with connect(data_dir) as connection:
-        return connection.sql(with_shared_terms(sql)).fetchall()
+def timed_plays(spark: SparkSession, data_dir: str, *columns: str) -> pd.DataFrame:
+    """The plays that have a time and all `columns`, to work out expected results from."""
+    plays = plays_of(Inputs(spark, data_dir).log_events(), "ts", *columns).select("ts", *columns)
+    return plays.toPandas().assign(moment=lambda rows: pd.to_datetime(rows.ts, unit="ms"))
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:

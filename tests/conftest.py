@@ -15,7 +15,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = get_session(
         "playlake tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -163,7 +163,8 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
 
     odd_events = [{"ts": "1600000000000"}, {"ts": 1.5}, {"userid": 2}, {"length": 7}]
     lines = [log_line(row | rng.choice(odd_events + [{}] * 9)) for row in awkward_events(rng, 300)]
-    log_paths = ["log_data/2020/12/a.json"] * 4 + ["log_data/b.json"] * 2 + ["log_data/2020/c.json"]
+    log_paths = ["log_data/2020/12/2020-12-01-events.json"] * 4
+    log_paths += ["log_data/2020-12-02-events-2.json"] * 2 + ["log_data/2020/stray.json"]
 
     return write_inputs(
         folder,

@@ -1,6 +1,7 @@
 """Make a job fail in the middle of its work."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,18 @@ def failing(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, value)
 
 
+def flaky(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, but every task that needs the text `column` fails on its first attempt."""
+
+    @F.udf("string")
+    def on_retry(value):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError(_MESSAGE)
+        return value
+
+    return rows.withColumn(column, on_retry(column))
+
+
 def fail(*_: object) -> None:
     """Stands in for a step that does not get done."""
     raise OSError(_MESSAGE)

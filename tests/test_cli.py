@@ -1,10 +1,13 @@
 """The command line, driven through the life of a small lake of made-up songs and plays."""
 
 import json
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.cli import main
+from playlake.sources.inputs import Inputs
 from playlake.streaming.aggregates import HourlyPlays
 from tests.compare import assert_rows
 from tests.datasets import event, log_line, ms, song, write_files
@@ -15,7 +18,7 @@ def raw(tmp_path):
     november = [event(), event(song="New", userid="2")]
     files = {
         "song_data/A/B/C/one.json": json.dumps(song()),
-        "log_data/2020/11/a.json": "\n".join(map(log_line, november)),
+        "log_data/2020/11/2020-11-13-events.json": "\n".join(map(log_line, november)),
         "log_data/flat.json": log_line(event(ts=ms("2021-01-01"))),
     }
     write_files(tmp_path / "raw", files)
@@ -74,10 +77,20 @@ def test_streams_pick_up_where_they_stopped(spark, run, raw, lake):
     assert spark.read.parquet(lake.path("live_songplays/songplays")).count() == 2
 
 
-def test_a_named_query_is_written_to_a_new_folder_only(spark, awkward_data, tmp_path):
-    output = str(tmp_path / "result")
-    command = ["query", "users_dim", "--data", awkward_data, "--output", output]
-    main(command)
-    assert "first_name" in spark.read.parquet(output).columns
+def test_a_delivery_is_archived_once_and_can_then_be_queried(spark, raw, tmp_path):
+    data, output = str(tmp_path / "data"), str(tmp_path / "result")
+    for _ in range(2):
+        main(["archive", "--input", str(raw), "--data", data, "--batch", "november"])
+    query = ["query", "log_delivery_report", "--data", data, "--output", output]
+    main(query)
+    report = spark.read.parquet(output).select("log_date", "n_rows", "n_late")
+    assert_rows(report, [(date(2020, 11, 13), 2, 2)])
     with pytest.raises(Exception, match="already exists"):
-        main(command)
+        main(query)
+
+
+def test_a_log_file_without_a_day_in_its_name_is_archived_as_of_today(spark, raw, tmp_path):
+    data, flat = str(tmp_path / "data"), "log_data/*.json"
+    today = spark.range(1).select(F.current_date()).first()[0]
+    main(["archive", "--input", str(raw), "--log-pattern", flat, "--data", data, "--batch", "flat"])
+    assert Inputs(spark, data).log_events().first().log_date >= today

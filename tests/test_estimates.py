@@ -1,12 +1,11 @@
 """Sketches stay within their error bounds of the exact answer."""
 
-import bisect
-
 import pytest
 
+from playlake.activity import SESSION
 from playlake.functions.clock import DAY_MS
 from playlake.reports.queries import approx_artist_listeners, approx_session_quantiles
-from tests.compare import sql_rows
+from tests.compare import timed_plays
 from tests.datasets import event, write_inputs
 
 
@@ -25,38 +24,24 @@ def data_dir(request, awkward_data, tmp_path_factory):
 
 
 def test_listener_counts_are_close(spark, data_dir):
-    exact = sql_rows(
-        data_dir,
-        """
-        SELECT artist, coalesce(month, 'all'), count(DISTINCT user_id)
-        FROM (SELECT *, strftime(moment, '%Y-%m') AS month FROM user_plays)
-        WHERE artist IS NOT NULL
-        GROUP BY artist, ROLLUP (month)
-        """,
-    )
-    estimates = approx_artist_listeners(spark, data_dir).collect()
-    assert len(estimates) == len(exact)
-    expected = pytest.approx({(artist, month): n for artist, month, n in exact}, rel=0.03)
-    assert {(artist, month): n for artist, month, n in estimates} == expected
+    plays = timed_plays(spark, data_dir, "user_id", "artist")
+    exact = {}
+    for month in (plays.moment.dt.strftime("%Y-%m"), "all"):
+        exact |= plays.assign(month=month).groupby(["artist", "month"]).user_id.nunique().to_dict()
+    rows = approx_artist_listeners(spark, data_dir).collect()
+    assert {(artist, month): n for artist, month, n in rows} == pytest.approx(exact, rel=0.03)
 
 
 def test_session_quantiles_are_real_lengths_of_nearly_the_right_rank(spark, data_dir):
-    months = sql_rows(
-        data_dir,
-        """
-        SELECT year(began), month(began), list(span ORDER BY span)
-        FROM (
-            SELECT min(moment) AS began, max(ts) - min(ts) AS span
-            FROM user_plays WHERE sessionid IS NOT NULL GROUP BY user_id, sessionid
-        )
-        GROUP BY ALL ORDER BY ALL
-        """,
-    )
+    sessions = timed_plays(spark, data_dir, *SESSION).groupby(list(SESSION))
+    lengths, began = sessions.ts.max() - sessions.ts.min(), sessions.moment.min().dt
+    months = lengths.groupby([began.year, began.month])
     estimates = sorted(approx_session_quantiles(spark, data_dir).collect())
-    for row, (year, month, spans) in zip(estimates, months, strict=True):
-        assert row[:3] == (year, month, len(spans))
+    for row, (month, spans) in zip(estimates, months, strict=True):
+        assert row[:3] == (*month, len(spans))
         slack = len(spans) / 1000 + 1
         for percent in (50, 90, 99):
             estimate = row[f"p{percent}_ms"]
-            first, last = spans.index(estimate) + 1, bisect.bisect_right(spans, estimate)
+            first, last = (spans < estimate).sum() + 1, (spans <= estimate).sum()
+            assert first <= last
             assert first - slack <= percent / 100 * len(spans) <= last + slack

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from playlake.activity import plays_of
 from playlake.plans.build import StarBuild
 from playlake.plans.dimensions import song_rows
-from playlake.plans.facts import weighted_play_rows
+from playlake.plans.facts import songplay_rows, weighted_play_rows
 from playlake.plans.lake import Lake
+from playlake.plans.queries import songplays_fact
 from playlake.sources.delivery import FolderDelivery
 from playlake.sources.inputs import Inputs
-from tests.compare import assert_rows, assert_same_star, assert_unique_keys
+from tests.compare import assert_as_defined, assert_rows, assert_same_star, assert_unique_keys
 from tests.datasets import (
     data_files,
     event,
@@ -24,7 +25,7 @@ from tests.datasets import (
     songs_frame,
     write_files,
 )
-from tests.faults import failing, stops_midway
+from tests.faults import failing, flaky, stops_midway
 
 THURSDAY = "2020-11-12 02:36:57"
 SONGS = [
@@ -154,6 +155,15 @@ def test_a_crashed_build_is_restarted_without_redoing_finished_tables(spark, lak
     assert_same_star(lake, unbroken)
 
 
+def test_retried_tasks_neither_lose_nor_double_facts(spark, lake, awkward_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs = Inputs(spark, awkward_data)
+    plays = plays_of(flaky(inputs.log_events(), "location"))
+    lake.songplays.replace(flaky(songplay_rows(plays, song_rows(inputs.song_records())), "level"))
+    assert_as_defined(lake.songplays.read(), songplays_fact, awkward_data)
+    assert_unique_keys(lake.songplays.read())
+
+
 def test_unknown_tables_are_refused(lake):
     with pytest.raises(ValueError, match="albums_dim"):
         StarBuild(lake, tables=["songs_dim", "albums_dim"])
