@@ -1,9 +1,10 @@
 """The command line: one subcommand per job. Run it with Python or through `spark-submit`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from playlake.plans.lake import Lake
 from playlake.plans.upserts import latest_song_versions, latest_user_states, merge
 from playlake.quality.integrity import check_star
 from playlake.quality.quarantine import quarantine_logs, quarantine_songs
-from playlake.registry import named_queries
+from playlake.registry import Query, named_queries
 from playlake.session import get_session
 from playlake.sources.delivery import Delivery, FolderDelivery
 from playlake.sources.inputs import Inputs
@@ -45,6 +46,7 @@ STREAM_JOBS = {
     "advert_conversions": AdvertConversions,
 }
 _ROWS_SHOWN = 200
+_READERS = {int: int, date: date.fromisoformat}
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,13 +127,24 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over the tables in a data folder."""
-    result = named_queries()[args.name](spark, args.data)
+    chosen = named_queries()[args.name]
+    result = chosen(spark, args.data, **_parameters(chosen, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
         _show(result)
 
 
+def _parameters(chosen: Query, settings: Sequence[str]) -> dict[str, object]:
+    """Read `name=value` settings as the query's further parameters, typed like their defaults."""
+    _, _, *further = inspect.signature(chosen).parameters.values()
+    readers = {p.name: _READERS.get(type(p.default), str) for p in further}
+    given = {name: value for name, _, value in (setting.partition("=") for setting in settings)}
+    if given.keys() - readers.keys():
+        raise SystemExit(f"{chosen.__name__} takes {', '.join(readers) or 'no parameters'}")
+    return {name: readers[name](value) for name, value in given.items()}
+
+
 def _song_delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
     if args.packed:
         return Inputs(spark, args.input).song_delivery()
@@ -174,6 +187,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAM_JOBS},
     "--every": {"help": "such as '5 minutes'; without it, stop when caught up"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
+    "--set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "query parameters"},
     "--output": {"help": "new folder for the result; without it, print the first rows"},
 }
 _LOGS = ("--input", "--packed", "--log-pattern")
@@ -188,7 +202,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     compact: ("--lake",),
     validate: ("--input", "--packed", "--lake"),
     stream: ("job", *_LOGS, "--lake", "--every"),
-    query: ("name", "--data", "--output"),
+    query: ("name", "--data", "--set", "--output"),
 }
 
 

@@ -97,9 +97,10 @@ def _rows_of_new_plays(plays: DataFrame, songs: DataFrame, crowds: DataFrame) ->
 
 
 def _more_of_old_rows(lake: Lake, crowds: DataFrame) -> DataFrame:
+    """Each stored match of a play and a song has `n_old` copies, and needs `n_new` more."""
     shared = crowds.where(F.col("n_old") > 0)
-    stored = lake.songplays.read_partitions(lake.songplays.partitions_of(shared))
-    counts = shared.select("start_time", "n_old", "n_new")
-    affected = lookup(stored.drop("songplay_id"), counts, ["start_time"])
-    n_matches = floor_div(F.count("*"), F.col("n_old"))
-    return affected.groupBy(*affected.columns).agg((n_matches * F.col("n_new")).alias("copies"))
+    months = lake.songplays.partitions_of(shared)
+    stored = lake.songplays.read_partitions(months).drop("songplay_id")
+    counted = stored.groupBy(*stored.columns).count()
+    affected = lookup(counted, shared.select("start_time", "n_old", "n_new"), ["start_time"])
+    return affected.withColumn("copies", floor_div("count", F.col("n_old")) * F.col("n_new"))

@@ -1,4 +1,7 @@
-"""Named queries that run a lake job in a fresh lake and return what it stored."""
+"""Named queries that run a lake job and return what it stored.
+
+The lake is a fresh one in the work folder, unless the query is given an `output_dir`.
+"""
 
 from datetime import date
 
@@ -169,33 +172,41 @@ def songplays_month_backfill(
     return months.agg(F.count("*").alias("n_rows"), F.count_distinct("song_id").alias("n_songs"))
 
 
-def songplays_one_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
+def songplays_one_per_play(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored fact table that is safe to count: a row per play, with at most one song."""
     inputs = Inputs(spark, data_dir)
-    table = Lake.in_work_folder(spark).single_plays
+    table = _lake_at(spark, output_dir).single_plays
     table.replace(single_play_rows(plays_of(inputs.log_events()), inputs.song_records()))
     return table.read()
 
 
-def songplays_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def songplays_weighted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored fact table in compact form: a row per play and song, standing for `copies`."""
     inputs = Inputs(spark, data_dir)
     plays, songs = plays_of(inputs.log_events()), song_rows(inputs.song_records())
-    table = Lake.in_work_folder(spark).weighted_plays
+    table = _lake_at(spark, output_dir).weighted_plays
     table.replace(weighted_play_rows(plays, songs))
     return table.read()
 
 
-def artists_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_one_per_id(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored artists table that is safe to join: one agreed row per artist id."""
-    table = Lake.in_work_folder(spark).agreed_artists
+    table = _lake_at(spark, output_dir).agreed_artists
     table.replace(agreed_artists(Inputs(spark, data_dir).song_records()))
     return table.read()
 
 
-def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_level_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored history of each user's free and paid periods."""
-    lake = Lake.in_work_folder(spark)
+    lake = _lake_at(spark, output_dir)
     write_level_history(lake, Inputs(spark, data_dir).log_events())
     return lake.level_history.read()
 

@@ -55,7 +55,7 @@ def clashing_sessions(events: DataFrame) -> DataFrame:
     )
     everywhere = F.col("everywhere")
     scoped = sessions.withColumn("everywhere", F.explode(F.lit([True, False]))).withColumn(
-        "place", F.when(everywhere, "").otherwise(F.col("place"))
+        "place", F.coalesce(F.when(~everywhere, F.col("place")), F.lit(""))
     )
     before = F.col("before")
     during = before + F.col("opens")

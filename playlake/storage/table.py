@@ -78,7 +78,7 @@ class ParquetTable:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that `rows` belong to."""
+        """The partitions that `rows` belong to. Meant for the few that a calendar makes."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
     def replace(self, rows: DataFrame) -> None:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.activity import plays_of, started_seconds
-from playlake.functions.clock import HOUR_MS, slot_start
-from playlake.functions.columns import present
+from playlake.functions.clock import DAY_MS, HOUR_MS, slot_start
 from playlake.operators.ranking import top_k
 from playlake.plans.lake import USERS_DDL
 from playlake.plans.upserts import latest_user_states
@@ -61,8 +60,7 @@ class TrendingTitles(StreamJob):
     """
 
     PLACES = 10
-    SLIDE_MS = 6 * HOUR_MS
-    SLIDES_PER_WINDOW = 4
+    START_OFFSETS = range(0, DAY_MS, 6 * HOUR_MS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -70,13 +68,24 @@ class TrendingTitles(StreamJob):
         self.table = KeyedTable(spark, self.path("chart"), ddl, ["window_start", "place"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        starts = [slot_start("ts", self.SLIDE_MS, back) for back in range(self.SLIDES_PER_WINDOW)]
+        # One state key holds the counts of all windows that start on a day.
+        today_and_yesterday = F.array(slot_start("ts", DAY_MS), slot_start("ts", DAY_MS, 1))
+        age = F.col("ts") - F.col("day")
+        windows = (
+            F.struct(
+                F.try_add("day", F.lit(offset)).alias("window_start"),
+                F.count_if((age >= offset) & (age < offset + DAY_MS)).alias("n_plays"),
+            )
+            for offset in self.START_OFFSETS
+        )
         counts = (
             plays_of(stream, "ts", "song")
-            .withColumn("window_start", F.explode(F.array(*starts)))
-            .where(present("window_start"))
-            .groupBy("window_start", "song")
-            .agg(F.count("*").alias("n_plays"))
+            .withColumn("day", F.explode(today_and_yesterday))
+            .where(age < max(self.START_OFFSETS) + DAY_MS)
+            .groupBy("day", "song")
+            .agg(F.array(*windows).alias("windows"))
+            .select("song", F.inline("windows"))
+            .where(F.col("n_plays") > 0)
         )
         return counts.writeStream.outputMode("update").foreachBatch(self.store)
 

@@ -94,3 +94,15 @@ def test_a_log_file_without_a_day_in_its_name_is_archived_as_of_today(spark, raw
     today = spark.range(1).select(F.current_date()).first()[0]
     main(["archive", "--input", str(raw), "--log-pattern", flat, "--data", data, "--batch", "flat"])
     assert Inputs(spark, data).log_events().first().log_date >= today
+
+
+def test_a_query_takes_typed_parameters_and_refuses_unknown_ones(awkward_data, lake, capsys):
+    def query(name, *settings):
+        main(["query", name, "--data", awkward_data, "--set", *settings])
+
+    query("artists_one_per_id", f"output_dir={lake.root}")
+    assert not lake.agreed_artists.read().isEmpty()
+    query("daily_plays_forecast", "first_day=2020-04-01")
+    assert "2020-04-28" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes year, month"):
+        query("star_month_report", "day=1")
