@@ -7,40 +7,64 @@ from playlake.sources.inputs import Inputs
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three likeliest successors of each title, for autoplay."""
+    """The three likeliest successors of each title, for autoplay.
+
+    When a queue runs out, it goes on the way listeners themselves do.
+    """
     return songs.likely_next_songs(Inputs(spark, data_dir).log_events())
 
 
 def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five titles that share sessions most closely with each title."""
+    """The five titles that share sessions most closely with each title.
+
+    Fills the list of related titles on a song's page.
+    """
     return songs.songs_heard_together(Inputs(spark, data_dir).log_events())
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs and triples of artists that share at least 20 sessions, for playlists."""
+    """Pairs and triples of artists that share at least 20 sessions, for playlists.
+
+    A high lift marks artists who belong together, rather than just being popular.
+    """
     return artists.artists_heard_together(Inputs(spark, data_dir).log_events())
 
 
 def artist_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists scored by how much listening flows to them from other artists."""
+    """Artists scored by how much listening flows to them from other artists.
+
+    Finds the artists that listeners end up with, wherever they start.
+    """
     return artists.rank_by_flow(Inputs(spark, data_dir).log_events())
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists grouped into scenes by the listeners they have in common."""
+    """Artists grouped into scenes by the listeners they have in common.
+
+    Stands in for genres, which the catalog lacks.
+    """
     return artists.scenes(Inputs(spark, data_dir).log_events())
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist ids grouped by the names they share, directly or through other ids."""
+    """Artist ids grouped by the names they share, directly or through other ids.
+
+    Each cluster is a candidate for merging into one artist.
+    """
     return artists.identity_clusters(Inputs(spark, data_dir).song_records())
 
 
 def nearby_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five artists who live closest to each artist, within 100 km."""
+    """The five artists who live closest to each artist, within 100 km.
+
+    For suggesting an artist's local scene.
+    """
     return artists.local_scene(Inputs(spark, data_dir).song_records())
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of users who have at least 30 percent of their titles in common."""
+    """The pairs of users who have at least 30 percent of their titles in common.
+
+    For suggesting people to follow, and for spotting second accounts.
+    """
     return listeners.kindred_listeners(Inputs(spark, data_dir).log_events())

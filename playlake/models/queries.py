@@ -17,7 +17,10 @@ from playlake.sources.inputs import Inputs
 def song_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2020, 9, 1)
 ) -> DataFrame:
-    """Ten titles for each listener that they had not played by `cutoff`."""
+    """Ten titles for each listener that they had not played by `cutoff`.
+
+    The content of a personal discovery playlist.
+    """
     events = Inputs(spark, data_dir).log_events()
     return recommend(events.where(F.col("ts") < midnight_ms(cutoff)))
 
@@ -25,22 +28,34 @@ def song_recommendations(
 def churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = date(2020, 6, 1)
 ) -> DataFrame:
-    """Each listener's risk, as of `cutoff`, of closing their account, and whether they did."""
+    """Each listener's risk, as of `cutoff`, of closing their account, and whether they did.
+
+    Aims offers at the listeners most likely to leave.
+    """
     return churn_risks(Inputs(spark, data_dir).log_events(), cutoff)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listeners in six segments by the parts of the day in which they play."""
+    """Listeners in six segments by the parts of the day in which they play.
+
+    Lets messages reach people at the time they listen.
+    """
     return segment_listeners(Inputs(spark, data_dir).log_events())
 
 
 def daily_plays_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2020, 11, 3)
 ) -> DataFrame:
-    """Forecast and actual plays per location for the four weeks from `first_day`."""
+    """Forecast and actual plays per location for the four weeks from `first_day`.
+
+    For planning regional capacity and advert sales.
+    """
     return forecast_plays(Inputs(spark, data_dir).log_events(), first_day)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector per title, close to those of the titles it is played around."""
+    """A vector per title, close to those of the titles it is played around.
+
+    Feeds radio and nearest-neighbour search.
+    """
     return embed_titles(Inputs(spark, data_dir).log_events())

@@ -64,39 +64,60 @@ def _lake_with_log_table(inputs: Inputs, table: str) -> Lake:
 
 
 def songs_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs dimension, stored by year and artist and read back from those folders."""
+    """The songs dimension, stored by year and artist and read back from those folders.
+
+    Fact rows get their song and artist from it.
+    """
     return _lake_with_song_table(Inputs(spark, data_dir), "songs_dim").songs_dim.read()
 
 
 def artists_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored artists dimension: a row per distinct song record."""
+    """The stored artists dimension: a row per distinct song record.
+
+    Gives the names and homes behind the fact table's artist ids.
+    """
     return _lake_with_song_table(Inputs(spark, data_dir), "artists_dim").artists_dim.read()
 
 
 def users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored users dimension: a row per id, name, gender and level seen in a play."""
+    """The stored users dimension: a row per id, name, gender and level seen in a play.
+
+    Gives the people behind the fact table's user ids.
+    """
     return _lake_with_log_table(Inputs(spark, data_dir), "users_dim").users_dim.read()
 
 
 def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored time dimension: each play's start in calendar units."""
+    """The stored time dimension: each play's start in calendar units.
+
+    Lets analysts slice plays by hour, week or weekday without date arithmetic.
+    """
     return _lake_with_log_table(Inputs(spark, data_dir), "date_dim").date_dim.read()
 
 
 def songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table: plays matched to the stored songs by title and to time by second."""
+    """The stored fact table: plays matched to the stored songs by title and to time by second.
+
+    Tells who listened to which song, when and where.
+    """
     return lake_from_archive(Inputs(spark, data_dir), "songs_dim", "songplays").songplays.read()
 
 
 def song_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The song stage: songs_dim and artists_dim from the delivered song files, stacked."""
+    """The song stage: songs_dim and artists_dim from the delivered song files, stacked.
+
+    Refreshes the catalog without touching the log's tables.
+    """
     lake = _lake_at(spark, output_dir)
     StarBuild(lake).song_stage(read_songs(Inputs(spark, data_dir).song_delivery()))
     return stack("table_name", {t.name: t.read() for t in (lake.songs_dim, lake.artists_dim)})
 
 
 def log_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The log stage: users_dim, date_dim and songplays from the delivered logs; gives songplays."""
+    """The log stage: users_dim, date_dim and songplays from the delivered logs; gives songplays.
+
+    Refreshes the listening tables against a catalog that is already stored.
+    """
     inputs, lake = Inputs(spark, data_dir), _lake_at(spark, output_dir)
     StarBuild(lake, tables=["songs_dim"]).song_stage(inputs.song_records())
     StarBuild(lake).log_stage(read_logs(inputs.log_delivery(), columns=STAR_LOG_COLUMNS))
@@ -109,7 +130,10 @@ def star_schema_job(
     output_dir: str | None = None,
     log_pattern: str = NESTED_LOG_PATTERN,
 ) -> DataFrame:
-    """Build all five tables from the delivered JSON, and count their stored rows."""
+    """Build all five tables from the delivered JSON, and count their stored rows.
+
+    The scheduled job that turns a raw delivery into the lake.
+    """
     inputs, lake = Inputs(spark, data_dir), _lake_at(spark, output_dir)
     songs, logs = inputs.song_delivery(), inputs.log_delivery()
     StarBuild(lake).from_deliveries(songs, logs, log_pattern=log_pattern)
@@ -117,12 +141,18 @@ def star_schema_job(
 
 
 def star_schema_flat_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all five tables from log files that lie in one flat folder, and count their rows."""
+    """Build all five tables from log files that lie in one flat folder, and count their rows.
+
+    For extracts that come without year and month folders.
+    """
     return star_schema_job(spark, data_dir, log_pattern=FLAT_LOG_PATTERN)
 
 
 def star_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build from the archive, rebuild in place from the delivered logs, and count what is left."""
+    """Build from the archive, rebuild in place from the delivered logs, and count what is left.
+
+    A rebuild must not keep months that only the earlier run had.
+    """
     inputs = Inputs(spark, data_dir)
     lake = Lake.in_work_folder(spark)
     StarBuild(lake).from_archive(inputs.song_records(), inputs.log_events())
@@ -137,7 +167,10 @@ def star_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a build in the middle of its log stage, restart it, and count the stored rows."""
+    """Stop a build in the middle of its log stage, restart it, and count the stored rows.
+
+    A long build that dies should cost only the tables it had not finished.
+    """
     inputs = Inputs(spark, data_dir)
     records, events = inputs.song_records(), inputs.log_events()
     lake = Lake.in_work_folder(spark)
@@ -150,7 +183,10 @@ def star_schema_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_incremental(
     spark: SparkSession, data_dir: str, monthly_since: date = date(2020, 10, 1)
 ) -> DataFrame:
-    """The fact table after an initial load and a further load for each later month delivered."""
+    """The fact table after an initial load and a further load for each later month delivered.
+
+    Keeps the facts current without reading the whole log again.
+    """
     inputs = Inputs(spark, data_dir)
     lake = Lake.in_work_folder(spark)
     songs = song_rows(inputs.song_records())
@@ -162,7 +198,10 @@ def songplays_incremental(
 def songplays_month_backfill(
     spark: SparkSession, data_dir: str, year: int = 2020, month: int = 11
 ) -> DataFrame:
-    """Rebuild one month of facts with the delivered songs added; count rows and songs by month."""
+    """Rebuild one month of facts with the delivered songs added; count rows and songs by month.
+
+    Wins back plays whose songs reached the catalog late.
+    """
     inputs = Inputs(spark, data_dir)
     lake = lake_with_songplays(inputs)
     delivered = read_songs(inputs.song_delivery()).select(*SONG_COLUMNS)
@@ -175,7 +214,10 @@ def songplays_month_backfill(
 def songplays_one_per_play(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored fact table that is safe to count: a row per play, with at most one song."""
+    """The stored fact table that is safe to count: a row per play, with at most one song.
+
+    Re-sent records, shared titles and shared seconds all inflate songplays; not this table.
+    """
     inputs = Inputs(spark, data_dir)
     table = _lake_at(spark, output_dir).single_plays
     table.replace(single_play_rows(plays_of(inputs.log_events()), inputs.song_records()))
@@ -185,7 +227,10 @@ def songplays_one_per_play(
 def songplays_weighted(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored fact table in compact form: a row per play and song, standing for `copies`."""
+    """The stored fact table in compact form: a row per play and song, standing for `copies`.
+
+    Stays as small as the log when thousands of plays share a second.
+    """
     inputs = Inputs(spark, data_dir)
     plays, songs = plays_of(inputs.log_events()), song_rows(inputs.song_records())
     table = _lake_at(spark, output_dir).weighted_plays
@@ -196,7 +241,10 @@ def songplays_weighted(
 def artists_one_per_id(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored artists table that is safe to join: one agreed row per artist id."""
+    """The stored artists table that is safe to join: one agreed row per artist id.
+
+    A join to artists_dim multiplies rows by the artist's records; a join to this does not.
+    """
     table = _lake_at(spark, output_dir).agreed_artists
     table.replace(agreed_artists(Inputs(spark, data_dir).song_records()))
     return table.read()
@@ -205,14 +253,20 @@ def artists_one_per_id(
 def user_level_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored history of each user's free and paid periods."""
+    """The stored history of each user's free and paid periods.
+
+    Answers what somebody was subscribed to at any past moment.
+    """
     lake = _lake_at(spark, output_dir)
     write_level_history(lake, Inputs(spark, data_dir).log_events())
     return lake.level_history.read()
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's users with each listener's latest state merged in."""
+    """The warehouse's users with each listener's latest state merged in.
+
+    Carries the old warehouse's table forward, writing only the users who changed.
+    """
     inputs = Inputs(spark, data_dir)
     accounts = Lake.in_work_folder(spark).accounts
     accounts.upsert(inputs.warehouse_users(), version=0)
@@ -220,7 +274,10 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's catalog, a row per song, with the delivered song files merged in."""
+    """The archive's catalog, a row per song, with the delivered song files merged in.
+
+    Takes in a supplier's new songs and corrections, writing only what changed.
+    """
     inputs = Inputs(spark, data_dir)
     catalog = Lake.in_work_folder(spark).catalog
     catalog.upsert(latest_song_versions(inputs.song_records()), version=0)
@@ -228,19 +285,28 @@ def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songs_dim_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the songs dimension, and report rows and files per year."""
+    """Compact the songs dimension, and report rows and files per year.
+
+    Readers then open a few files per year instead of one per artist.
+    """
     return compact_songs(_lake_with_song_table(Inputs(spark, data_dir), "songs_dim"))
 
 
 def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the users who closed their account, and report the rows before and after."""
+    """Erase the users who closed their account, and report the rows before and after.
+
+    Honours deletion requests in the files themselves, not just in query results.
+    """
     inputs = Inputs(spark, data_dir)
     lake = lake_with_songplays(inputs, "users_dim")
     return erase_users(lake, closed_accounts(inputs.log_events()))
 
 
 def archive_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivered JSON to a new typed archive, and count its rows by day of delivery."""
+    """Add the delivered JSON to a new typed archive, and count its rows by day of delivery.
+
+    Reports and models read the archive, so each line is parsed only once.
+    """
     inputs, archive = Inputs(spark, data_dir), Inputs(spark, new_work_path(spark, "archive"))
     events = read_logs(inputs.log_delivery(), NESTED_LOG_PATTERN, FLAT_LOG_PATTERN)
     archive_batch(archive, "delivery", read_songs(inputs.song_delivery()), events)

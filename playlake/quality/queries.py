@@ -14,68 +14,104 @@ from playlake.storage.workspace import new_work_path
 
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered log lines that were set aside, and why."""
+    """The delivered log lines that were set aside, and why.
+
+    Bad lines can be repaired and re-sent instead of turning into nulls.
+    """
     lines = quarantine_logs(Inputs(spark, data_dir).log_delivery(), new_work_path(spark, "logs"))
     return lines.rejected.select("path", "line_no", "reason")
 
 
 def song_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered song files that were set aside, and why."""
+    """The delivered song files that were set aside, and why.
+
+    Gives the supplier a list of files to fix.
+    """
     files = quarantine_songs(Inputs(spark, data_dir).song_delivery(), new_work_path(spark, "songs"))
     return files.rejected.select("path", "reason")
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each month's fact rows are more or fewer than its plays."""
+    """Why each month's fact rows are more or fewer than its plays.
+
+    Tells lost plays from multiplied ones, and sizes the fact table before it is built.
+    """
     inputs = Inputs(spark, data_dir)
     return reconcile_facts(inputs.log_events(), inputs.song_records())
 
 
 def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months whose facts the delivered songs would add to, and by how much."""
+    """The months whose facts the delivered songs would add to, and by how much.
+
+    A backfill is costly, so run it only where it pays.
+    """
     inputs = Inputs(spark, data_dir)
     delivered = read_songs(inputs.song_delivery())
     return gains_from_new_songs(inputs.log_events(), inputs.song_records(), delivered)
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, then count its fact rows that repeat a key or miss a dimension."""
+    """Build the star, then count its fact rows that repeat a key or miss a dimension.
+
+    A gate to pass before analysts are let at a changed lake.
+    """
     return check_star(lake_from_archive(Inputs(spark, data_dir)))
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each dimension's key is from unique."""
+    """How far each dimension's key is from unique.
+
+    Warns analysts by how much a join on that key would multiply their rows.
+    """
     inputs = Inputs(spark, data_dir)
     return audit_dimension_keys(inputs.log_events(), inputs.song_records())
 
 
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, cardinality and skew of every log column."""
+    """Missing values, cardinality and skew of every log column.
+
+    Finds unusable columns and hot keys before a job trips over them.
+    """
     return profile_columns(Inputs(spark, data_dir).log_events())
 
 
 def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late and re-sent records in each day's log delivery."""
+    """Late and re-sent records in each day's log delivery.
+
+    Tells how long to wait before a day's figures can be trusted.
+    """
     return delivery_report(Inputs(spark, data_dir).log_events())
 
 
 def log_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that never reached the log, found from gaps in each session's numbering."""
+    """Events that never reached the log, found from gaps in each session's numbering.
+
+    Loss in transit leaves no bad line behind for the quarantine to catch.
+    """
     return lost_events(Inputs(spark, data_dir).log_events())
 
 
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles with at least a thousandth of all plays, which skew the match with the catalog."""
+    """The titles with at least a thousandth of all plays, which skew the match with the catalog.
+
+    These are the keys to watch when a join runs slowly.
+    """
     return heavy_titles(Inputs(spark, data_dir).log_events())
 
 
 def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Played titles that the catalog lacks."""
+    """Played titles that the catalog lacks.
+
+    Their plays drop out of the fact table without any error.
+    """
     inputs = Inputs(spark, data_dir)
     return missing_titles(inputs.log_events(), inputs.song_records())
 
 
 def near_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog song that each misspelt title most likely stands for."""
+    """The catalog song that each misspelt title most likely stands for.
+
+    A list of corrections that would bring lost plays back.
+    """
     inputs = Inputs(spark, data_dir)
     return propose_titles(inputs.log_events(), inputs.song_records())

@@ -68,10 +68,10 @@ def listening_shares(events: DataFrame, records: DataFrame) -> DataFrame:
     )
     credits = _artists_by_title(records)
     n_artists = credits.groupBy("song").agg(F.count("*").alias("n_artists"))
-    credited = lookup(titles, n_artists, ["song"])
+    credited = titles.join(n_artists, "song")
     months = credited.groupBy("year", "month").agg(F.sum("seconds").alias("month_seconds"))
     artists = (
-        lookup(titles, lookup(credits, n_artists, ["song"]).distinct(), ["song"])
+        lookup(credits, credited, ["song"])
         .groupBy("year", "month", "artist_id")
         .agg(F.sum(F.col("seconds") / F.col("n_artists")).alias("seconds"))
     )

@@ -12,114 +12,177 @@ from playlake.storage.workspace import new_work_path
 def star_month_report(
     spark: SparkSession, data_dir: str, year: int = 2020, month: int = 11
 ) -> DataFrame:
-    """One month of the stored fact table by artist and subscription level."""
+    """One month of the stored fact table by artist and subscription level.
+
+    The typical analyst's question, answered from a single month's folder.
+    """
     lake = lake_with_songplays(Inputs(spark, data_dir), "artists_dim")
     return charts.month_by_artist(lake, year, month)
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly top 20 songs, with last week's place and the weeks spent on the chart."""
+    """The weekly top 20 songs, with last week's place and the weeks spent on the chart.
+
+    For editors and labels who follow what rises and what lasts.
+    """
     inputs = Inputs(spark, data_dir)
     return charts.weekly_chart(inputs.log_events(), inputs.song_records())
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most played artists in each listener location."""
+    """The five most played artists in each listener location.
+
+    For planning tours and regional promotion.
+    """
     inputs = Inputs(spark, data_dir)
     return charts.local_favourites(inputs.log_events(), inputs.song_records())
 
 
 def artist_listening_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's share of a month's started listening time."""
+    """Each artist's share of a month's started listening time.
+
+    A basis for royalties: the shares of a month add up to one.
+    """
     inputs = Inputs(spark, data_dir)
     return charts.listening_shares(inputs.log_events(), inputs.song_records())
 
 
 def release_decade_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decades that free and paid listeners take their music from."""
+    """The decades that free and paid listeners take their music from.
+
+    Shows whether it is the back catalog or new releases that people pay for.
+    """
     inputs = Inputs(spark, data_dir)
     return catalog.decade_mix(inputs.log_events(), inputs.song_records())
 
 
 def never_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog's songs without a single play."""
+    """The catalog's songs without a single play.
+
+    Candidates for promotion, or for dropping from the licence.
+    """
     inputs = Inputs(spark, data_dir)
     return catalog.never_played(inputs.log_events(), inputs.song_records())
 
 
 def catalog_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of plays held by each percent of the catalog."""
+    """The share of plays held by each percent of the catalog.
+
+    Shows how much the service depends on its hits.
+    """
     inputs = Inputs(spark, data_dir)
     return catalog.long_tail(inputs.log_events(), inputs.song_records())
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's span, activity, and first and last page."""
+    """Each session's span, activity, and first and last page.
+
+    The base table for questions on how visits begin and end.
+    """
     return sessions.summarize_sessions(Inputs(spark, data_dir).log_events())
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail lengths of each month's listening sessions."""
+    """Estimated median and tail lengths of each month's listening sessions.
+
+    Tracks engagement without letting a few endless sessions drag the figure.
+    """
     return sessions.session_length_quantiles(Inputs(spark, data_dir).log_events())
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often listeners move on from each title within 30 seconds."""
+    """How often listeners move on from each title within 30 seconds.
+
+    Points out titles that playlists should offer less.
+    """
     return sessions.skip_rates(Inputs(spark, data_dir).log_events())
 
 
 def song_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likes and dislikes given while each title was playing."""
+    """The likes and dislikes given while each title was playing.
+
+    A reaction is logged without a title, so it has to be traced to one.
+    """
     return sessions.reactions_by_title(Inputs(spark, data_dir).log_events())
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of the week in which free and paid users listen."""
+    """The hours of the week in which free and paid users listen.
+
+    For timing adverts, releases and maintenance.
+    """
     return audience.weekly_rhythm(Inputs(spark, data_dir).log_events())
 
 
 def listening_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, titles and listeners by month, level, gender and platform, with all subtotals."""
+    """Plays, titles and listeners by month, level, gender and platform, with all subtotals.
+
+    Distinct counts cannot be added up, so a dashboard needs every subtotal ready.
+    """
     return audience.audience_cube(Inputs(spark, data_dir).log_events())
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's volume, variety, discoveries and favourites per year."""
+    """Each user's volume, variety, discoveries and favourites per year.
+
+    The figures for a personal look back on the year.
+    """
     return audience.year_in_listening(Inputs(spark, data_dir).log_events())
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's monthly and all-time listeners, estimated from stored, mergeable sketches."""
+    """Each artist's monthly and all-time listeners, estimated from stored, mergeable sketches.
+
+    Any range of months can later be answered without reading the log again.
+    """
     table = ParquetTable(spark, new_work_path(spark, "listener-sketches"), audience.SKETCHES_DDL)
     audience.store_listener_sketches(Inputs(spark, data_dir).log_events(), table)
     return audience.listener_estimates(table.read())
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of listeners over 1, 7 and 30 days, day by day."""
+    """The exact number of listeners over 1, 7 and 30 days, day by day.
+
+    The service's headline measure of its audience.
+    """
     return loyalty.active_users(Inputs(spark, data_dir).log_events())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's new listeners who play in later months."""
+    """The share of each month's new listeners who play in later months.
+
+    Separates lasting growth from a stream of newcomers who leave.
+    """
     return loyalty.cohorts(Inputs(spark, data_dir).log_events())
 
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's longest unbroken run of listening days."""
+    """Each user's longest unbroken run of listening days.
+
+    Finds the listeners for whom the service has become a habit.
+    """
     return loyalty.streaks(Inputs(spark, data_dir).log_events())
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far free listeners get on the way to playing as paying users."""
+    """How far free listeners get on the way to playing as paying users.
+
+    Shows the step at which would-be subscribers give up.
+    """
     return loyalty.upgrade_steps(Inputs(spark, data_dir).log_events())
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most songs playing at once on each day, for capacity planning."""
+    """The most songs playing at once on each day, for capacity planning.
+
+    Servers are sized for the peak, not for the daily total.
+    """
     return concurrency.daily_peaks(Inputs(spark, data_dir).log_events())
 
 
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that play in two places at once."""
+    """The accounts that play in two places at once.
+
+    A sign of a shared password or of commercial use.
+    """
     return concurrency.clashing_sessions(Inputs(spark, data_dir).log_events())

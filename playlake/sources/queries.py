@@ -18,19 +18,28 @@ from playlake.sources.schemas import (
 
 
 def read_song_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered song files as typed rows."""
+    """The delivered song files as typed rows.
+
+    One broken file must not stop a load, so it becomes a row of nulls.
+    """
     return read_songs(Inputs(spark, data_dir).song_delivery(), SONG_PATTERN).select(*SONG_COLUMNS)
 
 
 def read_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered log lines as typed rows, marked with the folder layout they came in."""
+    """The delivered log lines as typed rows, marked with the folder layout they came in.
+
+    Producers deliver both into year/month folders and into one flat folder.
+    """
     events = read_logs(Inputs(spark, data_dir).log_delivery(), NESTED_LOG_PATTERN, FLAT_LOG_PATTERN)
     layout = F.when(matches_pattern("path", FLAT_LOG_PATTERN), "flat").otherwise("nested")
     return events.select(layout.alias("layout"), *LOG_COLUMNS)
 
 
 def infer_json_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that both raw datasets really have."""
+    """The fields and types that both raw datasets really have.
+
+    Shows when a producer adds a field or changes a type, which declared schemas would hide.
+    """
     inputs = Inputs(spark, data_dir)
     songs = infer_fields(inputs.song_delivery().read(SONG_PATTERN))
     logs = infer_fields(inputs.log_delivery().read(NESTED_LOG_PATTERN))

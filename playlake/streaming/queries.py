@@ -22,14 +22,20 @@ def _over_log_events(job: type[StreamJob], spark: SparkSession, data_dir: str) -
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delivered JSON lines into typed Parquet; count the events by month and page."""
+    """Stream the delivered JSON lines into typed Parquet; count the events by month and page.
+
+    Makes the log queryable minutes after it arrives.
+    """
     lines = Inputs(spark, data_dir).log_delivery().stream(NESTED_LOG_PATTERN)
     events = LogIngest(spark, new_work_path(spark, "stream")).catch_up(lines)
     return events.groupBy(*BY_MONTH, "page").agg(F.count("*").alias("n_events"))
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live fact table: arriving plays matched to the stored, compacted songs dimension."""
+    """The live fact table: arriving plays matched to the stored, compacted songs dimension.
+
+    Shows today's listening without waiting for the next build.
+    """
     inputs = Inputs(spark, data_dir)
     lake = Lake.in_work_folder(spark)
     store_by_year(lake, song_rows(inputs.song_records()))
@@ -38,30 +44,48 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each log event once, whenever its copies arrive."""
+    """Each log event once, whenever its copies arrive.
+
+    Later jobs need not know that the app re-sends records.
+    """
     return _over_log_events(UniqueEvents, spark, data_dir)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live plays and listening time per hour and subscription level."""
+    """Live plays and listening time per hour and subscription level.
+
+    For an operations dashboard whose past hours are corrected by late plays.
+    """
     return _over_log_events(HourlyPlays, spark, data_dir)
 
 
 def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live top ten titles over 24 hours, at steps of six hours."""
+    """The live top ten titles over 24 hours, at steps of six hours.
+
+    Feeds the list of what is popular right now.
+    """
     return _over_log_events(TrendingTitles, spark, data_dir)
 
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live users table with each listener's latest name and level."""
+    """A live users table with each listener's latest name and level.
+
+    Lets other systems see an upgrade as soon as the user plays again.
+    """
     return _over_log_events(CurrentUsers, spark, data_dir)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's spells of listening, which end after 30 minutes without a play."""
+    """Each user's spells of listening, which end after 30 minutes without a play.
+
+    Measures listening by behaviour rather than by the app's session numbers.
+    """
     return _over_log_events(ListeningSpells, spark, data_dir)
 
 
 def stream_advert_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advert with the upgrades that its user confirmed within an hour."""
+    """Each advert with the upgrades that its user confirmed within an hour.
+
+    Measures how often an advert moves a listener to subscribe.
+    """
     return _over_log_events(AdvertConversions, spark, data_dir)
