@@ -21,13 +21,15 @@ def closed_accounts(events: DataFrame) -> DataFrame:
 def erase_users(lake: Lake, users: DataFrame) -> DataFrame:
     """Delete the rows of `users` from users_dim and songplays, and report the row counts.
 
-    Remaining rows keep their keys. Only what holds such a row is rewritten, so erasing the same
-    users again writes nothing.
+    The tables derived from the log are included where the lake has them. Remaining rows keep
+    their keys. Only what holds such a row is rewritten, so erasing again writes nothing.
     """
     require_finished_loads(lake)
+    derived = (lake.single_plays, lake.weighted_plays, lake.level_history)
+    tables = [lake.users_dim, lake.songplays, *(t for t in derived if t.folder.exists())]
     reports = {}
     with staged(users.select("user_id").distinct(), "erased-users") as erased:
-        for table in (lake.users_dim, lake.songplays):
+        for table in tables:
             n_before = F.lit(table.read().count()).cast("bigint")
             _erase_from(table, erased)
             reports[table.name] = table.read().agg(

@@ -19,7 +19,7 @@ SQL_DEFAULTS = {
 def get_session(
     app_name: str = "playlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. `settings` and `spark-submit --conf` win over the defaults."""
+    """A session with no web page. `settings` and `spark-submit --conf` win over `SQL_DEFAULTS`."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playlake-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine().name
+
+
+@cache
+def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
+    """Made on first use, and gone when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="playlake-", ignore_cleanup_errors=True)
 
 
 class _WorkFolder(Folder):

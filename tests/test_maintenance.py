@@ -10,6 +10,7 @@ from playlake.plans.build import StarBuild
 from playlake.plans.compaction import CompactionError, compact_songs, compare_layouts, store_by_year
 from playlake.plans.dimensions import song_rows
 from playlake.plans.erasure import closed_accounts, erase_users
+from playlake.plans.history import write_level_history
 from playlake.plans.incremental import UnfinishedLoadError, load_batch
 from playlake.plans.lake import Lake
 from playlake.plans.upserts import latest_song_versions, latest_user_states, merge
@@ -139,6 +140,12 @@ def test_erasure_leaves_no_trace_in_any_file_and_keeps_the_other_rows(spark, sta
     assert data_files(star.root) == erased
 
 
+def test_erasure_reaches_derived_tables(spark, star):
+    write_level_history(star, events_frame(spark, *STORED))
+    assert ("level_history", 3, 1, 2) in erase(star, "3").collect()
+    assert_rows(star.level_history.read().select("user_id"), [(1,), (2,)])
+
+
 def test_loads_go_on_after_an_erasure_and_do_not_bring_the_user_back(star):
     load(star)
     erase(star, "4")
