@@ -24,7 +24,8 @@ def day_part_shares(events: DataFrame) -> DataFrame:
 def segment_listeners(events: DataFrame, n_segments: int = 6, seed: int = 0) -> DataFrame:
     """Each user's shares with the `segment`, numbered from 0, that k-means puts them in."""
     users = materialize(day_part_shares(events), "day-parts")
-    if users.isEmpty():
+    # With fewer than two different points there is nothing to tell apart, and KMeans fails.
+    if len(users.select(*DAY_PARTS).distinct().take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
     k_means = KMeans(k=n_segments, seed=seed, initSteps=5, tol=1e-3, predictionCol="segment")

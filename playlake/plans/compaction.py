@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlake.operators.stack import stack
 from playlake.plans.lake import Lake
 from playlake.storage.table import ParquetTable
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import cached, materialize
 
 
 class CompactionError(RuntimeError):
@@ -21,17 +21,21 @@ def store_by_year(lake: Lake, songs: DataFrame) -> None:
 
 def compact_songs(lake: Lake) -> DataFrame:
     """Copy songs_dim to songs_by_year, check the copy, and report rows and files per year."""
-    store_by_year(lake, lake.songs_dim.read())
-    return compare_layouts(lake.songs_dim, lake.songs_by_year)
+    with cached(read_with_file_marks(lake.songs_dim)) as songs:
+        store_by_year(lake, songs)
+        return compare_layouts(songs, lake.songs_by_year)
 
 
-def compare_layouts(before: ParquetTable, after: ParquetTable) -> DataFrame:
-    """Count each year's rows and files; fail unless both tables hold each row equally often."""
-    opens_file = (F.col("_metadata.row_index") == 0).alias("opens_file")
-    layouts = {"before": before, "after": after}
-    rows = stack("layout", {name: t.read().select("*", opens_file) for name, t in layouts.items()})
+def read_with_file_marks(table: ParquetTable) -> DataFrame:
+    """The table's rows, with `opens_file` true for the first row of each file."""
+    return table.read().withColumn("opens_file", F.col("_metadata.row_index") == 0)
+
+
+def compare_layouts(before: DataFrame, after: ParquetTable) -> DataFrame:
+    """Count each year's rows and files; fail unless both layouts hold each row equally often."""
+    rows = stack("layout", {"before": before, "after": read_with_file_marks(after)})
     is_after = F.col("layout") == "after"
-    per_song = rows.groupBy(*before.schema.names).agg(
+    per_song = rows.groupBy(*after.schema.names).agg(
         F.count_if(~is_after).alias("n_before"),
         F.count_if(is_after).alias("n_after"),
         F.count_if(~is_after & F.col("opens_file")).alias("files_before"),
@@ -46,5 +50,5 @@ def compare_layouts(before: ParquetTable, after: ParquetTable) -> DataFrame:
     )
     report = materialize(per_year, "compaction-report")
     if not report.where("differs").isEmpty():
-        raise CompactionError(f"{after.path} does not hold the same rows as {before.path}")
+        raise CompactionError(f"{after.path} does not hold the rows it was written from")
     return report.drop("differs")

@@ -19,6 +19,7 @@ from playlake.operators.stack import union_all
 from playlake.operators.windows import Following, Previous, split_window
 from playlake.plans.lake import BY_MONTH
 from playlake.sources.schemas import LOG_COLUMNS
+from playlake.storage.workspace import materialize
 
 _RECORDING = ["song", "artist"]
 
@@ -98,7 +99,8 @@ def single_play_rows(plays: DataFrame, records: DataFrame) -> DataFrame:
     duration is closest to the play's length.
     """
     request = [*_RECORDING, "length"]
-    songs = _closest_songs(plays.where(present(*_RECORDING)).select(*request).distinct(), records)
+    requests = plays.where(present(*_RECORDING)).select(*request).distinct()
+    songs = materialize(_closest_songs(requests, records), "closest-songs")
     facts = _play_facts(plays.select(*LOG_COLUMNS, "user_id").distinct(), *request)
     tied = salted_lookup(facts, songs, request, hot_keys(plays, request), "left", nulls_match=True)
     return number_rows(tied, BATCH_KEYS, write_no=0)

@@ -33,7 +33,7 @@ class Lake:
         self.spark = spark
         self.root = root
 
-        self.songs_dim = self._table("songs_dim", SONGS_DDL, "year", "artist_id")
+        self.songs_dim = self._table("songs_dim", SONGS_DDL, "year", "artist_id", tiny_files=True)
         self.artists_dim = self._table("artists_dim", ARTISTS_DDL)
         self.users_dim = self._table("users_dim", USERS_DDL)
         self.date_dim = self._table("date_dim", DATES_DDL, *BY_MONTH)
@@ -73,5 +73,5 @@ class Lake:
             write_no += 1
         return write_no
 
-    def _table(self, name: str, ddl: str, *partition_by: str) -> ParquetTable:
-        return ParquetTable(self.spark, self.path(name), ddl, partition_by)
+    def _table(self, name: str, ddl: str, *folders: str, tiny_files: bool = False) -> ParquetTable:
+        return ParquetTable(self.spark, self.path(name), ddl, folders, tiny_files)

@@ -1,2 +1,3 @@
-SELECT song_id, title, nullif(artist_id, '') AS artist_id, year::INTEGER AS year, duration
+SELECT song_id, title, nullif(artist_id, '') AS artist_id,
+    try_cast(year AS INTEGER) AS year, duration
 FROM song_versions

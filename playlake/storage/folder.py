@@ -28,6 +28,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._handle)
 
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 

@@ -18,6 +18,10 @@ Partition = Sequence[int | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOADS = "_loads"
 _PREPARED = "_PREPARED"
+_LOCAL_DISK_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -43,12 +47,16 @@ class ParquetTable:
 
     Reads use the declared schema, so partition values keep their type: the artist id `007` does
     not come back as the number 7. Callers decide how rows are spread over tasks and files.
+
+    On a local disk Hadoop puts a checksum file beside each data file. A table of `tiny_files`
+    does without them, as they would take over a quarter of its writing time.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     partition_by: Sequence[str] = ()
+    tiny_files: bool = False
 
     @property
     def name(self) -> str:
@@ -120,6 +128,8 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.select(*typed_columns(self.schema)).write.partitionBy(*self.partition_by)
+        if self.tiny_files and self.folder.is_local():
+            writer = writer.options(**_LOCAL_DISK_WITHOUT_CHECKSUMS)
         return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
 
     def _folder_name(self, partition: Partition) -> str:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from playlake.plans.backfill import backfill_month
 from playlake.plans.build import StarBuild
-from playlake.plans.compaction import CompactionError, compact_songs, compare_layouts, store_by_year
+from playlake.plans.compaction import (
+    CompactionError,
+    compact_songs,
+    compare_layouts,
+    read_with_file_marks,
+    store_by_year,
+)
 from playlake.plans.dimensions import song_rows
 from playlake.plans.erasure import closed_accounts, erase_users
 from playlake.plans.history import write_level_history
@@ -194,4 +200,4 @@ def test_compaction_merges_files_and_notices_a_changed_row(star):
 
     store_by_year(star, star.songs_dim.read().withColumn("duration", F.lit(1.0)))
     with pytest.raises(CompactionError):
-        compare_layouts(star.songs_dim, star.songs_by_year)
+        compare_layouts(read_with_file_marks(star.songs_dim), star.songs_by_year)

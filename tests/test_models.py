@@ -18,7 +18,7 @@ from playlake.models import queries
 from playlake.models.churn import churn_risks
 from playlake.models.embeddings import embed_titles
 from playlake.models.forecast import forecast_plays
-from playlake.models.segments import DAY_PARTS
+from playlake.models.segments import DAY_PARTS, segment_listeners
 from playlake.sources.inputs import Inputs
 from tests.compare import assert_rows, timed_plays
 from tests.datasets import event, events_frame, ms
@@ -119,6 +119,11 @@ def test_few_and_odd_listeners_can_be_segmented(spark, awkward_data):
     checked_segments(spark, awkward_data)
 
 
+def test_listeners_who_are_all_alike_share_one_segment(spark):
+    segments = segment_listeners(events_frame(spark, event(), event(userid="2")))
+    assert_rows(segments.select("user_id", "night", "segment"), [(1, 1.0, 0), (2, 1.0, 0)])
+
+
 def test_segments_are_tighter_than_grouping_by_favourite_time(spark, sample):
     users = checked_segments(spark, sample)
     points = users[list(DAY_PARTS)]
