@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.clock import HOUR_MS
-from playlake.functions.columns import floor_div, present
+from playlake.functions.clock import HOUR_MS, SECOND_MS, slot_start
+from playlake.functions.columns import present
 from playlake.functions.text import parse_int
+from playlake.operators.joins import hot_keys, is_hot
 from playlake.operators.windows import Following, split_window
 
 PLAY_PAGE = "NextSong"
@@ -25,12 +26,14 @@ def plays_of(events: DataFrame, *required: str) -> DataFrame:
     return with_user_id(events.where(F.col("page") == PLAY_PAGE), *required)
 
 
-def hour_block() -> Column:
-    """The hour of `ts`: the blocks into which a busy account's history is cut.
+def time_block(events: DataFrame) -> Column:
+    """The blocks of `ts` into which a history is cut: hours, or seconds in the busiest hours.
 
     It is declared never null, or a join on it would add a filter that stops shuffles being reused.
     """
-    return F.coalesce(floor_div("ts", HOUR_MS), F.lit(0))
+    hour, second = slot_start("ts", HOUR_MS), slot_start("ts", SECOND_MS)
+    block = F.when(is_hot([hour], hot_keys(events, [hour])), second).otherwise(hour)
+    return F.coalesce(block, F.lit(-(2**63)))
 
 
 def started_seconds() -> Column:
@@ -42,6 +45,6 @@ def session_steps(events: DataFrame, item: str) -> DataFrame:
     """Each session's distinct plays, with the `next_ts` and `next_<item>` that follow in it."""
     step = [*SESSION, "ts", item]
     steps = plays_of(events, *step).select(*step).distinct()
-    successor = F.struct(F.col("ts").alias("next_ts"), F.col(item).alias(f"next_{item}"))
-    linked = split_window(steps, SESSION, ["ts", item], hour_block(), next=Following(successor))
+    successor = Following(F.struct(F.col("ts").alias("next_ts"), F.col(item).alias(f"next_{item}")))
+    linked = split_window(steps, SESSION, ["ts", item], time_block(events), next=successor)
     return linked.select(*step, "next.*")

@@ -5,10 +5,10 @@ Neither forces a broadcast. Spark broadcasts a side only when its measured size
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import all_of
+from playlake.functions.columns import ColumnOrName, all_of
 from playlake.session import shuffle_width
 
 SALTED_KEYS = 32
@@ -42,13 +42,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
     """The hashes of the `SALTED_KEYS` most frequent keys, judged from a sample of the rows."""
     hashes = rows.sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
     busiest = hashes.groupBy("key").count().orderBy(F.desc("count"), "key").limit(SALTED_KEYS)
     return [row["key"] for row in busiest.collect()]
 
 
+def is_hot(keys: Sequence[ColumnOrName], hot: Sequence[int]) -> Column:
+    """True for the rows whose key is among those that `hot_keys` found."""
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -63,10 +68,10 @@ def salted_lookup(
     named.
     """
     width = shuffle_width(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
+    salted = is_hot(keys, hot)
     # The task number separates rows that are copies of each other.
     one_salt = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(width))
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
-    scattered = rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
+    all_salts = F.sequence(F.lit(0), F.when(salted, width - 1).otherwise(0))
+    scattered = rows.withColumn("_salt", F.when(salted, one_salt).otherwise(0))
     replicated = table.withColumn("_salt", F.explode(all_salts))
     return lookup(scattered, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")

@@ -85,8 +85,10 @@ def split_window(
     row per block of it.
     """
     in_block = [*keys, "_block"]
-    # One shuffle serves the block summaries, the join and the windows within the blocks.
-    blocks = rows.withColumn("_block", block).repartition(*in_block)
+    blocks = rows.withColumn("_block", block)
+    if not all(isinstance(measure, TotalBefore) for measure in measures.values()):
+        # Totals shrink before their shuffle. Other summaries are cheaper from that of the rows.
+        blocks = blocks.repartition(*in_block)
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     carries = (
         blocks.groupBy(*in_block)

@@ -1,30 +1,31 @@
 """A slowly changing dimension of each user's free and paid periods."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.activity import hour_block, with_user_id
+from playlake.activity import time_block, with_user_id
 from playlake.operators.windows import Following, Previous, TotalBefore, split_window
 from playlake.plans.lake import Lake
 from playlake.storage.workspace import staged
 
 
-def level_changes(events: DataFrame) -> DataFrame:
+def _level_changes(events: DataFrame, block: Column) -> DataFrame:
     """The instants at which a user is first seen, or is seen with another level than before."""
     sightings = with_user_id(events, "user_id", "ts", "level")
     levels = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    compared = split_window(levels, ["user_id"], ["ts"], hour_block(), before=Previous("level"))
+    compared = split_window(levels, ["user_id"], ["ts"], block, before=Previous("level"))
     return compared.where(~F.col("level").eqNullSafe(F.col("before"))).drop("before")
 
 
 def write_level_history(lake: Lake, events: DataFrame) -> None:
     """Store one numbered row per user and period. A period ends where the next begins."""
-    with staged(level_changes(events), "level-changes") as changes:
+    block = time_block(events)
+    with staged(_level_changes(events, block), "level-changes") as changes:
         periods = split_window(
             changes,
             ["user_id"],
             ["ts"],
-            hour_block(),
+            block,
             n_earlier=TotalBefore(F.lit(1)),
             valid_to=Following("ts"),
         )

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.activity import SESSION, hour_block, plays_of
+from playlake.activity import SESSION, plays_of, time_block
 from playlake.functions.clock import SECOND_MS, utc_day
 from playlake.functions.columns import floor_div, present
 from playlake.operators.windows import TotalBefore, split_window
 
 
-def _sweep(spans: DataFrame, *keys: str) -> DataFrame:
+def _sweep(spans: DataFrame, block: Column, *keys: str) -> DataFrame:
     """Per key and instant `ts`: the spans that it `opens` and `closes`, and those open `before`.
 
     A span with a null `end` never closes.
@@ -25,7 +25,7 @@ def _sweep(spans: DataFrame, *keys: str) -> DataFrame:
         .agg(F.count_if("is_start").alias("opens"), F.count_if(~F.col("is_start")).alias("closes"))
     )
     net = F.col("opens") - F.col("closes")
-    return split_window(instants, keys, ["ts"], hour_block(), before=TotalBefore(net))
+    return split_window(instants, keys, ["ts"], block, before=TotalBefore(net))
 
 
 def daily_peaks(events: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     rounded_up = F.try_add(whole, (length > whole).cast("bigint"))
     end = F.try_add("ts", F.try_multiply(rounded_up, F.lit(SECOND_MS)))
     plays = plays_of(events, "ts").where(length > 0)
-    starts = _sweep(plays.select(F.col("ts").alias("start"), end.alias("end"))).where("opens > 0")
+    spans = plays.select(F.col("ts").alias("start"), end.alias("end"))
+    starts = _sweep(spans, time_block(events)).where(F.col("opens") > 0)
     load = F.col("before") + F.col("opens") - F.col("closes")
     return starts.groupBy(utc_day("ts").alias("day")).agg(
         F.max(load).alias("peak_plays"), F.min_by("ts", F.struct(-load, "ts")).alias("peak_ts")
@@ -64,7 +65,7 @@ def clashing_sessions(events: DataFrame) -> DataFrame:
     signed_time = F.col("ts").cast("decimal(19)") * (_pairs(before) - _pairs(after))
     sign = F.when(everywhere, 1).otherwise(-1)
     accounts = (
-        _sweep(scoped, "user_id", "everywhere", "place")
+        _sweep(scoped, time_block(events), "user_id", "everywhere", "place")
         .groupBy("user_id")
         .agg(
             F.sum(F.when(everywhere, F.col("opens"))).alias("n_sessions"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.activity import PLAY_PAGE, SESSION, hour_block, plays_of, session_steps, with_user_id
+from playlake.activity import PLAY_PAGE, SESSION, plays_of, session_steps, time_block, with_user_id
 from playlake.functions.clock import SECOND_MS, year_and_month
 from playlake.operators.windows import Previous, split_window
 
@@ -77,8 +77,8 @@ def reactions_by_title(events: DataFrame) -> DataFrame:
     )
     # A play has a null `reaction`, so it sorts ahead of a reaction in the same millisecond. The
     # struct lets a play without a title count as the one playing.
-    play = F.when(F.isnull("reaction"), F.struct("song"))
-    timeline = split_window(moments, SESSION, ["ts", "reaction"], hour_block(), on=Previous(play))
+    last_play = Previous(F.when(F.isnull("reaction"), F.struct("song")))
+    timeline = split_window(moments, SESSION, ["ts", "reaction"], time_block(events), on=last_play)
     return (
         timeline.where(F.isnotnull("reaction"))
         .groupBy(F.col("on.song").alias("song"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.activity import plays_of, session_steps
+from playlake.functions.clock import HOUR_MS
 from playlake.operators.joins import hot_keys, lookup, salted_lookup
 from playlake.operators.ranking import top_k
 from playlake.operators.repeat import repeat_rows
@@ -15,6 +16,7 @@ from playlake.plans.facts import songplay_rows
 from playlake.reports.queries import star_month_report
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs
+from tests.compare import assert_rows
 
 
 @pytest.fixture(autouse=True)
@@ -86,6 +88,14 @@ def test_a_huge_artist_folder_is_written_by_many_tasks(spark):
     assert busiest_share(spread_over_folders(songs)) < 1 / 4
 
 
+def test_a_session_that_fills_a_single_hour_is_ordered_by_many_tasks(spark):
+    same = {"page": "NextSong", "userid": "1", "sessionid": 1, "song": "Hello"}
+    events = spark.range(0, HOUR_MS, 100).toDF("ts")
+    steps = session_steps(events.withColumns({c: F.lit(v) for c, v in same.items()}), "song")
+    assert_rows(steps.groupBy(F.col("next_ts") - F.col("ts")).count(), [(100, 35_999), (None, 1)])
+    assert busiest_share(steps.where("next_ts > ts")) < 1 / 4
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed, plan_of):
     plan = plan_of(top_k(skewed.withColumn("score", F.hash("key")), ["key"], ["score"], 3))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
