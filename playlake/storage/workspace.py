@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _THIS_RUN = f"playlake-{uuid.uuid4().hex}"
 
@@ -83,5 +84,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a written table, so they need not wait to be collected.
+
+    A session that has its own setting for this keeps it.
+    """
+    if spark.conf.get(_FREE_SHUFFLES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES_SETTING)
