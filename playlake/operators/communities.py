@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from playlake.functions.columns import total
 from playlake.operators.joins import lookup
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import Succession, materialize
 
-MAX_TURNS = 20
-# The search ends with the first turn that adds less modularity, which runs from 0 to 1.
-MIN_GAIN = 0.01
+# The modularity is a sum of floats, so one and the same can differ by this much.
+_ROUNDING = 1e-12
 
 
 def bipartite_communities(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Assign the nodes of both sides of `edges`, which have an integer `weight`, to communities.
 
     Gives a frame per side: the node, its `community`, its `strength` (the weight of its edges)
-    and how much of that lies `inside` the community. Each `right` node starts as a community.
+    and how much of that lies `inside` the community. Each `right` node starts as a community,
+    and the search goes on until a turn gains nothing.
     """
     edges = materialize(edges, "edges")
     weight = edges.agg(F.sum("weight")).first()[0] or 1
@@ -34,14 +34,14 @@ def bipartite_communities(edges: DataFrame, left: str, right: str) -> tuple[Data
 
     nodes = {right: strengths[right].withColumn("community", F.xxhash64(right))}
     moving, settled, modularity = left, right, float("-inf")
-    for _ in range(MAX_TURNS):
+    turns = Succession("choices", keep=2)
+    while True:
         choices = _best_communities(edges, moving, settled, nodes[settled], weight)
-        nodes[moving] = materialize(choices, "choices")
+        nodes[moving] = turns.materialize(choices)
         reached = nodes[moving].agg(total("gain")).first()[0] / weight
-        if reached - modularity < MIN_GAIN:
-            break
+        if reached <= modularity + _ROUNDING:
+            return nodes[left].drop("gain"), nodes[right].drop("gain")
         moving, settled, modularity = settled, moving, reached
-    return nodes[left].drop("gain"), nodes[right].drop("gain")
 
 
 def _best_communities(

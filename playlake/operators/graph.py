@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
-from playlake.storage.workspace import materialize
+from playlake.storage.workspace import Succession, materialize
 
 STEPS_PER_WRITE = 5
 
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
-    links = materialize(downhill.distinct(), "links")
+    passes = Succession("links")
+    links = passes.materialize(downhill.distinct())
     while not _is_flat(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = passes.materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 
@@ -67,9 +68,10 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 
     start = F.when(F.isnull("source"), n_dead_ends * even_share).otherwise(even_share)
     scores = links.select(F.col("target").alias("source")).distinct().withColumn("score", start)
+    written = Succession("scores")
     for step in range(steps):
         if step and step % STEPS_PER_WRITE == 0:
-            scores = materialize(scores, "scores")
+            scores = written.materialize(scores)
         scores = (
             lookup(links, scores, ["source"], nulls_match=True)
             .groupBy(F.col("target").alias("source"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from playlake.functions.columns import ColumnOrName, all_of
 from playlake.session import shuffle_width
 
-SALTED_KEYS = 32
 _SAMPLE_SHARE = 0.01
+# Fewer sampled rows than this may be chance, and stand for too few rows to matter.
+_LEAST_SAMPLED = 8
 
 
 def lookup(
@@ -43,10 +44,16 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
-    """The hashes of the `SALTED_KEYS` most frequent keys, judged from a sample of the rows."""
+    """The hashes of all keys that would fill half a task of a shuffle, judged from a sample.
+
+    There cannot be more of them than twice the number of tasks.
+    """
+    half_tasks = 2 * shuffle_width(rows.sparkSession)
     hashes = rows.sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
-    busiest = hashes.groupBy("key").count().orderBy(F.desc("count"), "key").limit(SALTED_KEYS)
-    return [row["key"] for row in busiest.collect()]
+    busiest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").limit(half_tasks + 1)
+    counts = dict(busiest.collect())
+    least = max(counts.pop(None, 0) / half_tasks, _LEAST_SAMPLED)
+    return [key for key, count in counts.items() if count >= least]
 
 
 def is_hot(keys: Sequence[ColumnOrName], hot: Sequence[int]) -> Column:

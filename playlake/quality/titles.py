@@ -11,9 +11,8 @@ from playlake.operators.joins import lookup
 from playlake.operators.ranking import top_k
 
 
-def _not_in_catalog(rows: DataFrame, records: DataFrame) -> DataFrame:
-    titles = records.select(F.col("title").alias("song")).distinct()
-    return lookup(rows, titles, ["song"], "left_anti")
+def _catalog_titles(records: DataFrame) -> DataFrame:
+    return records.select(F.col("title").alias("song")).distinct()
 
 
 def missing_titles(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -28,13 +27,14 @@ def missing_titles(events: DataFrame, records: DataFrame) -> DataFrame:
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
-    return _not_in_catalog(per_title, records)
+    return per_title.join(_catalog_titles(records), "song", "left_anti")
 
 
 def propose_titles(events: DataFrame, records: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each unmatched title, the same artist's closest title, ignoring case and spacing."""
     logged = plays_of(events, "song", "artist").groupBy("song", "artist")
-    unmatched = _not_in_catalog(logged.agg(F.count("*").alias("n_plays")), records)
+    counted = logged.agg(F.count("*").alias("n_plays"))
+    unmatched = lookup(counted, _catalog_titles(records), ["song"], "left_anti")
     queries = unmatched.withColumns({"performer": fold("artist"), "query": fold("song")})
     targets = (
         records.where(present("song_id", "title", "artist_name"))

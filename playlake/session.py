@@ -35,12 +35,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent writes side by side, so that no cores idle while one plans or commits.
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that no cores idle while one plans or commits.
 
-    Every step has ended by the time this returns or raises the first failure.
+    Every step has ended by the time this gives their results or raises the first failure.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

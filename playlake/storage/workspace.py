@@ -64,6 +64,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_work_path(rows.sparkSession, label))
 
 
+class Succession:
+    """The work tables of a loop, each of which makes all but the latest `keep` superfluous."""
+
+    def __init__(self, label: str, keep: int = 1) -> None:
+        self._label, self._keep = label, keep
+        self._folders: list[_WorkFolder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(_WorkFolder(rows.sparkSession, self._label))
+        stored = _write_and_read(rows, self._folders[-1].path)
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return stored
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Compute `rows` once for the length of a `with` block."""

@@ -16,7 +16,7 @@ from playlake.operators.cube import distinct_cube
 from playlake.operators.edit_distance import within_edits
 from playlake.operators.graph import connected_components, page_rank
 from playlake.operators.itemsets import Itemsets
-from playlake.operators.joins import hot_keys, lookup, salted_lookup
+from playlake.operators.joins import lookup, salted_lookup
 from playlake.operators.keys import BATCH_KEYS, KeySpace
 from playlake.operators.nearest import nearest_neighbours
 from playlake.operators.ranking import rank_all
@@ -42,7 +42,8 @@ def test_lookups_give_the_rows_of_a_plain_join(spark, how, nulls_match):
     expected = rows.join(table, same, how).select(rows.key, "payload", *added).collect()
 
     assert_rows(lookup(rows, table, ["key"], how, nulls_match), expected)
-    for hot in ([], hot_keys(rows, ["key"])):
+    every_key = [key for (key,) in rows.select(F.xxhash64("key")).distinct().collect()]
+    for hot in ([], every_key):
         assert_rows(salted_lookup(rows, table, ["key"], hot, how, nulls_match), expected)
 
 
