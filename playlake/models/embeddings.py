@@ -6,11 +6,11 @@ random projection (Zhang et al., "Billion-scale Network Embedding with Iterative
 Projection", 2018): vectors start at random and repeatedly become the mean of their neighbours'.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.activity import session_steps
-from playlake.functions.columns import total
+from playlake.activity import plays_of, session_steps
+from playlake.functions.columns import most_frequent, total
 from playlake.operators.joins import lookup
 from playlake.storage.workspace import materialize
 
@@ -18,25 +18,44 @@ from playlake.storage.workspace import materialize
 def embed_titles(events: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     """A unit-length `embedding` per played title; the dot product measures similarity.
 
-    `n_contexts` counts the title's plays next to another title. At 0 nothing could be learned,
-    and the vector is still the random one.
+    `n_contexts` counts the title's plays next to another title. At 0 nothing could be learned, and
+    the title gets the mean vector of the other titles of the artist it is mostly played under. If
+    there are none, it gets a random vector, which all such titles of that artist share.
     """
-    moves = session_steps(events, "song").groupBy("song", "next_song").count()
-    count = F.when(F.col("song") != F.col("next_song"), F.col("count"))
-    moves = materialize(moves.withColumn("count", count), "moves")
-    reverse = moves.where(F.isnotnull("count")).select("next_song", "song", "count")
-    sides = moves.union(reverse).toDF("song", "context", "count")
+    moves = session_steps(events, "song").where(F.col("song") != F.col("next_song"))
+    moves = materialize(moves.groupBy("song", "next_song").count(), "moves")
+    sides = moves.union(moves.select("next_song", "song", "count")).toDF("song", "context", "count")
     titles = materialize(sides.groupBy("song").agg(total("count").alias("n_contexts")), "titles")
     links = materialize(_links(sides, titles), "links")
 
-    at_random = F.array(*(F.hash("song", F.lit(axis)) / 2**31 for axis in range(dimensions)))
-    vectors = titles.select("song", at_random.alias("vector"))
-    pull = F.array(*(F.sum(F.col("vector")[axis] * F.col("weight")) for axis in range(dimensions)))
+    vectors = titles.select("song", _at_random(F.col("song"), dimensions).alias("vector"))
     for _ in range(steps):
         contexts = lookup(links, vectors.withColumnRenamed("song", "context"), ["context"])
-        vectors = _unit_vectors(contexts.groupBy("song").agg(pull.alias("vector")))
+        vectors = _unit_vectors(contexts.groupBy("song").agg(_summed("weight", dimensions)))
+    played = _main_artists(events).join(vectors.join(titles, "song"), "song", "left")
+    played = materialize(played, "vectors")
+
+    by_artist = played.where(F.isnotnull("vector")).groupBy("artist")
+    typical = by_artist.agg(_summed("n_contexts", dimensions)).toDF("artist", "typical")
+    vector = F.coalesce("vector", "typical", _at_random(F.coalesce("artist", "song"), dimensions))
+    filled = _unit_vectors(lookup(played, typical, ["artist"], "left").withColumn("vector", vector))
     embedding = F.col("vector").cast("array<float>").alias("embedding")
-    return vectors.join(titles, "song").select("song", "n_contexts", embedding)
+    return filled.select("song", F.zeroifnull("n_contexts").alias("n_contexts"), embedding)
+
+
+def _main_artists(events: DataFrame) -> DataFrame:
+    counted = plays_of(events, "song").groupBy("song", "artist").count()
+    return counted.groupBy("song").agg(most_frequent("artist", "count").alias("artist"))
+
+
+def _at_random(name: Column, dimensions: int) -> Column:
+    return F.array(*(F.hash(name, F.lit(axis)) / 2**31 for axis in range(dimensions)))
+
+
+def _summed(weight: str, dimensions: int) -> Column:
+    """Aggregate: the weighted sum of the vectors."""
+    sums = (F.sum(F.col("vector")[axis] * F.col(weight)) for axis in range(dimensions))
+    return F.array(*sums).alias("vector")
 
 
 def _links(sides: DataFrame, titles: DataFrame) -> DataFrame:
@@ -46,7 +65,7 @@ def _links(sides: DataFrame, titles: DataFrame) -> DataFrame:
     context.
     """
     n_sides = titles.agg(F.sum("n_contexts")).scalar()
-    neighbours = sides.where(F.isnotnull("count")).groupBy("song", "context")
+    neighbours = sides.groupBy("song", "context")
     pairs = lookup(neighbours.agg(F.sum("count").alias("n")), titles, ["song"])
     pairs = lookup(pairs, titles.toDF("context", "n_of_context"), ["context"])
     information = F.log(F.col("n") / F.col("n_contexts") * n_sides / F.col("n_of_context"))

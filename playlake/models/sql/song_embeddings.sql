@@ -1,4 +1,5 @@
-SELECT title AS song, count(*) FILTER (song <> next_song) AS n_contexts
-FROM (SELECT song, next_song, unnest([song, next_song]) AS title FROM song_steps)
-WHERE title IS NOT NULL
-GROUP BY title
+SELECT song, count(title) AS n_contexts
+FROM (SELECT DISTINCT song FROM plays WHERE song IS NOT NULL)
+LEFT JOIN (SELECT unnest([song, next_song]) AS title FROM song_steps WHERE song <> next_song)
+    ON song = title
+GROUP BY song

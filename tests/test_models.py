@@ -19,6 +19,7 @@ from playlake.models.churn import churn_risks
 from playlake.models.embeddings import embed_titles
 from playlake.models.forecast import forecast_plays
 from playlake.models.segments import DAY_PARTS, segment_listeners
+from playlake.operators.communities import bipartite_communities
 from playlake.sources.inputs import Inputs
 from tests.compare import assert_rows, timed_plays
 from tests.datasets import event, events_frame, ms
@@ -171,6 +172,34 @@ def test_every_title_gets_a_unit_vector_on_odd_rows(spark, awkward_data):
     assert all(math.hypot(*row.embedding) == pytest.approx(1) for row in titles)
 
 
+def test_a_title_without_neighbours_gets_the_mean_of_its_artists_other_titles(spark):
+    session = [event(song="a", ts=1), event(song="b", ts=2, artist="Other")]
+    alone = [event(song="c", userid="", ts=None), event(song="d", sessionid=None, artist=None)]
+    events = events_frame(spark, *session, *alone)
+    titles = {row.song: row for row in embed_titles(events).collect()}
+    assert {song: row.n_contexts for song, row in titles.items()} == dict(a=1, b=1, c=0, d=0)
+    assert titles["c"].embedding == pytest.approx(titles["a"].embedding)
+
+
+def test_the_search_for_communities_ends_where_one_more_turn_gains_nothing(spark):
+    draw = random.Random(0)
+    ends = ((user, (user // 5 + int(draw.expovariate(0.3))) % 60) for user in [*range(300)] * 4)
+    edges = Counter(ends)
+    frame = spark.createDataFrame([(*edge, n) for edge, n in edges.items()], ["l", "r", "weight"])
+    found = bipartite_communities(frame, "l", "r")
+    sides = [{row[0]: row for row in nodes.collect()} for nodes in found]
+
+    for moving, settled in ((0, 1), (1, 0)):
+        shares, ties = Counter(), defaultdict(Counter)
+        for edge, weight in edges.items():
+            community = sides[settled][edge[settled]].community
+            shares[community] += weight / edges.total()
+            ties[edge[moving]][community] += weight
+        for node, row in sides[moving].items():
+            gains = {c: ties[node][c] - row.strength * shares[c] for c in [*shares, row.community]}
+            assert gains[row.community] == pytest.approx(max(gains.values()))
+
+
 def test_embeddings_foresee_which_titles_will_follow_each_other(spark, sample):
     events, early = Inputs(spark, sample).log_events(), F.col("ts") < ms(HELD_OUT_FROM)
     learned = embed_titles(events.where(early)).collect()
