@@ -72,7 +72,7 @@ def quarantine_logs(delivery: Delivery, output: str) -> SortedLines:
         "bad_user": is_play & parse_int("userid").isNull(),
         "no_song": is_play & is_missing("song"),
     }
-    records = parse_records(delivery.read_all("log_data"), LOG_FIELDS)
+    records = parse_records(delivery.all_lines("log_data"), LOG_FIELDS)
     return _store(apply_rules(records, rules, LOG_COLUMNS), output, LOG_COLUMNS)
 
 
@@ -90,7 +90,7 @@ def quarantine_songs(delivery: Delivery, output: str) -> SortedLines:
         "bad_duration": _not_positive("duration"),
         "bad_position": ~is_position("artist_latitude", "artist_longitude") & gives_coordinates,
     }
-    records = parse_records(delivery.read_all("song_data"), SONG_FIELDS)
+    records = parse_records(delivery.all_files("song_data"), SONG_FIELDS)
     return _store(apply_rules(records, rules, SONG_COLUMNS), output, SONG_COLUMNS)
 
 

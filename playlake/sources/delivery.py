@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.text import matches_pattern
+from playlake.operators.windows import TotalBefore, split_window
 from playlake.sources.arrivals import arriving_files, arriving_parquet
 from playlake.storage.folder import Folder
 
@@ -20,8 +21,11 @@ class Delivery(Protocol):
     def read(self, *patterns: str) -> DataFrame:
         """The lines of the files that fit one of the patterns."""
 
-    def read_all(self, dataset_folder: str) -> DataFrame:
-        """The lines of every file delivered for a dataset, wherever it was put."""
+    def all_lines(self, dataset_folder: str) -> DataFrame:
+        """The lines of every file delivered for a dataset, each with its `line_no` from 1."""
+
+    def all_files(self, dataset_folder: str) -> DataFrame:
+        """A row for every file delivered for a dataset, even an empty one, with its whole text."""
 
     def stream(self, pattern: str) -> DataFrame:
         """The lines of the files that fit the pattern, as they arrive."""
@@ -38,27 +42,48 @@ class FolderDelivery:
         # Spark expands a glob one folder and one file at a time. A recursive listing runs in
         # parallel, and the filter on the path discards files before any is opened.
         top = posixpath.commonpath([posixpath.dirname(p.split("*")[0]) for p in patterns])
-        lines = self.read_all(top).where(matches_pattern("path", *patterns))
+        lines = self._with_paths(self._scan(top)).where(matches_pattern("path", *patterns))
         if lines.isEmpty():
             raise FileNotFoundError(f"no data in {self.root} matches {' or '.join(patterns)}")
         return lines
 
-    def read_all(self, dataset_folder: str) -> DataFrame:
-        folder = posixpath.join(self.root, dataset_folder)
-        return self._with_paths(self.spark.read.text(folder, recursiveFileLookup=True))
+    def all_lines(self, dataset_folder: str) -> DataFrame:
+        # A large file is read in blocks, whose lines are numbered by different tasks.
+        block = F.col("_metadata.file_block_start").alias("block")
+        lines = self._with_paths(self._scan(dataset_folder), block)
+        placed = lines.withColumn("place", F.monotonically_increasing_id())
+        counted = split_window(
+            placed, ["path"], ["block", "place"], F.col("block"), n_before=TotalBefore(F.lit(1))
+        )
+        return counted.select("path", (F.col("n_before") + 1).alias("line_no"), "text")
+
+    def all_files(self, dataset_folder: str) -> DataFrame:
+        # Spark lists empty files but gives them no row. Its listing stays inside the JVM.
+        scan = self._scan(dataset_folder, wholetext=True)
+        jvm = self.spark._jvm
+        uris = self.spark._jsparkSession.createDataset(
+            jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq(),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        listed = DataFrame(uris.toDF(), self.spark).select(self._path(F.col("value")))
+        return listed.join(self._with_paths(scan), "path", "left").fillna({"text": ""})
 
     def stream(self, pattern: str) -> DataFrame:
         lines = arriving_files(self.spark).text(posixpath.join(self.root, pattern))
         return self._with_paths(lines)
 
-    def _with_paths(self, lines: DataFrame) -> DataFrame:
-        path = self._relative(F.col("_metadata.file_path"))
-        return lines.select(path.alias("path"), F.col("value").alias("text"))
+    def _scan(self, dataset_folder: str, wholetext: bool = False) -> DataFrame:
+        folder = posixpath.join(self.root, dataset_folder)
+        return self.spark.read.text(folder, wholetext, recursiveFileLookup=True)
+
+    def _with_paths(self, lines: DataFrame, *also: Column) -> DataFrame:
+        path = self._path(F.col("_metadata.file_path"))
+        return lines.select(path, F.col("value").alias("text"), *also)
 
-    def _relative(self, uri: Column) -> Column:
+    def _path(self, uri: Column) -> Column:
         depth = Folder(self.spark, self.root).depth()
         below_root = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
-        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 @dataclass(frozen=True)
@@ -74,12 +99,12 @@ class PackedDelivery:
     text_column: str
 
     def read(self, *patterns: str) -> DataFrame:
-        lines = self._lines(self.spark.read.parquet(self.location), *patterns)
-        # JSON packs so tightly that a bundle too small to split is still much text to parse.
-        cores = self.spark.sparkContext.defaultParallelism
-        return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
+        return self._lines(self.spark.read.parquet(self.location), *patterns)
+
+    def all_lines(self, dataset_folder: str) -> DataFrame:
+        return self.read()
 
-    def read_all(self, dataset_folder: str) -> DataFrame:
+    def all_files(self, dataset_folder: str) -> DataFrame:
         return self.read()
 
     def stream(self, pattern: str) -> DataFrame:

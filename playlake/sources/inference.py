@@ -8,22 +8,17 @@ from playlake.sources.records import with_record
 
 CORRUPT_FIELD = "_corrupt_record"
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A value's type by its first character, once every string has been made to begin with an s.
+_KINDS = {"s": "string", "[": "array", "{": "struct", "t": "boolean", "f": "boolean"}
+
 
 def _kind(value: Column) -> Column:
-    """The type that one JSON value calls for; null for a JSON null."""
-    variant_type = F.schema_of_variant(value)
-    # Keyed by the first two letters of the variant's type: BIGINT, DECIMAL(p,s), OBJECT<...>, ...
-    kinds = {
-        "BI": "bigint",
-        "DE": "double",
-        "DO": "double",
-        "BO": "boolean",
-        "ST": "string",
-        "AR": "array",
-        "OB": "struct",
-    }
-    by_prefix = F.create_map(*(F.lit(part) for entry in kinds.items() for part in entry))
-    return F.try_element_at(by_prefix, F.substring(variant_type, 1, 2))
+    """The type that the text of one JSON value calls for; null for a JSON null."""
+    by_start = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
+    whole = F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("bigint"))
+    number = F.when(whole.isNotNull(), "bigint").when(value.isNotNull(), "double")
+    return F.coalesce(F.try_element_at(by_start, F.left(value, F.lit(1))), number)
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -32,11 +27,13 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Every record is read, with no schema. Integers widen to double; any other mix, and a field
     that is always null, is text. Broken records show up as the field `_corrupt_record`.
     """
-    records = with_record(lines.where(~is_blank("text")))
+    marked = F.regexp_replace("text", _JSON_STRING, '"s$1"').alias("text")
+    records = with_record(lines.where(~is_blank("text")).select(marked))
+    name = F.substr("key", F.lit(2))
     values = records.select(F.col("record").isNull().alias("broken"), F.explode_outer("record"))
     seen = (
         values.select(
-            F.when(F.col("broken"), CORRUPT_FIELD).otherwise(F.col("key")).alias("field_name"),
+            F.when(F.col("broken"), CORRUPT_FIELD).otherwise(name).alias("field_name"),
             _kind(F.col("value")).alias("kind"),
         )
         .where(F.col("field_name").isNotNull())

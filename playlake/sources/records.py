@@ -1,5 +1,6 @@
 """Typed song and log records from raw JSON text."""
 
+import secrets
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,14 @@ from playlake.sources.schemas import (
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_FIELD = "_end_of_text"
+# Drawn anew for each run, so that no delivered text can hold it.
+_END_FIELD = f"_end_{secrets.token_hex(8)}"
 
 
 def with_record(lines: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
     """Add `record`, which is null unless `text` is one whole JSON object.
 
-    It is a struct of the typed `fields` or, without any, a map of all fields as variants.
+    It is a struct of the typed `fields` or, without any, a map of all fields as text.
 
     `from_json` ignores what follows the first object and makes `{}` look like a broken line. So
     the text is parsed as the first item of an array whose second item must be an end marker. The
@@ -32,7 +34,7 @@ def with_record(lines: DataFrame, fields: Mapping[str, str] | None = None) -> Da
         members = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
         record_type = f"struct<{members}, {_END_FIELD}: boolean>"
     else:
-        record_type = "map<string, variant>"
+        record_type = "map<string, string>"
     framed = F.concat(F.lit("["), "text", F.lit(f',{{"{_END_FIELD}":true}}]'))
     items = F.from_json(framed, f"array<{record_type}>", _STRICT_JSON)
     is_whole = F.get("record", 1)[_END_FIELD].isNotNull()

@@ -11,7 +11,7 @@ from playlake.quality.titles import propose_titles
 from playlake.sources.delivery import FolderDelivery
 from playlake.sources.inputs import Inputs
 from tests.compare import assert_rows
-from tests.datasets import event, events_frame, ms, song, songs_frame, write_files
+from tests.datasets import event, events_frame, log_line, ms, song, songs_frame, write_files
 
 
 @pytest.mark.parametrize(
@@ -48,6 +48,27 @@ def test_a_song_file_is_rejected_for_the_first_rule_it_breaks(spark, tmp_path):
     assert_rows(sorted_files.rejected.select("path", "reason"), named_after.items())
 
 
+def test_loose_song_files_are_sorted_like_packed_ones(spark, awkward_data, tmp_path):
+    packed = Inputs(spark, awkward_data).song_delivery()
+    files = {path: text and f"{text}\n\n" for path, text in packed.read().collect()}
+    assert "" in files.values()
+    loose = FolderDelivery(spark, write_files(tmp_path / "raw data", files))
+    ours, theirs = (quarantine_songs(d, str(tmp_path / type(d).__name__)) for d in (loose, packed))
+    assert_rows(ours.accepted, theirs.accepted.collect())
+    assert_rows(ours.rejected.drop("text"), theirs.rejected.drop("text").collect())
+
+
+def test_loose_log_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines = [log_line(event(iteminsession=n)) if n % 7 else "" for n in range(1, 101)]
+    files = {f"log_data/{name}.json": "\n".join(lines) + "\n" for name in "ab"}
+    delivery = FolderDelivery(spark, write_files(tmp_path / "raw", files))
+    judged = quarantine_logs(delivery, str(tmp_path / "out"))
+    blank = [(path, number, "blank") for path in files for number in range(7, 101, 7)]
+    assert_rows(judged.rejected.select("path", "line_no", "reason"), blank)
+    assert judged.accepted.where("line_no = iteminsession").count() == 200 - len(blank)
+
+
 def test_gaps_in_a_sessions_numbering_count_as_lost_events(spark):
     gappy = (event(iteminsession=number) for number in (1, 1, 4, None, -1))
     whole = (event(userid="2", iteminsession=number) for number in (0, 1))

@@ -55,7 +55,7 @@ def test_a_pattern_that_matches_nothing_is_an_error(spark, tmp_path):
 
 def test_loose_and_packed_files_give_the_same_records(spark, awkward_data, tmp_path):
     packed = Inputs(spark, awkward_data).song_delivery()
-    files = dict(packed.read_all("song_data").collect())
+    files = dict(packed.all_files("song_data").collect())
     loose = FolderDelivery(spark, write_files(tmp_path, files))
     columns = ["path", "malformed", *SONG_COLUMNS]
     assert_rows(read_songs(loose).select(columns), read_songs(packed).select(columns).collect())
@@ -72,6 +72,7 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
         "{}": (False, None, None),
     }
     broken = ['{"ts": 5, "userId": "7', '{"ts": 5} more', '{"ts": 5},{}', '{"ts": 5},{}] more']
+    broken.append('{"ts": 5},{"_end_of_text":true}] more')
     expected |= dict.fromkeys([*broken, '[{"ts": 5}]', "5", "null"], (True, None, None))
     records = parse_records(lines_frame(spark, expected), {"ts": "bigint", "userId": "string"})
     assert {text: tuple(rest) for text, *rest in records.collect()} == expected
@@ -92,3 +93,9 @@ def test_inferred_types_widen_as_in_sparks_own_reader(spark, tmp_path):
 def test_an_integer_beyond_64_bits_is_inferred_as_double(spark):
     lines = spark.range(1).select(F.lit('{"n": 9223372036854775808}').alias("text"))
     assert_rows(infer_fields(lines), [("n", "double")])
+
+
+def test_inference_allows_repeated_keys_and_sees_through_text_that_looks_like_json(spark):
+    texts = ['{"a":{"x":1,"x":2},"b":1,"b":2}', r'{"c\"":"{\\","d":"12","e":"%s"}' % ("\\n" * 9999)]
+    expected = [("a", "struct"), ("b", "bigint"), *((name, "string") for name in ('c"', "d", "e"))]
+    assert_rows(infer_fields(lines_frame(spark, texts)), expected)
