@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.operators.stack import stack
 from playlake.plans.archive import archive_batch
-from playlake.plans.backfill import backfill_month
+from playlake.plans.backfill import backfill_month, plays_in_month
 from playlake.plans.build import STAR_LOG_COLUMNS, StarBuild
 from playlake.plans.compaction import compact_songs
 from playlake.plans.erasure import closed_accounts, erase_users
 from playlake.plans.incremental import load_batch
 from playlake.plans.lake import Lake
+from playlake.plans.refresh import refresh_star
 from playlake.plans.upserts import latest_song_versions, latest_user_states, merge
 from playlake.quality.integrity import check_star
 from playlake.quality.quarantine import quarantine_logs, quarantine_songs
@@ -24,7 +25,7 @@ from playlake.session import get_session
 from playlake.sources.delivery import Delivery, FolderDelivery
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs, read_songs, stream_logs
-from playlake.sources.schemas import NESTED_LOG_PATTERN, SONG_PATTERN
+from playlake.sources.schemas import FLAT_LOG_PATTERN, NESTED_LOG_PATTERN, SONG_PATTERN
 from playlake.storage.workspace import drop_work_tables, materialize, shared_folder, staged
 from playlake.streaming.aggregates import CurrentUsers, HourlyPlays, TrendingTitles
 from playlake.streaming.conversions import AdvertConversions
@@ -55,7 +56,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
     songs, logs = _song_delivery(spark, args), _log_delivery(spark, args)
     star = StarBuild(lake, args.build_id, args.only)
     star.from_deliveries(songs, logs, args.song_pattern, args.log_pattern)
-    _show(lake.row_counts())
+    _report(lake.row_counts(), args)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,14 +68,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one month of songplays from the log and the stored songs_dim."""
-    lake = Lake(spark, args.lake)
-    with staged(_log_events(spark, args), "events") as events:
-        backfill_month(lake, args.month.year, args.month.month, events, lake.songs_dim.read())
+    lake, month = Lake(spark, args.lake), (args.month.year, args.month.month)
+    with staged(plays_in_month(_log_events(spark, args), *month), "plays") as plays:
+        backfill_month(lake, *month, plays, lake.songs_dim.read())
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase from the star the users who, by the log, have closed their account."""
-    _show(erase_users(Lake(spark, args.lake), closed_accounts(_log_events(spark, args))))
+    _report(erase_users(Lake(spark, args.lake), closed_accounts(_log_events(spark, args))), args)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,27 +85,34 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     users = latest_user_states(_log_events(spark, args))
     merged = {"catalog": merge(lake.catalog, songs), "accounts": merge(lake.accounts, users)}
     changes = stack("table_name", merged).groupBy("table_name", "change").count()
-    _show(changes.orderBy("table_name", "change"))
+    _report(changes.orderBy("table_name", "change"), args)
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery to the typed archive that the named queries read."""
-    records = read_songs(_song_delivery(spark, args), args.song_pattern)
-    events = read_logs(_log_delivery(spark, args), args.log_pattern)
-    archive_batch(Inputs(spark, args.data), args.batch, records, events)
+    lines = _delivered_lines(spark, args)
+    archive_batch(Inputs(spark, args.data), args.batch, *lines, args.delivered_on)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery to the archive and to all five tables of the star built from it."""
+    archive(spark, args)
+    lake = Lake(spark, args.lake)
+    refresh_star(lake, Inputs(spark, args.data), args.batch)
+    _report(lake.row_counts(), args)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check that every stored fact has a key of its own and a row in each dimension."""
+    """Check that every stored fact has its own key, its dimension rows and its repeats."""
     report = materialize(check_star(Lake(spark, args.lake)), "integrity")
-    _show(report)
+    _report(report, args)
     if not report.where("n_violations > 0").isEmpty():
         raise SystemExit(f"the star in {args.lake} breaks its rules")
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy songs_dim into songs_by_year, which has a few large files per year."""
-    _show(compact_songs(Lake(spark, args.lake)).orderBy("year"))
+    _report(compact_songs(Lake(spark, args.lake)).orderBy("year"), args)
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,8 +120,8 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.lake)
     songs = quarantine_songs(_song_delivery(spark, args), lake.path("checked_songs"))
     logs = quarantine_logs(_log_delivery(spark, args), lake.path("checked_logs"))
-    for lines in (songs, logs):
-        _show(lines.rejected.groupBy("reason").count().orderBy("reason"))
+    rejected = stack("dataset", {"songs": songs.rejected, "logs": logs.rejected})
+    _report(rejected.groupBy("dataset", "reason").count().orderBy("dataset", "reason"), args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,18 +129,14 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     lake, kind = Lake(spark, args.lake), STREAM_JOBS[args.job]
     logs, pattern = _log_delivery(spark, args), args.log_pattern
     source = logs.stream(pattern) if kind is LogIngest else stream_logs(logs, pattern)
-    tables = [lake.songs_by_year] if kind is LiveSongplays else []
-    kind(spark, lake.path(args.job), *tables).start(source, args.every).awaitTermination()
+    catalog = [lake] if kind is LiveSongplays else []
+    kind(spark, lake.path(args.job), *catalog).start(source, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over the tables in a data folder."""
     chosen = named_queries()[args.name]
-    result = chosen(spark, args.data, **_parameters(chosen, args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _report(chosen(spark, args.data, **_parameters(chosen, args.set)), args)
 
 
 def _parameters(chosen: Query, settings: Sequence[str]) -> dict[str, object]:
@@ -162,8 +166,16 @@ def _log_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return events.select(*STAR_LOG_COLUMNS)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _delivered_lines(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    songs = _song_delivery(spark, args).read(args.song_pattern)
+    return songs, _log_delivery(spark, args).read(*args.log_patterns)
+
+
+def _report(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
 
 
 def _month(text: str) -> datetime:
@@ -178,6 +190,12 @@ _ARGUMENTS = {
     },
     "--song-pattern": {"default": SONG_PATTERN, "help": "default: %(default)s"},
     "--log-pattern": {"default": NESTED_LOG_PATTERN, "help": "default: %(default)s"},
+    "--log-patterns": {
+        "nargs": "+",
+        "default": (NESTED_LOG_PATTERN, FLAT_LOG_PATTERN),
+        "help": "default: both the nested and the flat layout",
+    },
+    "--delivered-on": {"type": date.fromisoformat, "help": "for files with no day in their name"},
     "--lake": {"required": True, "help": "folder of the lake's tables"},
     "--data": {"required": True, "help": "folder of the archive and the other input tables"},
     "--build-id": {"help": "give a stopped build's id again to restart it"},
@@ -191,16 +209,18 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the result; without it, print the first rows"},
 }
 _LOGS = ("--input", "--packed", "--log-pattern")
+_DELIVERY = ("--input", "--packed", "--song-pattern", "--log-patterns", "--delivered-on")
 _COMMANDS: dict[Command, Sequence[str]] = {
-    build: (*_LOGS, "--song-pattern", "--lake", "--build-id", "--only"),
+    build: (*_LOGS, "--song-pattern", "--lake", "--build-id", "--only", "--output"),
     load: (*_LOGS, "--lake", "--batch"),
     backfill: (*_LOGS, "--lake", "--month"),
-    erase: (*_LOGS, "--lake"),
-    upsert: (*_LOGS, "--song-pattern", "--lake"),
-    archive: (*_LOGS, "--song-pattern", "--data", "--batch"),
-    check: ("--lake",),
-    compact: ("--lake",),
-    validate: ("--input", "--packed", "--lake"),
+    erase: (*_LOGS, "--lake", "--output"),
+    upsert: (*_LOGS, "--song-pattern", "--lake", "--output"),
+    archive: (*_DELIVERY, "--data", "--batch"),
+    refresh: (*_DELIVERY, "--data", "--batch", "--lake", "--output"),
+    check: ("--lake", "--output"),
+    compact: ("--lake", "--output"),
+    validate: ("--input", "--packed", "--lake", "--output"),
     stream: ("job", *_LOGS, "--lake", "--every"),
     query: ("name", "--data", "--set", "--output"),
 }

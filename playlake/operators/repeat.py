@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 RUN_LENGTH = 64
 
 
-def repeat_rows(rows: DataFrame, times: str, cluster_by: Sequence[str]) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: str, cluster_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row `times` times, numbering its copies from 1 in `copy_no`.
 
     A row travels through the shuffle once per run of `RUN_LENGTH` copies and is expanded on
     arrival. The runs of a much-repeated row go to different tasks; otherwise rows that agree in
     `cluster_by` end up together, in tasks that adaptive execution splits or merges to size.
+    Within a task they are put in order of `sort_by` before they are expanded.
     """
     one = F.lit(1).cast("bigint")
     runs = rows.where(F.col(times) > 0).withColumn(
@@ -22,6 +25,7 @@ def repeat_rows(rows: DataFrame, times: str, cluster_by: Sequence[str]) -> DataF
     last = F.least(F.col("_first") + RUN_LENGTH - 1, F.col(times))
     return (
         runs.hint("rebalance", *cluster_by, "_first")
+        .sortWithinPartitions(*cluster_by, *sort_by)
         .withColumn("copy_no", F.explode(F.sequence("_first", last)))
         .drop("_first")
     )

@@ -3,27 +3,55 @@
 Each line is so parsed once, and later jobs read just the columns they need.
 """
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.clock import utc_day
+from playlake.functions.text import is_blank
+from playlake.operators.stack import union_all
+from playlake.quality.quarantine import apply_rules
 from playlake.session import run_together
 from playlake.sources.inputs import Inputs
+from playlake.sources.records import parse_records
+from playlake.sources.schemas import LOG_FIELDS, SONG_FIELDS
+from playlake.storage.workspace import cached
 
 _DAY_IN_FILE_NAME = r"(\d{4}-\d{2}-\d{2})[^/]*\z"
 
 
-def archive_batch(archive: Inputs, batch: str, records: DataFrame, events: DataFrame) -> None:
-    """Append parsed song `records` and log `events`, once per `batch` however often it is given.
+def archive_batch(
+    archive: Inputs,
+    batch: str,
+    song_lines: DataFrame,
+    log_lines: DataFrame,
+    delivered_on: date | None = None,
+) -> None:
+    """Append the lines of a delivery, once per `batch` however often it is given.
 
-    Broken lines are left out and nothing else is cleaned. An event's `log_date` is the day in the
-    name of its file, or today if the name has none.
+    Blank and broken lines go to the archive's rejected lines, and nothing else is cleaned. An
+    event's `log_date` is the day in the name of its file, or else `delivered_on`. With neither, it
+    is the day of the event itself, and the first day of 1970 if that is unknown too.
     """
     named_day = F.regexp_extract("path", _DAY_IN_FILE_NAME, 1).try_cast("date")
-    dated = events.withColumn("log_date", F.coalesce(named_day, F.current_date()))
-    whole = ~F.col("malformed")
+    log_date = F.coalesce(named_day, F.lit(delivered_on), utc_day("ts"), utc_day(F.lit(0)))
+    is_whole = F.isnull("reason")
     # Log files are large enough to be written as they are read. Song files are not.
-    run_together(
-        archive.spark,
-        lambda: archive.song_table.append_once(records.where(whole).hint("rebalance"), batch),
-        lambda: archive.log_table.append_once(dated.where(whole), batch),
-    )
+    with (
+        cached(_parsed(song_lines.hint("rebalance"), SONG_FIELDS)) as songs,
+        cached(_parsed(log_lines, LOG_FIELDS).withColumn("log_date", log_date)) as events,
+    ):
+        broken = union_all([songs, events]).where(~is_whole)
+        run_together(
+            archive.spark,
+            lambda: archive.added_songs.append_once(songs.where(is_whole), batch),
+            lambda: archive.added_events.append_once(events.where(is_whole), batch),
+            lambda: archive.added_rejects.append_once(broken, batch),
+        )
+
+
+def _parsed(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    rules = {"blank": is_blank("text"), "malformed": F.col("malformed")}
+    return apply_rules(parse_records(lines, fields), rules, [name.lower() for name in fields])

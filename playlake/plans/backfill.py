@@ -12,17 +12,21 @@ from playlake.plans.incremental import require_finished_loads
 from playlake.plans.lake import Lake
 
 
-def backfill_month(lake: Lake, year: int, month: int, events: DataFrame, songs: DataFrame) -> None:
-    """Replace the month's songplays from the whole log and `songs`; other months stay as they are.
-
-    The new rows take their keys from a fresh range, so keys stay unique over the table.
-    """
-    require_finished_loads(lake)
+def plays_in_month(events: DataFrame, year: int, month: int) -> DataFrame:
+    """The plays that start in a month, whenever they were delivered."""
     start = midnight_ms(date(year, month, 1))
     end = midnight_ms(date(year + month // 12, month % 12 + 1, 1))
     # The plain range reaches the file scan. The exact one matters before 1970, where cutting
     # toward zero moves a play forward in time.
     nearby = plays_of(events).where(F.col("ts").between(start - SECOND_MS, end))
-    in_month = nearby.where(whole_second("ts").between(start, end - 1))
-    rows = songplay_rows(in_month, songs, lake.next_write_no())
+    return nearby.where(whole_second("ts").between(start, end - 1))
+
+
+def backfill_month(lake: Lake, year: int, month: int, events: DataFrame, songs: DataFrame) -> None:
+    """Replace the month's songplays from all its plays and `songs`; other months stay as they are.
+
+    The new rows take their keys from a fresh range, so keys stay unique over the table.
+    """
+    require_finished_loads(lake)
+    rows = songplay_rows(plays_in_month(events, year, month), songs, lake.next_write_no())
     lake.songplays.replace_partitions(rows, [(year, month)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playlake.activity import plays_of
 from playlake.plans.dimensions import artist_rows, date_rows, distinct_records, song_rows, user_rows
 from playlake.plans.facts import songplay_rows
+from playlake.plans.incremental import batch_markers
 from playlake.plans.lake import Lake
 from playlake.session import run_together, shuffle_width
 from playlake.sources.delivery import Delivery
@@ -50,7 +51,8 @@ class StarBuild:
 
     A finished table is stamped with `build_id`. A build that stopped is restarted by giving the
     same id and input again: stamped tables are kept and the others are written from scratch.
-    `tables` limits the run to the tables named.
+    `tables` limits the run to the tables named. Once batches have been loaded, the three tables of
+    the log can only be rebuilt together, as each would otherwise hold different plays.
     """
 
     def __init__(
@@ -63,6 +65,10 @@ class StarBuild:
         self._stamp = f"_BUILD_{self.build_id}"
         if self.tables - known:
             raise ValueError(f"not tables of the star: {', '.join(sorted(self.tables - known))}")
+        of_log = {table.name for table in (lake.users_dim, lake.date_dim, lake.songplays)}
+        started, _ = batch_markers(lake)
+        if self.tables & of_log and of_log - self.tables and started.exists():
+            raise ValueError(f"after a load, rebuild {', '.join(sorted(of_log))} together")
 
     def from_deliveries(
         self,
@@ -101,6 +107,8 @@ class StarBuild:
         first put in a columnar work table, so that JSON is parsed a single time.
         """
         lake = self.lake
+        if self._is_due(lake.songplays) and not lake.songs_dim.folder.exists():
+            raise FileNotFoundError(f"{lake.songs_dim.path} is missing; run the song stage first")
         narrow = plays_of(events).select("user_id", *_PLAY_COLUMNS)
         with staged(narrow, "plays") if read_once else nullcontext(narrow) as plays:
             run_together(

@@ -1,5 +1,7 @@
 """Rewrite songs_dim, which has a tiny file per year and artist, into a few files per year."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,23 @@ def compact_songs(lake: Lake) -> DataFrame:
     """Copy songs_dim to songs_by_year, check the copy, and report rows and files per year."""
     with cached(read_with_file_marks(lake.songs_dim)) as songs:
         store_by_year(lake, songs)
-        return compare_layouts(songs, lake.songs_by_year)
+        report = compare_layouts(songs, lake.songs_by_year)
+    marker = _copy_marker(lake) + uuid.uuid4().hex
+    for table in (lake.songs_dim, lake.songs_by_year):
+        table.folder.mark(marker)
+    return report
+
+
+def current_songs(lake: Lake) -> DataFrame:
+    """The rows of songs_dim, from its compacted copy as long as neither has changed since."""
+    markers = lake.songs_by_year.folder.matching(f"{_copy_marker(lake)}*")
+    is_fresh = any(map(lake.songs_dim.folder.has, markers))
+    return (lake.songs_by_year if is_fresh else lake.songs_dim).read()
+
+
+def _copy_marker(lake: Lake) -> str:
+    """Replacing a table removes its marker, and a load of songs changes the name to look for."""
+    return f"_COPY_{len(lake.songs_dim.loads())}_"
 
 
 def read_with_file_marks(table: ParquetTable) -> DataFrame:

@@ -51,13 +51,14 @@ def user_rows(plays: DataFrame) -> DataFrame:
 
 
 def date_rows(plays: DataFrame) -> DataFrame:
-    """One row per play: its start in calendar units, grouped into tasks by month for writing.
+    """One row per play: its start in calendar units, laid out by month and time for writing.
 
     Only the second crosses the shuffle; the text and the units are derived afterwards.
     """
     seconds = plays.select(whole_second("ts").alias("second")).withColumns(year_and_month("second"))
     day = utc_day("second")
-    return seconds.hint("rebalance", *BY_MONTH).select(
+    in_order = seconds.hint("rebalance", *BY_MONTH).sortWithinPartitions(*BY_MONTH, "second")
+    return in_order.select(
         time_text("second").alias("start_time"),
         utc_hour("second").alias("hour"),
         F.dayofmonth(day).alias("day"),

@@ -9,7 +9,7 @@ from playlake.operators.stack import stack
 from playlake.plans.incremental import require_finished_loads
 from playlake.plans.lake import Lake
 from playlake.storage.table import ParquetTable
-from playlake.storage.workspace import materialize, staged
+from playlake.storage.workspace import staged
 
 
 def closed_accounts(events: DataFrame) -> DataFrame:
@@ -23,9 +23,12 @@ def erase_users(lake: Lake, users: DataFrame) -> DataFrame:
 
     The tables derived from the log are included where the lake has them. Remaining rows keep
     their keys. Only what holds such a row is rewritten, so erasing again writes nothing.
+    An erasure that stops loses no other row, and is finished by the next.
     """
-    require_finished_loads(lake)
     derived = (lake.single_plays, lake.weighted_plays, lake.level_history)
+    for table in (lake.users_dim, lake.songplays, *derived):
+        table.finish_rewrite()
+    require_finished_loads(lake)
     tables = [lake.users_dim, lake.songplays, *(t for t in derived if t.folder.exists())]
     reports = {}
     with staged(users.select("user_id").distinct(), "erased-users") as erased:
@@ -53,8 +56,4 @@ def _erase_from(table: ParquetTable, erased: DataFrame) -> None:
             return
         stored = table.read_partitions(affected) if table.partition_by else table.read()
         kept = lookup(stored, found.select("user_id"), ["user_id"], "left_anti")
-        if table.partition_by:
-            table.replace_partitions(kept, affected)
-        else:
-            # An overwrite clears the table first. The copy outlives a failure after that point.
-            table.replace(materialize(kept, f"{table.name}-kept"))
+        table.rewrite(kept, affected)

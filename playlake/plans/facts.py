@@ -2,7 +2,8 @@
 
 `songplays` is the plays joined to `songs_dim` by title and to `date_dim` by second. As `date_dim`
 has a row per play, n plays in one second meet n rows each. That join is never run: the plays are
-counted per second, and each row is repeated by its count after the last shuffle.
+counted per second, and each row is repeated by its count after the last shuffle. The counts are
+bounded by the calendar, so a play crosses two shuffles: one by title and one by month.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.clock import time_text, whole_second, year_and_month
-from playlake.functions.columns import present
+from playlake.functions.clock import MINUTE_MS, SECOND_MS, time_text, whole_second, year_and_month
+from playlake.functions.columns import floor_div, present
 from playlake.operators.joins import hot_keys, lookup, salted_lookup
 from playlake.operators.keys import BATCH_KEYS, KeySpace
 from playlake.operators.repeat import repeat_rows
 from playlake.operators.stack import union_all
 from playlake.operators.windows import Following, Previous, split_window
 from playlake.plans.lake import BY_MONTH
+from playlake.session import run_together
 from playlake.sources.schemas import LOG_COLUMNS
 from playlake.storage.workspace import materialize
 
+# Enough for 16 months in which every single second has several plays.
+MAX_CROWD_BYTES = 256 << 20
+
 _RECORDING = ["song", "artist"]
 
 
@@ -56,26 +61,44 @@ def match_titles(plays: DataFrame, songs: DataFrame, crowds: DataFrame | None =
     """
     plays = plays.where(present("song", "ts"))
     facts = _play_facts(plays, "song").where(present("second"))
-    if crowds is not None:
-        facts = lookup(facts, crowds, ["second"], "left").fillna({"copies": 1})
+    hot_titles, counted = run_together(
+        plays.sparkSession,
+        lambda: hot_keys(plays, ["song"]),
+        lambda: facts if crowds is None else _with_copies(facts, crowds).fillna({"copies": 1}),
+    )
     titles = songs.select(F.col("title").alias("song"), "song_id", "artist_id")
-    return salted_lookup(facts, titles, ["song"], hot_keys(plays, ["song"])).drop("song")
+    return salted_lookup(counted, titles, ["song"], hot_titles).drop("song")
+
 
+def _with_copies(facts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Broadcast the counts as one small map per minute or, if they are too many, shuffle."""
+    minute = floor_div("second", MINUTE_MS).alias("minute")
+    n_bytes = 5 * F.count("*") + 64 * F.approx_count_distinct(minute)
+    fits = (n_bytes <= MAX_CROWD_BYTES) & (F.count_if(F.col("copies") >= 2**31) == 0)
+    if not crowds.agg(fits).first()[0]:
+        return salted_lookup(facts, crowds, ["second"], hot_keys(facts, ["second"]), "left")
+    of_minute = (F.pmod("second", F.lit(MINUTE_MS)) / SECOND_MS).cast("tinyint")
+    entries = F.collect_list(F.struct(of_minute, F.col("copies").cast("int")))
+    minutes = crowds.groupBy(minute).agg(F.map_from_entries(entries).alias("counts"))
+    joined = facts.select("*", minute).join(F.broadcast(minutes), "minute", "left")
+    copies = F.try_element_at("counts", of_minute).cast("bigint")
+    return joined.select(*facts.columns, copies.alias("copies"))
 
-def expand_copies(rows: DataFrame, write_no: int) -> DataFrame:
-    """Fact rows ready to write: each of `rows`, `copies` times, with a key of its own."""
-    return BATCH_KEYS.assign(repeat_rows(rows, "copies", BY_MONTH), "songplay_id", write_no)
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Each of `rows` `copies` times, by month and time, so that a load can skip most of a file."""
+    return repeat_rows(rows, "copies", BY_MONTH, sort_by=["second"])
 
 
 def number_rows(rows: DataFrame, keys: KeySpace, write_no: int) -> DataFrame:
     """Fact rows ready to write: each of `rows` once, grouped by month, with a key."""
-    by_month = with_start_time(rows).hint("rebalance", *BY_MONTH)
-    return keys.assign(by_month, "songplay_id", write_no)
+    return keys.assign(rows.hint("rebalance", *BY_MONTH), "songplay_id", write_no)
 
 
 def songplay_rows(plays: DataFrame, songs: DataFrame, write_no: int = 0) -> DataFrame:
     """The rows of `songplays`. `plays` must hold every play of the seconds it touches."""
-    return expand_copies(with_start_time(_matches_with_copies(plays, songs)), write_no)
+    rows = expand_copies(with_start_time(_matches_with_copies(plays, songs)))
+    return BATCH_KEYS.assign(rows, "songplay_id", write_no)
 
 
 def weighted_play_rows(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -84,12 +107,16 @@ def weighted_play_rows(plays: DataFrame, songs: DataFrame) -> DataFrame:
     Summing `copies` gives every count that `songplays` does, from a table that grows in step with
     the plays instead of with their square.
     """
-    return number_rows(_matches_with_copies(plays, songs), BATCH_KEYS, write_no=0)
+    return number_rows(with_start_time(_matches_with_copies(plays, songs)), BATCH_KEYS, write_no=0)
+
+
+def crowded_seconds(plays: DataFrame) -> DataFrame:
+    """Each `second` with several plays, and their number as the `copies` of each of its facts."""
+    return plays_per_second(plays).where(F.col("n_plays") > 1).toDF("second", "copies")
 
 
 def _matches_with_copies(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    crowds = plays_per_second(plays).where(F.col("n_plays") > 1)
-    return match_titles(plays, songs, crowds.withColumnRenamed("n_plays", "copies"))
+    return match_titles(plays, songs, crowded_seconds(plays))
 
 
 def single_play_rows(plays: DataFrame, records: DataFrame) -> DataFrame:
@@ -103,7 +130,7 @@ def single_play_rows(plays: DataFrame, records: DataFrame) -> DataFrame:
     songs = materialize(_closest_songs(requests, records), "closest-songs")
     facts = _play_facts(plays.select(*LOG_COLUMNS, "user_id").distinct(), *request)
     tied = salted_lookup(facts, songs, request, hot_keys(plays, request), "left", nulls_match=True)
-    return number_rows(tied, BATCH_KEYS, write_no=0)
+    return number_rows(with_start_time(tied), BATCH_KEYS, write_no=0)
 
 
 def _closest_songs(requests: DataFrame, records: DataFrame) -> DataFrame:

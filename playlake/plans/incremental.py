@@ -14,25 +14,44 @@ from pyspark.sql import functions as F
 from playlake.activity import plays_of
 from playlake.functions.columns import floor_div
 from playlake.operators.joins import lookup
+from playlake.operators.keys import BATCH_KEYS
+from playlake.operators.periods import Periods
 from playlake.operators.stack import union_all
 from playlake.plans.dimensions import date_rows, user_rows
 from playlake.plans.facts import expand_copies, match_titles, plays_per_second, with_start_time
 from playlake.plans.lake import Lake
 from playlake.session import run_together
 from playlake.storage.folder import Folder
-from playlake.storage.table import plain_name
+from playlake.storage.table import ParquetTable, of_load, plain_name
 from playlake.storage.workspace import staged
 
 
 class UnfinishedLoadError(RuntimeError):
-    """A load stopped halfway and must be repeated before the star is changed again."""
+    """A change to the star stopped halfway and must be repeated before any other."""
 
 
 def require_finished_loads(lake: Lake, apart_from: str | None = None) -> None:
-    started, finished = _batch_markers(lake)
-    unfinished = set(started.names()) - {*finished.names(), apart_from}
-    if unfinished:
+    started, finished = batch_markers(lake)
+    batches = set(started.names())
+    if unfinished := batches - {*finished.names(), apart_from}:
         raise UnfinishedLoadError(f"load the batch {min(unfinished)} again first")
+    if (batches ^ set(lake.date_dim.loads())) - (batches & {apart_from}):
+        raise UnfinishedLoadError("songplays and date_dim hold different loads; build both again")
+    if lake.users_dim.is_half_rewritten() or lake.songplays.is_half_rewritten():
+        raise UnfinishedLoadError("an erasure has stopped halfway; erase again first")
+
+
+def batch_markers(lake: Lake) -> tuple[Folder, Folder]:
+    """The batches started and finished. They lie inside songplays, so a rebuild forgets them."""
+    return lake.songplays.folder.child("_started"), lake.songplays.folder.child("_finished")
+
+
+def begin_batch(lake: Lake, batch: str) -> bool:
+    """Hold off all other changes until `load_batch` has ended this one. False if it has already."""
+    require_finished_loads(lake, apart_from=plain_name(batch))
+    started, finished = batch_markers(lake)
+    started.mark(batch)
+    return not finished.has(batch)
 
 
 def load_batch(lake: Lake, batch: str, events: DataFrame, songs: DataFrame) -> None:
@@ -41,25 +60,32 @@ def load_batch(lake: Lake, batch: str, events: DataFrame, songs: DataFrame) -> N
     `batch` names the delivery. Loading it again finishes a stopped load and otherwise changes
     nothing. Old plays keep the songs they were matched to when they were loaded.
     """
-    require_finished_loads(lake, apart_from=plain_name(batch))
-    started, finished = _batch_markers(lake)
-    if finished.has(batch):
+    if not begin_batch(lake, batch):
         return
-    started.mark(batch)
     plays = plays_of(events)
-    new_users = user_rows(plays).subtract(lake.users_dim.read_or_empty())
-    # The new rows depend on the stored ones, so none is published until all are written.
-    run_together(
-        lake.spark,
-        lambda: _prepare_songplays(lake, batch, plays, songs),
-        lambda: lake.date_dim.prepare_load(date_rows(plays), batch),
-        lambda: lake.users_dim.prepare_load(new_users, batch),
-    )
-    for table in (lake.users_dim, lake.date_dim, lake.songplays):
-        table.publish_load(batch)
+    users = user_rows(plays)
+    if lake.users_dim.folder.exists():
+        users = users.subtract(lake.users_dim.read().where(~of_load(batch)))
+    with staged(crowds_after(lake, batch, plays), "seconds") as crowds:
+        run_together(
+            lake.spark,
+            lambda: append_facts(lake, batch, facts_to_add(lake, batch, plays, songs, crowds)),
+            lambda: lake.date_dim.append_once(date_rows(plays), batch),
+            lambda: lake.users_dim.append_once(users, batch),
+        )
+    _, finished = batch_markers(lake)
     finished.mark(batch)
 
 
+def append_facts(lake: Lake, load: str, matches: DataFrame) -> None:
+    """Add each of `matches` to songplays `copies` times. Every attempt takes fresh keys."""
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        return BATCH_KEYS.assign(rows, "songplay_id", lake.next_write_no())
+
+    lake.songplays.append_once(expand_copies(matches), load, with_keys)
+
+
 def monthly_batches(events: DataFrame, since: date) -> Iterator[tuple[str, DataFrame]]:
     """Cut an archive into named batches by `log_date`: all before `since`, then each month."""
     delivered = F.col("log_date")
@@ -71,36 +97,35 @@ def monthly_batches(events: DataFrame, since: date) -> Iterator[tuple[str, DataF
         yield f"{first_day:%Y-%m}", later.where(in_month)
 
 
-def _batch_markers(lake: Lake) -> tuple[Folder, Folder]:
-    """The batches started and finished. They lie inside songplays, so a rebuild forgets them."""
-    return lake.songplays.folder.child("_started"), lake.songplays.folder.child("_finished")
-
-
-def _prepare_songplays(lake: Lake, batch: str, plays: DataFrame, songs: DataFrame) -> None:
-    with staged(_crowds(lake, plays), "seconds") as crowds:
-        parts = [_rows_of_new_plays(plays, songs, crowds), _more_of_old_rows(lake, crowds)]
-        lake.songplays.prepare_load(expand_copies(union_all(parts), lake.next_write_no()), batch)
-
-
-def _crowds(lake: Lake, plays: DataFrame) -> DataFrame:
+def crowds_after(lake: Lake, batch: str, plays: DataFrame) -> DataFrame:
     """The batch's seconds that end up with several plays: `n_new` of them new, `n_old` stored."""
     new = with_start_time(plays_per_second(plays)).withColumnRenamed("n_plays", "n_new")
-    stored = lake.date_dim.read_partitions(lake.date_dim.partitions_of(new))
+    stored = _stored_around(lake.date_dim, batch, new)
     old = stored.groupBy("start_time").agg(F.count("*").alias("n_old"))
     both = new.join(old, "start_time", "left").fillna({"n_old": 0})
     return both.where(F.col("n_new") + F.col("n_old") > 1)
 
 
-def _rows_of_new_plays(plays: DataFrame, songs: DataFrame, crowds: DataFrame) -> DataFrame:
+def facts_to_add(
+    lake: Lake, batch: str, plays: DataFrame, songs: DataFrame, crowds: DataFrame
+) -> DataFrame:
+    """The matches of the new plays and the stored ones of their seconds, with `copies` to add."""
     totals = crowds.select("second", (F.col("n_new") + F.col("n_old")).alias("copies"))
-    return with_start_time(match_titles(plays, songs, totals))
+    of_new_plays = with_start_time(match_titles(plays, songs, totals))
+    return union_all([of_new_plays, _more_of_old_rows(lake, batch, crowds)])
 
 
-def _more_of_old_rows(lake: Lake, crowds: DataFrame) -> DataFrame:
+def _more_of_old_rows(lake: Lake, batch: str, crowds: DataFrame) -> DataFrame:
     """Each stored match of a play and a song has `n_old` copies, and needs `n_new` more."""
     shared = crowds.where(F.col("n_old") > 0)
-    months = lake.songplays.partitions_of(shared)
-    stored = lake.songplays.read_partitions(months).drop("songplay_id")
-    counted = stored.groupBy(*stored.columns).count()
-    affected = lookup(counted, shared.select("start_time", "n_old", "n_new"), ["start_time"])
-    return affected.withColumn("copies", floor_div("count", F.col("n_old")) * F.col("n_new"))
+    stored = _stored_around(lake.songplays, batch, shared).drop("songplay_id")
+    affected = lookup(stored, shared.drop(*lake.songplays.partition_by), ["start_time"])
+    counted = affected.groupBy(*affected.columns).count()
+    return counted.withColumn("copies", floor_div("count", F.col("n_old")) * F.col("n_new"))
+
+
+def _stored_around(table: ParquetTable, batch: str, seconds: DataFrame) -> DataFrame:
+    """What the table held before the batch, without the months and hours far from `seconds`."""
+    months = table.partitions_of(seconds)
+    stored = table.read_partitions(months, ~of_load(batch))
+    return stored.where(Periods.around(seconds, "second", "second").may_hold("start_time"))

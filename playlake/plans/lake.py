@@ -23,6 +23,10 @@ SONGPLAYS_DDL = (
 )
 WEIGHTED_PLAYS_DDL = f"{SONGPLAYS_DDL}, copies bigint"
 CATALOG_DDL = "song_id string, title string, artist_id string, year bigint, duration double"
+AUDIENCE_DDL = (
+    "year int, month int, song_id string, gender string, title string, artist_id string, "
+    "name string, n_listens bigint, n_weekend bigint, n_users bigint"
+)
 LEVEL_HISTORY_DDL = "user_id int, version int, level string, valid_from bigint, valid_to bigint"
 
 
@@ -33,7 +37,7 @@ class Lake:
         self.spark = spark
         self.root = root
 
-        self.songs_dim = self._table("songs_dim", SONGS_DDL, "year", "artist_id", tiny_files=True)
+        self.songs_dim = self._table("songs_dim", SONGS_DDL, "year", "artist_id")
         self.artists_dim = self._table("artists_dim", ARTISTS_DDL)
         self.users_dim = self._table("users_dim", USERS_DDL)
         self.date_dim = self._table("date_dim", DATES_DDL, *BY_MONTH)
@@ -44,6 +48,7 @@ class Lake:
         self.single_plays = self._table("single_plays", SONGPLAYS_DDL, *BY_MONTH)
         self.weighted_plays = self._table("weighted_plays", WEIGHTED_PLAYS_DDL, *BY_MONTH)
         self.level_history = self._table("level_history", LEVEL_HISTORY_DDL)
+        self.song_audience = self._table("song_audience", AUDIENCE_DDL, *BY_MONTH)
         self.accounts = KeyedTable(spark, self.path("accounts"), ACCOUNTS_DDL, ["user_id"])
         self.catalog = KeyedTable(spark, self.path("catalog"), CATALOG_DDL, ["song_id"])
 
@@ -67,11 +72,7 @@ class Lake:
 
     def next_write_no(self) -> int:
         """Reserve a range of `songplay_id` for a partial write. A full build has range 0."""
-        reserved = self.songplays.folder.child("_writes")
-        write_no = len(reserved.names()) + 1
-        while not reserved.mark(str(write_no)):
-            write_no += 1
-        return write_no
-
-    def _table(self, name: str, ddl: str, *folders: str, tiny_files: bool = False) -> ParquetTable:
-        return ParquetTable(self.spark, self.path(name), ddl, folders, tiny_files)
+        return self.songplays.reserve_write_no(len(self.songplays.loads()) + 1)
+
+    def _table(self, name: str, ddl: str, *folders: str) -> ParquetTable:
+        return ParquetTable(self.spark, self.path(name), ddl, folders)

@@ -3,6 +3,7 @@
 The lake is a fresh one in the work folder, unless the query is given an `output_dir`.
 """
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,26 @@ from playlake.plans.backfill import backfill_month
 from playlake.plans.build import STAR_LOG_COLUMNS, StarBuild
 from playlake.plans.compaction import compact_songs
 from playlake.plans.dimensions import agreed_artists, song_rows
+from playlake.plans.drill import Interruption, interrupted
 from playlake.plans.erasure import closed_accounts, erase_users
 from playlake.plans.facts import single_play_rows, songplay_rows, weighted_play_rows
 from playlake.plans.history import write_level_history
 from playlake.plans.incremental import load_batch, monthly_batches
 from playlake.plans.lake import BY_MONTH, Lake
+from playlake.plans.refresh import refresh_star
 from playlake.plans.upserts import latest_song_versions, latest_user_states, merge
 from playlake.session import run_together
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs, read_songs
-from playlake.sources.schemas import FLAT_LOG_PATTERN, NESTED_LOG_PATTERN, SONG_COLUMNS
-from playlake.storage.workspace import new_work_path
+from playlake.sources.schemas import (
+    FLAT_LOG_PATTERN,
+    NESTED_LOG_PATTERN,
+    SONG_COLUMNS,
+    SONG_PATTERN,
+)
+from playlake.storage.folder import mount
+from playlake.storage.table import of_load
+from playlake.storage.workspace import materialize, new_work_path
 
 
 def lake_from_archive(inputs: Inputs, *tables: str) -> Lake:
@@ -51,6 +61,12 @@ def _lake_at(spark: SparkSession, output_dir: str | None) -> Lake:
     return Lake(spark, output_dir) if output_dir else Lake.in_work_folder(spark)
 
 
+def log_run(spark: SparkSession, input_dir: str, lake_dir: str) -> None:
+    """The log stage by itself, from a packed delivery. It fails on a lake without songs_dim."""
+    events = read_logs(Inputs(spark, input_dir).log_delivery(), columns=STAR_LOG_COLUMNS)
+    StarBuild(Lake(spark, lake_dir)).log_stage(events)
+
+
 def _lake_with_song_table(inputs: Inputs, table: str) -> Lake:
     lake = Lake.in_work_folder(inputs.spark)
     StarBuild(lake, tables=[table]).song_stage(inputs.song_records())
@@ -116,14 +132,32 @@ def song_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def log_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The log stage: users_dim, date_dim and songplays from the delivered logs; gives songplays.
 
-    Refreshes the listening tables against a catalog that is already stored.
+    Refreshes the listening tables against the catalog that is already stored. Only a lake that has
+    none is first given that of the archive.
     """
     inputs, lake = Inputs(spark, data_dir), _lake_at(spark, output_dir)
-    StarBuild(lake, tables=["songs_dim"]).song_stage(inputs.song_records())
-    StarBuild(lake).log_stage(read_logs(inputs.log_delivery(), columns=STAR_LOG_COLUMNS))
+    if not lake.songs_dim.folder.exists():
+        StarBuild(lake).song_stage(inputs.song_records())
+    log_run(spark, data_dir, lake.root)
     return lake.songplays.read()
 
 
+def staged_lake_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the song stage and then the log stage by `viewfs` URIs; count stored rows per artist.
+
+    The stages share nothing but the lake, and neither needs the local file system.
+    """
+    root = mount(spark, raw=data_dir, lake=_lake_at(spark, output_dir).root)
+    song_data_job(spark, f"{root}/raw", f"{root}/lake")
+    log_run(spark, f"{root}/raw", f"{root}/lake")
+    lake = Lake(spark, f"{root}/lake")
+    stored = stack("kind", {"song": lake.songs_dim.read(), "fact": lake.songplays.read()})
+    counts = (F.count_if(F.col("kind") == k).alias(f"n_{k}_rows") for k in ("song", "fact"))
+    return stored.groupBy("artist_id").agg(*counts)
+
+
 def star_schema_job(
     spark: SparkSession,
     data_dir: str,
@@ -167,19 +201,38 @@ def star_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a build in the middle of its log stage, restart it, and count the stored rows.
+    """Stop a build with songplays half written, restart it, and count the stored rows.
 
     A long build that dies should cost only the tables it had not finished.
     """
     inputs = Inputs(spark, data_dir)
     records, events = inputs.song_records(), inputs.log_events()
     lake = Lake.in_work_folder(spark)
-    stopped = StarBuild(lake, tables=["songs_dim", "artists_dim", "users_dim"])
-    stopped.from_archive(records, events)
+    stopped = StarBuild(interrupted(lake))
+    with suppress(Interruption):
+        stopped.from_archive(records, events)
     StarBuild(lake, stopped.build_id).from_archive(records, events)
     return lake.row_counts()
 
 
+def star_schema_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "delivery"
+) -> DataFrame:
+    """Load the delivered songs and logs into the stored star; count its rows before and after.
+
+    Keeps all five tables current without a rebuild, and wins back earlier plays of the new songs.
+    A lake without a star is first given that of the archive.
+    """
+    lake = _lake_at(spark, output_dir)
+    archive = Inputs(spark, data_dir, lake.path("archive"))
+    if not lake.songplays.folder.exists():
+        StarBuild(lake).from_archive(archive.song_records(), archive.log_events())
+    before = materialize(lake.row_counts(), "row-counts").toDF("table_name", "n_before")
+    archive_batch(archive, batch, *_delivered_lines(archive))
+    refresh_star(lake, archive, batch)
+    return before.join(lake.row_counts().toDF("table_name", "n_after"), "table_name")
+
+
 def songplays_incremental(
     spark: SparkSession, data_dir: str, monthly_since: date = date(2020, 10, 1)
 ) -> DataFrame:
@@ -302,14 +355,26 @@ def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_users(lake, closed_accounts(inputs.log_events()))
 
 
-def archive_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivered JSON to a new typed archive, and count its rows by day of delivery.
+def _delivered_lines(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    logs = inputs.log_delivery().read(NESTED_LOG_PATTERN, FLAT_LOG_PATTERN)
+    return inputs.song_delivery().read(SONG_PATTERN), logs
 
-    Reports and models read the archive, so each line is parsed only once.
+
+def archive_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "delivery"
+) -> DataFrame:
+    """Add the delivered JSON to the archive; count all its rows and the new ones, by day.
+
+    Reports and models read the archive, so each line is parsed only once. The additions go to the
+    work folder or to `output_dir`; if that is the data folder, every other query sees them.
     """
-    inputs, archive = Inputs(spark, data_dir), Inputs(spark, new_work_path(spark, "archive"))
-    events = read_logs(inputs.log_delivery(), NESTED_LOG_PATTERN, FLAT_LOG_PATTERN)
-    archive_batch(archive, "delivery", read_songs(inputs.song_delivery()), events)
-    stored = {"song_records": archive.song_records(), "log_events": archive.log_events()}
-    per_day = stack("table_name", stored).groupBy("table_name", "log_date")
-    return per_day.agg(F.count("*").alias("n_rows"))
+    archive = Inputs(spark, data_dir, output_dir or new_work_path(spark, "archive"))
+    archive_batch(archive, batch, *_delivered_lines(archive))
+    tables = (archive.song_records, archive.log_events, archive.rejected_lines)
+    old, new = (
+        stack("table_name", {read.__name__: read(files) for read in tables})
+        for files in (~of_load(batch), of_load(batch))
+    )
+    per_day = stack("age", {"old": old, "new": new}).groupBy("table_name", "log_date")
+    n_added = F.count_if(F.col("age") == "new").alias("n_added")
+    return per_day.agg(F.count("*").alias("n_rows"), n_added)

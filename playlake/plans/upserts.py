@@ -36,7 +36,7 @@ def merge(table: KeyedTable, updates: DataFrame) -> DataFrame:
     `change` telling for each row whether it was inserted, updated or left unchanged.
     """
     version = table.next_version()
-    before = table.read()
+    before = table.read(before=version)
     table.upsert(updates.select(*typed_columns(table.schema)).subtract(before), version)
 
     row = F.struct(*table.schema.names)

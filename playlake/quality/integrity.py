@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import total
+from playlake.operators.joins import lookup
 from playlake.operators.stack import stack, union_all
 from playlake.plans.lake import BY_MONTH, Lake
 
@@ -12,7 +13,8 @@ def check_star(lake: Lake) -> DataFrame:
     """Per `rule`, the `n_rows` of songplays and the `n_violations` among them.
 
     Every fact row must have a key of its own, and a song, artist, user and time that the
-    dimensions know. The time includes the month folder that the row lies in.
+    dimensions know. The time includes the month folder that the row lies in. And it must be there
+    once for each play of its second.
     """
     facts = lake.songplays.read()
     artist_id = F.nullif("artist_id", F.lit("")).alias("artist_id")
@@ -23,7 +25,8 @@ def check_star(lake: Lake) -> DataFrame:
         "known_time": lake.date_dim.read().select("start_time", *BY_MONTH),
     }
     joins = {rule: _check_join(facts, known) for rule, known in dimensions.items()}
-    return stack("rule", {"unique_key": _check_key(facts), **joins})
+    repeats = _check_repeats(facts.drop("songplay_id"), lake.date_dim.read())
+    return stack("rule", {"unique_key": _check_key(facts), **joins, "right_repeats": repeats})
 
 
 def _check_key(facts: DataFrame) -> DataFrame:
@@ -31,6 +34,14 @@ def _check_key(facts: DataFrame) -> DataFrame:
     return facts.agg(F.count("*").alias("n_rows"), surplus.alias("n_violations"))
 
 
+def _check_repeats(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Equal plays give equal facts, so a fact's count is a multiple of the plays in its second."""
+    plays = dates.groupBy("start_time").agg(F.count("*").alias("n_plays"))
+    counted = lookup(facts.groupBy(*facts.columns).count(), plays, ["start_time"], "left")
+    uneven = F.when(F.col("count") % F.col("n_plays") != 0, F.col("count"))
+    return counted.agg(total("count").alias("n_rows"), total(uneven).alias("n_violations"))
+
+
 def _check_join(facts: DataFrame, known: DataFrame) -> DataFrame:
     """Grouping both sides together matches nulls, and sums a hot key up before the shuffle."""
     used = facts.select(*known.columns, F.lit(True).alias("is_fact"))

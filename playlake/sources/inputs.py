@@ -3,37 +3,52 @@
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from playlake.operators.stack import union_all
 from playlake.sources.arrivals import arriving_parquet
 from playlake.sources.delivery import PackedDelivery
-from playlake.sources.schemas import ACCOUNTS_DDL, ARCHIVED_LOG_DDL, SONG_DDL
+from playlake.sources.schemas import ACCOUNTS_DDL, ARCHIVED_LOG_DDL, REJECTED_DDL, SONG_DDL
 from playlake.storage.table import ParquetTable
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The typed archive, the old warehouse's users and a packed delivery of newer JSON."""
+    """The typed archive, the old warehouse's users and a packed delivery of newer JSON.
+
+    Each table of the archive is a file or folder that is never changed, and a folder beside it for
+    the deliveries added since. With `additions_dir`, what is added from now on goes there instead,
+    and `data_dir` may be read-only.
+    """
 
     spark: SparkSession
     data_dir: str
+    additions_dir: str | None = None
+
+    @property
+    def added_songs(self) -> ParquetTable:
+        return self._parts("song_records", SONG_DDL)[-1]
 
     @property
-    def song_table(self) -> ParquetTable:
-        return ParquetTable(self.spark, self._path("song_records"), SONG_DDL)
+    def added_events(self) -> ParquetTable:
+        return self._parts("log_events", ARCHIVED_LOG_DDL)[-1]
 
     @property
-    def log_table(self) -> ParquetTable:
-        return ParquetTable(self.spark, self._path("log_events"), ARCHIVED_LOG_DDL)
+    def added_rejects(self) -> ParquetTable:
+        return self._parts("rejected_lines", REJECTED_DDL)[-1]
 
-    def song_records(self) -> DataFrame:
-        return self.song_table.read()
+    def song_records(self, files: Column | None = None) -> DataFrame:
+        """All archived song records, or those in the `files` for which a condition holds."""
+        return self._read("song_records", SONG_DDL, files)
 
-    def log_events(self) -> DataFrame:
-        return self.log_table.read()
+    def log_events(self, files: Column | None = None) -> DataFrame:
+        return self._read("log_events", ARCHIVED_LOG_DDL, files)
+
+    def rejected_lines(self, files: Column | None = None) -> DataFrame:
+        return self._read("rejected_lines", REJECTED_DDL, files)
 
     def log_event_stream(self) -> DataFrame:
-        return arriving_parquet(self.spark, self.log_table.path)
+        return arriving_parquet(self.spark, self._path("log_events{,_added}"))
 
     def warehouse_users(self) -> DataFrame:
         return ParquetTable(self.spark, self._path("warehouse_users"), ACCOUNTS_DDL).read()
@@ -44,5 +59,16 @@ class Inputs:
     def log_delivery(self) -> PackedDelivery:
         return PackedDelivery(self.spark, self._path("log_lines"), "line")
 
+    def _read(self, name: str, ddl: str, files: Column | None) -> DataFrame:
+        parts = self._parts(name, ddl)
+        # With no part at all, reading the first one tells what is missing.
+        stored = [part.read() for part in parts if part.folder.exists()] or [parts[0].read()]
+        return union_all(stored if files is None else (rows.where(files) for rows in stored))
+
+    def _parts(self, name: str, ddl: str) -> list[ParquetTable]:
+        folders = dict.fromkeys([self.data_dir, self.additions_dir or self.data_dir])
+        added = (posixpath.join(folder, f"{name}_added.parquet") for folder in folders)
+        return [ParquetTable(self.spark, path, ddl) for path in (self._path(name), *added)]
+
     def _path(self, table: str) -> str:
         return posixpath.join(self.data_dir, f"{table}.parquet")

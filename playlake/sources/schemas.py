@@ -46,4 +46,5 @@ SONG_DDL = ", ".join(f"{name} {kind}" for name, kind in SONG_FIELDS.items())
 LOG_DDL = ", ".join(f"{name.lower()} {kind}" for name, kind in LOG_FIELDS.items())
 # The archive adds to each event the day of the file that delivered it.
 ARCHIVED_LOG_DDL = f"log_date date, {LOG_DDL}"
+REJECTED_DDL = "path string, text string, reason string"
 ACCOUNTS_DDL = "user_id bigint, first_name string, last_name string, gender string, level string"

@@ -1,7 +1,7 @@
 """The few file-system calls the jobs need, on whatever storage Spark is set up for."""
 
 import posixpath
-from collections.abc import Iterator
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,9 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, posixpath.join(self.path, name))
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._handle).toUri().toString()
+
     def depth(self) -> int:
         """How many levels below the root of its file system the folder lies."""
         return self._fs.makeQualified(self._handle).depth()
@@ -28,9 +31,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._handle)
 
-    def is_local(self) -> bool:
-        return self._fs.getUri().getScheme() == "file"
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
@@ -39,27 +39,25 @@ class Folder:
         entries = self._fs.listStatus(self._handle) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The last parts of the paths below the folder that fit a glob pattern, in order."""
+        entries = self._fs.globStatus(self._entry(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def mark(self, name: str) -> bool:
         """Create an empty marker file. False if it was there already."""
         return self._fs.createNewFile(self._entry(name))
 
-    def move_data_into(self, target: "Folder") -> None:
-        """Move the data files below this folder to the same relative paths below `target`."""
-        for name in list(self._data_files("")):
-            destination = target._entry(name)
-            self._fs.mkdirs(destination.getParent())
-            if not self._fs.rename(self._entry(name), destination):
-                raise OSError(f"could not move {name} from {self.path} to {target.path}")
-
-    def _data_files(self, prefix: str) -> Iterator[str]:
-        for entry in self._fs.listStatus(self._entry(prefix)):
-            name = entry.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                yield from self._data_files(f"{prefix}{name}/")
-            else:
-                yield prefix + name
-
     def _entry(self, name: str):
         return self._handle.suffix(f"/{name}")
+
+
+def mount(spark: SparkSession, **folders: str) -> str:
+    """The URI of a new `viewfs` namespace that has the folders under the names given.
+
+    It exists only in the session's settings, and can put folders of any file systems side by side.
+    """
+    namespace = f"playlake-{uuid.uuid4().hex}"
+    for name, path in folders.items():
+        spark.conf.set(f"fs.viewfs.mounttable.{namespace}.link./{name}", Folder(spark, path).uri())
+    return f"viewfs://{namespace}"

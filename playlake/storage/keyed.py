@@ -1,13 +1,12 @@
 """A table with one row per key that takes upserts and deletes.
 
-Each write is a numbered Parquet folder. Most hold only the changed rows, so an upsert costs what
-it changes; every so often a full snapshot is written, so a read never has many to combine. No
-write touches an earlier folder, which makes a failed one harmless and a repeated one idempotent.
+An upsert stores only the rows it changes, in the next of a few folders that are used in turn.
+Before they run out, their changes are folded into the partitions of the base table that they
+touch. So neither a write nor a read costs more as the table ages, and no old version is kept.
 """
 
 import posixpath
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,86 +16,118 @@ from pyspark.sql.types import StructType
 
 from playlake.functions.columns import all_of
 from playlake.storage.folder import Folder
-from playlake.storage.table import no_rows, typed_columns
+from playlake.storage.table import ParquetTable, no_rows, typed_columns
 
-_SNAPSHOT = "_SNAPSHOT"
-_CHANGES = "_CHANGES"
+_VERSION = "_VERSION_"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Null is a key value like any other. Snapshots are laid out by `cluster_by`, if given."""
+    """Null is a key value like any other. `partition_key` is one of the keys, and an integer.
+
+    Versions are numbered without gaps, and the latest may be written again.
+    """
 
     spark: SparkSession
     path: str
     ddl: str
     keys: Sequence[str]
-    cluster_by: str | None = None
-    snapshot_every: int = 20
+    partition_key: str | None = None
+    fold_every: int = 20
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
-
     def next_version(self) -> int:
-        return max(self._live_versions(None), default=-1) + 1
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
-        versions = self._live_versions(before)
-        if not versions:
+        return max([-1, *self._first_version(), *self._changed_versions()]) + 1
+
+    def read(
+        self, before: int | None = None, partitions: Collection[int | None] | None = None
+    ) -> DataFrame:
+        """The current rows: all, or those with these values of `partition_key`.
+
+        The writer of a version passes it as `before`, to see nothing of an earlier attempt at it.
+        """
+        if before is not None:
+            self._get_ready(before)
+        elif self._base.is_half_rewritten():
+            raise OSError(f"{self.path} is being rewritten, or must be written again first")
+        if not self._first_version(before):
             return no_rows(self.spark, self.schema)
-        snapshot = self._scan(versions[:1]).select(*self.schema.names)
-        if len(versions) == 1:
-            return snapshot
-        values = [name for name in self.schema.names if name not in self.keys]
-        latest = F.max_by(F.struct(*values, "_deleted"), "version").alias("latest")
-        changes = self._scan(versions[1:]).groupBy(*self.keys).agg(latest)
-        return self._apply(changes.select(*self.keys, "latest.*"), snapshot)
+        if partitions is None:
+            rows, is_wanted = self._base.read(), F.lit(True)
+        else:
+            rows = self._base.read_partitions((value,) for value in partitions)
+            listed = F.col(self.partition_key).isin([p for p in partitions if p is not None])
+            is_wanted = listed | (F.isnull(self.partition_key) & F.lit(None in partitions))
+        versions = self._changed_versions(before)
+        return self._apply(self._changes(versions).where(is_wanted), rows) if versions else rows
 
     def upsert(self, rows: DataFrame, version: int, deleted: str | None = None) -> None:
         """Write `rows`, one per key, as `version`. The column `deleted` flags keys to remove."""
-        flag = F.col(deleted) if deleted else F.lit(False)
-        changes = rows.select(*typed_columns(self.schema), flag.alias("_deleted"))
-        earlier = self._live_versions(version)
-        if not earlier:
-            content, marker = changes.where(~F.col("_deleted")).drop("_deleted"), _SNAPSHOT
-        elif len(earlier) < self.snapshot_every:
-            content, marker = changes, _CHANGES
-        else:
-            content, marker = self._apply(changes, self.read(before=version)), _SNAPSHOT
-            if self.cluster_by:
-                content = content.repartitionByRange(self.cluster_by)
-        content.write.mode("overwrite").parquet(self._version_path(version))
-        self._folder.mark(f"version={version}/{marker}")
+        self._get_ready(version)
+        is_deleted = F.col(deleted) if deleted else F.lit(False)
+        if not self._first_version(version):
+            self._base.replace(self._laid_out(rows.where(~is_deleted)))
+            self._folder.mark(f"{_VERSION}{version}")
+            return
+        slot = self._slot(version)
+        slot.replace(rows.withColumns({"_deleted": is_deleted, "_version": F.lit(version)}))
+        slot.folder.mark(f"{_VERSION}{version}")
+
+    def _get_ready(self, version: int) -> None:
+        """Make room for a version before its writer looks at any file."""
+        self._base.finish_rewrite()
+        if len(earlier := self._changed_versions(version)) >= self.fold_every:
+            self._fold(earlier)
+
+    def _fold(self, versions: Sequence[int]) -> None:
+        """Applying the later changes again does no harm, so the oldest is cleared first."""
+        changes = self._changes(versions)
+        touched = self._base.partitions_of(changes)
+        stored = self._base.read_partitions(touched) if self.partition_key else self._base.read()
+        self._base.rewrite(self._laid_out(self._apply(changes, stored)), touched)
+        for slot in map(self._slot, versions):
+            slot.replace(no_rows(self.spark, slot.schema))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*typed_columns(self.schema)).hint("rebalance", *self._base.partition_by)
 
     def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         same_key = all_of(F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys)
         untouched = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted"))
 
-    def _live_versions(self, before: int | None) -> list[int]:
-        """The newest finished snapshot and the finished changes after it, oldest first."""
-        found = (re.fullmatch(r"version=(\d+)", name) for name in self._folder.names())
-        live: list[int] = []
-        for version in sorted((int(match[1]) for match in found if match), reverse=True):
-            if before is not None and version >= before:
-                continue
-            if self._folder.has(f"version={version}/{_SNAPSHOT}"):
-                return [version, *reversed(live)]
-            if self._folder.has(f"version={version}/{_CHANGES}"):
-                live.append(version)
-        if live:
-            raise FileNotFoundError(f"{self.path} has changes but has lost their snapshot")
-        return []
-
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.ddl}, _deleted boolean, version bigint")
-        return reader.option("basePath", self.path).parquet(*map(self._version_path, versions))
-
-    def _version_path(self, version: int) -> str:
-        return posixpath.join(self.path, f"version={version}")
+    def _changes(self, versions: Sequence[int]) -> DataFrame:
+        """The last change that these versions make to each key."""
+        slots = list(map(self._slot, versions))
+        changes = self.spark.read.schema(slots[0].schema).parquet(*(slot.path for slot in slots))
+        values = [name for name in self.schema.names if name not in self.keys]
+        latest = F.max_by(F.struct(*values, "_deleted"), "_version").alias("latest")
+        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+
+    def _first_version(self, before: int | None = None) -> list[int]:
+        """The version that made the base table, if any."""
+        return self._marked(f"{_VERSION}*", before)
+
+    def _changed_versions(self, before: int | None = None) -> list[int]:
+        """The finished versions that are not yet folded into the base table, oldest first."""
+        return self._marked(f"changes/*/{_VERSION}*", before)
+
+    def _marked(self, pattern: str, before: int | None) -> list[int]:
+        versions = (int(name.removeprefix(_VERSION)) for name in self._folder.matching(pattern))
+        return sorted(version for version in versions if before is None or version < before)
+
+    def _slot(self, version: int) -> ParquetTable:
+        path = posixpath.join(self.path, "changes", str(version % self.fold_every))
+        return ParquetTable(self.spark, path, f"{self.ddl}, _deleted boolean, _version bigint")
+
+    @cached_property
+    def _base(self) -> ParquetTable:
+        partition_by = [self.partition_key] if self.partition_key else []
+        return ParquetTable(self.spark, posixpath.join(self.path, "base"), self.ddl, partition_by)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)

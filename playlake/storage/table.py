@@ -1,8 +1,10 @@
-"""A Parquet table with a declared schema, and the three ways the jobs write to one."""
+"""A Parquet table with a declared schema, and the ways the jobs write to one."""
 
+import hashlib
 import posixpath
 import re
-from collections.abc import Iterable, Sequence
+import secrets
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,12 +18,9 @@ from playlake.storage.folder import Folder
 Partition = Sequence[int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LOADS = "_loads"
-_PREPARED = "_PREPARED"
-_LOCAL_DISK_WITHOUT_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_BEGUN = "_loads/begun"
+_DONE = "_loads/done"
+_COMPLETE = "_COMPLETE"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -41,22 +40,27 @@ def plain_name(name: str) -> str:
     return name
 
 
+def of_load(load: str) -> Column:
+    """True for the stored rows that `append_once` added as `load`. It selects whole files."""
+    return F.col("_metadata.file_name").startswith(_file_prefix(load))
+
+
+def _file_prefix(load: str) -> str:
+    return f"part-{hashlib.sha256(load.encode()).hexdigest()[:16]}"
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files with one writer at a time.
 
     Reads use the declared schema, so partition values keep their type: the artist id `007` does
     not come back as the number 7. Callers decide how rows are spread over tasks and files.
-
-    On a local disk Hadoop puts a checksum file beside each data file. A table of `tiny_files`
-    does without them, as they would take over a quarter of its writing time.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     partition_by: Sequence[str] = ()
-    tiny_files: bool = False
 
     @property
     def name(self) -> str:
@@ -76,14 +80,16 @@ class ParquetTable:
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.folder.exists() else no_rows(self.spark, self.schema)
 
-    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The rows of the given partitions; the rest of the table is not even listed."""
+    def read_partitions(
+        self, partitions: Iterable[Partition], files: Column | bool = True
+    ) -> DataFrame:
+        """The rows in these `files` of the partitions; the rest of the table is not even listed."""
         names = [name for name in map(self._folder_name, partitions) if self.folder.has(name)]
         if not names:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         paths = (posixpath.join(self.path, name) for name in names)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths).where(F.lit(files)).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to. Meant for the few that a calendar makes."""
@@ -91,46 +97,113 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that `rows` has nothing for."""
-        self._writer(rows, "static").parquet(self.path)
+        if self.is_half_rewritten():
+            self._clear_spare()
+        self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Replace the given partitions with `rows`, which may be computed from them.
 
         Spark swaps the new files in only once all are written, and only where there are any.
-        A partition that still has its old files afterwards had no rows left, and is emptied.
+        A partition that was not swapped had no rows left, and is emptied.
         """
         folders = [self.folder.child(self._folder_name(partition)) for partition in partitions]
-        old_files = [folder.names() for folder in folders]
-        self._writer(rows, "dynamic").parquet(self.path)
+        outdated = f"_OUTDATED_{secrets.token_hex(8)}"
+        for folder in filter(Folder.exists, folders):
+            folder.mark(outdated)
+        self._overwrite(rows, "dynamic")
+        for folder in folders:
+            if folder.has(outdated):
+                self._write_nothing(folder)
+
+    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+        """Replace these partitions, or an unpartitioned table, with rows that exist nowhere else.
+
+        They are first written beside the table, where `finish_rewrite` finds them after a crash.
+        """
+        self._spare.replace(rows)
+        if self._spare_plan.exists():
+            self._write_nothing(self._spare_plan)
+        for partition in filter(None, partitions):
+            self._spare_plan.mark(f"partitions/{','.join(map(str, partition))}")
+        self._spare_plan.mark(_COMPLETE)
+        self.finish_rewrite()
+
+    def is_half_rewritten(self) -> bool:
+        return self._spare_plan.has(_COMPLETE)
+
+    def finish_rewrite(self) -> None:
+        """Put the rows of a `rewrite` in place, if there is one that has not ended."""
+        if not self.is_half_rewritten():
+            return
+        if self.partition_by:
+            listed = (name.split(",") for name in self._spare_plan.child("partitions").names())
+            partitions = [[None if v == "None" else int(v) for v in values] for values in listed]
+            self.replace_partitions(self._spare.read(), partitions)
+        else:
+            self._overwrite(self._spare.read(), "static")
+        self._clear_spare()
+
+    def append_once(
+        self, rows: DataFrame, load: str, lay_out: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Append `rows` under the name `load`; repeating the call never appends them twice.
+
+        The files are written in their final place, named after the load, and one marker ends it.
+        After a crash, only the rows that those files lack are added. `lay_out` is applied to what
+        is written, and may add columns that differ between attempts, such as surrogate keys.
+        """
+        if self.has_load(load):
+            return
+        if not self.folder.mark(f"{_BEGUN}/{load}"):
+            rows = rows.select(*(name for name in self.schema.names if name in rows.columns))
+            rows = rows.exceptAll(self.read().where(of_load(load)).select(*rows.columns))
+        options = {
+            "mapreduce.output.basename": _file_prefix(load),
+            # Or the committer would publish what the tasks of a killed attempt left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        writer = self._writer(lay_out(rows) if lay_out else rows)
+        writer.options(**options).parquet(self.path, mode="append")
+        self.folder.mark(f"{_DONE}/{load}")
+
+    def has_load(self, load: str) -> bool:
+        return self.folder.has(f"{_DONE}/{plain_name(load)}")
+
+    def loads(self) -> list[str]:
+        """The loads begun since the table was last replaced."""
+        return self.folder.child(_BEGUN).names()
+
+    def reserve_write_no(self, at_least: int) -> int:
+        """A number that no other write since the table was last replaced has been given."""
+        while not self.folder.mark(f"_writes/{at_least}"):
+            at_least += 1
+        return at_least
+
+    @cached_property
+    def _spare(self) -> "ParquetTable":
+        path = posixpath.join(posixpath.dirname(self.path), f"_spare_{self.name}", "rows")
+        return ParquetTable(self.spark, path, self.ddl, self.partition_by)
+
+    @cached_property
+    def _spare_plan(self) -> Folder:
+        return Folder(self.spark, posixpath.join(posixpath.dirname(self._spare.path), "plan"))
+
+    def _clear_spare(self) -> None:
+        """The plan goes first, so that it never vouches for rows that are partly gone."""
+        self._write_nothing(self._spare_plan)
+        self._write_nothing(self._spare.folder)
+
+    def _write_nothing(self, folder: Folder) -> None:
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        for folder, files in zip(folders, old_files):
-            if files and folder.names() == files:
-                nothing.write.mode("overwrite").parquet(folder.path)
-
-    def append_once(self, rows: DataFrame, load: str) -> None:
-        """Append `rows` under the name `load`; repeating the call never appends them twice."""
-        self.prepare_load(rows, load)
-        self.publish_load(load)
-
-    def prepare_load(self, rows: DataFrame, load: str) -> None:
-        """Write `rows` to a folder that readers ignore, unless an earlier call got to the end."""
-        hidden = self._load_folder(load)
-        if not hidden.has(_PREPARED):
-            self._writer(rows, "static").parquet(hidden.path)
-            hidden.mark(_PREPARED)
-
-    def publish_load(self, load: str) -> None:
-        """Move the files of a prepared load into the table; after a crash, those still left."""
-        self._load_folder(load).move_data_into(self.folder)
-
-    def _load_folder(self, load: str) -> Folder:
-        return self.folder.child(f"{_LOADS}/{plain_name(load)}")
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.select(*typed_columns(self.schema)).write.partitionBy(*self.partition_by)
-        if self.tiny_files and self.folder.is_local():
-            writer = writer.options(**_LOCAL_DISK_WITHOUT_CHECKSUMS)
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        nothing.write.mode("overwrite").parquet(folder.path)
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", mode)
+        writer.parquet(self.path, mode="overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*typed_columns(self.schema)).write.partitionBy(*self.partition_by)
 
     def _folder_name(self, partition: Partition) -> str:
         values = (_NULL_PARTITION if value is None else int(value) for value in partition)

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.activity import with_user_id
-from playlake.functions.clock import HOUR_MS
+from playlake.functions.clock import DAY_MS, HOUR_MS
 from playlake.functions.columns import floor_div
 from playlake.operators.joins import lookup
+from playlake.operators.periods import Periods, days_around
 from playlake.operators.stack import union_all
 from playlake.storage.keyed import KeyedTable
 from playlake.storage.workspace import cached
 from playlake.streaming.job import StreamJob
-from playlake.streaming.periods import Periods
 
 ADVERT_PAGE = "Advert"
 UPGRADE_PAGE = "ConfirmUpgrade"
@@ -23,7 +23,7 @@ class AdvertConversions(StreamJob):
     """A row per advert and upgrade of its user within the hour, or one with no `upgrade_ts`.
 
     Spark's outer stream join needs a watermark to give up on an advert. Here its unmatched row
-    is stored at once, and withdrawn whenever the upgrade turns up.
+    is stored at once, and withdrawn whenever the upgrade turns up. Both tables are stored by day.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -39,26 +39,32 @@ class AdvertConversions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as events:
             near = Periods.around(events, "ts", "ts", CREDIT_MS)
-            self.upgrades.upsert(_times_of(events, UPGRADE_PAGE, "upgrade_ts"), batch_id)
-            upgrades = self.upgrades.read().where(near.overlap("upgrade_ts", "upgrade_ts"))
-            stored = self.table.read(before=batch_id).where(near.overlap("advert_ts", "advert_ts"))
+            days = days_around(events, "ts", n_before=1, n_after=1)
+
+            def stored(table: KeyedTable, time: str) -> DataFrame:
+                nearby = table.read(batch_id, days).where(near.overlap(time, time))
+                return nearby.select("user_id", time).distinct()
 
             adverts = _times_of(events, ADVERT_PAGE, "advert_ts")
-            of_new = adverts.join(_conversions(adverts, upgrades), adverts.columns, "left")
-            of_old = _conversions(
-                stored.select(*adverts.columns).distinct(),
-                _times_of(events, UPGRADE_PAGE, "upgrade_ts"),
-            )
+            upgrades = _times_of(events, UPGRADE_PAGE, "upgrade_ts")
+            all_upgrades = upgrades.union(stored(self.upgrades, "upgrade_ts"))
+            of_new = adverts.join(_conversions(adverts, all_upgrades), adverts.columns, "left")
+            of_old = _conversions(stored(self.table, "advert_ts"), upgrades)
             withdrawn = of_old.select(*adverts.columns, F.lit(True).alias("withdrawn"))
             changes = union_all([of_new, of_old, withdrawn]).fillna({"withdrawn": False})
-            self.table.upsert(changes.distinct(), batch_id, deleted="withdrawn")
+            self.table.upsert(_with_day(changes.distinct(), "advert_ts"), batch_id, "withdrawn")
+            self.upgrades.upsert(_with_day(upgrades, "upgrade_ts"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("day")
 
     def _table(self, name: str, *times: str) -> KeyedTable:
-        ddl = ", ".join(["user_id int", *(f"{time} bigint" for time in times)])
-        return KeyedTable(self.spark, self.path(name), ddl, ["user_id", *times], times[0])
+        ddl = ", ".join(["user_id int", *(f"{time} bigint" for time in (*times, "day"))])
+        return KeyedTable(self.spark, self.path(name), ddl, ["user_id", *times, "day"], "day")
+
+
+def _with_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("day", floor_div(time, DAY_MS))
 
 
 def _times_of(events: DataFrame, page: str, name: str) -> DataFrame:

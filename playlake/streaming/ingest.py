@@ -9,14 +9,16 @@ from playlake.functions.clock import year_and_month
 from playlake.functions.text import is_blank
 from playlake.operators.joins import lookup
 from playlake.operators.keys import STREAM_KEYS
-from playlake.plans.facts import match_titles, number_rows
-from playlake.plans.lake import BY_MONTH, SONGPLAYS_DDL
+from playlake.operators.periods import Periods
+from playlake.plans.compaction import current_songs
+from playlake.plans.facts import match_titles, number_rows, with_start_time
+from playlake.plans.lake import BY_MONTH, SONGPLAYS_DDL, Lake
 from playlake.quality.quarantine import SortedLines, apply_rules
 from playlake.sources.records import parse_records
 from playlake.sources.schemas import LOG_COLUMNS, LOG_DDL, LOG_FIELDS
 from playlake.storage.table import ParquetTable
+from playlake.storage.workspace import cached
 from playlake.streaming.job import StreamJob
-from playlake.streaming.periods import Periods
 
 
 class LogIngest(StreamJob):
@@ -48,13 +50,13 @@ class LogIngest(StreamJob):
 class LiveSongplays(StreamJob):
     """A live fact table: a row per arriving play and stored song of its title.
 
-    `songs` is read anew for each micro-batch, so later plays meet songs added meanwhile. Plays
-    in the same second do not multiply each other here.
+    The lake's songs_dim is read anew for each micro-batch, so later plays meet songs added
+    meanwhile. Plays in the same second do not multiply each other here.
     """
 
-    def __init__(self, spark: SparkSession, root: str, songs: ParquetTable) -> None:
+    def __init__(self, spark: SparkSession, root: str, lake: Lake) -> None:
         super().__init__(spark, root)
-        self.songs = songs
+        self.lake = lake
         self.table = ParquetTable(spark, self.path("songplays"), SONGPLAYS_DDL, BY_MONTH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -62,8 +64,11 @@ class LiveSongplays(StreamJob):
         return plays_of(stream, "song", "ts").select(*needed).writeStream.foreachBatch(self.store)
 
     def store(self, plays: DataFrame, batch_id: int) -> None:
-        rows = number_rows(match_titles(plays, self.songs.read()), STREAM_KEYS, batch_id)
-        self.table.append_once(rows, f"batch-{batch_id}")
+        def with_keys(rows: DataFrame) -> DataFrame:
+            return number_rows(rows, STREAM_KEYS, self.table.reserve_write_no(batch_id))
+
+        matches = with_start_time(match_titles(plays, current_songs(self.lake)))
+        self.table.append_once(matches, f"batch-{batch_id}", with_keys)
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty()
@@ -73,7 +78,7 @@ class UniqueEvents(StreamJob):
     """Each event once, however often and however late it is re-sent.
 
     The stored table is the memory, in place of a state store that would hold the whole log. A
-    copy has its original's time, so a micro-batch is checked only against the periods it touches.
+    copy has its original's time, so a micro-batch is checked only against the hours it touches.
     """
 
     KEY = ("ts", "userid", "sessionid", "iteminsession", "page")
@@ -91,16 +96,20 @@ class UniqueEvents(StreamJob):
 
     def store(self, events: DataFrame, batch_id: int) -> None:
         copies = events.groupBy(*self.KEY).agg(F.max(F.struct("song", "level")).alias("kept"))
-        new = copies.select(*self.KEY, "kept.*").withColumns(year_and_month("ts"))
-        if self.table.folder.exists():
-            new = lookup(new, self._stored_near(events), self.KEY, "left_anti", nulls_match=True)
-        laid_out = new.hint("rebalance", *BY_MONTH).sortWithinPartitions(*BY_MONTH, "ts")
-        self.table.append_once(laid_out, f"batch-{batch_id}")
+        kept = copies.select(*self.KEY, "kept.*").withColumns(year_and_month("ts"))
+        with cached(kept) as batch:
+            stored = self.stored_near(batch)
+            # This way round, a small batch is broadcast and the stored events are not shuffled.
+            known = lookup(stored, batch.select(*self.KEY), self.KEY, "left_semi", nulls_match=True)
+            new = lookup(batch, known, self.KEY, "left_anti", nulls_match=True)
+            laid_out = new.hint("rebalance", *BY_MONTH).sortWithinPartitions(*BY_MONTH, "ts")
+            self.table.append_once(laid_out, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty().drop(*BY_MONTH)
 
-    def _stored_near(self, events: DataFrame) -> DataFrame:
-        months = self.table.partitions_of(events.withColumns(year_and_month("ts")))
-        touched = Periods.around(events.where(F.isnotnull("ts")), "ts", "ts").overlap("ts", "ts")
-        return self.table.read_partitions(months).where(touched | F.isnull("ts")).select(*self.KEY)
+    def stored_near(self, batch: DataFrame) -> DataFrame:
+        """The keys of the stored events that could be copies of these, going by their time."""
+        stored = self.table.read_partitions(self.table.partitions_of(batch))
+        touched = Periods.around(batch, "ts", "ts").overlap("ts", "ts")
+        return stored.where(touched | F.isnull("ts")).select(*self.KEY)

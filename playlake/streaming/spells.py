@@ -1,17 +1,17 @@
 """Listening spells: a user's plays with no long silence between them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.activity import plays_of
-from playlake.functions.clock import MINUTE_MS
+from playlake.functions.clock import DAY_MS, MINUTE_MS
 from playlake.functions.columns import floor_div
+from playlake.operators.periods import Periods, days_around
 from playlake.operators.stack import union_all
 from playlake.storage.keyed import KeyedTable
 from playlake.storage.workspace import cached
 from playlake.streaming.job import StreamJob
-from playlake.streaming.periods import Periods
 
 QUIET_MS = 30 * MINUTE_MS
 
@@ -21,12 +21,14 @@ class ListeningSpells(StreamJob):
 
     Spark's session windows need a watermark, or else emit every session in every micro-batch.
     Here a batch is merged with just the stored spells near it, and only changes are written.
+    Spells are stored by the day they start on; the few that last over a day are kept apart.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        ddl = "user_id int, start_ts bigint, end_ts bigint, n_plays bigint"
-        self.table = KeyedTable(spark, self.path("spells"), ddl, ["user_id", "start_ts"], "end_ts")
+        ddl = "user_id int, start_ts bigint, end_ts bigint, n_plays bigint, day bigint"
+        keys = ["user_id", "start_ts", "day"]
+        self.table = KeyedTable(spark, self.path("spells"), ddl, keys, partition_key="day")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         plays = plays_of(stream, "user_id", "ts").select("user_id", "ts")
@@ -35,15 +37,20 @@ class ListeningSpells(StreamJob):
     def store(self, plays: DataFrame, batch_id: int) -> None:
         with cached(_fragments(plays)) as fragments:
             near = Periods.around(fragments, "start_ts", "end_ts", QUIET_MS)
+            days = days_around(fragments, "start_ts", n_before=2, n_after=1)
             stored = (
-                self.table.read(before=batch_id)
+                self.table.read(before=batch_id, partitions=[None, *days])
                 .where(near.overlap("start_ts", "end_ts"))
                 .join(fragments, "user_id", "left_semi")
             )
             self.table.upsert(_merge(stored, fragments), batch_id, deleted="absorbed")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("day")
+
+
+def _day(start: Column, end: Column) -> Column:
+    return F.when(F.try_subtract(end, start) <= DAY_MS, floor_div(start, DAY_MS))
 
 
 def _fragments(plays: DataFrame) -> DataFrame:
@@ -64,13 +71,20 @@ def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     numbered = pieces.withColumn("opens", opens).withColumn("spell", spell_no)
 
     spell = Window.partitionBy("user_id", "spell")
+    start, end = F.min("start_ts").over(spell), F.max("end_ts").over(spell)
     merged = numbered.withColumns(
         {
-            "absorbed": F.col("start_ts") > F.min("start_ts").over(spell),
             "changed": F.bool_or("is_new").over(spell),
-            "end_ts": F.max("end_ts").over(spell),
+            "own_key": F.struct("start_ts", "day"),
+            "key": F.struct(start.alias("start_ts"), _day(start, end).alias("day")),
+            "end_ts": end,
             "n_plays": F.sum("n_plays").over(spell),
         }
     )
-    to_delete = F.col("absorbed") & F.isnull("is_new")
-    return merged.where(F.col("changed") & (F.col("opens") | to_delete))
+    is_absorbed = F.isnull("is_new") & (F.col("own_key") != F.col("key"))
+    changes = F.array(
+        F.when(F.col("opens"), F.col("key").withField("absorbed", F.lit(False))),
+        F.when(is_absorbed, F.col("own_key").withField("absorbed", F.lit(True))),
+    )
+    each_change = F.inline(F.array_compact(changes))
+    return merged.where("changed").select("user_id", "end_ts", "n_plays", each_change)

@@ -1,10 +1,17 @@
 """Make a job fail in the middle of its work."""
 
+import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.storage.table import ParquetTable
+
 _MESSAGE = "failure made up for the test"
 
 
@@ -34,3 +41,37 @@ def fail(*_: object) -> None:
 def stops_midway():
     """A context whose body must run into one of these failures."""
     return pytest.raises(Exception, match=_MESSAGE)
+
+
+@contextmanager
+def dying_in_overwrite(monkeypatch: pytest.MonkeyPatch, name: str) -> Iterator[None]:
+    """A context whose body must die after an overwrite of that table has removed the old files."""
+    overwrite = ParquetTable._overwrite
+
+    def dies(table: ParquetTable, rows: DataFrame, mode: str) -> None:
+        if table.name != name:
+            return overwrite(table, rows, mode)
+        for partition in table.partitions_of(rows):
+            shutil.rmtree(f"{table.path}/{table._folder_name(partition)}")
+        fail()
+
+    with monkeypatch.context() as patch, stops_midway():
+        patch.setattr(ParquetTable, "_overwrite", dies)
+        yield
+
+
+@contextmanager
+def dying_in_append(monkeypatch: pytest.MonkeyPatch, name: str) -> Iterator[None]:
+    """A context whose body must die with a single row of a load into that table published."""
+    append_once = ParquetTable.append_once
+
+    def dies(table: ParquetTable, rows: DataFrame, load: str, *lay_out) -> None:
+        if table.name != name:
+            return append_once(table, rows, load, *lay_out)
+        append_once(table, rows.limit(1), load, *lay_out)
+        Path(table.path, "_loads/done", load).unlink()
+        fail()
+
+    with monkeypatch.context() as patch, stops_midway():
+        patch.setattr(ParquetTable, "append_once", dies)
+        yield

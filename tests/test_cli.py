@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from playlake.cli import main
 from playlake.sources.inputs import Inputs
+from playlake.storage.workspace import staged
 from playlake.streaming.aggregates import HourlyPlays
 from tests.compare import assert_rows
-from tests.datasets import event, log_line, ms, song, write_files
+from tests.datasets import event, log_line, ms, song, write_files, write_inputs
 
 
 @pytest.fixture
@@ -84,16 +85,45 @@ def test_a_delivery_is_archived_once_and_can_then_be_queried(spark, raw, tmp_pat
     query = ["query", "log_delivery_report", "--data", data, "--output", output]
     main(query)
     report = spark.read.parquet(output).select("log_date", "n_rows", "n_late")
-    assert_rows(report, [(date(2020, 11, 13), 2, 2)])
+    assert_rows(report, [(date(2020, 11, 13), 2, 2), (date(2021, 1, 1), 1, 0)])
     with pytest.raises(Exception, match="already exists"):
         main(query)
 
 
-def test_a_log_file_without_a_day_in_its_name_is_archived_as_of_today(spark, raw, tmp_path):
-    data, flat = str(tmp_path / "data"), "log_data/*.json"
-    today = spark.range(1).select(F.current_date()).first()[0]
-    main(["archive", "--input", str(raw), "--log-pattern", flat, "--data", data, "--batch", "flat"])
-    assert Inputs(spark, data).log_events().first().log_date >= today
+def test_an_archive_of_single_files_is_extended_and_every_line_accounted_for(spark, raw, tmp_path):
+    data = write_inputs(tmp_path / "data", song_records=[song()], log_events=[event()])
+    # The broken lines are made up for the test.
+    write_files(raw, {"log_data/broken.json": '\n{"page": "Ho'})
+    where = ["--input", str(raw), "--data", data]
+    main(["archive", *where, "--batch", "one", "--delivered-on", "2021-02-03"])
+
+    archive = Inputs(spark, data)
+    days = [(date(2020, 11, 12), 1), (date(2020, 11, 13), 2), (date(2021, 2, 3), 1)]
+    assert_rows(archive.log_events().groupBy("log_date").count(), days)
+    assert archive.song_records().count() == 2
+    assert_rows(archive.rejected_lines().select("reason"), [("blank",), ("malformed",)])
+    streamed = HourlyPlays(spark, str(tmp_path / "job")).catch_up(archive.log_event_stream())
+    assert streamed.agg(F.sum("n_plays")).first()[0] == 4
+
+
+def test_a_refresh_writes_its_report_where_asked(spark, run, tmp_path):
+    data, report = str(tmp_path / "data"), str(tmp_path / "report")
+    run("refresh", "--data", data, "--batch", "first", "--output", report)
+    counts = {"songs_dim": 1, "artists_dim": 1, "users_dim": 2, "date_dim": 3, "songplays": 3}
+    assert_rows(spark.read.parquet(report), counts.items())
+
+
+def test_a_backfill_stages_only_the_plays_of_its_month(run, raw, monkeypatch):
+    def counting(rows, label):
+        sizes.append(rows.count())
+        return staged(rows, label)
+
+    sizes, others = [], [event(ts=ms("2020-10-31")), event(page="Home")]
+    write_files(raw, {"log_data/2020/10/others.json": "\n".join(map(log_line, others))})
+    run("build")
+    monkeypatch.setattr("playlake.cli.staged", counting)
+    run("backfill", "--month", "2020-11")
+    assert sizes == [2]
 
 
 def test_a_query_takes_typed_parameters_and_refuses_unknown_ones(awkward_data, lake, capsys):

@@ -1,16 +1,19 @@
 """Jobs that change a stored lake: they touch only what they must, and can be repeated."""
 
+import json
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.plans.archive import archive_batch
 from playlake.plans.backfill import backfill_month
 from playlake.plans.build import StarBuild
 from playlake.plans.compaction import (
     CompactionError,
     compact_songs,
     compare_layouts,
+    current_songs,
     read_with_file_marks,
     store_by_year,
 )
@@ -19,12 +22,23 @@ from playlake.plans.erasure import closed_accounts, erase_users
 from playlake.plans.history import write_level_history
 from playlake.plans.incremental import UnfinishedLoadError, load_batch
 from playlake.plans.lake import Lake
+from playlake.plans.refresh import refresh_star
 from playlake.plans.upserts import latest_song_versions, latest_user_states, merge
 from playlake.quality.integrity import check_star
-from playlake.storage.table import ParquetTable
+from playlake.sources.inputs import Inputs
+from playlake.storage.folder import mount
 from tests.compare import assert_rows, assert_same_star, assert_unique_keys
-from tests.datasets import data_files, event, events_frame, ms, song, songs_frame
-from tests.faults import fail, stops_midway
+from tests.datasets import (
+    data_files,
+    event,
+    events_frame,
+    log_line,
+    ms,
+    song,
+    songs_frame,
+    write_inputs,
+)
+from tests.faults import dying_in_append, dying_in_overwrite
 
 SEPTEMBER, OCTOBER, NOVEMBER = ms("2020-09-30 23:59:59.999"), ms("2020-10-01"), ms("2020-11-01")
 SONGS = [song(), song(song_id="S2", artist_id="A2")]
@@ -97,15 +111,9 @@ def test_a_load_gives_the_star_of_a_rebuild_and_only_appends(star, original, reb
     assert data_files(star.root) == loaded
 
 
-@pytest.mark.parametrize("step", ["prepare_load", "publish_load"])
-def test_a_stopped_load_blocks_other_changes_until_it_is_repeated(star, rebuilt, monkeypatch, step):
-    works = getattr(ParquetTable, step)
-
-    def fails_for_songplays(table, *args):
-        (fail if table.name == "songplays" else works)(table, *args)
-
-    with monkeypatch.context() as patch, stops_midway():
-        patch.setattr(ParquetTable, step, fails_for_songplays)
+@pytest.mark.parametrize("name", ["songplays", "date_dim", "users_dim"])
+def test_a_stopped_load_blocks_other_changes_until_it_is_repeated(star, rebuilt, monkeypatch, name):
+    with dying_in_append(monkeypatch, name):
         load(star)
     with pytest.raises(UnfinishedLoadError, match="late"):
         load(star, "next")
@@ -116,6 +124,70 @@ def test_a_stopped_load_blocks_other_changes_until_it_is_repeated(star, rebuilt,
     assert_same_star(star, rebuilt)
 
 
+def test_after_a_load_the_tables_of_the_log_are_rebuilt_only_together(spark, star, rebuilt):
+    load(star)
+    with pytest.raises(ValueError, match="together"):
+        StarBuild(star, tables=["songplays"])
+    build(spark, star.root, STORED)
+    load(star)
+    assert_same_star(star, rebuilt)
+
+
+def test_a_rebuild_that_got_only_as_far_as_songplays_is_noticed(star, original):
+    load(star)
+    star.songplays.replace(original.songplays.read())
+    assert violations(star) == {"right_repeats": 24}
+    with pytest.raises(UnfinishedLoadError, match="build both"):
+        load(star)
+
+
+def test_a_star_is_built_loaded_and_erased_under_another_uri_scheme(spark, tmp_path, rebuilt):
+    remote = build(spark, f"{mount(spark, store=str(tmp_path))}/store/lake", STORED)
+    load(remote)
+    assert_same_star(remote, rebuilt)
+    erase(remote, "2")
+    assert remote.songplays.read().where("user_id = 2").isEmpty()
+    assert all(file.startswith("viewfs://") for file in remote.songplays.read().inputFiles())
+
+
+def deliver(spark, tmp_path, songs, events):
+    """The archive behind the stored star, with these songs and events added as `more`."""
+    archive = Inputs(spark, write_inputs(tmp_path / "data", song_records=SONGS, log_events=STORED))
+    texts = map(json.dumps, songs), map(log_line, events)
+    lines = ([("file.json", text) for text in own] for own in texts)
+    frames = (spark.createDataFrame(rows, "path string, text string") for rows in lines)
+    archive_batch(archive, "more", *frames)
+    return archive
+
+
+@pytest.mark.parametrize("name", ["songs_dim", "songplays"])
+def test_a_refresh_gives_the_star_of_a_rebuild_even_if_it_stops(
+    spark, star, tmp_path, monkeypatch, name
+):
+    songs = [song(), song(num_songs=2), *(song(song_id=s, title="Unknown") for s in ("S3", "S4"))]
+    archive, earlier = deliver(spark, tmp_path, songs, BATCH), data_files(star.root)
+    september = month_files(star, 9)
+    with dying_in_append(monkeypatch, name):
+        refresh_star(star, archive, "more")
+    refresh_star(star, archive, "more")
+
+    whole = Lake(spark, str(tmp_path / "whole"))
+    records, events = songs_frame(spark, *SONGS, *songs), events_frame(spark, *STORED, *BATCH)
+    StarBuild(whole).from_archive(records, events)
+    assert_same_star(star, whole)
+    refreshed = data_files(star.root)
+    assert earlier.items() <= refreshed.items() and month_files(star, 9) == september
+    refresh_star(star, archive, "more")
+    assert data_files(star.root) == refreshed
+
+
+def test_a_refresh_does_not_bring_erased_users_back(spark, star, tmp_path):
+    erase(star, "2")
+    refresh_star(star, deliver(spark, tmp_path, [song(song_id="S3")], []), "more")
+    listeners = star.songplays.read().where("song_id = 'S3'").select("user_id").distinct()
+    assert_rows(listeners, [(1,), (3,)])
+
+
 def test_a_backfill_replaces_its_month_and_no_other(spark, star, original):
     grown = song_rows(songs_frame(spark, *SONGS, song(song_id="S3", title="Unknown")))
     backfill_month(star, 2020, 10, events_frame(spark, *STORED), grown)
@@ -146,6 +218,17 @@ def test_erasure_leaves_no_trace_in_any_file_and_keeps_the_other_rows(spark, sta
     assert data_files(star.root) == erased
 
 
+@pytest.mark.parametrize("name", ["users_dim", "songplays"])
+def test_an_erasure_that_dies_while_writing_loses_nobody_else(star, original, monkeypatch, name):
+    with dying_in_overwrite(monkeypatch, name):
+        erase(star, "2")
+    with pytest.raises(UnfinishedLoadError, match="erase again"):
+        load(star)
+    erase(star, "2")
+    for table, before in zip(star.star[2::2], original.star[2::2]):
+        assert_rows(table.read(), before.read().where("user_id != 2").collect())
+
+
 def test_erasure_reaches_derived_tables(spark, star):
     write_level_history(star, events_frame(spark, *STORED))
     assert ("level_history", 3, 1, 2) in erase(star, "3").collect()
@@ -201,3 +284,14 @@ def test_compaction_merges_files_and_notices_a_changed_row(star):
     store_by_year(star, star.songs_dim.read().withColumn("duration", F.lit(1.0)))
     with pytest.raises(CompactionError):
         compare_layouts(read_with_file_marks(star.songs_dim), star.songs_by_year)
+
+
+def test_the_compacted_copy_is_read_only_while_it_is_fresh(star):
+    def is_copy_read():
+        return all("songs_by_year" in file for file in current_songs(star).inputFiles())
+
+    assert not is_copy_read()
+    compact_songs(star)
+    assert is_copy_read()
+    star.songs_dim.append_once(star.songs_by_year.read(), "more")
+    assert not is_copy_read()

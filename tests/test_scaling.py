@@ -10,13 +10,16 @@ from playlake.functions.clock import HOUR_MS
 from playlake.operators.joins import hot_keys, lookup, salted_lookup
 from playlake.operators.ranking import top_k
 from playlake.operators.repeat import repeat_rows
-from playlake.plans.build import spread_over_folders
+from playlake.plans.build import StarBuild, spread_over_folders
 from playlake.plans.dimensions import song_rows
 from playlake.plans.facts import songplay_rows
+from playlake.plans.incremental import crowds_after, facts_to_add
+from playlake.plans.queries import songplays_fact
 from playlake.reports.queries import star_month_report
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs
-from tests.compare import assert_rows
+from tests.compare import assert_as_defined, assert_rows
+from tests.datasets import event, events_frame, song, songs_frame
 
 
 @pytest.fixture(autouse=True)
@@ -65,6 +68,14 @@ def test_a_salted_key_is_spread_over_tasks(spark, skewed):
     assert busiest_share(salted_lookup(skewed, table, ["key"], hot_keys(skewed, ["key"]))) < 1 / 4
 
 
+def test_keys_are_hot_by_their_share_however_many_they_are(spark, configure):
+    rows = spark.range(500_000)
+    assert hot_keys(rows, [F.col("id") % 100]) == []
+    configure({"spark.sql.shuffle.partitions": "200"})
+    fifty_hot = F.when(F.col("id") % 2 == 0, F.col("id") % 100).otherwise(F.col("id"))
+    assert len(hot_keys(rows, [fifty_hot])) == 50
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(skewed, configure, plan_of):
     configure(
         {
@@ -106,7 +117,34 @@ def test_the_fact_table_reads_only_plays_and_only_the_columns_it_needs(inputs, p
     scans = [line for line in plan.splitlines() if "log_events" in line]
     assert all("EqualTo(page,NextSong)" in scan and "firstname" not in scan for scan in scans)
     assert sorted(scan.endswith("struct<ts:bigint,page:string>") for scan in scans) == [False, True]
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+    assert not re.search("Cartesian|Python", plan)
+
+
+@pytest.mark.parametrize("counts_fit", [True, False])
+def test_plays_are_shuffled_by_second_only_if_the_counts_are_too_large_to_broadcast(
+    inputs, lake, plan_of, monkeypatch, counts_fit
+):
+    if not counts_fit:
+        monkeypatch.setattr("playlake.plans.facts.MAX_CROWD_BYTES", 0)
+    facts = songplay_rows(plays_of(inputs.log_events()), song_rows(inputs.song_records()))
+    plan = plan_of(facts)
+    above_the_plays = plan.partition("FileScan")[0]
+    assert above_the_plays.count("Exchange hashpartitioning") == (2 if counts_fit else 3)
+    assert plan.count("BroadcastExchange") == counts_fit
+    assert_as_defined(facts.select(lake.songplays.schema.names), songplays_fact, inputs.data_dir)
+
+
+def test_a_load_picks_the_stored_facts_of_its_seconds_before_it_groups_them(spark, lake, plan_of):
+    stored = events_frame(spark, *(event(ts=hour * HOUR_MS) for hour in range(50)))
+    StarBuild(lake).from_archive(songs_frame(spark, song()), stored)
+    plays = plays_of(events_frame(spark, event(ts=HOUR_MS), event(ts=40 * HOUR_MS)))
+    crowds = crowds_after(lake, "late", plays)
+    plan = plan_of(facts_to_add(lake, "late", plays, lake.songs_dim.read(), crowds))
+
+    above, _, scan = plan.partition(f"{lake.songplays.path}/")
+    assert "Join" in above.rpartition("HashAggregate")[2]
+    pushed = re.findall(r"ThanOrEqual\(start_time,(.*?)\)", scan.splitlines()[0])
+    assert pushed == ["1970-01-01 01:00:00"] * 2 + ["1970-01-02 16:00:00"] * 2
 
 
 def test_session_order_scans_the_log_once(inputs, plan_of):

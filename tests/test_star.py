@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from playlake.activity import plays_of
 from playlake.plans.build import StarBuild
 from playlake.plans.dimensions import song_rows
+from playlake.plans.drill import Interruption, interrupted
 from playlake.plans.facts import songplay_rows, weighted_play_rows
 from playlake.plans.lake import Lake
-from playlake.plans.queries import songplays_fact
+from playlake.plans.queries import log_data_job, log_run, song_data_job, songplays_fact
+from playlake.quality.integrity import check_star
 from playlake.sources.delivery import FolderDelivery
 from playlake.sources.inputs import Inputs
 from tests.compare import assert_as_defined, assert_rows, assert_same_star, assert_unique_keys
@@ -155,6 +157,27 @@ def test_a_crashed_build_is_restarted_without_redoing_finished_tables(spark, lak
     assert_same_star(lake, unbroken)
 
 
+def test_an_interrupted_build_leaves_part_of_songplays_for_the_restart_to_replace(spark, lake):
+    inputs = songs_frame(spark, song()), events_frame(spark, event(), event())
+    with pytest.raises(Interruption):
+        StarBuild(interrupted(lake), "drill").from_archive(*inputs)
+    assert lake.songplays.read().count() == 2
+    StarBuild(lake, "drill").from_archive(*inputs)
+    assert lake.songplays.read().count() == 4
+
+
+def test_the_log_job_uses_the_stored_catalog_and_leaves_it_alone(spark, lake, awkward_data):
+    with pytest.raises(FileNotFoundError, match="song stage"):
+        log_run(spark, awkward_data, lake.root)
+    assert not data_files(lake.root)
+
+    song_data_job(spark, awkward_data, lake.root)
+    catalog = data_files(lake.root)
+    assert not log_data_job(spark, awkward_data, lake.root).isEmpty()
+    assert catalog.items() <= data_files(lake.root).items()
+    assert check_star(lake).where("n_violations > 0").isEmpty()
+
+
 def test_retried_tasks_neither_lose_nor_double_facts(spark, lake, awkward_data, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     inputs = Inputs(spark, awkward_data)

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from playlake.session import run_together
 from playlake.storage.keyed import KeyedTable
-from playlake.storage.table import ParquetTable
-from playlake.storage.workspace import drop_work_tables, materialize, shared_folder, staged
+from playlake.storage.table import ParquetTable, of_load
+from playlake.storage.workspace import (
+    Succession,
+    drop_work_tables,
+    materialize,
+    shared_folder,
+    staged,
+)
 from tests.compare import assert_rows
-from tests.faults import failing, stops_midway
+from tests.faults import dying_in_overwrite, failing, stops_midway
 
 DDL = "value string, month int"
 
@@ -46,20 +52,64 @@ def test_a_load_is_appended_once_however_often_it_is_tried(table, rows):
     second = rows(("second", 1), ("second", 2))
     with stops_midway():
         table.append_once(failing(second, "value"), "two")
-    table.prepare_load(second, "two")
     assert_rows(table.read(), [("first", 1)])
 
     for _ in range(2):
         table.append_once(second, "two")
     assert_rows(table.read(), [("first", 1), ("second", 1), ("second", 2)])
+    assert_rows(table.read().where(of_load("one")), [("first", 1)])
 
 
 def test_a_half_published_load_is_finished(table, rows):
-    load = rows(("a", 1), ("b", 2))
-    table.prepare_load(load, "one")
-    Path(table.path, "_loads/one/month=1").rename(Path(table.path, "month=1"))
-    table.append_once(load, "one")
-    assert_rows(table.read(), [("a", 1), ("b", 2)])
+    table.append_once(rows(("a", 1)), "earlier")
+    table.append_once(rows(("a", 1)), "one")
+    Path(table.path, "_loads/done/one").unlink()
+    # A task that had finished when the application was killed.
+    stranded = f"{table.path}/_temporary/0/task_202011120000_0001_m_000000"
+    rows(("b", 2)).write.parquet(stranded, partitionBy="month")
+
+    table.append_once(rows(("a", 1), ("a", 1), ("b", 2)), "one")
+    assert_rows(table.read(), [("a", 1)] * 3 + [("b", 2)])
+
+
+def test_publishing_takes_no_more_calls_for_more_files(spark, table, monkeypatch):
+    client = type(spark.sparkContext._gateway._gateway_client)
+    calls, send = [], client.send_command
+
+    def counting(self, command, *args, **options):
+        calls.append(command.startswith("c"))
+        return send(self, command, *args, **options)
+
+    def calls_for(n_files):
+        load = spark.range(n_files).selectExpr("'a' AS value", "id AS month")
+        calls.clear()
+        table.append_once(load, f"files-{n_files}")
+        return sum(calls)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    assert calls_for(1) >= calls_for(40)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["month"]])
+def test_a_rewrite_that_dies_with_the_old_rows_gone_loses_nothing(
+    spark, tmp_path, rows, monkeypatch, partition_by
+):
+    table = ParquetTable(spark, str(tmp_path / "table"), DDL, partition_by)
+    table.replace(rows(("a", 1), ("b", 1), ("b", None)))
+    with dying_in_overwrite(monkeypatch, "table"):
+        table.rewrite(table.read().where("value = 'a'"), table.partitions_of(table.read()))
+    table.finish_rewrite()
+    assert_rows(table.read(), [("a", 1)])
+    assert not table.is_half_rewritten()
+
+
+def test_a_replaced_table_forgets_its_unfinished_rewrite(table, rows, monkeypatch):
+    table.replace(rows(("old", 1)))
+    with dying_in_overwrite(monkeypatch, "table"):
+        table.rewrite(table.read(), [(1,)])
+    table.replace(rows(("new", 1)))
+    table.finish_rewrite()
+    assert_rows(table.read(), [("new", 1)])
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "*"])
@@ -68,8 +118,9 @@ def test_a_load_name_cannot_point_elsewhere(table, rows, name):
         table.append_once(rows(("a", 1)), name)
 
 
-def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], "key", snapshot_every=3)
+@pytest.mark.parametrize("by", [None, "key"])
+def test_keyed_table_behaves_like_a_dictionary_across_folds(spark, tmp_path, by):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], by, fold_every=3)
     rng, states = random.Random(0), [{}]
     for version in range(8):
         changes = [(key, version, rng.random() < 0.3) for key in rng.sample([None, *range(6)], 4)]
@@ -78,8 +129,29 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path)
         state = states[-1] | {key: None if gone else value for key, value, gone in changes}
         states.append({key: value for key, value in state.items() if value is not None})
         assert_rows(table.read(), states[-1].items())
-    assert_rows(table.read(before=5), states[5].items())
+        assert_rows(table.read(before=version), states[-2].items())
     assert table.next_version() == 8
+    assert len(list(tmp_path.glob("changes/*"))) == 3
+
+
+def test_a_fold_that_dies_is_finished_by_the_next_upsert(spark, tmp_path, rows, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), DDL, ["month"], fold_every=1)
+    for version in range(2):
+        table.upsert(rows(("old", version)), version)
+    with dying_in_overwrite(monkeypatch, "base"):
+        table.upsert(rows(("new", 1)), 2)
+    with pytest.raises(OSError, match="being rewritten"):
+        table.read()
+    table.upsert(rows(("new", 1)), 2)
+    assert_rows(table.read(), [("old", 0), ("new", 1)])
+
+
+def test_a_loop_keeps_only_its_latest_work_tables(spark):
+    steps, rows = Succession("a-step", keep=2), spark.range(1)
+    for _ in range(4):
+        rows = steps.materialize(rows.selectExpr("id + 1 AS id"))
+    assert_rows(rows, [(4,)])
+    assert len(list(Path(shared_folder(spark)).glob("*/a-step-*"))) == 2
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path, rows):
