@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.plans.queries import lake_with_songplays
+from playlake.plans.lake import BY_MONTH, Lake
+from playlake.plans.queries import lake_from_archive, lake_with_songplays
 from playlake.reports import audience, catalog, charts, concurrency, loyalty, sessions
+from playlake.reports.mart import song_audience
+from playlake.reports.subscriptions import subscriber_ledger
 from playlake.sources.inputs import Inputs
 from playlake.storage.table import ParquetTable
 from playlake.storage.workspace import new_work_path
@@ -20,6 +23,27 @@ def star_month_report(
     return charts.month_by_artist(lake, year, month)
 
 
+def song_audience_mart(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """The stored monthly table of each song's listens and listeners by gender.
+
+    Dashboards read it without joining the star or being misled by its repeats. It is made from the
+    star in `lake_dir`, or else from one built from the archive.
+    """
+    lake = Lake(spark, lake_dir) if lake_dir else lake_from_archive(Inputs(spark, data_dir))
+    lake.song_audience.replace(song_audience(lake).hint("rebalance", *BY_MONTH))
+    return lake.song_audience.read()
+
+
+def paid_subscriber_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's paying users: opening, new, returned, downgraded, cancelled and closing.
+
+    Tells whether a change in subscribers comes from winning people or from keeping them.
+    """
+    return subscriber_ledger(Inputs(spark, data_dir).log_events())
+
+
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly top 20 songs, with last week's place and the weeks spent on the chart.
 
