@@ -1,8 +1,9 @@
 """Finding licences by the Dice coefficient between word bigrams of passages and of templates.
 
-A passage is a run of sentences or lines, so a notice is found inside a long document as well as
-on its own. Sets of `a` and `b` bigrams have a coefficient of at most `2 * min(a, b) / (a + b)`, so
-a passage is compared only with the templates whose size is within those bounds.
+A passage begins and ends where a sentence, a line or some template does, so a notice is found
+inside a long document as well as on its own. Sets of `a` and `b` bigrams have a coefficient of at
+most `2 * min(a, b) / (a + b)`, so a passage is compared only with the templates whose size is
+within those bounds.
 """
 
 import re
@@ -40,7 +41,7 @@ _EQUIVALENTS = {
 }
 _SENTENCE_BREAK = re.compile(r"\n|[.!?;:]\S{0,3}\s")
 _MATCHES = pa.list_(
-    pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+    pa.struct(dict(license=pa.string(), dice=pa.float64(), start=pa.int64(), end=pa.int64()))
 )
 
 
@@ -55,7 +56,7 @@ def scan_licenses(
     `templates` are pairs of a name and a text, by default the `standard_templates`. Case,
     punctuation, spacing and some spellings are ignored. Of matches that overlap, that with the most
     bigrams in common beyond those that differ stays, then the first name. Every row's whole text
-    is scanned by itself; a null or empty one has no match.
+    is scanned by itself; a null or empty one has no match, and an empty table stays empty.
     """
     scanner = _Scanner(list(standard_templates() if templates is None else templates), min_dice)
     return docs.withColumn("licenses", per_text(partial(map, scanner.scan), _MATCHES))
@@ -85,8 +86,10 @@ class _Scanner:
     def __init__(self, templates: list[tuple[str, str]], min_dice: float) -> None:
         words, hashes = _normalised(pa.array([text for _, text in templates], pa.string()))
         wordings = np.split(hashes[words.codes], words.bounds[1:-1])
-        sets = (np.unique(window_hashes(wording, (0, 1))) for wording in wordings)
-        named = [(name, bigrams) for (name, _), bigrams in zip(templates, sets) if len(bigrams)]
+        chains = [window_hashes(wording, (0, 1)) for wording in wordings]
+        self.openers = np.unique([chain[0] for chain in chains if len(chain)])
+        self.closers = np.unique([chain[-1] for chain in chains if len(chain)])
+        named = [(name, np.unique(own)) for (name, _), own in zip(templates, chains) if len(own)]
         self.templates = sorted(named, key=lambda template: len(template[1]))
         self.sizes = np.array([len(bigrams) for _, bigrams in self.templates], int)
         self.min_dice = min_dice
@@ -107,9 +110,11 @@ class _Scanner:
         found: list[list[tuple[_Match, int, int]]] = [[] for _ in range(len(texts))]
         strings = texts.to_pylist()
         for text, first, stop in self._regions(words, hashes, bigrams):
-            spans = words.spans(text, first, stop)
-            cuts = _sentence_bounds(strings[text], spans)
-            for match in _disjoint(self._matches(bigrams[first : stop - 1], cuts), stop - first):
+            spans, region = words.spans(text, first, stop), bigrams[first : stop - 1]
+            is_cut = _sentence_bounds(strings[text], spans)
+            is_cut[:-2] |= find_sorted(self.openers, region) >= 0
+            is_cut[2:] |= find_sorted(self.closers, region) >= 0
+            for match in _disjoint(self._matches(region, np.flatnonzero(is_cut)), len(spans)):
                 found[text].append((match, spans[match.first, 0], spans[match.stop - 1, 1]))
         rows = [[(m.license, m.dice, *span) for m, *span in sorted(own)] for own in found]
         return pa.array(rows, _MATCHES)
@@ -162,9 +167,9 @@ class _Scanner:
 
 
 def _sentence_bounds(text: str, spans: np.ndarray) -> np.ndarray:
-    """The numbers of the words that begin a sentence or line, with both ends of the region."""
+    """For the places around a region's words: true at its ends, and between sentences or lines."""
     gaps = spans.ravel()[1:-1].reshape(-1, 2).tolist()
-    return np.flatnonzero([True, *(bool(_SENTENCE_BREAK.search(text, *gap)) for gap in gaps), True])
+    return np.array([True, *(bool(_SENTENCE_BREAK.search(text, *gap)) for gap in gaps), True])
 
 
 def _previous_occurrences(values: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ def test_every_template_is_recognised_in_a_wrapped_comment(spark):
 
 def test_notices_are_located_anywhere_in_a_long_text(spark):
     notices = ["Released under the MIT licence", "All rights reserved"]
-    text = f"😀 {prose(0, 200_000)} {notices[0]}. {notices[1]}. {prose(1, 20)}"
+    text = f"😀 {prose(0, 200_000)} this software is {notices[0]} as published. {notices[1]}. x"
     (matches,) = scan(spark, [text])
     assert [text[match.start : match.end] for match in matches] == notices
 
@@ -40,19 +40,26 @@ def test_other_texts_have_no_licence(spark):
     assert scan(spark, ["All rights reserved"], templates=[]) == [[]]
 
 
-def test_size_bounds_lose_no_match_of_brute_force(spark):
-    def dice(one, other):
-        ours, theirs = set(pairwise(one.split())), set(pairwise(other.split()))
-        return 2 * len(ours & theirs) / (len(ours) + len(theirs))
+def best_match(text, templates):
+    """Every template against the whole text and each beginning of it that ends like a template."""
+    chain = list(pairwise(text.split()))
+    closers = {tuple(wording.split()[-2:]) for _, wording in templates} | {chain[-1]}
+    passages = [set(chain[: at + 1]) for at, bigram in enumerate(chain) if bigram in closers]
+    matches = []
+    for name, wording in templates:
+        theirs = set(pairwise(wording.split()))
+        ours = max(passages, key=lambda own: len(own & theirs) / (len(own) + len(theirs)))
+        if (dice := 2 * len(ours & theirs) / (len(ours) + len(theirs))) >= 0.8:
+            matches.append((len(ours ^ theirs) - len(ours & theirs), name, dice))
+    return [min(matches)[1:]] if matches else []
+
 
+def test_size_bounds_lose_no_match_of_brute_force(spark):
     draw = random.Random(0)
     templates = [(f"first {size}", prose(0, size)) for size in (8, 20, 45, 100)]
     sizes = [draw.randint(5, 100) for _ in range(200)]
     texts = [edited(prose(0, n), draw.sample(range(2, n - 2), n // 25)) for n in sizes]
-    expected = [
-        [(name, pytest.approx(dice(text, own))) for name, own in templates if dice(text, own) >= 0.8]
-        for text in texts
-    ]
+    expected = [best_match(text, templates) for text in texts]
     found = scan(spark, texts, templates=templates)
     assert [[match[:2] for match in matches] for matches in found] == expected
     assert any(expected) and not all(expected)
