@@ -5,6 +5,8 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 """
 
 import posixpath
+from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def sql_definition(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """The fixed columns of a query in plain DuckDB SQL, which may call a function `crc32`."""
+    return (resources.files(__package__) / "sql" / f"{query.__name__}.sql").read_text("utf-8")
+
+
 def is_held_out(n_folds: int) -> Column:
     """True for the fold of documents that models do not learn from. Null without a `doc_id`."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from playlake.llm.decontamination import find_overlaps
 from playlake.llm.queries import read_table
 from playlake.llm.secrets import find_secrets
 from playlake.storage.workspace import materialize
+from tests.compare import assert_rows
 from tests.llm.corpus import DOCUMENT_DDL, ODD_TEXTS, prose
 
 TABLES = {
@@ -94,6 +96,15 @@ def test_odd_rows_get_a_result(spark, odd_tables, query):
         assert len(rows) == (len(ODD_DOCUMENTS) if is_per_document else 1)
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.likelihood_scores])
+def test_query_returns_what_its_sql_does(spark, samples, query):
+    with duckdb.connect() as connection:
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
+        connection.read_parquet(f"{samples}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.sql_definition(query))
+        assert_rows(query(spark, samples).select(expected.columns), expected.fetchall())
+
+
 def test_secret_spans_are_listed_by_start_and_kind(spark, odd_tables):
     row = queries.secret_findings(spark, odd_tables).where("doc_id = 11").first()
     fixed = "assign:9:41,hex:9:41"
