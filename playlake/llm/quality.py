@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.batches import per_text, whole_text
+from playlake.llm.sampling import hash_sample
 from playlake.operators.joins import lookup
 from playlake.storage.workspace import staged
 
@@ -66,7 +67,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `quality_score`, from 0 to 1, in place of any column of that name.
 
-    Every row is scored on its whole text alone. A null or empty text has the score of margin 0.
+    Every row is scored on its whole text alone, however long, so equal texts score alike. A null
+    or empty text has the score of margin 0, and an empty table stays empty.
     """
     return docs.withColumn("quality_score", per_text(model.score_batches, pa.float64()))
 
@@ -83,7 +85,7 @@ def _examples(
     verdicts = labels.select(doc_id, F.col("quality").cast("double")).where("quality IN (0, 1)")
     agreed = verdicts.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     present = lookup(agreed.where("quality IN (0, 1)"), docs.select(doc_id), ["doc_id"], "semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = hash_sample(present, "doc_id", max_examples)
     labelled = docs.select(doc_id, whole_text()).join(F.broadcast(drawn), "doc_id")
     keyed = labelled.where(F.col("text") != "").withColumn("key", F.xxhash64("doc_id", "text"))
 
