@@ -44,8 +44,9 @@ def find_overlaps(
 
     Gives `doc_id`, `item_id`, the passage's `start` and `end` in code points, its `n_words`, and
     how many of them differ in `n_changed`. An item of 8 to 10 words must occur whole; a shorter
-    one, like a null text, matches nothing. Each row of `docs` is searched by itself, repeated
-    items count once, null ids are passed on, and other columns are ignored.
+    one, like a null text, matches nothing. Each row's whole text is searched by itself, repeated
+    items count once, null ids are passed on, and other columns are ignored. If either table is
+    empty, nothing is found.
     """
     found = (
         materialize(docs.select("doc_id", F.inline(overlaps)), "overlaps")

@@ -29,7 +29,8 @@ class JaccardJoin:
     Words lie between ASCII white space, with A to Z lower-cased, and shingles are told apart by a
     64-bit hash. A text with fewer words than `width` is one shingle. A null or blank text has the
     empty set and is linked with nothing. Rows with the same `doc_id` are one document, whose set is
-    the union of theirs; a row without one takes no part. Other columns are ignored.
+    the union of theirs; a row without one takes no part. Texts of any length are taken whole,
+    other columns are ignored, and an empty table gives empty results.
     """
 
     def __init__(

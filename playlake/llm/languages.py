@@ -99,6 +99,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     first name on ties. That one is `lang_pred`. Its score is its share when every language may
     compete, and so is low for mixed and for doubtful texts. Each row's whole text is judged alone.
     A text that is null or has no letter is `und` with score 0, as is any if nothing was learned.
+    An empty table stays empty.
     """
     batch_bytes = BATCH_BYTES * 8 // max(len(profiles.names), 8)
     result = per_text(partial(map, profiles.identify), _RESULT, batch_bytes)

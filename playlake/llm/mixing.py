@@ -37,7 +37,7 @@ class SourceMix:
 
     Words lie between ASCII white space, and a null text has none. Null is a source like any other,
     and a source without weight or words is not taken. Rows equal in id and text draw the same hash,
-    and so count as one long document. Other columns play no part.
+    and so count as one long document. Other columns play no part. An empty table mixes to nothing.
     """
 
     def __init__(

@@ -28,7 +28,8 @@ def score_likelihood(
     A null text is empty and has only its end. Repeated rows are each counted and scored, a null
     `doc_id` is passed on, and other columns are ignored. With nothing to learn from, every token
     is unknown and the scores are still finite. The counts of up to `max_common` tokens are sent to
-    the tasks and all others are joined, so the vocabulary may be of any size.
+    the tasks and all others are joined, so the vocabulary may be of any size. An empty table gives
+    no rows.
     """
     learned = F.coalesce(learn_from, F.lit(False))
     lexicon = count_lexicon(docs.where(learned), max_common)

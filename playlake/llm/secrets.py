@@ -52,6 +52,7 @@ _CHARACTER_CLASSES = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-
 _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|-")
 _SHORTEST_SECRET = 6
 _LONG_SECRET = 24
+_LONGEST_VALUE = 1024
 
 _SECRETS = pa.list_(
     pa.struct(
@@ -79,7 +80,8 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
     Each has a `kind`, `start` and `end` in code points, and a `score`. The `PATTERN_KINDS` score 1.
     A `literal` is assigned to the sensitive `name`, and a `constant` reaches it through variables.
-    Kinds may overlap. Every row's whole text is scanned by itself; a null one has no secrets.
+    Kinds may overlap. Every row's whole text is scanned by itself; a null or empty one has no
+    secrets, and an empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -147,14 +149,15 @@ def _value_of(assignment: Assignment, text: str, values: list[str]) -> str:
     """An assignment's characters. One that doubles again and again shrinks to its distinct ones."""
     inherited = "".join(values[source] for source in assignment.sources)
     value = inherited + "".join(text[start:end] for start, end in assignment.literals)
-    return value if len(value) <= 1024 else "".join(sorted(set(value) - {" "}))
+    return value if len(value) <= _LONGEST_VALUE else "".join(sorted(set(value) - {" "}))
 
 
 def _sensitivity(name: str) -> float:
     words = _WORD_BREAK.sub("_", name).lower()
     if _DESCRIPTIVE.search(words):
         return 0.0
-    return next((weight for rule, weight in _SENSITIVE_NAMES.items() if re.search(rule, words)), 0.0)
+    weights = (weight for rule, weight in _SENSITIVE_NAMES.items() if re.search(rule, words))
+    return max(weights, default=0.0)
 
 
 def _plausibility(value: str) -> float:

@@ -30,7 +30,8 @@ _WORD_END = r"(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=[\n,.;、。，])"
 # From the most cuts to none. What a rule matches is left out, for tokenizers that add a space.
 _CUT_RULES = (f"{_LONE_SPACE}|{_WORD_END}", _LONE_SPACE, f"{_LONE_SPACE} ", "(?!)")
 # Has every kind of cut, beside the characters that tokenizers like to join across one.
-_PROBE = "It's 1,024.5 km;  we don't\n\n go. E.g. (x), 'y' é́ z\r\n \t日本語、です。中文，a.b\nend "
+_PROBE = "It's 1,024.5 km;  we don't\n\n go. E.g. (x), 'y' "
+_PROBE += "é́ z\r\n \t日本語、です。中文，a.b\nend "
 
 Lengths = Callable[[list[str]], list[int]]
 
@@ -43,7 +44,7 @@ def count_tokens(
     `tokenizer` is a `.json` file of the tokenizers library or a sentencepiece `.model`, in `folder`
     (by default TOKENIZER_DIR) on the submitting machine. No special tokens are added, and nothing
     is truncated or padded. Every row is counted by itself; a null text counts as empty. A stretch
-    with no safe place to cut is encoded whole, however long.
+    with no safe place to cut is encoded whole, however long. An empty table stays empty.
     """
     path = Path(folder or os.environ["TOKENIZER_DIR"], tokenizer)
     if path.suffix not in _LOADERS:

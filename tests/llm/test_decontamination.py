@@ -14,9 +14,9 @@ def benchmark(spark, texts):
 
 def overlaps(text, item):
     """Whether some window agrees enough, with the item laid along the text in every way."""
-    ours, theirs = text.split(), item.split()
+    ours, theirs = dict(enumerate(text.split())), item.split()
     for shift in range(-len(theirs), len(ours)):
-        agree = [0 <= at + shift < len(ours) and ours[at + shift] == w for at, w in enumerate(theirs)]
+        agree = [ours.get(at) == word for at, word in enumerate(theirs, shift)]
         if any(sum(agree[at : at + WINDOW]) >= MIN_AGREEING for at in range(len(agree))):
             return True
     return False

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.jaccard import TILE_SIZE, JaccardJoin, drop_near_duplicates
 from playlake.llm.shingles import ordered_sets
+from tests.faults import flaky
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, plain_words, prose, with_ids
 
 
@@ -30,7 +31,7 @@ def brute_force(texts, width, threshold):
 
 
 def tangled_texts():
-    """Copies, chains of edits, texts near the threshold, and a passage that a third of them have."""
+    """Copies, chains of edits, texts near the threshold, and a passage that many of them have."""
     draw, texts = random.Random(1), [*ODD_TEXTS, *ODD_TEXTS, "A b", "a B", "a b c", "a " * 50]
     for seed in range(12):
         family = [prose(seed, draw.randint(20, 150))]
@@ -60,10 +61,11 @@ def test_the_join_equals_brute_force(spark, width, threshold, task_shingles):
     assert counts == {at: sum(at in pair for pair in links) for at, own in enumerate(sets) if own}
 
 
-def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+def test_a_pair_exactly_at_the_threshold_is_linked_even_if_tasks_are_retried(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [words[:20], words[:17], words[20:], words[20:36]]
-    join = JaccardJoin(documents(spark, map(" ".join, texts)), width=1, threshold=0.85)
+    docs = flaky(documents(spark, map(" ".join, texts)), "text")
+    join = JaccardJoin(docs, width=1, threshold=0.85)
     assert by_id(join.components(), "component_id") == [0, 0, 2, 3]
 
 

@@ -73,7 +73,8 @@ def test_hostile_texts_take_linear_time():
 
 
 def test_the_fixed_patterns_equal_their_plain_definitions(spark):
-    keyed = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    keyed = "(password|passwd|secret|token|api_?key)"
+    keyed += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(f"(?ai){keyed}", 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
     pieces = ["Token", "api_key", "ſecret", "AKIA", "0123456789ab", "0123456789", *"==: \"'\n😀"]
     draw = random.Random(0)
@@ -96,7 +97,7 @@ def test_the_fixed_patterns_equal_their_plain_definitions(spark):
 
 def test_redaction_masks_each_secret_once_and_changes_nothing_else(spark):
     long = prose(0, 200_000)
-    texts = [f'😀 {long} token = "{"5e" * 20}" end', "pwd='n0t-re@l'", "pwd='n0t-re@l'", *ODD_TEXTS]
+    texts = [f'😀 {long} token = "{"5e" * 20}" end', *["pwd='n0t-re@l'"] * 2, *ODD_TEXTS]
     redacted = redact_secrets(documents(spark, texts))
     masked = [f'😀 {long} token = "[SECRET]" end', "pwd='[SECRET]'", "pwd='[SECRET]'"]
     assert by_id(redacted, "text") == [*masked, *ODD_TEXTS]
