@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.plans.compaction import store_by_year
-from playlake.plans.dimensions import song_rows
+from playlake.plans.build import StarBuild
 from playlake.plans.lake import BY_MONTH, Lake
 from playlake.sources.inputs import Inputs
 from playlake.sources.schemas import NESTED_LOG_PATTERN
@@ -32,15 +31,14 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live fact table: arriving plays matched to the stored, compacted songs dimension.
+    """The live fact table: arriving plays matched to the stored songs dimension.
 
     Shows today's listening without waiting for the next build.
     """
     inputs = Inputs(spark, data_dir)
     lake = Lake.in_work_folder(spark)
-    store_by_year(lake, song_rows(inputs.song_records()))
-    job = LiveSongplays(spark, lake.path("live"), lake.songs_by_year)
-    return job.catch_up(inputs.log_event_stream())
+    StarBuild(lake, tables=["songs_dim"]).song_stage(inputs.song_records())
+    return LiveSongplays(spark, lake.path("live"), lake).catch_up(inputs.log_event_stream())
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
