@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,10 +78,16 @@ class StarBuild:
         log_pattern: str = NESTED_LOG_PATTERN,
     ) -> None:
         """Build from raw JSON. Songs come first, as the fact table reads the stored songs_dim."""
-        if self._songs_are_due():
-            self.song_stage(read_songs(songs, song_pattern))
+
+        def store_songs() -> None:
+            if self._songs_are_due():
+                self.song_stage(read_songs(songs, song_pattern))
+
         if self._logs_are_due():
-            self.log_stage(read_logs(logs, log_pattern, columns=STAR_LOG_COLUMNS))
+            events = read_logs(logs, log_pattern, columns=STAR_LOG_COLUMNS)
+            self.log_stage(events, while_reading=store_songs)
+        else:
+            store_songs()
 
     def from_archive(self, records: DataFrame, events: DataFrame) -> None:
         """Build from typed, columnar song records and log events."""
@@ -100,17 +106,28 @@ class StarBuild:
                 self._step(lake.artists_dim, lambda: artist_rows(unique).hint("rebalance")),
             )
 
-    def log_stage(self, events: DataFrame, read_once: bool = True) -> None:
+    def log_stage(
+        self,
+        events: DataFrame,
+        read_once: bool = True,
+        while_reading: Callable[[], None] = lambda: None,
+    ) -> None:
         """Write users_dim, date_dim and songplays.
 
         The tables need several passes over a few columns each. With `read_once` the plays are
-        first put in a columnar work table, so that JSON is parsed a single time.
+        first put in a columnar work table, so that JSON is parsed a single time. `while_reading`
+        runs beside that, before any table is written; the song stage leaves most cores free for it.
         """
         lake = self.lake
-        if self._is_due(lake.songplays) and not lake.songs_dim.folder.exists():
-            raise FileNotFoundError(f"{lake.songs_dim.path} is missing; run the song stage first")
         narrow = plays_of(events).select("user_id", *_PLAY_COLUMNS)
-        with staged(narrow, "plays") if read_once else nullcontext(narrow) as plays:
+        with ExitStack() as work_tables:
+            plays, _ = run_together(
+                lake.spark,
+                lambda: work_tables.enter_context(staged(narrow, "plays")) if read_once else narrow,
+                while_reading,
+            )
+            if self._is_due(lake.songplays) and not lake.songs_dim.folder.exists():
+                raise FileNotFoundError(f"{lake.root} has no songs_dim; run the song stage first")
             run_together(
                 lake.spark,
                 self._step(lake.users_dim, lambda: user_rows(plays)),

@@ -136,9 +136,13 @@ def log_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     none is first given that of the archive.
     """
     inputs, lake = Inputs(spark, data_dir), _lake_at(spark, output_dir)
-    if not lake.songs_dim.folder.exists():
-        StarBuild(lake).song_stage(inputs.song_records())
-    log_run(spark, data_dir, lake.root)
+
+    def provide_songs() -> None:
+        if not lake.songs_dim.folder.exists():
+            StarBuild(lake).song_stage(inputs.song_records())
+
+    events = read_logs(inputs.log_delivery(), columns=STAR_LOG_COLUMNS)
+    StarBuild(lake).log_stage(events, while_reading=provide_songs)
     return lake.songplays.read()
 
 
