@@ -2,7 +2,6 @@ import random
 import textwrap
 from itertools import pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from playlake.llm.license_templates import standard_templates
