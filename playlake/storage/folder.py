@@ -48,6 +48,11 @@ class Folder:
         """Create an empty marker file. False if it was there already."""
         return self._fs.createNewFile(self._entry(name))
 
+    def change_mark(self, name: str, new_name: str) -> None:
+        """Turn one marker into another in a single step."""
+        if not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not turn {name} into {new_name} in {self.path}")
+
     def _entry(self, name: str):
         return self._handle.suffix(f"/{name}")
 

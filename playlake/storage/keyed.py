@@ -2,7 +2,7 @@
 
 An upsert stores only the rows it changes, in the next of a few folders that are used in turn.
 Before they run out, their changes are folded into the partitions of the base table that they
-touch. So neither a write nor a read costs more as the table ages, and no old version is kept.
+touch. So neither a write nor a read costs more as the table ages, and old versions do not pile up.
 """
 
 import posixpath
@@ -19,6 +19,7 @@ from playlake.storage.folder import Folder
 from playlake.storage.table import ParquetTable, no_rows, typed_columns
 
 _VERSION = "_VERSION_"
+_FOLDED = "_FOLDED_"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ class KeyedTable:
         return StructType.fromDDL(self.ddl)
 
     def next_version(self) -> int:
-        return max([-1, *self._first_version(), *self._changed_versions()]) + 1
+        folded = self._marked("changes/*/", _FOLDED)
+        return max([-1, *self._first_version(), *folded, *self._changed_versions()]) + 1
 
     def read(
         self, before: int | None = None, partitions: Collection[int | None] | None = None
@@ -83,13 +85,13 @@ class KeyedTable:
             self._fold(earlier)
 
     def _fold(self, versions: Sequence[int]) -> None:
-        """Applying the later changes again does no harm, so the oldest is cleared first."""
+        """Applying the later changes again does no harm, so the oldest is retired first."""
         changes = self._changes(versions)
         touched = self._base.partitions_of(changes)
         stored = self._base.read_partitions(touched) if self.partition_key else self._base.read()
         self._base.rewrite(self._laid_out(self._apply(changes, stored)), touched)
-        for slot in map(self._slot, versions):
-            slot.replace(no_rows(self.spark, slot.schema))
+        for version in versions:
+            self._slot(version).folder.change_mark(f"{_VERSION}{version}", f"{_FOLDED}{version}")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.select(*typed_columns(self.schema)).hint("rebalance", *self._base.partition_by)
@@ -109,14 +111,15 @@ class KeyedTable:
 
     def _first_version(self, before: int | None = None) -> list[int]:
         """The version that made the base table, if any."""
-        return self._marked(f"{_VERSION}*", before)
+        return self._marked("", _VERSION, before)
 
     def _changed_versions(self, before: int | None = None) -> list[int]:
         """The finished versions that are not yet folded into the base table, oldest first."""
-        return self._marked(f"changes/*/{_VERSION}*", before)
+        return self._marked("changes/*/", _VERSION, before)
 
-    def _marked(self, pattern: str, before: int | None) -> list[int]:
-        versions = (int(name.removeprefix(_VERSION)) for name in self._folder.matching(pattern))
+    def _marked(self, folders: str, marker: str, before: int | None = None) -> list[int]:
+        names = self._folder.matching(f"{folders}{marker}*")
+        versions = (int(name.removeprefix(marker)) for name in names)
         return sorted(version for version in versions if before is None or version < before)
 
     def _slot(self, version: int) -> ParquetTable:

@@ -20,7 +20,8 @@ Partition = Sequence[int | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BEGUN = "_loads/begun"
 _DONE = "_loads/done"
-_COMPLETE = "_COMPLETE"
+_PENDING = "_PENDING"
+_SETTLED = "_SETTLED"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -98,7 +99,7 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that `rows` has nothing for."""
         if self.is_half_rewritten():
-            self._clear_spare()
+            self._spare.folder.change_mark(_PENDING, _SETTLED)
         self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
@@ -122,27 +123,29 @@ class ParquetTable:
         They are first written beside the table, where `finish_rewrite` finds them after a crash.
         """
         self._spare.replace(rows)
-        if self._spare_plan.exists():
-            self._write_nothing(self._spare_plan)
         for partition in filter(None, partitions):
-            self._spare_plan.mark(f"partitions/{','.join(map(str, partition))}")
-        self._spare_plan.mark(_COMPLETE)
+            self._spare.folder.mark(f"_partitions/{','.join(map(str, partition))}")
+        self._spare.folder.mark(_PENDING)
         self.finish_rewrite()
+        self._write_nothing(self._spare.folder)
 
     def is_half_rewritten(self) -> bool:
-        return self._spare_plan.has(_COMPLETE)
+        return self._spare.folder.has(_PENDING)
 
     def finish_rewrite(self) -> None:
-        """Put the rows of a `rewrite` in place, if there is one that has not ended."""
+        """Put the rows of a `rewrite` in place, if there is one that has not ended.
+
+        The copy that the stopped run made stays until the next rewrite takes its place.
+        """
         if not self.is_half_rewritten():
             return
         if self.partition_by:
-            listed = (name.split(",") for name in self._spare_plan.child("partitions").names())
+            listed = (name.split(",") for name in self._spare.folder.child("_partitions").names())
             partitions = [[None if v == "None" else int(v) for v in values] for values in listed]
             self.replace_partitions(self._spare.read(), partitions)
         else:
             self._overwrite(self._spare.read(), "static")
-        self._clear_spare()
+        self._spare.folder.change_mark(_PENDING, _SETTLED)
 
     def append_once(
         self, rows: DataFrame, load: str, lay_out: Callable[[DataFrame], DataFrame] | None = None
@@ -182,18 +185,9 @@ class ParquetTable:
 
     @cached_property
     def _spare(self) -> "ParquetTable":
-        path = posixpath.join(posixpath.dirname(self.path), f"_spare_{self.name}", "rows")
+        path = posixpath.join(posixpath.dirname(self.path), f"_spare_{self.name}")
         return ParquetTable(self.spark, path, self.ddl, self.partition_by)
 
-    @cached_property
-    def _spare_plan(self) -> Folder:
-        return Folder(self.spark, posixpath.join(posixpath.dirname(self._spare.path), "plan"))
-
-    def _clear_spare(self) -> None:
-        """The plan goes first, so that it never vouches for rows that are partly gone."""
-        self._write_nothing(self._spare_plan)
-        self._write_nothing(self._spare.folder)
-
     def _write_nothing(self, folder: Folder) -> None:
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
         nothing.write.mode("overwrite").parquet(folder.path)
