@@ -25,7 +25,7 @@ def repeat_rows(
     last = F.least(F.col("_first") + RUN_LENGTH - 1, F.col(times))
     return (
         runs.hint("rebalance", *cluster_by, "_first")
-        .sortWithinPartitions(*cluster_by, *sort_by)
+        .sortWithinPartitions(*cluster_by, *sort_by, "_first")
         .withColumn("copy_no", F.explode(F.sequence("_first", last)))
         .drop("_first")
     )
