@@ -1,7 +1,8 @@
 """Exact token counts. Texts are encoded inside Arrow functions, and only lengths come back.
 
-Long texts are cut into pieces where no token can cross, and pieces are encoded in batches of
-equal bytes, so a task's memory follows neither the number nor the length of its texts.
+Texts are cut into pieces wherever no token can cross, and pieces are encoded in batches of equal
+bytes, so the tokenizer's memory follows neither the number nor the length of the texts. Most pieces
+are words that come again and again, so a task remembers their lengths and encodes only new ones.
 """
 
 import os
@@ -10,18 +11,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from playlake.llm.arrays import balanced_slices, bounds_of
+from playlake.llm.arrays import balanced_slices
 from playlake.llm.batches import per_text
 
-PIECE_CHARS = 8 << 10
-ENCODE_BYTES = 128 << 10
+ENCODE_BYTES = 32 << 10
+# A task forgets the lengths it knows once their pieces have so many bytes.
+REMEMBERED_BYTES = 4 << 20
 
 # A single space between two visible characters. U+2581 is how some tokenizers write a space.
 _LONE_SPACE = r"(?<=[^\s▁])(?= [^\s▁])"
@@ -37,7 +38,7 @@ Lengths = Callable[[list[str]], list[int]]
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: str, folder: str | None = None, piece_chars: int = PIECE_CHARS
+    docs: DataFrame, tokenizer: str, folder: str | None = None, remember: int = REMEMBERED_BYTES
 ) -> DataFrame:
     """Add each text's `n_bytes` in UTF-8 and `n_tokens`, in place of columns of those names.
 
@@ -50,7 +51,7 @@ def count_tokens(
     if path.suffix not in _LOADERS:
         raise ValueError(f"{tokenizer} is none of {', '.join(_LOADERS)}")
     load, model = _LOADERS[path.suffix], path.read_bytes()
-    counter = _Counter(load, model, _safe_cuts(load(model)), piece_chars)
+    counter = _Counter(load, model, _safe_cuts(load(model)), remember)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": per_text(counter.count, pa.int64())})
 
@@ -78,16 +79,22 @@ class _Counter:
     load: Callable[[bytes], Lengths]
     model: bytes
     cuts: re.Pattern
-    piece_chars: int
+    remember: int
 
     def count(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lengths_of = self.load(self.model)
+        known: dict[str, int] = {}
+        n_bytes = 0
         for batch in batches:
-            cut = [list(_pieces(text, self.cuts, self.piece_chars)) for text in batch.to_pylist()]
-            pieces = [piece for text in cut for piece in text]
-            parts = balanced_slices([len(piece.encode()) for piece in pieces], ENCODE_BYTES)
-            lengths = [length for part in parts for length in lengths_of(pieces[part])]
-            yield pa.array(np.diff(bounds_of(lengths)[bounds_of(list(map(len, cut)))]))
+            if n_bytes > self.remember:
+                known, n_bytes = {}, 0
+            texts = [self.cuts.split(text) for text in batch.to_pylist()]
+            new = list(set().union(*texts).difference(known))
+            sizes = [len(piece.encode()) for piece in new]
+            for part in balanced_slices(sizes, ENCODE_BYTES):
+                known.update(zip(new[part], lengths_of(new[part])))
+            n_bytes += sum(sizes)
+            yield pa.array([sum(map(known.get, pieces)) for pieces in texts], pa.int64())
 
 
 def _safe_cuts(lengths_of: Lengths) -> re.Pattern:
@@ -99,11 +106,3 @@ def _safe_cuts(lengths_of: Lengths) -> re.Pattern:
 
     rules = map(re.compile, _CUT_RULES)
     return next(rule for rule in rules if all(map(is_safe, rule.finditer(_PROBE))))
-
-
-def _pieces(text: str, cuts: re.Pattern, piece_chars: int) -> Iterator[str]:
-    start = 0
-    while cut := cuts.search(text, start + piece_chars):
-        yield text[start : cut.start()]
-        start = cut.end()
-    yield text[start:]

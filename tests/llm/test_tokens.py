@@ -29,13 +29,14 @@ def whole_counts(tokenizer, texts):
 
 
 @pytest.mark.parametrize("tokenizer", TOKENIZERS)
-@pytest.mark.parametrize("piece_chars", [1, tokens.PIECE_CHARS])
-def test_counts_equal_those_of_whole_texts(spark, tokenizer, piece_chars):
+@pytest.mark.parametrize("remember", [0, tokens.REMEMBERED_BYTES])
+def test_counts_equal_those_of_whole_texts(spark, configure, tokenizer, remember):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     draw = random.Random(0)
     texts = ["".join(draw.choices([*FRAGMENTS, "<|endoftext|>"], k=80)) for _ in range(400)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose(0, 50_000), "x" * 20_000, "語の語。" * 5000]
     docs = documents(spark, texts).withColumn("n_tokens", F.lit("old"))
-    counted = count_tokens(docs, tokenizer, piece_chars=piece_chars)
+    counted = count_tokens(docs, tokenizer, remember=remember)
 
     filled = [text or "" for text in texts]
     sizes = [len(text.encode()) for text in filled]
@@ -47,7 +48,7 @@ def test_counts_equal_those_of_whole_texts(spark, tokenizer, piece_chars):
 def test_long_texts_are_cut(tokenizer):
     path = file_of(tokenizer)
     cuts = tokens._safe_cuts(tokens._LOADERS[path.suffix](path.read_bytes()))
-    assert max(map(len, tokens._pieces(prose(0, 5000), cuts, 100))) < 110
+    assert max(map(len, cuts.split(prose(0, 5000)))) < 10
 
 
 def test_batches_are_balanced_by_size():
