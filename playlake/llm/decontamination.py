@@ -4,33 +4,39 @@ A document overlaps a benchmark item where 11 of 13 consecutive words agree, wha
 and punctuation. Both sides are hashed through masks that ignore some positions, the hashes are
 joined, and the words around each hit are compared.
 
-The join is done on the corpus's side, so texts are not shuffled. A benchmark of more than
-`shard_bytes` is cut into shards of that size, and the corpus is read once for each.
+The seeds of a benchmark of up to `broadcast_bytes` go to the tasks that read the corpus, and
+nothing is shuffled. A larger one is joined by a shuffle, with the same results. Either way, the
+corpus is searched once.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.columns import total
 from playlake.llm.arrays import balanced_slices, ranges
 from playlake.llm.batches import per_text, whole_text
-from playlake.llm.words import letters_and_digits, split_words, top_bits, window_hashes
+from playlake.llm.seed_join import passages, text_digest, verified_hits
+from playlake.llm.seeds import (
+    BEYOND_DOCUMENT,
+    BEYOND_ITEM,
+    MASKS,
+    MAX_CHANGED,
+    WINDOW,
+    SeededTexts,
+    SeedFilter,
+    filter_bits,
+    good_windows,
+)
 from playlake.operators.joins import lookup
 from playlake.storage.workspace import materialize
 
-WINDOW = 13
-MIN_AGREEING = 11
-# Wherever two words of a window differ, one of these masks fits into it with no 1 on either.
-MASKS = ("11101011", "11001111")
-SHARD_BYTES = 8 << 20
+BROADCAST_BYTES = 8 << 20
 
-_FILTER_BITS = 24
 _HITS_AT_ONCE = 1 << 16
 _OVERLAPS = pa.list_(
     pa.struct({name: pa.int64() for name in ("item_id", "start", "end", "n_words", "n_changed")})
@@ -38,7 +44,7 @@ _OVERLAPS = pa.list_(
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, benchmark: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """A row per passage that a document shares with the `text` of a benchmark's `item_id`.
 
@@ -48,110 +54,79 @@ def find_overlaps(
     items count once, null ids are passed on, and other columns are ignored. If either table is
     empty, nothing is found.
     """
-    found = (
-        materialize(docs.select("doc_id", F.inline(overlaps)), "overlaps")
-        for overlaps in _searches(*_sharded(benchmark, shard_bytes))
-    )
-    return reduce(DataFrame.union, found)
+    items, texts = _items(benchmark), docs.select(F.col("doc_id").cast("long"), "text")
+    if _n_bytes(items) <= broadcast_bytes:
+        return materialize(texts.select("doc_id", F.inline(_overlaps_with(items))), "overlaps")
+    return passages(verified_hits(texts, items))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, benchmark: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows in whose text `find_overlaps` finds nothing, unchanged."""
-    items, n_shards = _sharded(benchmark, shard_bytes)
-    searches = _searches(items, n_shards)
-    if n_shards == 1:
-        return docs.where(F.size(next(searches)) == 0)
-    digest = F.sha2(whole_text(), 256).alias("digest")
-    leaks = (
-        materialize(docs.where(F.size(overlaps) > 0).select(digest).distinct(), "leaks")
-        for overlaps in searches
-    )
-    rows = docs.select(digest, F.struct("*").alias("row"))
-    return lookup(rows, reduce(DataFrame.union, leaks), ["digest"], "left_anti").select("row.*")
-
-
-def _sharded(benchmark: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
-    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0]
-    return items.where(F.col("text") != ""), math.ceil((n_bytes or 1) / shard_bytes)
-
-
-def _searches(items: DataFrame, n_shards: int) -> Iterator[Column]:
-    """For one shard after the other, the column of each text's overlaps with it."""
-    for shard in range(n_shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        index = _SeedIndex(own.distinct().toArrow().sort_by("item_id"))
-        yield per_text(partial(map, index.overlaps), _OVERLAPS)
+    items = _items(benchmark)
+    if _n_bytes(items) <= broadcast_bytes:
+        return docs.where(F.size(_overlaps_with(items)) == 0)
+    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    leaks = materialize(verified_hits(texts, items).select("digest").distinct(), "leaks")
+    rows = docs.select(text_digest(), F.struct("*").alias("row"))
+    return lookup(rows, leaks, ["digest"], "left_anti").select("row.*")
 
 
-class _Side:
-    """The hashed words of a batch of documents or of benchmark items."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), whole_text()).where(F.col("text") != "")
 
-    def __init__(self, texts: pa.Array) -> None:
-        self.words = split_words(texts, letters_and_digits)
-        self.hashes = self.words.hashes()
 
-    def seeds(self, mask: str) -> np.ndarray:
-        return window_hashes(self.hashes, [at for at, bit in enumerate(mask) if bit == "1"])
+def _n_bytes(items: DataFrame) -> int:
+    return items.agg(total(F.octet_length("text"))).first()[0]
 
-    def text_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.words.bounds, positions, "right") - 1
 
-    def around(self, positions: np.ndarray, outside: int) -> np.ndarray:
-        """Per position, the words of all windows that hold it, with `outside` beyond its text."""
-        texts = self.text_at(positions)[:, None]
-        near = positions[:, None] + np.arange(1 - WINDOW, WINDOW)
-        inside = (self.words.bounds[texts] <= near) & (near < self.words.bounds[texts + 1])
-        return np.where(inside, self.hashes.take(near, mode="clip"), outside)
+def _overlaps_with(items: DataFrame) -> Column:
+    """The column of each text's overlaps with items that are known to fit into a task."""
+    index = _SeedIndex(items.distinct().toArrow().sort_by("item_id"))
+    return per_text(partial(map, index.overlaps), _OVERLAPS)
 
 
 class _SeedIndex:
-    """A benchmark shard's seeds in order of their hash, behind a bit filter."""
+    """A benchmark's seeds in order of their hash, behind a Bloom filter."""
 
     def __init__(self, items: pa.Table) -> None:
         self.item_ids = items["item_id"].to_pylist()
-        self.items = _Side(items["text"])
-        self.needed = np.minimum(self.items.words.counts, MIN_AGREEING)
+        self.items = SeededTexts(items["text"], BEYOND_ITEM)
+        self.needed = self.items.needed()
         self.seeds: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        owners = self.items.words.owners()
-        is_taken = np.zeros(1 << _FILTER_BITS, bool)
         for mask in MASKS:
-            seeds = self.items.seeds(mask)
-            whole = np.flatnonzero(owners[: len(seeds)] == owners[len(mask) - 1 :])
-            positions = whole[np.argsort(seeds[whole])]
-            self.seeds[mask] = seeds[positions], positions
-            is_taken[top_bits(seeds[whole], _FILTER_BITS)] = True
-        self.filter = np.packbits(is_taken, bitorder="little")
+            positions, seeds = self.items.seeds(mask)
+            order = np.argsort(seeds)
+            self.seeds[mask] = seeds[order], positions[order]
+        known = np.concatenate([seeds for seeds, _ in self.seeds.values()])
+        n_bits = filter_bits(len(known))
+        self.filter = SeedFilter.of_marks(*SeedFilter.marks(known, n_bits), n_bits)
 
     def overlaps(self, texts: pa.Array) -> pa.Array:
-        docs = _Side(texts)
+        docs = SeededTexts(texts, BEYOND_DOCUMENT)
         alignments: set[tuple[int, int, int]] = set()
         for ours, theirs in self._hits(docs):
-            agrees = docs.around(ours, outside=0) == self.items.around(theirs, outside=1)
-            best = sliding_window_view(agrees, WINDOW, axis=1).sum(axis=2).max(axis=1)
             items = self.items.text_at(theirs)
+            good = good_windows(docs.around(ours) == self.items.around(theirs), self.needed[items])
             hits = np.column_stack([docs.text_at(ours), items, ours - theirs])
-            alignments.update(map(tuple, hits[best >= self.needed[items]].tolist()))
+            alignments.update(map(tuple, hits[good.any(axis=1)].tolist()))
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text, item, shift in sorted(alignments):
             found[text] += self._passages(docs, text, item, shift)
         return pa.array(found, _OVERLAPS)
 
-    def _hits(self, docs: _Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _hits(self, docs: SeededTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions in documents and in items that have a seed in common, some at a time."""
         for mask, (known, positions) in self.seeds.items():
-            seeds = docs.seeds(mask)
-            bits = top_bits(seeds, _FILTER_BITS)
-            likely = np.flatnonzero(self.filter[bits >> 3] >> (bits & 7) & 1)
-            firsts = np.searchsorted(known, seeds[likely])
-            counts = np.searchsorted(known, seeds[likely], "right") - firsts
+            likely, seeds = docs.seeds(mask, self.filter)
+            firsts = np.searchsorted(known, seeds)
+            counts = np.searchsorted(known, seeds, "right") - firsts
             for part in balanced_slices(counts, _HITS_AT_ONCE):
                 theirs = positions[ranges(firsts[part], counts[part])]
                 yield np.repeat(likely[part], counts[part]), theirs
 
-    def _passages(self, docs: _Side, text: int, item: int, shift: int) -> Iterator[tuple]:
+    def _passages(self, docs: SeededTexts, text: int, item: int, shift: int) -> Iterator[tuple]:
         """The runs of good windows where an item lies along a text, `shift` words on."""
         first = max(docs.words.bounds[text], self.items.words.bounds[item] + shift)
         stop = min(docs.words.bounds[text + 1], self.items.words.bounds[item + 1] + shift)
@@ -159,7 +134,7 @@ class _SeedIndex:
         window = np.ones(WINDOW, int)
         in_good = np.convolve(np.convolve(agrees, window) >= self.needed[item], window, "valid")
         matched = first + np.flatnonzero(agrees & (in_good > 0))
-        breaks = np.flatnonzero(np.diff(matched) > WINDOW - MIN_AGREEING + 1) + 1
+        breaks = np.flatnonzero(np.diff(matched) > MAX_CHANGED + 1) + 1
         for run in np.split(matched, breaks):
             spans = docs.words.spans(text, run[0], run[-1] + 1)
             yield self.item_ids[item], spans[0, 0], spans[-1, 1], len(spans), len(spans) - len(run)

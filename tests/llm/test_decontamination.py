@@ -4,10 +4,17 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm.decontamination import MIN_AGREEING, WINDOW, drop_contaminated, find_overlaps
+from playlake.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_overlaps
+from playlake.llm.seeds import MIN_AGREEING, WINDOW
+from tests.faults import flaky
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_ids
 
 
+@pytest.fixture(params=[BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
+def limit(request):
+    return request.param
+
+
 def benchmark(spark, texts):
     return documents(spark, texts).toDF("item_id", "text")
 
@@ -22,22 +29,21 @@ def overlaps(text, item):
     return False
 
 
-def test_the_masks_miss_no_window_with_two_substitutions(spark):
+def test_the_masks_miss_no_window_with_two_substitutions(spark, limit):
     item = prose(0, WINDOW)
     changes = [*combinations(range(WINDOW), 2), *combinations(range(WINDOW), 3)]
     docs = documents(spark, (f"before {edited(item, places)} after" for places in changes))
-    found = by_id(find_overlaps(docs, benchmark(spark, [item])), "doc_id")
+    found = by_id(find_overlaps(docs, benchmark(spark, [item]), limit), "doc_id")
     assert found == [number for number, places in enumerate(changes) if len(places) == 2]
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 100])
-def test_the_search_equals_brute_force_on_a_tiny_vocabulary(spark, shard_bytes):
+def test_the_search_equals_brute_force_on_a_tiny_vocabulary(spark, limit):
     draw = random.Random(0)
     texts = [" ".join(draw.choices("abc", k=draw.randint(0, 60))) for _ in range(150)]
     items = [" ".join(draw.choices("abc", k=draw.randint(11, 30))) for _ in range(6)]
     expected = {(d, i) for d, t in enumerate(texts) for i, b in enumerate(items) if overlaps(t, b)}
     docs = documents(spark, texts).withColumns({"row": F.lit(1), "digest": F.lit(2)})
-    inputs = docs, benchmark(spark, items), shard_bytes
+    inputs = docs, benchmark(spark, items), limit
 
     assert {row[:2] for row in find_overlaps(*inputs).collect()} == expected
     clean = sorted(set(range(len(texts))) - {doc_id for doc_id, _ in expected})
@@ -45,29 +51,42 @@ def test_the_search_equals_brute_force_on_a_tiny_vocabulary(spark, shard_bytes):
     assert sorted(drop_contaminated(*inputs).collect()) == [(at, texts[at], 1, 2) for at in clean]
 
 
-def test_a_passage_is_located_despite_case_punctuation_and_substitutions(spark):
+def test_a_passage_is_located_despite_case_punctuation_and_substitutions(spark, limit):
     item = prose(0, 40)
     passage = edited(item, [9, 20, 31]).upper().replace(" ", ",\n“")
     text = f"😀 {prose(1, 200_000)} {passage} {prose(2, 30)}"
-    (found,) = find_overlaps(documents(spark, [text]), benchmark(spark, [item])).collect()
+    (found,) = find_overlaps(documents(spark, [text]), benchmark(spark, [item]), limit).collect()
     assert (text[found.start : found.end], found.n_words, found.n_changed) == (passage, 40, 3)
 
 
-def test_short_items_must_occur_whole_and_tiny_ones_are_ignored(spark):
+def test_short_items_must_occur_whole_and_tiny_ones_are_ignored(spark, limit):
     short, tiny = prose(0, 9), prose(1, 7)
     docs = documents(spark, [f"so {short}", edited(short, [3]), tiny, *ODD_TEXTS])
-    found = find_overlaps(docs, benchmark(spark, [short, tiny, *ODD_TEXTS]))
+    found = find_overlaps(docs, benchmark(spark, [short, tiny, *ODD_TEXTS]), limit)
     assert [row[:2] for row in found.collect()] == [(0, 0)]
 
 
-def test_a_passage_is_not_pieced_together_from_neighbouring_rows(spark):
+def test_a_passage_is_not_pieced_together_from_neighbouring_rows(spark, limit):
     words = prose(0, 18).split()
     docs = documents(spark, [" ".join(words[:9]), " ".join(words[9:])]).coalesce(1)
-    assert find_overlaps(docs, benchmark(spark, [" ".join(words)])).isEmpty()
+    assert find_overlaps(docs, benchmark(spark, [" ".join(words)]), limit).isEmpty()
 
 
-def test_repeated_documents_count_each_and_repeated_items_once(spark):
+def test_repeated_documents_count_each_and_repeated_items_once(spark, limit):
     rows = with_ids(spark, [(None, prose(0, 20))] * 2).withColumn("start", F.lit(0))
-    found = find_overlaps(rows, rows.withColumnRenamed("doc_id", "item_id"))
+    found = find_overlaps(rows, rows.withColumnRenamed("doc_id", "item_id"), limit)
     assert [row[:2] for row in found.collect()] == [(None, None)] * 2
-    assert drop_contaminated(rows, benchmark(spark, [])).count() == 2
+    assert drop_contaminated(rows, benchmark(spark, []), limit).count() == 2
+
+
+def test_both_joins_give_the_same_passages_even_with_a_full_filter_and_retries(spark, monkeypatch):
+    draw = random.Random(1)
+    items = [prose(seed, 120) for seed in range(4)]
+    texts = [edited(item, draw.sample(range(120), n)) for item in items for n in range(0, 40, 2)]
+    docs = documents(spark, [*texts, "b a " * 20])
+    tests = benchmark(spark, [*items, *items, "a b " * 12])
+    expected = sorted(find_overlaps(docs, tests).collect())
+    assert len(expected) > 2 * len(texts)
+
+    monkeypatch.setattr("playlake.llm.seed_join.filter_bits", lambda n_seeds: 0)
+    assert sorted(find_overlaps(flaky(docs, "text"), tests, 0).collect()) == expected
