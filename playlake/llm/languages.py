@@ -24,7 +24,8 @@ from playlake.llm.words import code_points, letters, split_words, top_bits, wind
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 BUCKET_BITS = 17
-EM_STEPS = 10
+# Proportions have converged once a step adds less than this to the log-likelihood per word.
+TOLERANCE = 1e-5
 # What one more language must add to the log-likelihood: this much, and this much per word.
 PENALTY = 4.0
 PENALTY_PER_WORD = 0.02
@@ -160,17 +161,25 @@ def _select_languages(likelihoods: np.ndarray, sizes: np.ndarray) -> tuple[np.nd
 def _fit_shares(
     likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's shares of its allowed languages, and their log-likelihood."""
-    shares = allowed / allowed.sum(axis=0)
-    for _ in range(EM_STEPS):
-        joint = np.repeat(shares.astype(np.float32), sizes, axis=1)
+    """Each text's shares of its allowed languages, and their log-likelihood.
+
+    Every text takes the steps that it needs to converge, whatever else is in the batch.
+    """
+    shares, fit = allowed / allowed.sum(axis=0), np.full(len(sizes), -np.inf)
+    rising = np.arange(len(sizes))
+    while len(rising):
+        joint = np.repeat(shares[:, rising].astype(np.float32), sizes, axis=1)
         joint *= likelihoods
         of_words = joint.sum(axis=0)
         joint /= of_words
-        expected = _sum_per_text(joint, sizes)
-        shares = expected / expected.sum(axis=0)
-    return shares, _sum_per_text(np.log(of_words), sizes)
+        expected, reached = _sum_per_text(joint, sizes), _sum_per_text(np.log(of_words), sizes)
+        goes_on = reached - fit[rising] > TOLERANCE * sizes
+        shares[:, rising], fit[rising] = expected / expected.sum(axis=0), reached
+        if not goes_on.all():
+            likelihoods = likelihoods.compress(np.repeat(goes_on, sizes), axis=1)
+            rising, sizes = rising[goes_on], sizes[goes_on]
+    return shares, fit
 
 
 def _sum_per_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, bounds_of(sizes)[:-1], axis=-1).astype(float)
+    return np.add.reduceat(values, bounds_of(sizes)[:-1], axis=-1, dtype=float)

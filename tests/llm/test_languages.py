@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm.languages import fit_languages, identify_languages
+from playlake.llm.languages import _fit_shares, fit_languages, identify_languages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 # Made-up languages, the first two with most of their letters in common.
@@ -56,3 +57,17 @@ def test_with_no_profiles_or_equal_ones(spark, rows, expected):
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_languages(labelled(spark, [("a", "x"), ("b", "y")]), max_languages=1)
+
+
+def test_the_proportions_of_close_languages_reach_the_maximum_of_the_likelihood():
+    words = np.repeat(np.float32([[1, 0.5], [0.5, 1]]), [630, 370], axis=1)
+    grid = np.linspace(0, 1, 1001)
+    fits = np.log(np.column_stack([grid, 1 - grid]) @ words).sum(axis=1)
+    shares, fit = _fit_shares(words, np.array([1000]), np.ones((2, 1)))
+    assert fit[0] == pytest.approx(fits.max(), abs=0.2)
+    assert shares[0, 0] == pytest.approx(grid[fits.argmax()], abs=0.025)
+
+    beside_another, _ = _fit_shares(
+        np.hstack([words[:, :5], words]), np.array([5, 1000]), np.ones((2, 2))
+    )
+    assert beside_another[:, 1] == pytest.approx(shares[:, 0], abs=1e-9)
