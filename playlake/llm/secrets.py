@@ -62,6 +62,7 @@ _SECRETS = pa.list_(
             "end": pa.int64(),
             "name": pa.string(),
             "score": pa.float64(),
+            "value_start": pa.int64(),
         }
     )
 )
@@ -71,14 +72,16 @@ class Secret(NamedTuple):
     kind: str
     start: int
     end: int
-    name: str | None = None
-    score: float = 1.0
+    name: str | None
+    score: float
+    value_start: int
 
 
 def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add `secrets`, in place of any column of that name: an array ordered by start and kind.
 
-    Each has a `kind`, `start` and `end` in code points, and a `score`. The `PATTERN_KINDS` score 1.
+    Each has a `kind`, `start` and `end` in code points, and a `score`. The `PATTERN_KINDS` score 1
+    and span their whole match, in which the credential itself begins at `value_start`.
     A `literal` is assigned to the sensitive `name`, and a `constant` reaches it through variables.
     Kinds may overlap. Every row's whole text is scanned by itself; a null or empty one has no
     secrets, and an empty table stays empty.
@@ -93,7 +96,10 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, mask: str = "[SECRET]", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The same rows with one `mask` for each run of overlapping secrets. Null texts stay null."""
+    """The same rows with one `mask` for each run of overlapping secret values.
+
+    The names that they are assigned to stay readable, and null texts stay null.
+    """
 
     def redact(texts: pa.Array) -> pa.Array:
         changed = (_masked(text, secrets_in(text, min_score), mask) for text in texts.to_pylist())
@@ -112,10 +118,10 @@ def secrets_in(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
 def _masked(text: str, secrets: list[Secret], mask: str) -> str | None:
     """The redacted text, or None if it needs no change and so no trip back from Python."""
     kept, at = [], 0
-    for secret in secrets:
-        if secret.start >= at:
-            kept.append(text[at : secret.start])
-        at = max(at, secret.end)
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start >= at:
+            kept.append(text[at:start])
+        at = max(at, end)
     return mask.join([*kept, text[at:]]) if secrets else None
 
 
@@ -123,7 +129,7 @@ def _pattern_matches(text: str) -> Iterator[Secret]:
     for kind, (pattern, shortest) in _PATTERNS.items():
         for match in re.finditer(pattern, text):
             if len(match[1]) >= shortest:
-                yield Secret(kind, *match.span(1))
+                yield Secret(kind, *match.span(), None, 1.0, match.start(1))
 
 
 def _scored_literals(text: str) -> Iterator[Secret]:
@@ -142,7 +148,8 @@ def _scored_literals(text: str) -> Iterator[Secret]:
             if score > reasons[source][0]:
                 reasons[source] = reasons[number]
         kind = "literal" if target is assignment else "constant"
-        yield from (Secret(kind, *span, target.name, score) for span in assignment.literals)
+        for start, end in assignment.literals:
+            yield Secret(kind, start, end, target.name, score, start)
 
 
 def _value_of(assignment: Assignment, text: str, values: list[str]) -> str:

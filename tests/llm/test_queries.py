@@ -107,7 +107,7 @@ def test_query_returns_what_its_sql_does(spark, samples, query):
 
 def test_secret_spans_are_listed_by_start_and_kind(spark, odd_tables):
     row = queries.secret_findings(spark, odd_tables).where("doc_id = 11").first()
-    fixed = "assign:9:41,hex:9:41"
+    fixed = "assign:0:41,hex:9:41"
     assert row[1:] == (1, 0, 1, hashlib.sha256(fixed.encode()).hexdigest(), f"{fixed},literal:9:41")
 
 

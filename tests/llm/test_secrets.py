@@ -84,7 +84,7 @@ def test_the_fixed_patterns_equal_their_plain_definitions(spark):
     seen = set()
     for text, secrets in zip(texts, by_id(find_secrets(docs), "secrets"), strict=True):
         expected = sorted(
-            (match.start(group), number, match.end(group))
+            (match.start(), number, match.end())
             for number, (pattern, group, shortest) in enumerate(rules)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
