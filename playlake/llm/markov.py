@@ -6,24 +6,40 @@ each (Rabiner, "A Tutorial on Hidden Markov Models", 1989), so no length makes t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from playlake.llm.arrays import bounds_of, ranges
+from playlake.llm.arrays import balanced_slices, bounds_of, ranges
 
-# Training cuts sequences into stretches of so many symbols, which bounds the trellis.
-STRETCH = 256
+# Sequences advance together up to so many symbols. A longer one has a trellis of its own.
+TRELLIS_SYMBOLS = 1 << 19
 
-_STRETCHES_AT_ONCE = 1024
 _SUMMING_TASKS = 64
 _FIRST_STAY = 0.9
 # How many draws from the overall distribution of the symbols are added to each state's counts.
 _PRIOR_DRAWS = 500
 
 
+@dataclass(frozen=True)
+class _Steps:
+    """Whole sequences, longest first, interleaved: all first symbols, all second ones, and so on.
+
+    Step `t` has the `symbols` from `bounds[t]` on, which belong to the first of the `rows`.
+    """
+
+    rows: np.ndarray
+    symbols: np.ndarray
+    bounds: np.ndarray
+
+    def owners(self) -> np.ndarray:
+        """Which of the `rows` each symbol belongs to."""
+        return ranges(np.zeros_like(self.bounds[1:]), np.diff(self.bounds))
+
+
 @dataclass(frozen=True)
 class MarkovModel:
     """`start` by state, `transition` from row to column, and `emission` by symbol and state."""
@@ -34,12 +50,11 @@ class MarkovModel:
 
     def log10_likelihoods(self, sequences: pa.Array) -> pa.Array:
         """Each whole sequence's probability, summed over all paths through the states."""
-        symbols, starts, lengths = _flatten(sequences)
-        order = np.argsort(-lengths, kind="stable")
-        logs = np.zeros(len(order))
-        for _, _, scale in self._forward(symbols, starts[order], lengths[order]):
-            logs[: len(scale)] += np.log10(scale[:, 0])
-        return pa.array(logs[np.argsort(order)])
+        logs = np.zeros(len(sequences))
+        for steps in _in_steps(sequences):
+            _, scales = self._forward(steps)
+            logs[steps.rows] = np.bincount(steps.owners(), np.log10(scales[:, 0]))
+        return pa.array(logs)
 
     def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A partition's counts of starts, transitions and emissions: one matrix, cut into parts."""
@@ -47,59 +62,46 @@ class MarkovModel:
         single = MarkovModel(*(table.astype(np.float32) for table in tables))
         counts = None
         for batch in batches:
-            symbols, starts, lengths = _flatten(batch["symbols"])
-            for stretches in _stretches(starts, lengths):
-                found = single._forward_backward(symbols, *stretches)
+            for steps in _in_steps(batch["symbols"]):
+                found = single._forward_backward(steps)
                 counts = found if counts is None else counts + found
         if counts is not None:
             parts = [part.tobytes() for part in np.array_split(counts, _SUMMING_TASKS)]
             yield pa.record_batch({"part": range(len(parts)), "counts": parts})
 
-    def _forward(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per position: the symbols seen, the states' probabilities, and the symbols' own.
-
-        `lengths` descend, so the sequences that reach a position are the first ones.
-        """
+    def _forward(self, steps: _Steps) -> tuple[np.ndarray, np.ndarray]:
+        """Per symbol: the states' probabilities so far, and its own given those before."""
+        trellis = self.emission.take(steps.symbols, axis=0)
+        scales = np.empty_like(trellis[:, :1])
         ones = np.ones_like(self.start)[:, None]
         ahead = self.start[None, :]
-        n_active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        for position, n in enumerate(n_active.tolist()):
-            seen = symbols.take(starts[:n] + position)
-            states = self.emission.take(seen, axis=0)
-            states *= ahead[:n]
-            scale = states @ ones
-            states /= scale
-            ahead = states @ self.transition
-            yield seen, states, scale
-
-    def _forward_backward(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> np.ndarray:
-        trellis = list(self._forward(symbols, starts, lengths))
-        moves = np.zeros(self.transition.shape)
-        backward = np.ones_like(trellis[0][1])
-        onward = backward[:0]
-        for seen, states, scale in reversed(trellis):
-            moves += states[: len(onward)].T @ onward
-            backward[: len(onward)] = onward @ self.transition.T
-            states *= backward[: len(seen)]
-            onward = self.emission.take(seen, axis=0)
-            onward *= backward[: len(seen)]
-            onward /= scale
-        all_seen = np.concatenate([seen for seen, _, _ in trellis], dtype=np.intp)
-        posteriors = np.empty((len(self.start), len(all_seen)), np.float32)
-        np.concatenate([states.T for _, states, _ in trellis], axis=1, out=posteriors)
-        emitted = [np.bincount(all_seen, state, len(self.emission)) for state in posteriors]
-        started = trellis[0][1].sum(axis=0)
+        for first, stop in pairwise(steps.bounds.tolist()):
+            states = trellis[first:stop]
+            states *= ahead[: stop - first]
+            states /= states.dot(ones, scales[first:stop])
+            ahead = states.dot(self.transition)
+        return trellis, scales
+
+    def _forward_backward(self, steps: _Steps) -> np.ndarray:
+        trellis, scales = self._forward(steps)
+        evidence = self.emission.take(steps.symbols, axis=0)
+        evidence /= scales
+        moves, back = np.zeros(self.transition.shape), self.transition.T.copy()
+        for (stop, middle), (_, first) in pairwise(pairwise(steps.bounds[::-1].tolist())):
+            onward, before = evidence[middle:stop], slice(first, first + stop - middle)
+            states, backward = trellis[before], onward.dot(back)
+            moves += states.T.dot(onward)
+            states *= backward
+            evidence[before] *= backward
+        emitted = [np.bincount(steps.symbols, state, len(self.emission)) for state in trellis.T]
+        started = trellis[: len(steps.rows)].sum(axis=0)
         return np.vstack([started, moves * self.transition, np.transpose(emitted)])
 
 
 def baum_welch(
     sequences: DataFrame, frequencies: np.ndarray, n_states: int, n_passes: int, seed: int = 0
 ) -> MarkovModel:
-    """Train on all the `symbols` of `sequences`: unsigned 16-bit numbers, as binary values.
+    """Train on the whole sequences in `symbols`: unsigned 16-bit numbers, as binary values.
 
     `frequencies` are the symbols' positive overall weights. States begin as random variations of
     them that last a while, which lets the first passes tell kinds of text apart. In each pass a
@@ -134,20 +136,16 @@ def _sum_part(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"part": [key[0].as_py()], "counts": [total.tobytes()]})
 
 
-def _flatten(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All symbols in one array, with each sequence's start and length."""
+def _in_steps(sequences: pa.Array) -> Iterator[_Steps]:
+    """The sequences that are not empty, in groups of similar length that fit one trellis."""
     symbols = np.frombuffer(b"".join(sequences.to_pylist()), np.uint16)
     lengths = pc.binary_length(sequences).to_numpy() // symbols.itemsize
-    return symbols, bounds_of(lengths)[:-1], lengths
-
-
-def _stretches(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Starts and descending lengths of stretches that cover the sequences, some at a time."""
-    counts = -(-lengths // STRETCH)
-    offsets = ranges(np.zeros_like(starts), counts) * STRETCH
-    lengths = np.minimum(np.repeat(lengths, counts) - offsets, STRETCH)
-    starts = np.repeat(starts, counts) + offsets
-    order = np.argsort(-lengths, kind="stable")
-    for first in range(0, len(order), _STRETCHES_AT_ONCE):
-        some = order[first : first + _STRETCHES_AT_ONCE]
-        yield starts[some], lengths[some]
+    starts = bounds_of(lengths)
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    for part in balanced_slices(lengths[order], TRELLIS_SYMBOLS):
+        rows = order[part]
+        positions = np.arange(lengths[rows[0]])
+        n_active = np.searchsorted(-lengths[rows], -positions)
+        owners = ranges(np.zeros_like(positions), n_active)
+        places = starts[rows][owners] + np.repeat(positions, n_active)
+        yield _Steps(rows, symbols[places].astype(np.intp), bounds_of(n_active))

@@ -41,7 +41,14 @@ def test_the_forward_recursion_sums_over_all_paths_and_does_not_underflow():
     assert math.log10(0.2) < long / 20_000 < math.log10(0.3)
 
 
-def test_expected_counts_equal_those_over_all_paths():
+def counts_of(sequences):
+    (parts,) = MODEL.expected_counts([pa.record_batch({"symbols": packed(sequences)})])
+    return np.frombuffer(b"".join(parts["counts"].to_pylist())).reshape(-1, 2)
+
+
+@pytest.mark.parametrize("trellis_symbols", [4, 1000])
+def test_expected_counts_equal_those_over_all_paths(monkeypatch, trellis_symbols):
+    monkeypatch.setattr("playlake.llm.markov.TRELLIS_SYMBOLS", trellis_symbols)
     expected = np.zeros((1 + 2 + 3, 2))
     for sequence in SEQUENCES:
         paths = all_paths(sequence)
@@ -50,9 +57,13 @@ def test_expected_counts_equal_those_over_all_paths():
             emissions = [(3 + symbol, state) for symbol, state in zip(sequence, path)]
             for cell in [(0, path[0]), *moves, *emissions]:
                 expected[cell] += probability / sum(paths.values())
-    (parts,) = MODEL.expected_counts([pa.record_batch({"symbols": packed(SEQUENCES)})])
-    counts = np.frombuffer(b"".join(parts["counts"].to_pylist()))
-    assert counts == pytest.approx(expected.ravel(), rel=1e-5)
+    assert counts_of([*SEQUENCES, []]) == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_long_sequence_starts_once_and_has_every_transition_counted():
+    started, moves, emitted = np.split(counts_of([[0, 1, 2, 2] * 5000]), [1, 3])
+    assert (started.sum(), moves.sum()) == pytest.approx((1, 19_999), rel=1e-3)
+    assert emitted.sum(axis=1) == pytest.approx([5000, 5000, 10_000], rel=1e-3)
 
 
 def test_training_does_not_depend_on_the_partitions(spark):
