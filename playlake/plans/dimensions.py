@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playlake.functions.clock import time_text, utc_day, utc_hour, whole_second, year_and_month
 from playlake.functions.columns import most_frequent
 from playlake.functions.geo import is_position
+from playlake.operators.repeat import repeat_rows
 from playlake.plans.lake import BY_MONTH
 from playlake.sources.schemas import SONG_COLUMNS
 
@@ -53,11 +54,13 @@ def user_rows(plays: DataFrame) -> DataFrame:
 def date_rows(plays: DataFrame) -> DataFrame:
     """One row per play: its start in calendar units, laid out by month and time for writing.
 
-    Only the second crosses the shuffle; the text and the units are derived afterwards.
+    Only counts per second are shuffled, and the rows of a crowded second are made by many tasks.
+    The text and the units are derived afterwards.
     """
-    seconds = plays.select(whole_second("ts").alias("second")).withColumns(year_and_month("second"))
+    seconds = plays.groupBy(whole_second("ts").alias("second")).count()
+    dated = seconds.withColumns(year_and_month("second"))
+    in_order = repeat_rows(dated, "count", BY_MONTH, ["second"])
     day = utc_day("second")
-    in_order = seconds.hint("rebalance", *BY_MONTH).sortWithinPartitions(*BY_MONTH, "second")
     return in_order.select(
         time_text("second").alias("start_time"),
         utc_hour("second").alias("hour"),

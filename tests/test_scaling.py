@@ -11,7 +11,7 @@ from playlake.operators.joins import hot_keys, lookup, salted_lookup
 from playlake.operators.ranking import top_k
 from playlake.operators.repeat import repeat_rows
 from playlake.plans.build import StarBuild, spread_over_folders
-from playlake.plans.dimensions import song_rows
+from playlake.plans.dimensions import date_rows, song_rows
 from playlake.plans.facts import songplay_rows
 from playlake.plans.incremental import crowds_after, facts_to_add
 from playlake.plans.queries import songplays_fact
@@ -94,6 +94,12 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     assert busiest_share(repeat_rows(one_row, "copies", ["id"])) < 1 / 4
 
 
+def test_the_time_rows_of_one_crowded_second_are_written_by_many_tasks(spark):
+    dates = date_rows(spark.range(50_000).select(F.lit(HOUR_MS).cast("long").alias("ts")))
+    assert_rows(dates.groupBy("start_time").count(), [("1970-01-01 01:00:00", 50_000)])
+    assert busiest_share(dates) < 1 / 4
+
+
 def test_a_huge_artist_folder_is_written_by_many_tasks(spark):
     songs = spark.range(20_000).withColumns({"year": F.lit(0), "artist_id": F.lit("A1")})
     assert busiest_share(spread_over_folders(songs)) < 1 / 4
