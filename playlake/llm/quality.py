@@ -1,7 +1,8 @@
 """A quality classifier made of zstandard dictionaries.
 
 One dictionary is built from good texts and one from bad ones. A text's margin is the difference
-between its two compressed sizes, divided by their sum. Isotonic regression on examples that the
+between its two compressed sizes per byte of text, so one that only repeats itself, and gains from
+neither dictionary, lies far below good prose. Isotonic regression on examples that the
 dictionaries have not seen turns the margin into the probability of a good label.
 
 Texts are compressed in short pieces. In one piece, a long text would soon serve as its own
@@ -17,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm.arrays import bounds_of
 from playlake.llm.batches import per_text, whole_text
 from playlake.llm.sampling import hash_sample
 from playlake.operators.joins import lookup
@@ -28,6 +30,11 @@ FOLDS = 3
 _LEVEL = 3
 _PIECE_BYTES = 256
 _PIECES_PER_EXAMPLE = 8
+# A few words compress no better with one dictionary than with the other, which is no sign of junk.
+# So every text is judged together with so many bytes of typical text.
+_PRIOR_BYTES = 64
+# The margin's own part in a score. It orders the texts that the labels cannot tell apart.
+_TILT = 1e-3
 
 # The dictionaries of the bad and of the good texts.
 DictionaryPair = tuple[bytes, bytes]
@@ -35,15 +42,17 @@ DictionaryPair = tuple[bytes, bytes]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Pairs of dictionaries, and the points of the curve from their margin to a score."""
+    """Pairs of dictionaries, their `typical` margin, and the curve from a margin to a score."""
 
     pairs: Sequence[DictionaryPair]
+    typical: float
     margins: Sequence[float]
     scores: Sequence[float]
 
     def score_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            margins = _margins(self.pairs, batch.cast(pa.binary()).to_pylist())
+            texts = batch.cast(pa.binary()).to_pylist()
+            margins = _margins(_savings(self.pairs, texts), _lengths(texts), self.typical)
             yield pa.array(np.interp(margins, self.margins, self.scores))
 
 
@@ -59,9 +68,11 @@ def fit_quality(
     """
     texts, is_good = _examples(docs, labels, max_examples, max_bytes)
     if is_good.all() or not is_good.any():
-        return QualityModel([(b"", b"")], [0.0], [(is_good.sum() + 1) / (len(texts) + 2)])
-    pairs, margins = _cross_fit(texts, is_good)
-    return QualityModel(pairs, *_calibration(margins, is_good))
+        return QualityModel([(b"", b"")], 0.0, [0.0], [(is_good.sum() + 1) / (len(texts) + 2)])
+    pairs, savings = _cross_fit(texts, is_good)
+    lengths = _lengths(texts)
+    typical = float(np.median(savings / lengths))
+    return QualityModel(pairs, typical, *_calibration(_margins(savings, lengths, typical), is_good))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -103,17 +114,17 @@ def _examples(
 
 
 def _cross_fit(texts: np.ndarray, is_good: np.ndarray) -> tuple[list[DictionaryPair], np.ndarray]:
-    """A pair of dictionaries per fold, and each text's margin by the pair that has not seen it."""
+    """A pair of dictionaries per fold, and each text's saving by the pair that has not seen it."""
     folds = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % FOLDS
     telling = _without_boilerplate(texts, is_good)
-    pairs, margins = [], np.zeros(len(texts))
+    pairs, savings = [], np.zeros(len(texts))
     for fold in range(FOLDS):
         classes = [_samples(telling[(folds != fold) & (is_good == good)]) for good in (False, True)]
         # A larger dictionary would win by its size alone.
         size = min(DICTIONARY_BYTES, *(sum(map(len, samples)) for samples in classes))
         pairs.append(tuple(_dictionary(samples, size) for samples in classes))
-        margins[folds == fold] = _margins(pairs[-1:], texts[folds == fold])
-    return pairs, margins
+        savings[folds == fold] = _savings(pairs[-1:], texts[folds == fold])
+    return pairs, savings
 
 
 def _without_boilerplate(texts: np.ndarray, is_good: np.ndarray) -> np.ndarray:
@@ -142,11 +153,20 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _margins(pairs: Sequence[DictionaryPair], texts: Sequence[bytes]) -> np.ndarray:
+def _lengths(texts: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, texts), np.int64)
+
+
+def _savings(pairs: Sequence[DictionaryPair], texts: Sequence[bytes]) -> np.ndarray:
+    """The bytes that each text takes less with a good dictionary than with a bad one."""
     cut = list(map(_pieces, texts))
     sizes = [[_compressed_sizes(dictionary, cut) for dictionary in pair] for pair in pairs]
-    as_bad, as_good = np.sum(sizes, axis=0)
-    return (as_bad - as_good) / np.maximum(as_bad + as_good, 1)
+    as_bad, as_good = np.mean(sizes, axis=0)
+    return as_bad - as_good
+
+
+def _margins(savings: np.ndarray, lengths: np.ndarray, typical: float) -> np.ndarray:
+    return np.where(lengths > 0, (savings + _PRIOR_BYTES * typical) / (lengths + _PRIOR_BYTES), 0)
 
 
 def _compressed_sizes(dictionary: bytes, texts: Sequence[list[bytes]]) -> list[int]:
@@ -157,13 +177,15 @@ def _compressed_sizes(dictionary: bytes, texts: Sequence[list[bytes]]) -> list[i
 
 
 def _calibration(margins: np.ndarray, is_good: np.ndarray) -> tuple[list[float], list[float]]:
-    """A rising curve through the mean margin and smoothed good share of each isotonic block."""
+    """A rising curve that holds each isotonic block's smoothed good share from end to end."""
     values, place, counts = np.unique(margins, return_inverse=True, return_counts=True)
     blocks: list[np.ndarray] = []
-    for block in np.column_stack([counts, np.bincount(place, is_good), values * counts]):
+    for block in np.column_stack([counts, np.bincount(place, is_good), np.ones(len(values))]):
         while blocks and blocks[-1][1] / blocks[-1][0] >= block[1] / block[0]:
             block = block + blocks.pop()
         blocks.append(block)
-    sizes, n_good, margin_sums = np.transpose(blocks)
-    shares = np.maximum.accumulate((n_good + 0.5) / (sizes + 1))
-    return [-1.0, *(margin_sums / sizes), 1.0], [0.0, *shares, 1.0]
+    sizes, n_good, n_values = np.transpose(blocks).astype(np.int64)
+    bounds = bounds_of(n_values)
+    ends = np.column_stack([values[bounds[:-1]], values[bounds[1:] - 1]]).ravel()
+    shares = np.maximum.accumulate((n_good + 0.5) / (sizes + 1)).repeat(2)
+    return [-1.0, *ends, 1.0], [0.0, *(shares + _TILT * ((ends + 1) / 2 - shares)), 1.0]

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,25 @@ def test_the_whole_text_counts(spark, model):
     assert keep_good(documents(spark, [good_start]), model, 0.3).isEmpty()
 
 
+def test_a_few_words_are_not_taken_for_junk_that_repeats_itself(spark):
+    def text(number):
+        """Every fourth text is deliberately one word, over and over."""
+        return prose(number, 60) if number % 4 else f"{prose(number, 1)} " * 300
+
+    given = labels(spark, [(number, int(number % 4 > 0)) for number in range(400)])
+    model = fit_quality(documents(spark, map(text, range(400))), given)
+    short = [prose(seed, 1 + seed % 3) for seed in range(1000, 1020)]
+    unseen = documents(spark, [*short, *map(text, range(1000, 1080, 4))])
+    assert by_id(keep_good(unseen, model, 0.3), "text") == short
+
+
+def test_scores_are_calibrated_up_to_the_ends_of_a_wide_block():
+    margins = np.concatenate([np.linspace(-0.5, 0.0, 100), np.linspace(0.05, 0.1, 100)])
+    scores = np.interp(margins, *quality._calibration(margins, margins > 0))
+    assert scores[:100].max() < 0.01 and scores[100:].min() > 0.99
+    assert (np.diff(scores) > 0).all()
+
+
 def test_odd_and_repeated_texts_get_a_score_in_place_of_an_older_one(spark, model):
     docs = documents(spark, ODD_TEXTS * 2).withColumn("quality_score", F.lit("old"))
     scores = by_id(score_quality(docs, model), "quality_score")
