@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.columns import total
 from playlake.operators.joins import lookup
+from playlake.operators.windows import TotalBefore, split_window
 from playlake.storage.workspace import materialize
 
 BUCKET_BITS = 10
@@ -21,10 +22,17 @@ _DRAW_BITS = 60
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Each `source` with a `weight`: the pattern, repeated along code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
-    return docs.select(_source()).distinct().withColumn("weight", weight)
+    """Each `source` with a `weight`: the pattern, repeated along code point order, null last.
+
+    Sources are numbered range by range, so there may be more of them than one task could hold.
+    """
+    order = ["is_null", "source"]
+    sources = docs.select(_source()).distinct().withColumn("is_null", F.isnull("source"))
+    ranges = sources.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    stored = materialize(ranges, "source-ranges")
+    placed = split_window(stored, [], order, F.col("range"), place=TotalBefore(F.lit(1)))
+    weight = F.lit([float(weight) for weight in pattern])[F.col("place") % len(pattern)]
+    return placed.select("source", weight.alias("weight"))
 
 
 class SourceMix:

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +27,14 @@ def test_weights_repeat_in_code_point_order_with_null_last(docs):
     assert weights == {"B": 5, "a": 2, "b": 1, "c": 5, "é": 2, None: 1}
 
 
+def test_weights_go_on_repeating_from_one_range_of_sources_to_the_next(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = sorted(f"{first}{number}" for first in "aZ\uffff😀" for number in range(250))
+    docs = spark.createDataFrame([(name,) for name in [None, *reversed(names)]], "source string")
+    weights = dict(cyclic_weights(docs, (5, 2, 1)).collect())
+    assert weights == dict(zip([*names, None], cycle((5, 2, 1))))
+
+
 def test_what_capped_sources_cannot_supply_is_shared_by_weight(mix):
     def targets(budget):
         return {row.source: row.target for row in mix.plan.collect() if row.budget == budget}
