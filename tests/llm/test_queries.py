@@ -96,7 +96,15 @@ def test_odd_rows_get_a_result(spark, odd_tables, query):
         assert len(rows) == (len(ODD_DOCUMENTS) if is_per_document else 1)
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.likelihood_scores])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.near_duplicate_groups,
+        queries.secret_findings,
+        queries.likelihood_scores,
+        queries.mixture_quotas,
+    ],
+)
 def test_query_returns_what_its_sql_does(spark, samples, query):
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
@@ -114,7 +122,7 @@ def test_secret_spans_are_listed_by_start_and_kind(spark, odd_tables):
 @pytest.mark.parametrize(
     "query, table, is_right, accuracy",
     [
-        (queries.quality_scores, "labels", "predicted = quality", 0.93),
+        (queries.quality_scores, "labels", "predicted = quality", 0.97),
         (queries.document_languages, "documents", "lang_pred = lang", 0.98),
     ],
 )
