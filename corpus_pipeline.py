@@ -3,18 +3,25 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the labels and the
 benchmark. All but the last return the columns they were given, so their results can be stored and
 read as documents. An empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py --data DIR --output DIR
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.decontamination import drop_contaminated
 from playlake.llm.jaccard import drop_near_duplicates
+from playlake.llm.jobs import store_stages
 from playlake.llm.mixing import SourceMix, cyclic_weights
 from playlake.llm.quality import keep_good
 from playlake.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_model, read_table
 from playlake.llm.secrets import redact_secrets
-from playlake.storage.workspace import materialize
+from playlake.session import get_session
+from playlake.storage.workspace import drop_work_tables, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +70,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store every stage's result and print its row count. Repeat the command to resume it."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that gets a table per stage")
+    args = parser.parse_args(argv)
+
+    spark = get_session("playlake corpus")
+    docs = read_table(spark, args.data, "documents")
+    results = store_stages(STAGES, docs, args.data, args.output)
+    drop_work_tables(spark)
+    for name, rows in {"documents": docs, **results}.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
