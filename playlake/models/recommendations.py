@@ -40,7 +40,7 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     offers = from_scene.unionByName(fillers.withColumn("n_listeners", F.lit(0)))
     score = F.col("n_listeners") / F.col("n_members")
     new = (
-        lookup(offers, heard, ["user_id", "song"], "left_anti")
+        lookup(offers, heard.hint("merge"), ["user_id", "song"], "left_anti")
         .groupBy("user_id", "song")
         .agg(F.max(score).alias("score"), F.min("rank").alias("rank"))
     )
@@ -49,7 +49,11 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _top_of_chart(listeners: DataFrame, titles: DataFrame, *chart: str) -> DataFrame:
-    """For each listener, the `depth` titles with the most listeners in their chart."""
+    """For each listener, the `depth` titles with the most listeners in their chart.
+
+    The places are as many as the titles heard. Spark takes them to be as few as the listeners, and
+    would broadcast them unless told how to join.
+    """
     ranked = rank_all(titles, chart, -F.col("n_listeners"), "song")
     places = repeat_rows(listeners, "depth", ["user_id"]).withColumn("rank", F.col("copy_no") - 1)
-    return lookup(places, ranked, [*chart, "rank"])
+    return lookup(places, ranked.hint("merge"), [*chart, "rank"])

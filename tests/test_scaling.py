@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.activity import plays_of, session_steps
 from playlake.functions.clock import HOUR_MS
+from playlake.models.recommendations import recommend
 from playlake.operators.joins import hot_keys, lookup, salted_lookup
 from playlake.operators.ranking import top_k
 from playlake.operators.repeat import repeat_rows
@@ -166,3 +167,12 @@ def test_a_monthly_report_lists_only_its_month(spark, awkward_data):
     files = star_month_report(spark, awkward_data, 2020, 10).inputFiles()
     months = {re.search(r"year=.*month=\d+", file)[0] for file in files if "/songplays/" in file}
     assert months == {"year=2020/month=10"}
+
+
+def test_recommendations_broadcast_nothing_that_has_a_row_per_title_heard(
+    inputs, configure, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = plan_of(recommend(inputs.log_events()))
+    joins = re.findall(r"(\w+Join) .*(?:rank#|LeftAnti)", plan)
+    assert set(joins) == {"SortMergeJoin"}
