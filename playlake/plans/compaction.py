@@ -46,7 +46,7 @@ def _copy_marker(lake: Lake) -> str:
 
 def read_with_file_marks(table: ParquetTable) -> DataFrame:
     """The table's rows, with `opens_file` true for the first row of each file."""
-    return table.read().withColumn("opens_file", F.col("_metadata.row_index") == 0)
+    return table.read_with_origin().drop("file_name")
 
 
 def compare_layouts(before: DataFrame, after: ParquetTable) -> DataFrame:

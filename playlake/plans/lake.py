@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from playlake.operators.stack import stack
 from playlake.sources.schemas import ACCOUNTS_DDL
+from playlake.storage.fine import FinelyPartitionedTable
 from playlake.storage.keyed import KeyedTable
 from playlake.storage.table import ParquetTable
 from playlake.storage.workspace import new_work_path
 
 BY_MONTH = ("year", "month")
+BY_ARTIST = ("year", "artist_id")
 
 SONGS_DDL = "song_id string, title string, artist_id string, year int, duration double"
 ARTISTS_DDL = "artist_id string, name string, location string, latitude double, longitude double"
@@ -37,7 +39,7 @@ class Lake:
         self.spark = spark
         self.root = root
 
-        self.songs_dim = self._table("songs_dim", SONGS_DDL, "year", "artist_id")
+        self.songs_dim = FinelyPartitionedTable(spark, self.path("songs_dim"), SONGS_DDL, BY_ARTIST)
         self.artists_dim = self._table("artists_dim", ARTISTS_DDL)
         self.users_dim = self._table("users_dim", USERS_DDL)
         self.date_dim = self._table("date_dim", DATES_DDL, *BY_MONTH)

@@ -28,6 +28,16 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._handle)
+
+    def mounted_path(self) -> str | None:
+        """Where the operating system has the folder; None if it is missing or lies elsewhere."""
+        if not self.exists():
+            return None
+        target = self._fs.resolvePath(self._handle).toUri()
+        return target.getPath() if target.getScheme() == "file" else None
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._handle)
 

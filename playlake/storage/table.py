@@ -17,7 +17,7 @@ from playlake.storage.folder import Folder
 # The values of a table's integer partition columns, such as (2020, 11).
 Partition = Sequence[int | None]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BEGUN = "_loads/begun"
 _DONE = "_loads/done"
 _PENDING = "_PENDING"
@@ -76,7 +76,12 @@ class ParquetTable:
         return Folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._scan().select(*self.schema.names)
+
+    def read_with_origin(self) -> DataFrame:
+        """The rows with their `file_name`, and `opens_file` true for the first of each file."""
+        opens_file = (F.col("_metadata.row_index") == 0).alias("opens_file")
+        return self._scan().select(*self.schema.names, "_metadata.file_name", opens_file)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.folder.exists() else no_rows(self.spark, self.schema)
@@ -160,14 +165,8 @@ class ParquetTable:
             return
         if not self.folder.mark(f"{_BEGUN}/{load}"):
             rows = rows.select(*(name for name in self.schema.names if name in rows.columns))
-            rows = rows.exceptAll(self.read().where(of_load(load)).select(*rows.columns))
-        options = {
-            "mapreduce.output.basename": _file_prefix(load),
-            # Or the committer would publish what the tasks of a killed attempt left behind.
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
-        }
-        writer = self._writer(lay_out(rows) if lay_out else rows)
-        writer.options(**options).parquet(self.path, mode="append")
+            rows = rows.exceptAll(self._rows_in_files(_file_prefix(load)).select(*rows.columns))
+        self._append(lay_out(rows) if lay_out else rows, _file_prefix(load))
         self.folder.mark(f"{_DONE}/{load}")
 
     def has_load(self, load: str) -> bool:
@@ -188,6 +187,20 @@ class ParquetTable:
         path = posixpath.join(posixpath.dirname(self.path), f"_spare_{self.name}")
         return ParquetTable(self.spark, path, self.ddl, self.partition_by)
 
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def _rows_in_files(self, prefix: str) -> DataFrame:
+        return self.read_with_origin().where(F.col("file_name").startswith(prefix))
+
+    def _append(self, rows: DataFrame, prefix: str) -> None:
+        options = {
+            "mapreduce.output.basename": prefix,
+            # Or the committer would publish what the tasks of a killed attempt left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        self._writer(rows).options(**options).parquet(self.path, mode="append")
+
     def _write_nothing(self, folder: Folder) -> None:
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
         nothing.write.mode("overwrite").parquet(folder.path)
@@ -200,5 +213,5 @@ class ParquetTable:
         return rows.select(*typed_columns(self.schema)).write.partitionBy(*self.partition_by)
 
     def _folder_name(self, partition: Partition) -> str:
-        values = (_NULL_PARTITION if value is None else int(value) for value in partition)
+        values = (NULL_PARTITION if value is None else int(value) for value in partition)
         return "/".join(f"{c}={v}" for c, v in zip(self.partition_by, values, strict=True))
