@@ -1,7 +1,8 @@
 """A flat monthly table of who listens to each song, from the five stored tables alone.
 
 No dimension has a unique key, and facts repeat. So each dimension is reduced to one row per key,
-and the facts to one row per listen, before any of them are joined.
+and the facts to one row per listen, before any of them are joined. The time dimension is reduced
+to its days, which are as few as the calendar has, so no listen is shuffled for its weekday.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from playlake.functions.columns import present
 from playlake.operators.joins import lookup
 from playlake.plans.lake import BY_MONTH, Lake
-from playlake.storage.table import ParquetTable
+from playlake.storage.workspace import materialize
 
 _WEEKEND = (1, 7)
 
@@ -19,8 +20,10 @@ def song_audience(lake: Lake) -> DataFrame:
     """Per month, song and gender: the listens, those at weekends, and the users behind them."""
     facts = lake.songplays.read().where(present("song_id"))
     listens = facts.select(*BY_MONTH, "song_id", "user_id", "session_id", "start_time").distinct()
+    day = F.substring_index("start_time", " ", 1).alias("day")
+    weekdays = _smallest(lake.date_dim.read().select(day, "weekday"), "day", "weekday")
     per_user = (
-        lookup(listens, _smallest(lake.date_dim, "start_time", "weekday"), ["start_time"], "left")
+        lookup(listens.select("*", day), materialize(weekdays, "weekdays"), ["day"], "left")
         .groupBy(*BY_MONTH, "song_id", "user_id")
         .agg(
             F.count("*").alias("n_listens"),
@@ -28,17 +31,17 @@ def song_audience(lake: Lake) -> DataFrame:
         )
     )
     totals = (
-        lookup(per_user, _smallest(lake.users_dim, "user_id", "gender"), ["user_id"], "left")
+        lookup(per_user, _smallest(lake.users_dim.read(), "user_id", "gender"), ["user_id"], "left")
         .groupBy(*BY_MONTH, "song_id", "gender")
         .agg(
             *(F.sum(name).alias(name) for name in ("n_listens", "n_weekend")),
             F.count("user_id").alias("n_users"),
         )
     )
-    songs = _smallest(lake.songs_dim, "song_id", "title", "artist_id")
-    named = lookup(songs, _smallest(lake.artists_dim, "artist_id", "name"), ["artist_id"], "left")
-    return lookup(totals, named, ["song_id"])
+    songs = _smallest(lake.songs_dim.read(), "song_id", "title", "artist_id")
+    names = _smallest(lake.artists_dim.read(), "artist_id", "name")
+    return lookup(totals, lookup(songs, names, ["artist_id"], "left"), ["song_id"])
 
 
-def _smallest(table: ParquetTable, key: str, *values: str) -> DataFrame:
-    return table.read().groupBy(key).agg(*(F.min(value).alias(value) for value in values))
+def _smallest(rows: DataFrame, key: str, *values: str) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.min(value).alias(value) for value in values))

@@ -16,6 +16,7 @@ from playlake.plans.dimensions import date_rows, song_rows
 from playlake.plans.facts import songplay_rows
 from playlake.plans.incremental import crowds_after, facts_to_add
 from playlake.plans.queries import songplays_fact
+from playlake.reports.mart import song_audience
 from playlake.reports.queries import star_month_report
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs
@@ -176,3 +177,12 @@ def test_recommendations_broadcast_nothing_that_has_a_row_per_title_heard(
     plan = plan_of(recommend(inputs.log_events()))
     joins = re.findall(r"(\w+Join) .*(?:rank#|LeftAnti)", plan)
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_listens_are_not_joined_to_a_row_per_second_for_their_weekday(spark, lake, plan_of):
+    thursday, saturday = event(ts=HOUR_MS), event(ts=49 * HOUR_MS)
+    events = events_frame(spark, thursday, saturday)
+    StarBuild(lake).from_archive(songs_frame(spark, song()), events)
+    audience = song_audience(lake).select("n_listens", "n_weekend")
+    assert not re.search(r"Join .*start_time#", plan_of(audience))
+    assert_rows(audience, [(2, 1)])
