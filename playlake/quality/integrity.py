@@ -30,8 +30,13 @@ def check_star(lake: Lake) -> DataFrame:
 
 
 def _check_key(facts: DataFrame) -> DataFrame:
-    surplus = F.count("*") - F.count_distinct("songplay_id")
-    return facts.agg(F.count("*").alias("n_rows"), surplus.alias("n_violations"))
+    """Each key sets one bit of a word, so up to 64 neighbours cross the shuffle as one row."""
+    place = F.col("songplay_id").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = facts.groupBy(F.shiftright("songplay_id", 6))
+    counted = words.agg(F.count("*").alias("count"), F.bit_or(bit).alias("bits"))
+    surplus = total("count") - total(F.bit_count("bits"))
+    return counted.agg(total("count").alias("n_rows"), surplus.alias("n_violations"))
 
 
 def _check_repeats(facts: DataFrame, dates: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from playlake.plans.dimensions import date_rows, song_rows
 from playlake.plans.facts import songplay_rows
 from playlake.plans.incremental import crowds_after, facts_to_add
 from playlake.plans.queries import songplays_fact
+from playlake.quality.integrity import _check_key
 from playlake.reports.mart import song_audience
 from playlake.reports.queries import star_month_report
 from playlake.sources.inputs import Inputs
@@ -186,3 +187,10 @@ def test_listens_are_not_joined_to_a_row_per_second_for_their_weekday(spark, lak
     audience = song_audience(lake).select("n_listens", "n_weekend")
     assert not re.search(r"Join .*start_time#", plan_of(audience))
     assert_rows(audience, [(2, 1)])
+
+
+def test_keys_are_checked_exactly_without_a_shuffled_row_for_each(spark, plan_of):
+    keys = [*range(-70, 200), 2**63 - 1, -(2**63), 63, 63, -1, None, None]
+    checked = _check_key(spark.createDataFrame([(key,) for key in keys], "songplay_id bigint"))
+    assert "hashpartitioning(songplay_id" not in plan_of(checked)
+    assert_rows(checked, [(len(keys), 5)])
