@@ -5,16 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.session import tasks_for
+
+# The pairs of item and cell that one task may have to hold, so that it need not spill them.
+PAIRS_PER_TASK = 3_000_000
+
 
 def distinct_cube(rows: DataFrame, dimensions: Sequence[str], item: str) -> DataFrame:
     """`n_rows` and `n_items`, the distinct non-null `item`, for every subset of `dimensions`.
 
     `rolled_up` is the cell's `grouping_id`. Spark's own `cube` with a distinct count shuffles each
     row once per subset. Here an item's finest cells are brought together first, so it is counted
-    into its subtotals within one task, and only the cells' sums are shuffled again.
+    into its subtotals within one task, and only the cells' sums are shuffled again. The tasks
+    grow in number with the rows, as adaptive execution cannot see that each is multiplied.
     """
-    finest = rows.groupBy(*dimensions, item).count().repartition(item)
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    n_subsets = 2 ** len(dimensions)
+    width = tasks_for(rows.sparkSession, rows.count() * n_subsets, PAIRS_PER_TASK)
+    finest = rows.groupBy(*dimensions, item).count().repartition(width, item)
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(n_subsets - 1)))
     kept = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))

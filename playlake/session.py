@@ -1,5 +1,6 @@
 """The Spark session that the command line runs jobs in, and how jobs keep its cluster busy."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,6 +36,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """The width of a shuffle whose rows take far more memory than their shuffled size tells."""
+    return max(shuffle_width(spark), math.ceil(n_rows / rows_per_task))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that no cores idle while one plans or commits.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlake.activity import plays_of, session_steps
 from playlake.functions.clock import HOUR_MS
 from playlake.models.recommendations import recommend
+from playlake.operators.cube import distinct_cube
 from playlake.operators.joins import hot_keys, lookup, salted_lookup
 from playlake.operators.ranking import top_k
 from playlake.operators.repeat import repeat_rows
@@ -194,3 +195,10 @@ def test_keys_are_checked_exactly_without_a_shuffled_row_for_each(spark, plan_of
     checked = _check_key(spark.createDataFrame([(key,) for key in keys], "songplay_id bigint"))
     assert "hashpartitioning(songplay_id" not in plan_of(checked)
     assert_rows(checked, [(len(keys), 5)])
+
+
+def test_a_cube_of_more_rows_is_rolled_up_by_more_tasks(spark, plan_of):
+    rows = spark.range(3_000_000).select(*((F.col("id") % 2).alias(c) for c in [*"abcd", "item"]))
+    cube = distinct_cube(rows, [*"abcd"], "item")
+    assert re.search(r"hashpartitioning\(item#\w+, 16\)", plan_of(cube))
+    assert_rows(cube.where("rolled_up = 15").select("n_rows", "n_items"), [(3_000_000, 2)])
