@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake.operators.stack import stack
 from playlake.plans.lake import Lake
 from playlake.storage.table import ParquetTable
-from playlake.storage.workspace import cached, materialize
+from playlake.storage.workspace import Succession, cached, materialize
 
 
 class CompactionError(RuntimeError):
@@ -32,11 +32,16 @@ def compact_songs(lake: Lake) -> DataFrame:
     return report
 
 
-def current_songs(lake: Lake) -> DataFrame:
-    """The rows of songs_dim, from its compacted copy as long as neither has changed since."""
+def current_songs(lake: Lake, snapshots: Succession | None = None) -> DataFrame:
+    """The rows of songs_dim, from its compacted copy as long as neither has changed since.
+
+    Otherwise they are put in the next of the `snapshots`, which fixes them as they are now and
+    tells the planner their size.
+    """
     markers = lake.songs_by_year.folder.matching(f"{_copy_marker(lake)}*")
-    is_fresh = any(map(lake.songs_dim.folder.has, markers))
-    return (lake.songs_by_year if is_fresh else lake.songs_dim).read()
+    if any(map(lake.songs_dim.folder.has, markers)):
+        return lake.songs_by_year.read()
+    return (snapshots or Succession("songs")).materialize(lake.songs_dim.read())
 
 
 def _copy_marker(lake: Lake) -> str:

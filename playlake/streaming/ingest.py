@@ -17,7 +17,7 @@ from playlake.quality.quarantine import SortedLines, apply_rules
 from playlake.sources.records import parse_records
 from playlake.sources.schemas import LOG_COLUMNS, LOG_DDL, LOG_FIELDS
 from playlake.storage.table import ParquetTable
-from playlake.storage.workspace import cached
+from playlake.storage.workspace import Succession, cached
 from playlake.streaming.job import StreamJob
 
 
@@ -58,6 +58,7 @@ class LiveSongplays(StreamJob):
         super().__init__(spark, root)
         self.lake = lake
         self.table = ParquetTable(spark, self.path("songplays"), SONGPLAYS_DDL, BY_MONTH)
+        self._catalogs = Succession("songs")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = ("ts", "user_id", "level", "song", "sessionid", "location", "useragent")
@@ -67,7 +68,7 @@ class LiveSongplays(StreamJob):
         def with_keys(rows: DataFrame) -> DataFrame:
             return number_rows(rows, STREAM_KEYS, self.table.reserve_write_no(batch_id))
 
-        matches = with_start_time(match_titles(plays, current_songs(self.lake)))
+        matches = with_start_time(match_titles(plays, current_songs(self.lake, self._catalogs)))
         self.table.append_once(matches, f"batch-{batch_id}", with_keys)
 
     def read(self) -> DataFrame:
