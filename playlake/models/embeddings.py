@@ -4,16 +4,26 @@ Skip-gram models in effect factorise the pointwise mutual information of neighbo
 and Goldberg, 2014). Here that matrix is built from consecutive plays and embedded by iterated
 random projection (Zhang et al., "Billion-scale Network Embedding with Iterative Random
 Projection", 2018): vectors start at random and repeatedly become the mean of their neighbours'.
+
+Each task sends on one sum for every title that its links lead to, and those sums are most of what
+is shuffled. Titles of one artist have many neighbours in common, so they are kept together in
+bundles. A title is known by its bundle and its slot in it; no vector depends on either.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.activity import plays_of, session_steps
 from playlake.functions.columns import most_frequent, total
-from playlake.operators.joins import lookup
+from playlake.operators.joins import hot_keys, is_hot, lookup
+from playlake.operators.stack import union_all
+from playlake.session import shuffle_width
 from playlake.storage.workspace import materialize
 
+BUNDLE_TITLES = 1024
+
+_PLACE = ["bundle", "slot"]
+
 
 def embed_titles(events: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     """A unit-length `embedding` per played title; the dot product measures similarity.
@@ -23,24 +33,58 @@ def embed_titles(events: DataFrame, dimensions: int = 32, steps: int = 4) -> Dat
     there are none, it gets a random vector, which all such titles of that artist share.
     """
     moves = session_steps(events, "song").where(F.col("song") != F.col("next_song"))
-    moves = materialize(moves.groupBy("song", "next_song").count(), "moves")
-    sides = moves.union(moves.select("next_song", "song", "count")).toDF("song", "context", "count")
-    titles = materialize(sides.groupBy("song").agg(total("count").alias("n_contexts")), "titles")
-    links = materialize(_links(sides, titles), "links")
-
-    vectors = titles.select("song", _at_random(F.col("song"), dimensions).alias("vector"))
-    for _ in range(steps):
-        contexts = lookup(links, vectors.withColumnRenamed("song", "context"), ["context"])
-        vectors = _unit_vectors(contexts.groupBy("song").agg(_summed("weight", dimensions)))
-    played = _main_artists(events).join(vectors.join(titles, "song"), "song", "left")
-    played = materialize(played, "vectors")
-
-    by_artist = played.where(F.isnotnull("vector")).groupBy("artist")
-    typical = by_artist.agg(_summed("n_contexts", dimensions)).toDF("artist", "typical")
-    vector = F.coalesce("vector", "typical", _at_random(F.coalesce("artist", "song"), dimensions))
-    filled = _unit_vectors(lookup(played, typical, ["artist"], "left").withColumn("vector", vector))
+    ends = F.least("song", "next_song").alias("a"), F.greatest("song", "next_song").alias("b")
+    pairs = materialize(moves.groupBy(*ends).count(), "pairs")
+    titles = materialize(_titles(events, pairs), "titles")
+    linked = titles.where(F.col("n_contexts") > 0)
+    links = _links(pairs, linked)
+    hot = hot_keys(links, ["context_bundle"])
+
+    vectors = linked.select(*_PLACE, _at_random(F.col("song"), dimensions).alias("vector"))
+    # The first vectors follow from the names, so they are made where they are summed.
+    first = links.repartition(shuffle_width(events.sparkSession), *_PLACE)
+    first = first.withColumn("vector", _at_random(F.col("context"), dimensions))
+    for step in range(steps):
+        contexts = _with_context_vectors(links, vectors, hot) if step else first
+        vectors = _unit_vectors(contexts.groupBy(*_PLACE).agg(_summed("weight", dimensions)))
+    learned = materialize(vectors.join(linked.hint("merge"), _PLACE), "vectors")
+
+    typical = learned.groupBy("artist").agg(_summed("n_contexts", dimensions))
+    unlinked = lookup(titles.where(F.col("n_contexts") == 0), typical, ["artist"], "left")
+    vector = F.coalesce("vector", _at_random(F.coalesce("artist", "song"), dimensions))
+    filled = _unit_vectors(learned.unionByName(unlinked.withColumn("vector", vector)))
     embedding = F.col("vector").cast("array<float>").alias("embedding")
-    return filled.select("song", F.zeroifnull("n_contexts").alias("n_contexts"), embedding)
+    return filled.select("song", "n_contexts", embedding)
+
+
+def _titles(events: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each played title with its `artist`, `n_contexts`, `bundle` and `slot`."""
+    sides = pairs.select(F.explode(F.array("a", "b")).alias("song"), "count")
+    counted = sides.groupBy("song").agg(total("count").alias("n_contexts"))
+    played = materialize(_main_artists(events).join(counted, "song", "left"), "played")
+    n_bundles = F.ceil(F.count("*") / BUNDLE_TITLES).alias("n_bundles")
+    sized = lookup(played, played.groupBy("artist").agg(n_bundles), ["artist"], "left")
+    bundle = F.hash(F.coalesce("artist", "song"), F.pmod(F.hash("song"), "n_bundles"))
+    # Titles without contexts come last, so that they leave no gaps among a bundle's vectors.
+    in_bundle = Window.partitionBy("bundle").orderBy(F.isnull("n_contexts"), "song")
+    slot = F.row_number().over(in_bundle).alias("slot")
+    n_contexts = F.zeroifnull("n_contexts").alias("n_contexts")
+    return sized.withColumn("bundle", bundle).select("song", "artist", n_contexts, "bundle", slot)
+
+
+def _with_context_vectors(links: DataFrame, vectors: DataFrame, hot: list[int]) -> DataFrame:
+    """Add the context's `vector`. The links of a bundle meet in one task, unless it is `hot`."""
+    width = shuffle_width(links.sparkSession)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot(["bundle"], hot), width - 1).otherwise(0)))
+    bundles = (
+        vectors.withColumn("salt", salts)
+        .groupBy(F.col("bundle").alias("context_bundle"), "salt")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "vector"))).alias("slots"))
+    )
+    salt = F.when(is_hot(["context_bundle"], hot), F.pmod(F.hash(*_PLACE), F.lit(width)))
+    salted = links.withColumn("salt", salt.otherwise(0))
+    joined = salted.join(bundles.hint("merge"), ["context_bundle", "salt"])
+    return joined.withColumn("vector", F.element_at("slots", F.col("context_slot"))["vector"])
 
 
 def _main_artists(events: DataFrame) -> DataFrame:
@@ -58,19 +102,28 @@ def _summed(weight: str, dimensions: int) -> Column:
     return F.array(*sums).alias("vector")
 
 
-def _links(sides: DataFrame, titles: DataFrame) -> DataFrame:
-    """The `weight` of each `context` for each `song`: their count times their mutual information.
+def _links(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+    """The `weight` of each `context` for each title: their count times their mutual information.
 
     A hit that follows everything tells nothing and so weighs nothing. Every title is also its own
     context.
     """
     n_sides = titles.agg(F.sum("n_contexts")).scalar()
-    neighbours = sides.groupBy("song", "context")
-    pairs = lookup(neighbours.agg(F.sum("count").alias("n")), titles, ["song"])
-    pairs = lookup(pairs, titles.toDF("context", "n_of_context"), ["context"])
-    information = F.log(F.col("n") / F.col("n_contexts") * n_sides / F.col("n_of_context"))
-    links = pairs.select("song", "context", (F.col("n") * information).alias("weight"))
-    return links.where(F.col("weight") > 0).union(titles.select("song", "song", F.lit(1.0)))
+    for end in "ab":
+        known = titles.select("song", F.struct(*_PLACE, "n_contexts")).toDF(end, f"of_{end}")
+        pairs = lookup(pairs, known.hint("merge"), [end])
+    expected = F.col("of_a.n_contexts") / n_sides * F.col("of_b.n_contexts")
+    weighted = pairs.withColumn("weight", F.col("count") * F.log(F.col("count") / expected))
+    ends = {e: [F.col(f"of_{e}.{name}").alias(f"{e}_{name}") for name in _PLACE] for e in "ab"}
+    kept = weighted.where(F.col("weight") > 0).select("a", *ends["a"], "b", *ends["b"], "weight")
+    kept = materialize(kept, "links")
+    directions = (
+        kept.select("a_bundle", "a_slot", "b", "b_bundle", "b_slot", "weight"),
+        kept.select("b_bundle", "b_slot", "a", "a_bundle", "a_slot", "weight"),
+        titles.select(*_PLACE, "song", *_PLACE, F.lit(1.0)),
+    )
+    names = [*_PLACE, "context", "context_bundle", "context_slot", "weight"]
+    return union_all(links.toDF(*names) for links in directions)
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.activity import plays_of, session_steps
 from playlake.functions.clock import HOUR_MS
+from playlake.models import embeddings
 from playlake.models.recommendations import recommend
 from playlake.operators.cube import distinct_cube
 from playlake.operators.joins import hot_keys, lookup, salted_lookup
@@ -202,3 +203,14 @@ def test_a_cube_of_more_rows_is_rolled_up_by_more_tasks(spark, plan_of):
     cube = distinct_cube(rows, [*"abcd"], "item")
     assert re.search(r"hashpartitioning\(item#\w+, 16\)", plan_of(cube))
     assert_rows(cube.where("rolled_up = 15").select("n_rows", "n_items"), [(3_000_000, 2)])
+
+
+def test_vectors_travel_in_bundles_that_do_not_change_them(inputs, monkeypatch):
+    def vectors():
+        titles = sorted(embeddings.embed_titles(inputs.log_events(), dimensions=4).collect())
+        return [value for title in titles for value in title.embedding]
+
+    by_artist = vectors()
+    monkeypatch.setattr(embeddings, "BUNDLE_TITLES", 2)
+    monkeypatch.setattr(embeddings, "is_hot", lambda keys, _: F.col(*keys) % 2 == 0)
+    assert vectors() == pytest.approx(by_artist)
