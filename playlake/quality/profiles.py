@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from playlake.activity import SESSION, plays_of, with_user_id
 from playlake.functions.clock import utc_day
 from playlake.functions.columns import total
+from playlake.operators.joins import hot_keys, is_hot
 from playlake.operators.stack import union_all
+from playlake.session import tasks_for
 from playlake.sources.schemas import LOG_COLUMNS
 
+RECORDS_PER_TASK = 250_000
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Missing values, exact cardinality and skew of every column, in one pass over the rows."""
@@ -47,12 +51,25 @@ def delivery_report(events: DataFrame) -> DataFrame:
         F.count_if(delay > 0).alias("n_late"),
         F.max(delay).alias("max_delay_days"),
     )
-    first_sent = events.groupBy(*LOG_COLUMNS).agg(F.min("log_date").alias("log_date"))
-    new = first_sent.groupBy("log_date").agg(F.count("*").alias("n_new"))
+    new = _first_sent(events).groupBy("log_date").agg(F.count("*").alias("n_new"))
     report = days.join(new, "log_date", "left").fillna({"n_new": 0})
     return report.withColumn("n_resent", F.col("n_rows") - F.col("n_new"))
 
 
+def _first_sent(events: DataFrame) -> DataFrame:
+    """Each record once, under its earliest `log_date`.
+
+    Most records come once, so grouping them before the shuffle would hold a whole input split in
+    memory for nothing. Only those with very many copies are; the others go straight to small tasks.
+    """
+    width = tasks_for(events.sparkSession, events.count(), RECORDS_PER_TASK)
+    flooding = is_hot(LOG_COLUMNS, hot_keys(events, LOG_COLUMNS))
+    hashed = events.withColumn("_hash", F.xxhash64(*LOG_COLUMNS))
+    parts = hashed.where(flooding), hashed.where(~flooding).repartition(width, "_hash")
+    earliest = F.min("log_date").alias("log_date")
+    return union_all(p.groupBy("_hash", *LOG_COLUMNS).agg(earliest) for p in parts).drop("_hash")
+
+
 def lost_events(events: DataFrame) -> DataFrame:
     """Per day on which sessions start, the events that the app numbered but the log lacks.
 

@@ -19,6 +19,7 @@ from playlake.plans.facts import songplay_rows
 from playlake.plans.incremental import crowds_after, facts_to_add
 from playlake.plans.queries import songplays_fact
 from playlake.quality.integrity import _check_key
+from playlake.quality.profiles import delivery_report
 from playlake.reports.mart import song_audience
 from playlake.reports.queries import star_month_report
 from playlake.sources.inputs import Inputs
@@ -214,3 +215,12 @@ def test_vectors_travel_in_bundles_that_do_not_change_them(inputs, monkeypatch):
     monkeypatch.setattr(embeddings, "BUNDLE_TITLES", 2)
     monkeypatch.setattr(embeddings, "is_hot", lambda keys, _: F.col(*keys) % 2 == 0)
     assert vectors() == pytest.approx(by_artist)
+
+
+def test_more_records_are_compared_by_more_tasks_and_a_flood_of_copies_counts_once(spark, plan_of):
+    record = events_frame(spark, event()).drop("iteminsession")
+    number = F.greatest(F.col("id") - 2_400_000, F.lit(0)).alias("iteminsession")
+    events = spark.range(2_500_000).select(number).crossJoin(F.broadcast(record))
+    report = delivery_report(events).select("n_new", "n_resent")
+    assert re.search(r"hashpartitioning\(_hash#\w+, 10\)", plan_of(report))
+    assert_rows(report, [(100_000, 2_400_000)])
