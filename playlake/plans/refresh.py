@@ -10,7 +10,7 @@ from playlake.activity import plays_of
 from playlake.operators.joins import lookup
 from playlake.plans.build import spread_over_folders
 from playlake.plans.dimensions import artist_rows, song_rows, song_versions
-from playlake.plans.facts import crowded_seconds, match_titles, with_start_time
+from playlake.plans.facts import crowded_seconds, match_titles, plays_per_second, with_start_time
 from playlake.plans.incremental import append_facts, begin_batch, load_batch
 from playlake.plans.lake import Lake
 from playlake.session import run_together
@@ -18,6 +18,8 @@ from playlake.sources.inputs import Inputs
 from playlake.storage.table import of_load
 from playlake.storage.workspace import staged
 
+_FACT_INPUTS = ("ts", "song", "user_id", "level", "sessionid", "location", "useragent")
+
 
 def refresh_star(lake: Lake, archive: Inputs, batch: str) -> None:
     """Add the archive's latest `batch` to a star that holds the rest of the archive.
@@ -31,20 +33,33 @@ def refresh_star(lake: Lake, archive: Inputs, batch: str) -> None:
     known, delivered = archive.song_records(~is_new), archive.song_records(is_new)
     artists = artist_rows(delivered.subtract(known)).hint("rebalance")
     new_versions = song_versions(delivered).subtract(song_versions(known))
+    earlier = plays_of(archive.log_events(~is_new))
     with staged(song_rows(new_versions), "new-songs") as songs:
-        earlier = _earlier_matches(lake, plays_of(archive.log_events(~is_new)), songs)
         run_together(
             lake.spark,
             lambda: lake.songs_dim.append_once(songs, batch, spread_over_folders),
             lambda: lake.artists_dim.append_once(artists, batch),
-            lambda: append_facts(lake, f"{batch}.earlier-plays", earlier),
+            lambda: _match_earlier_plays(lake, f"{batch}.earlier-plays", earlier, songs),
         )
     load_batch(lake, batch, archive.log_events(is_new), lake.songs_dim.read())
 
 
-def _earlier_matches(lake: Lake, plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """The stored plays' matches with new songs. Users who were erased from the star stay out."""
-    wanted = lookup(plays, songs.select("title").toDF("song"), ["song"], "left_semi")
-    matches = with_start_time(match_titles(wanted, songs, crowded_seconds(plays)))
+def _match_earlier_plays(lake: Lake, load: str, plays: DataFrame, songs: DataFrame) -> None:
+    """Add the stored plays' matches with new songs. Users who were erased from the star stay out.
+
+    The archive is passed over twice: for the plays of these titles, and to count their seconds.
+    """
+    of_titles = lookup(plays, songs.select("title").toDF("song"), ["song"], "left_semi")
     users = lake.users_dim.read_or_empty().select("user_id")
-    return lookup(matches, users, ["user_id"], "left_semi", nulls_match=True)
+    with (
+        staged(of_titles.select(*_FACT_INPUTS), "earlier-plays") as wanted,
+        staged(_crowds_around(wanted, plays), "earlier-seconds") as crowds,
+    ):
+        matches = with_start_time(match_titles(wanted, songs, crowds))
+        append_facts(lake, load, lookup(matches, users, ["user_id"], "left_semi", nulls_match=True))
+
+
+def _crowds_around(wanted: DataFrame, plays: DataFrame) -> DataFrame:
+    """The crowded seconds of `plays` in which a `wanted` play starts."""
+    seconds = plays_per_second(wanted).select("second")
+    return crowded_seconds(plays).join(seconds.hint("merge"), "second")

@@ -1,8 +1,11 @@
 """The Spark session that the command line runs jobs in, and how jobs keep its cluster busy."""
 
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +19,9 @@ SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
 }
 
+_open_blocks: Counter = Counter()
+_blocks_lock = threading.Lock()
+
 
 def get_session(
     app_name: str = "playlake", settings: Mapping[str, str] | None = None
@@ -30,6 +36,29 @@ def get_session(
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a `with` block, unless the session has its own for it.
+
+    Blocks may overlap in several threads. The value is withdrawn when the last of them ends.
+    """
+    key = (spark._jsparkSession, name)
+    with _blocks_lock:
+        is_ours = key in _open_blocks or spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, value)
+            _open_blocks[key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _blocks_lock:
+                _open_blocks[key] -= 1
+                if not _open_blocks[key]:
+                    del _open_blocks[key]
+                    spark.conf.unset(name)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks it takes to fill the cluster or a shuffle, whichever is more."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ import posixpath
 import re
 import secrets
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlake.session import preferring
 from playlake.storage.folder import Folder
 
 # The values of a table's integer partition columns, such as (2020, 11).
@@ -46,6 +48,11 @@ def of_load(load: str) -> Column:
     return F.col("_metadata.file_name").startswith(_file_prefix(load))
 
 
+def _writing_as_rows_come(rows: DataFrame) -> AbstractContextManager:
+    """Let a task keep a few files open, or it would gather and sort all its rows by folder."""
+    return preferring(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "8")
+
+
 def _file_prefix(load: str) -> str:
     return f"part-{hashlib.sha256(load.encode()).hexdigest()[:16]}"
 
@@ -199,7 +206,8 @@ class ParquetTable:
             # Or the committer would publish what the tasks of a killed attempt left behind.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        self._writer(rows).options(**options).parquet(self.path, mode="append")
+        with _writing_as_rows_come(rows):
+            self._writer(rows).options(**options).parquet(self.path, mode="append")
 
     def _write_nothing(self, folder: Folder) -> None:
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
@@ -207,7 +215,8 @@ class ParquetTable:
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", mode)
-        writer.parquet(self.path, mode="overwrite")
+        with _writing_as_rows_come(rows):
+            writer.parquet(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*typed_columns(self.schema)).write.partitionBy(*self.partition_by)

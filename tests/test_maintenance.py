@@ -19,6 +19,7 @@ from playlake.plans.compaction import (
 )
 from playlake.plans.dimensions import song_rows
 from playlake.plans.erasure import closed_accounts, erase_users
+from playlake.plans.facts import match_titles
 from playlake.plans.history import write_level_history
 from playlake.plans.incremental import UnfinishedLoadError, load_batch
 from playlake.plans.lake import Lake
@@ -188,6 +189,20 @@ def test_a_refresh_does_not_bring_erased_users_back(spark, star, tmp_path):
     assert_rows(listeners, [(1,), (3,)])
 
 
+def test_a_refresh_hands_out_only_the_counts_of_seconds_in_which_a_new_title_was_played(
+    spark, star, tmp_path, monkeypatch
+):
+    counts = []
+
+    def noting(plays, songs, crowds):
+        counts.append(crowds.collect())
+        return match_titles(plays, songs, crowds)
+
+    monkeypatch.setattr("playlake.plans.refresh.match_titles", noting)
+    refresh_star(star, deliver(spark, tmp_path, [song(song_id="S3", title="Unheard")], []), "more")
+    assert counts == [[]]
+
+
 def test_a_backfill_replaces_its_month_and_no_other(spark, star, original):
     grown = song_rows(songs_frame(spark, *SONGS, song(song_id="S3", title="Unknown")))
     backfill_month(star, 2020, 10, events_frame(spark, *STORED), grown)

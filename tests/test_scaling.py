@@ -1,6 +1,7 @@
 """Properties of the plans that only matter on large data, checked on small data."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from playlake.quality.integrity import _check_key
 from playlake.quality.profiles import delivery_report
 from playlake.reports.mart import song_audience
 from playlake.reports.queries import star_month_report
+from playlake.session import preferring
 from playlake.sources.inputs import Inputs
 from playlake.sources.records import read_logs
+from playlake.storage.table import ParquetTable
 from tests.compare import assert_as_defined, assert_rows
 from tests.datasets import event, events_frame, song, songs_frame
 
@@ -224,3 +227,37 @@ def test_more_records_are_compared_by_more_tasks_and_a_flood_of_copies_counts_on
     report = delivery_report(events).select("n_new", "n_resent")
     assert re.search(r"hashpartitioning\(_hash#\w+, 10\)", plan_of(report))
     assert_rows(report, [(100_000, 2_400_000)])
+
+
+@pytest.mark.parametrize("appending", [False, True])
+def test_a_task_begins_its_file_before_it_has_made_all_its_rows(spark, tmp_path, appending):
+    n_rows = 300_000
+
+    @F.udf("boolean")
+    def sees_a_file(number):
+        for _ in range(100 if number == n_rows - 1 else 0):
+            if any(tmp_path.rglob("*.parquet")):
+                return True
+            time.sleep(0.2)
+        return False
+
+    table = ParquetTable(spark, str(tmp_path / "table"), "seen boolean, month int", ["month"])
+    columns = {"seen": sees_a_file("id"), "month": F.col("id") % 2}
+    rows = spark.range(0, n_rows, 1, 1).withColumns(columns)
+    if appending:
+        table.append_once(rows, "more")
+    else:
+        table.replace(rows)
+    assert_rows(table.read().groupBy("seen").count(), [(False, n_rows - 1), (True, 1)])
+
+
+def test_a_preferred_setting_outlasts_overlapping_blocks_and_yields_to_the_session(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    first = preferring(spark, name, "3")
+    first.__enter__()
+    with preferring(spark, name, "3"), preferring(spark, "spark.sql.shuffle.partitions", "3"):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "3"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get(name, None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
