@@ -16,7 +16,8 @@ def repeat_rows(
     A row travels through the shuffle once per run of `RUN_LENGTH` copies and is expanded on
     arrival. The runs of a much-repeated row go to different tasks; otherwise rows that agree in
     `cluster_by` end up together, in tasks that adaptive execution splits or merges to size.
-    Within a task they are put in order of `sort_by` before they are expanded.
+    Within a task they are put in order of `sort_by`, or else of `cluster_by`, before they are
+    expanded. A single number sorts several times faster than a list of columns.
     """
     one = F.lit(1).cast("bigint")
     runs = rows.where(F.col(times) > 0).withColumn(
@@ -25,7 +26,7 @@ def repeat_rows(
     last = F.least(F.col("_first") + RUN_LENGTH - 1, F.col(times))
     return (
         runs.hint("rebalance", *cluster_by, "_first")
-        .sortWithinPartitions(*cluster_by, *sort_by, "_first")
+        .sortWithinPartitions(*(sort_by or [*cluster_by, "_first"]))
         .withColumn("copy_no", F.explode(F.sequence("_first", last)))
         .drop("_first")
     )

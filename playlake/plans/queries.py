@@ -196,8 +196,8 @@ def star_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     StarBuild(lake).from_archive(inputs.song_records(), inputs.log_events())
 
     rebuild = StarBuild(lake)
-    rebuild.song_stage(inputs.song_records())
-    rebuild.log_stage(read_logs(inputs.log_delivery(), columns=STAR_LOG_COLUMNS))
+    events = read_logs(inputs.log_delivery(), columns=STAR_LOG_COLUMNS)
+    rebuild.log_stage(events, while_reading=lambda: rebuild.song_stage(inputs.song_records()))
 
     stored = {t.name: t.read().select(*BY_MONTH) for t in (lake.date_dim, lake.songplays)}
     per_month = stack("table_name", stored).groupBy("table_name", *BY_MONTH)

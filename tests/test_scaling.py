@@ -2,7 +2,9 @@
 
 import re
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -261,3 +263,17 @@ def test_a_preferred_setting_outlasts_overlapping_blocks_and_yields_to_the_sessi
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get(name, None) is None
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_rows_are_sorted_by_their_second_alone_and_each_file_is_in_order(spark, lake, plan_of):
+    events = events_frame(spark, *(event(ts=n * 37 % 100 * 100 * HOUR_MS) for n in range(200)))
+    records = songs_frame(spark, song())
+    for rows in (date_rows(events), songplay_rows(plays_of(events), song_rows(records))):
+        last_sort = re.search(r"Sort \[(.*?)]", plan_of(rows))[1]
+        assert re.findall(r"(\w+)#", last_sort) == ["second"]
+
+    StarBuild(lake).from_archive(records, events)
+    for table, n_rows in [(lake.date_dim, 200), (lake.songplays, 400)]:
+        files = map(pq.ParquetFile, Path(table.path).rglob("*.parquet"))
+        times = [file.read()["start_time"].to_pylist() for file in files]
+        assert sum(map(len, times)) == n_rows and all(own == sorted(own) for own in times)
