@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.activity import plays_of
-from playlake.plans.dimensions import artist_rows, date_rows, distinct_records, song_rows, user_rows
+from playlake.plans.dimensions import (
+    artist_rows,
+    date_rows,
+    distinct_records,
+    second_counts,
+    song_rows,
+    user_rows,
+)
 from playlake.plans.facts import songplay_rows
 from playlake.plans.incremental import batch_markers
 from playlake.plans.lake import Lake
@@ -91,10 +98,15 @@ class StarBuild:
 
     def from_archive(self, records: DataFrame, events: DataFrame) -> None:
         """Build from typed, columnar song records and log events."""
-        if self._songs_are_due():
-            self.song_stage(records)
+
+        def store_songs() -> None:
+            if self._songs_are_due():
+                self.song_stage(records)
+
         if self._logs_are_due():
-            self.log_stage(events, read_once=False)
+            self.log_stage(events, read_once=False, while_reading=store_songs)
+        else:
+            store_songs()
 
     def song_stage(self, records: DataFrame) -> None:
         """Write songs_dim and artists_dim, reading the many song files only once."""
@@ -115,24 +127,31 @@ class StarBuild:
         """Write users_dim, date_dim and songplays.
 
         The tables need several passes over a few columns each. With `read_once` the plays are
-        first put in a columnar work table, so that JSON is parsed a single time. `while_reading`
-        runs beside that, before any table is written; the song stage leaves most cores free for it.
+        first put in a columnar work table, so that JSON is parsed a single time. Their counts per
+        second go to another, for both date_dim and songplays. `while_reading` runs beside that,
+        before any table is written; the song stage leaves most cores free for it.
         """
         lake = self.lake
         narrow = plays_of(events).select("user_id", *_PLAY_COLUMNS)
         with ExitStack() as work_tables:
-            plays, _ = run_together(
-                lake.spark,
-                lambda: work_tables.enter_context(staged(narrow, "plays")) if read_once else narrow,
-                while_reading,
-            )
+
+            def read() -> tuple[DataFrame, DataFrame | None]:
+                plays = work_tables.enter_context(staged(narrow, "plays")) if read_once else narrow
+                if not self._is_due(lake.songplays):
+                    return plays, None
+                return plays, work_tables.enter_context(staged(second_counts(plays), "seconds"))
+
+            (plays, counts), _ = run_together(lake.spark, read, while_reading)
             if self._is_due(lake.songplays) and not lake.songs_dim.folder.exists():
                 raise FileNotFoundError(f"{lake.root} has no songs_dim; run the song stage first")
             run_together(
                 lake.spark,
                 self._step(lake.users_dim, lambda: user_rows(plays)),
-                self._step(lake.date_dim, lambda: date_rows(plays)),
-                self._step(lake.songplays, lambda: songplay_rows(plays, lake.songs_dim.read())),
+                self._step(lake.date_dim, lambda: date_rows(plays, counts)),
+                self._step(
+                    lake.songplays,
+                    lambda: songplay_rows(plays, lake.songs_dim.read(), counts=counts),
+                ),
             )
 
     def _songs_are_due(self) -> bool:

@@ -51,15 +51,21 @@ def user_rows(plays: DataFrame) -> DataFrame:
     return users.withColumnsRenamed({"firstname": "first_name", "lastname": "last_name"})
 
 
-def date_rows(plays: DataFrame) -> DataFrame:
+def second_counts(plays: DataFrame) -> DataFrame:
+    """`n_plays` for every `second` in which a play starts, and for null if some have no time."""
+    return plays.groupBy(whole_second("ts").alias("second")).agg(F.count("*").alias("n_plays"))
+
+
+def date_rows(plays: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per play: its start in calendar units, laid out by month and time for writing.
 
     Only counts per second are shuffled, and the rows of a crowded second are made by many tasks.
     The text and the units are derived afterwards.
+    `counts` are the `second_counts` of the plays, if they are at hand.
     """
-    seconds = plays.groupBy(whole_second("ts").alias("second")).count()
+    seconds = second_counts(plays) if counts is None else counts
     dated = seconds.withColumns(year_and_month("second"))
-    in_order = repeat_rows(dated, "count", BY_MONTH, ["second"])
+    in_order = repeat_rows(dated, "n_plays", BY_MONTH, ["second"])
     day = utc_day("second")
     return in_order.select(
         time_text("second").alias("start_time"),

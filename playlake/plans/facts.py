@@ -95,9 +95,14 @@ def number_rows(rows: DataFrame, keys: KeySpace, write_no: int) -> DataFrame:
     return keys.assign(rows.hint("rebalance", *BY_MONTH), "songplay_id", write_no)
 
 
-def songplay_rows(plays: DataFrame, songs: DataFrame, write_no: int = 0) -> DataFrame:
-    """The rows of `songplays`. `plays` must hold every play of the seconds it touches."""
-    rows = expand_copies(with_start_time(_matches_with_copies(plays, songs)))
+def songplay_rows(
+    plays: DataFrame, songs: DataFrame, write_no: int = 0, counts: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `songplays`. `plays` must hold every play of the seconds it touches.
+
+    `counts` are their `n_plays` per `second`, if they are at hand.
+    """
+    rows = expand_copies(with_start_time(_matches_with_copies(plays, songs, counts)))
     return BATCH_KEYS.assign(rows, "songplay_id", write_no)
 
 
@@ -110,13 +115,16 @@ def weighted_play_rows(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return number_rows(with_start_time(_matches_with_copies(plays, songs)), BATCH_KEYS, write_no=0)
 
 
-def crowded_seconds(plays: DataFrame) -> DataFrame:
+def crowded_seconds(plays: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Each `second` with several plays, and their number as the `copies` of each of its facts."""
-    return plays_per_second(plays).where(F.col("n_plays") > 1).toDF("second", "copies")
+    seconds = plays_per_second(plays) if counts is None else counts.where(present("second"))
+    return seconds.where(F.col("n_plays") > 1).toDF("second", "copies")
 
 
-def _matches_with_copies(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    return match_titles(plays, songs, crowded_seconds(plays))
+def _matches_with_copies(
+    plays: DataFrame, songs: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    return match_titles(plays, songs, crowded_seconds(plays, counts))
 
 
 def single_play_rows(plays: DataFrame, records: DataFrame) -> DataFrame:

@@ -60,6 +60,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def at_each_write(monkeypatch):
+    """Gives what `observe` finds in the rows of each table as they are about to replace it."""
+
+    def watch(observe, *names):
+        found, replace = {}, ParquetTable.replace
+
+        def noting(table, rows):
+            if table.name in names:
+                found[table.name] = observe(rows)
+            replace(table, rows)
+
+        monkeypatch.setattr(ParquetTable, "replace", noting)
+        return found
+
+    return watch
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows are copies of one."""
@@ -277,3 +295,11 @@ def test_rows_are_sorted_by_their_second_alone_and_each_file_is_in_order(spark,
         files = map(pq.ParquetFile, Path(table.path).rglob("*.parquet"))
         times = [file.read()["start_time"].to_pylist() for file in files]
         assert sum(map(len, times)) == n_rows and all(own == sorted(own) for own in times)
+
+
+def test_a_build_counts_the_plays_of_each_second_once(inputs, lake, at_each_write):
+    sources = at_each_write(lambda rows: set(rows.inputFiles()), "date_dim", "songplays")
+    StarBuild(lake).from_archive(inputs.song_records(), inputs.log_events())
+    log = set(inputs.log_events().inputFiles())
+    assert sources["date_dim"] and sources["date_dim"] == sources["songplays"] - log
+    assert_as_defined(lake.songplays.read(), songplays_fact, inputs.data_dir)
