@@ -3,7 +3,6 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlake.operators.stack import stack
 from playlake.sources.schemas import ACCOUNTS_DDL
@@ -69,8 +68,7 @@ class Lake:
 
     def row_counts(self) -> DataFrame:
         """`table_name` and the stored `n_rows` of each table of the star."""
-        count = F.count("*").alias("n_rows")
-        return stack("table_name", {t.name: t.read_or_empty().agg(count) for t in self.star})
+        return stack("table_name", {table.name: table.row_count() for table in self.star})
 
     def next_write_no(self) -> int:
         """Reserve a range of `songplay_id` for a partial write. A full build has range 0."""

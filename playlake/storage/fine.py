@@ -22,11 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playlake.functions.columns import total
 from playlake.storage.table import NULL_PARTITION, ParquetTable, no_rows, typed_columns
 from playlake.storage.workspace import materialize
 
@@ -51,6 +52,19 @@ class FinelyPartitionedTable(ParquetTable):
         root = self.folder.mounted_path()
         if root is None:
             return super().read_with_origin()
+        schema = StructType.fromDDL(f"{self.ddl}, file_name string, opens_file boolean")
+        read = partial(_read_files, root, to_arrow_schema(schema), self.partition_by)
+        return self.spark.createDataFrame(self._files(root), "string").mapInArrow(read, schema)
+
+    def row_count(self) -> DataFrame:
+        root = self.folder.mounted_path()
+        if root is None:
+            return super().row_count()
+        sums = self._files(root).mapPartitions(partial(_count_rows, root))
+        return self.spark.createDataFrame(sums, "bigint").agg(total("value").alias("n_rows"))
+
+    def _files(self, root: str) -> RDD[str]:
+        """The paths of the data files below `root`, listed by tasks and dealt evenly over them."""
         width = self.spark.sparkContext.defaultParallelism
         top, *deeper = (f"{name}=" for name in self.partition_by)
         folders = _entries(root, top, "")
@@ -59,9 +73,7 @@ class FinelyPartitionedTable(ParquetTable):
         for prefix in (*deeper, ""):
             listed = paths.flatMap(partial(_entries, root, prefix))
             paths = listed.map(lambda path: (path, None)).partitionBy(width).keys()
-        schema = StructType.fromDDL(f"{self.ddl}, file_name string, opens_file boolean")
-        read = partial(_read_files, root, to_arrow_schema(schema), self.partition_by)
-        return self.spark.createDataFrame(paths, "string").mapInArrow(read, schema)
+        return paths
 
     def _rows_in_files(self, prefix: str) -> DataFrame:
         # Folders are listed when the rows are used, and by then may hold more such files.
@@ -158,6 +170,15 @@ def _entries(root: str, prefix: str, folder: str) -> list[str]:
     return [os.path.join(folder, name) for name in names if name.startswith(prefix)]
 
 
+def _count_rows(root: str, paths: Iterable[str]) -> Iterator[int]:
+    """The number of rows in all these files, from their footers."""
+    n_rows = 0
+    for path in paths:
+        with pa.OSFile(os.path.join(root, path)) as file:
+            n_rows += pq.ParquetFile(file).metadata.num_rows
+    yield n_rows
+
+
 def _read_files(
     root: str, schema: pa.Schema, partition_by: Sequence[str], listing: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -93,6 +93,10 @@ class ParquetTable:
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.folder.exists() else no_rows(self.spark, self.schema)
 
+    def row_count(self) -> DataFrame:
+        """One row with the stored `n_rows`, which is 0 if the table does not exist."""
+        return self.read_or_empty().agg(F.count("*").alias("n_rows"))
+
     def read_partitions(
         self, partitions: Iterable[Partition], files: Column | bool = True
     ) -> DataFrame:

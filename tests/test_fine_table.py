@@ -12,7 +12,7 @@ from playlake.storage.folder import Folder, mount
 from playlake.storage.table import ParquetTable
 from tests.compare import assert_rows
 from tests.datasets import data_files
-from tests.faults import failing, stops_midway
+from tests.faults import fail, failing, stops_midway
 
 DDL = "value double, year int, name string"
 FOLDERS = ("year", "name")
@@ -89,3 +89,18 @@ def test_a_damaged_file_is_noticed(spark, table):
     file.write_bytes(file.read_bytes().replace(b"\xf8\x3f", b"\xf9\x3f", 1))
     with pytest.raises(Exception, match="checksum"):
         table.read().collect()
+
+
+def test_the_rows_of_the_catalog_are_counted_without_decoding_them(spark, lake, monkeypatch):
+    def n_songs():
+        return lake.row_counts().where("table_name = 'songs_dim'").first().n_rows
+
+    monkeypatch.setattr(fine, "_read_files", fail)
+    values = [(None, None, name, year, value) for value, year, name in ROWS]
+    songs = spark.createDataFrame(values, lake.songs_dim.schema)
+    assert n_songs() == 0
+    lake.songs_dim.replace(songs.limit(0))
+    assert n_songs() == 0
+    lake.songs_dim.replace(songs)
+    lake.songs_dim.append_once(songs, "more")
+    assert n_songs() == 2 * len(ROWS)
