@@ -4,12 +4,13 @@ Neither forces a broadcast. Spark broadcasts a side only when its measured size
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import ColumnOrName, all_of
-from playlake.session import shuffle_width
+from playlake.session import preferring, shuffle_width
 
 _SAMPLE_SHARE = 0.01
 # Fewer sampled rows than this may be chance, and stand for too few rows to matter.
@@ -43,6 +44,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def hashing_small_sides(spark: SparkSession) -> AbstractContextManager:
+    """A block whose shuffled joins sort neither side if one proves small in every task."""
+    return preferring(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
     """The hashes of all keys that would fill half a task of a shuffle, judged from a sample.
 

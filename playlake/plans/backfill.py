@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.activity import plays_of
 from playlake.functions.clock import SECOND_MS, midnight_ms, whole_second
+from playlake.operators.joins import hashing_small_sides
 from playlake.plans.facts import songplay_rows
 from playlake.plans.incremental import require_finished_loads
 from playlake.plans.lake import Lake
@@ -29,4 +30,5 @@ def backfill_month(lake: Lake, year: int, month: int, events: DataFrame, songs:
     """
     require_finished_loads(lake)
     rows = songplay_rows(plays_in_month(events, year, month), songs, lake.next_write_no())
-    lake.songplays.replace_partitions(rows, [(year, month)])
+    with hashing_small_sides(lake.spark):
+        lake.songplays.replace_partitions(rows, [(year, month)])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.activity import plays_of
+from playlake.operators.joins import hashing_small_sides
 from playlake.plans.dimensions import (
     artist_rows,
     date_rows,
@@ -133,7 +134,7 @@ class StarBuild:
         """
         lake = self.lake
         narrow = plays_of(events).select("user_id", *_PLAY_COLUMNS)
-        with ExitStack() as work_tables:
+        with hashing_small_sides(lake.spark), ExitStack() as work_tables:
 
             def read() -> tuple[DataFrame, DataFrame | None]:
                 plays = work_tables.enter_context(staged(narrow, "plays")) if read_once else narrow

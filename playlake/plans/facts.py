@@ -79,7 +79,9 @@ def _with_copies(facts: DataFrame, crowds: DataFrame) -> DataFrame:
         return salted_lookup(facts, crowds, ["second"], hot_keys(facts, ["second"]), "left")
     of_minute = (F.pmod("second", F.lit(MINUTE_MS)) / SECOND_MS).cast("tinyint")
     entries = F.collect_list(F.struct(of_minute, F.col("copies").cast("int")))
-    minutes = crowds.groupBy(minute).agg(F.map_from_entries(entries).alias("counts"))
+    # A minute's seconds lie in different tasks, each of which would pack a list of one or two.
+    by_minute = crowds.select("*", minute).repartition("minute").groupBy("minute")
+    minutes = by_minute.agg(F.map_from_entries(entries).alias("counts"))
     joined = facts.select("*", minute).join(F.broadcast(minutes), "minute", "left")
     copies = F.try_element_at("counts", of_minute).cast("bigint")
     return joined.select(*facts.columns, copies.alias("copies"))

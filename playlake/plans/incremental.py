@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlake.activity import plays_of
 from playlake.functions.columns import floor_div
-from playlake.operators.joins import lookup
+from playlake.operators.joins import hashing_small_sides, lookup
 from playlake.operators.keys import BATCH_KEYS
 from playlake.operators.periods import Periods
 from playlake.operators.stack import union_all
@@ -83,7 +83,8 @@ def append_facts(lake: Lake, load: str, matches: DataFrame) -> None:
     def with_keys(rows: DataFrame) -> DataFrame:
         return BATCH_KEYS.assign(rows, "songplay_id", lake.next_write_no())
 
-    lake.songplays.append_once(expand_copies(matches), load, with_keys)
+    with hashing_small_sides(lake.spark):
+        lake.songplays.append_once(expand_copies(matches), load, with_keys)
 
 
 def monthly_batches(events: DataFrame, since: date) -> Iterator[tuple[str, DataFrame]]:

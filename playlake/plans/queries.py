@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.activity import plays_of
+from playlake.operators.joins import hashing_small_sides
 from playlake.operators.stack import stack
 from playlake.plans.archive import archive_batch
 from playlake.plans.backfill import backfill_month
@@ -49,11 +50,12 @@ def lake_with_songplays(inputs: Inputs, *dimensions: str) -> Lake:
     """A fresh lake with songplays and the dimensions named, sparing the folders of songs_dim."""
     lake = Lake.in_work_folder(inputs.spark)
     records, events = inputs.song_records(), inputs.log_events()
-    run_together(
-        inputs.spark,
-        lambda: StarBuild(lake, tables=dimensions).from_archive(records, events),
-        lambda: lake.songplays.replace(songplay_rows(plays_of(events), song_rows(records))),
-    )
+    with hashing_small_sides(inputs.spark):
+        run_together(
+            inputs.spark,
+            lambda: StarBuild(lake, tables=dimensions).from_archive(records, events),
+            lambda: lake.songplays.replace(songplay_rows(plays_of(events), song_rows(records))),
+        )
     return lake
 
 

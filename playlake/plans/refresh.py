@@ -7,7 +7,7 @@ has them, so it tells which delivered songs are new and which earlier plays they
 from pyspark.sql import DataFrame
 
 from playlake.activity import plays_of
-from playlake.operators.joins import lookup
+from playlake.operators.joins import hashing_small_sides, lookup
 from playlake.plans.build import spread_over_folders
 from playlake.plans.dimensions import artist_rows, song_rows, song_versions
 from playlake.plans.facts import crowded_seconds, match_titles, plays_per_second, with_start_time
@@ -52,6 +52,7 @@ def _match_earlier_plays(lake: Lake, load: str, plays: DataFrame, songs: DataFra
     of_titles = lookup(plays, songs.select("title").toDF("song"), ["song"], "left_semi")
     users = lake.users_dim.read_or_empty().select("user_id")
     with (
+        hashing_small_sides(lake.spark),
         staged(of_titles.select(*_FACT_INPUTS), "earlier-plays") as wanted,
         staged(_crowds_around(wanted, plays), "earlier-seconds") as crowds,
     ):

@@ -303,3 +303,10 @@ def test_a_build_counts_the_plays_of_each_second_once(inputs, lake, at_each_writ
     log = set(inputs.log_events().inputFiles())
     assert sources["date_dim"] and sources["date_dim"] == sources["songplays"] - log
     assert_as_defined(lake.songplays.read(), songplays_fact, inputs.data_dir)
+
+
+def test_plays_are_not_sorted_by_title_to_meet_their_songs(inputs, lake, at_each_write, plan_of):
+    plans = at_each_write(plan_of, "songplays")
+    StarBuild(lake).from_archive(inputs.song_records(), inputs.log_events())
+    assert re.findall(r"(\w+Join) .*song#", plans["songplays"]) == ["ShuffledHashJoin"]
+    assert_as_defined(lake.songplays.read(), songplays_fact, inputs.data_dir)
