@@ -1,15 +1,19 @@
 """Multiply rows without shuffling the copies."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_LENGTH = 64
 
 
 def repeat_rows(
-    rows: DataFrame, times: str, cluster_by: Sequence[str], sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    times: str,
+    cluster_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Repeat each row `times` times, numbering its copies from 1 in `copy_no`.
 
@@ -18,6 +22,7 @@ def repeat_rows(
     `cluster_by` end up together, in tasks that adaptive execution splits or merges to size.
     Within a task they are put in order of `sort_by`, or else of `cluster_by`, before they are
     expanded. A single number sorts several times faster than a list of columns.
+    The `derived` columns are not shuffled, but computed on arrival, once for all copies of a run.
     """
     one = F.lit(1).cast("bigint")
     runs = rows.where(F.col(times) > 0).withColumn(
@@ -27,6 +32,7 @@ def repeat_rows(
     return (
         runs.hint("rebalance", *cluster_by, "_first")
         .sortWithinPartitions(*(sort_by or [*cluster_by, "_first"]))
+        .withColumns(dict(derived or {}))
         .withColumn("copy_no", F.explode(F.sequence("_first", last)))
         .drop("_first")
     )

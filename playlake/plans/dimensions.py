@@ -60,22 +60,21 @@ def date_rows(plays: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per play: its start in calendar units, laid out by month and time for writing.
 
     Only counts per second are shuffled, and the rows of a crowded second are made by many tasks.
-    The text and the units are derived afterwards.
+    The text and the units are derived on arrival, before a second is repeated.
     `counts` are the `second_counts` of the plays, if they are at hand.
     """
     seconds = second_counts(plays) if counts is None else counts
     dated = seconds.withColumns(year_and_month("second"))
-    in_order = repeat_rows(dated, "n_plays", BY_MONTH, ["second"])
     day = utc_day("second")
-    return in_order.select(
-        time_text("second").alias("start_time"),
-        utc_hour("second").alias("hour"),
-        F.dayofmonth(day).alias("day"),
-        F.weekofyear(day).alias("week"),
-        "month",
-        "year",
-        F.dayofweek(day).alias("weekday"),
-    )
+    units = {
+        "start_time": time_text("second"),
+        "hour": utc_hour("second"),
+        "day": F.dayofmonth(day),
+        "week": F.weekofyear(day),
+        "weekday": F.dayofweek(day),
+    }
+    in_order = repeat_rows(dated, "n_plays", BY_MONTH, ["second"], units)
+    return in_order.select("start_time", "hour", "day", "week", "month", "year", "weekday")
 
 
 def agreed_artists(records: DataFrame) -> DataFrame:

@@ -310,3 +310,10 @@ def test_plays_are_not_sorted_by_title_to_meet_their_songs(inputs, lake, at_each
     StarBuild(lake).from_archive(inputs.song_records(), inputs.log_events())
     assert re.findall(r"(\w+Join) .*song#", plans["songplays"]) == ["ShuffledHashJoin"]
     assert_as_defined(lake.songplays.read(), songplays_fact, inputs.data_dir)
+
+
+def test_calendar_units_are_worked_out_per_second_and_not_per_play(spark, plan_of):
+    dates = date_rows(spark.range(3).toDF("ts"))
+    per_play, _, per_second = plan_of(dates).partition("Generate")
+    assert all(f in per_second and f not in per_play for f in ("timestampadd", "weekofyear"))
+    assert_rows(dates, [("1970-01-01 00:00:00", 0, 1, 1, 1, 1970, 5)] * 3)
