@@ -88,8 +88,11 @@ def _with_copies(facts: DataFrame, crowds: DataFrame) -> DataFrame:
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Each of `rows` `copies` times, by month and time, so that a load can skip most of a file."""
-    return repeat_rows(rows, "copies", BY_MONTH, sort_by=["second"])
+    """Each of `rows` `copies` times, by month and time, so that a load can skip most of a file.
+
+    The time is shuffled and sorted as the number `second`, and only then spelled out.
+    """
+    return repeat_rows(rows, "copies", BY_MONTH, ["second"], {"start_time": time_text("second")})
 
 
 def number_rows(rows: DataFrame, keys: KeySpace, write_no: int) -> DataFrame:

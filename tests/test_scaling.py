@@ -317,3 +317,9 @@ def test_calendar_units_are_worked_out_per_second_and_not_per_play(spark, plan_o
     per_play, _, per_second = plan_of(dates).partition("Generate")
     assert all(f in per_second and f not in per_play for f in ("timestampadd", "weekofyear"))
     assert_rows(dates, [("1970-01-01 00:00:00", 0, 1, 1, 1, 1970, 5)] * 3)
+
+
+def test_the_start_of_a_fact_is_not_shuffled_as_text(inputs, plan_of):
+    plan = plan_of(songplay_rows(plays_of(inputs.log_events()), song_rows(inputs.song_records())))
+    after_the_shuffles, _, before = plan.partition("Exchange")
+    assert "timestampadd" in after_the_shuffles and "timestampadd" not in before
