@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Collection
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +112,9 @@ class StarBuild:
     def song_stage(self, records: DataFrame) -> None:
         """Write songs_dim and artists_dim, reading the many song files only once."""
         lake = self.lake
-        with cached(distinct_records(records)) as unique:
+        # One table alone is better off without the cache, which would hold all ten fields for it.
+        is_shared = self._is_due(lake.songs_dim) and self._is_due(lake.artists_dim)
+        with (cached if is_shared else nullcontext)(distinct_records(records)) as unique:
             run_together(
                 lake.spark,
                 self._step(lake.songs_dim, lambda: spread_over_folders(song_rows(unique))),

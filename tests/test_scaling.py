@@ -20,7 +20,7 @@ from playlake.plans.build import StarBuild, spread_over_folders
 from playlake.plans.dimensions import date_rows, song_rows
 from playlake.plans.facts import songplay_rows
 from playlake.plans.incremental import crowds_after, facts_to_add
-from playlake.plans.queries import songplays_fact
+from playlake.plans.queries import songplays_fact, songs_dim
 from playlake.quality.integrity import _check_key
 from playlake.quality.profiles import delivery_report
 from playlake.reports.mart import song_audience
@@ -323,3 +323,11 @@ def test_the_start_of_a_fact_is_not_shuffled_as_text(inputs, plan_of):
     plan = plan_of(songplay_rows(plays_of(inputs.log_events()), song_rows(inputs.song_records())))
     after_the_shuffles, _, before = plan.partition("Exchange")
     assert "timestampadd" in after_the_shuffles and "timestampadd" not in before
+
+
+def test_songs_alone_are_built_from_their_own_columns(inputs, lake, at_each_write, plan_of):
+    plans = at_each_write(plan_of, "songs_dim")
+    StarBuild(lake, tables=["songs_dim"]).song_stage(inputs.song_records())
+    assert not re.search("InMemoryTableScan|artist_name", plans["songs_dim"])
+    assert plans["songs_dim"].count("Exchange hashpartitioning") == 1
+    assert_as_defined(lake.songs_dim.read(), songs_dim, inputs.data_dir)
