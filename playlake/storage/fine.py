@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -36,6 +36,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _FILE_OPTIONS = {"compression": "snappy", "store_schema": False, "write_page_checksum": True}
+# For a handful of rows, dictionaries and statistics cost more than they can ever save.
+_TINY_FILE_OPTIONS = _FILE_OPTIONS | {"use_dictionary": False, "write_statistics": False}
+_TINY_FILE_ROWS = 64
 _BATCH_ROWS = 4096
 
 
@@ -118,14 +121,16 @@ def _write_files(
     for number, (folder, runs) in enumerate(groupby(_runs(batches, partition_by), itemgetter(0))):
         os.makedirs(os.path.join(tree, folder), exist_ok=True)
         path = os.path.join(tree, folder, f"{prefix}-{number:05}-{attempt}.snappy.parquet")
-        _, first = next(runs)
+        pieces = map(itemgetter(1), runs)
+        # The first piece alone may be short only because its batch ended.
+        head = list(islice(pieces, 2))
+        options = _TINY_FILE_OPTIONS if sum(map(len, head)) <= _TINY_FILE_ROWS else _FILE_OPTIONS
         with (
             pa.output_stream(path, compression=None, buffer_size=1 << 16) as file,
-            pq.ParquetWriter(file, first.schema, **_FILE_OPTIONS) as writer,
+            pq.ParquetWriter(file, head[0].schema, **options) as writer,
         ):
-            writer.write_batch(first)
-            for _, run in runs:
-                writer.write_batch(run)
+            for piece in chain(head, pieces):
+                writer.write_batch(piece)
     if os.path.isdir(tree):
         yield pa.record_batch({"path": [tree]})
 

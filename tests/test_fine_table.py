@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -104,3 +105,16 @@ def test_the_rows_of_the_catalog_are_counted_without_decoding_them(spark, lake,
     lake.songs_dim.replace(songs)
     lake.songs_dim.append_once(songs, "more")
     assert n_songs() == 2 * len(ROWS)
+
+
+def test_only_files_with_many_rows_get_dictionaries_and_statistics(spark, table, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    name = "if(id < 60, 'few', 'many') name"
+    table.replace(spark.range(0, 500, 1, 1).selectExpr("id value", "1 year", name))
+    found = {}
+    for file in Path(table.path).rglob("*.parquet"):
+        column = pq.read_metadata(file).row_group(0).column(0)
+        found[file.parent.name] = (column.has_dictionary_page, column.is_stats_set)
+    assert found == {"name=few": (False, False), "name=many": (True, True)}
+    by_spark = ParquetTable(spark, table.path, DDL, FOLDERS).read().where("value IN (59, 60)")
+    assert_rows(by_spark, [(59.0, 1, "few"), (60.0, 1, "many")])
