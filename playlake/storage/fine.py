@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from urllib.parse import unquote
 
 import numpy as np
@@ -195,7 +195,7 @@ def _read_files(
         with pa.OSFile(os.path.join(root, path)) as file:
             stored = pq.ParquetFile(file, page_checksum_verification=True)
             for number, piece in enumerate(stored.iter_batches(_BATCH_ROWS, use_threads=False)):
-                pieces.append(pa.Table.from_batches([piece]))
+                pieces.append(piece)
                 origins.append(origin | {"opens_file": number == 0})
                 n_rows += piece.num_rows
                 if n_rows >= _BATCH_ROWS:
@@ -205,12 +205,16 @@ def _read_files(
         yield from _joined(pieces, origins, schema)
 
 
-def _joined(pieces: list[pa.Table], origins: list[dict], schema: pa.Schema) -> list[pa.RecordBatch]:
+def _joined(
+    pieces: list[pa.RecordBatch], origins: list[dict], schema: pa.Schema
+) -> list[pa.RecordBatch]:
     """The pieces in the declared schema, each row with the values of its piece's origin."""
     of_row = np.repeat(np.arange(len(pieces)), [piece.num_rows for piece in pieces])
     known = pa.Table.from_pylist(origins).take(of_row)
     declared = schema.empty_table().drop_columns(known.column_names)
-    stored = pa.concat_tables([declared, *pieces], promote_options="permissive")
+    # Files are mostly written alike, and are then fitted to the schema all at once.
+    alike = (pa.Table.from_batches(run) for _, run in groupby(pieces, attrgetter("schema")))
+    stored = pa.concat_tables([declared, *alike], promote_options="permissive")
     columns = {c: (known if c in known.column_names else stored)[c] for c in schema.names}
     columns["opens_file"] = pc.and_(known["opens_file"], np.diff(of_row, prepend=-1) > 0)
     return pa.table(columns).combine_chunks().cast(schema).to_batches()

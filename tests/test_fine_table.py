@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -118,3 +119,22 @@ def test_only_files_with_many_rows_get_dictionaries_and_statistics(spark, table,
     assert found == {"name=few": (False, False), "name=many": (True, True)}
     by_spark = ParquetTable(spark, table.path, DDL, FOLDERS).read().where("value IN (59, 60)")
     assert_rows(by_spark, [(59.0, 1, "few"), (60.0, 1, "many")])
+
+
+def test_files_that_are_alike_are_fitted_to_the_schema_together(tmp_path, monkeypatch):
+    contents = [{"value": [n + 0.5]} for n in range(20)] + [{"value": [7]}, {"unknown": ["x"]}]
+    names = [f"{number}.parquet" for number in range(len(contents))]
+    for name, columns in zip(names, contents):
+        pq.write_table(pa.table(columns), tmp_path / name)
+    fitted, concat = [], pa.concat_tables
+
+    def noting(tables, **options):
+        fitted.extend(table.num_rows for table in tables if table.num_rows)
+        return concat(tables, **options)
+
+    monkeypatch.setattr(pa, "concat_tables", noting)
+    schema = pa.schema({"value": pa.float64(), "file_name": pa.string(), "opens_file": pa.bool_()})
+    (rows,) = fine._read_files(str(tmp_path), schema, [], [pa.record_batch({"path": names})])
+    assert fitted == [20, 1, 1]
+    assert rows["value"].to_pylist() == [*(n + 0.5 for n in range(20)), 7.0, None]
+    assert rows["file_name"].to_pylist() == names
